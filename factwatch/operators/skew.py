@@ -44,10 +44,16 @@ class KeySpread:
         if not self.pieces:
             return rows.join(lookup, list(on), how)
         by_bucket = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        pieces = F.coalesce(F.try_element_at(by_bucket, _bucket(self.keys)), F.lit(1))
+
+        def pieces(keys: Sequence[Column | str]) -> Column:
+            return F.coalesce(F.try_element_at(by_bucket, _bucket(keys)), F.lit(1))
+
         # The input partition also separates exact copies, and is the same when a task is retried.
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
-        replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces(self.keys)))
+        # Equal values of different types hash differently.
+        same_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys]
+        salts = F.sequence(F.lit(0), pieces(same_keys) - 1)
+        replicated = lookup.withColumn("_salt", F.explode(salts))
         return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -61,5 +67,5 @@ def balanced_join(
     return KeySpread.measure(rows, on).join(rows, lookup, on, how)
 
 
-def _bucket(keys: Sequence[str]) -> Column:
+def _bucket(keys: Sequence[Column | str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")

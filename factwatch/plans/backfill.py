@@ -1,10 +1,10 @@
 """Long backfills that can be stopped and resumed."""
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date
 
-from factwatch.functions.periods import ONE_DAY, Period, log_time, parse_date
-from factwatch.operators.log_rows import backfill_rows
-from factwatch.plans.log_table import merge_results
+from factwatch.functions.periods import ONE_DAY, Period, parse_date
+from factwatch.plans.monitor import Run, record_run
 from factwatch.sources.facts import FactTable
 from factwatch.sources.stored import StoredTable
 
@@ -14,24 +14,24 @@ CHUNK_DAYS = 92
 
 def resumable_backfill(
     facts: FactTable,
-    period: Period,
+    run: Run,
     log: StoredTable,
-    run_time: datetime | str | None = None,
+    quarantine_path: str,
     chunk_days: int = CHUNK_DAYS,
     stop_after: date | str | None = None,
 ) -> list[Period]:
-    """Reprocess what remains of the period, chunk by chunk, and return the chunks that it did.
+    """Reprocess what remains of the run's period, chunk by chunk, and return the chunks done.
 
     A chunk's rows and the note that its days are finished are published in one step. Calling
     this again with the same table and period therefore continues behind the last finished day,
     whether the earlier attempt failed or paused at `stop_after`.
     """
-    position = f"backfill of {facts.name} for {period} finished through"
+    position = f"backfill of {facts.name} for {run.period} finished through"
     finished = log.progress.get(position)
-    first = parse_date(finished) + ONE_DAY if finished else period.start
-    last = min(period.end, parse_date(stop_after or period.end))
+    first = parse_date(finished) + ONE_DAY if finished else run.period.start
+    last = min(run.period.end, parse_date(stop_after or run.period.end))
     chunks = list(Period(first, last).chunks(chunk_days)) if first <= last else []
-    created_at = log_time(run_time)
     for chunk in chunks:
-        merge_results(log, backfill_rows([facts], chunk, created_at), {position: str(chunk.end)})
+        chunk_run = replace(run, period=chunk, reprocess=True)
+        record_run(facts, chunk_run, log, quarantine_path, {position: str(chunk.end)})
     return chunks

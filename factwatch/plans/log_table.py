@@ -17,9 +17,12 @@ def open_log(spark: SparkSession, path: str, partition_by: str = BY_MONTH) -> St
 
 
 def import_history(log: StoredTable, history: DataFrame) -> None:
-    """Copy the rows of an earlier log into the stored one, unchanged and only once."""
+    """Copy the rows of an earlier log into the stored one, unchanged and only once.
+
+    The earlier log may call its `tabela` column `table`.
+    """
     if not log.progress.get("history_imported"):
-        log.append(history, {"history_imported": True})
+        log.append(history.withColumnRenamed("table", "tabela"), {"history_imported": True})
 
 
 def merge_results(

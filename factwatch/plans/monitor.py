@@ -22,7 +22,7 @@ from factwatch.operators.requests import refused_requests, request_log_rows
 from factwatch.plans.gates import require_no_alerts, require_readable_costs
 from factwatch.plans.log_table import merge_results
 from factwatch.sources.facts import FactTable
-from factwatch.sources.stored import BY_MONTH, StoredTable
+from factwatch.sources.stored import BY_MONTH, Progress, StoredTable
 from factwatch.sources.workspace import materialize
 
 UNREADABLE_LINES = """
@@ -76,7 +76,13 @@ def run_monitor(facts: FactTable, run: Run, log: StoredTable, quarantine_path: s
         gate_run(run, log)
 
 
-def record_run(facts: FactTable, run: Run, log: StoredTable, quarantine_path: str) -> DataFrame:
+def record_run(
+    facts: FactTable,
+    run: Run,
+    log: StoredTable,
+    quarantine_path: str,
+    progress: Progress | None = None,
+) -> DataFrame:
     """Check the table, merge the results into the log, and return the new log rows.
 
     Lines with an unreadable cost count as lines without a cost, and are copied to the quarantine.
@@ -90,7 +96,7 @@ def record_run(facts: FactTable, run: Run, log: StoredTable, quarantine_path: st
     if run.strict:
         require_readable_costs(facts, compared_days)
     set_aside_unreadable(facts, compared_days, quarantine_path)
-    return merge_results(log, rows)
+    return merge_results(log, rows, progress)
 
 
 def gate_run(run: Run, log: StoredTable) -> None:

@@ -69,8 +69,6 @@ def log_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_preview(*read_tables(spark, data_dir, "qa_log", "qa_log_staged"))
 
 
-_RESULTS = """row(total_custo, total_custo_dia_anterior, diferenca_percentual,
-    qtd, status_date, status, datas_faltantes)"""
 LOG_UPSERT_PREVIEW_SQL = f"""
     WITH {_NEWEST_STAGED}
     SELECT {sql.LOG_KEY}, n_staged, count(l.created_at) AS n_matched,
@@ -78,8 +76,8 @@ LOG_UPSERT_PREVIEW_SQL = f"""
             WHEN bool_and(l.results IS NOT DISTINCT FROM s.results) THEN 'unchanged'
             ELSE 'update' END AS action,
         coalesce(bool_or(l.created_at > s.created_at), false) AS overwrites_newer
-    FROM (SELECT *, {_RESULTS} AS results FROM staged) s
-    LEFT JOIN (SELECT *, {_RESULTS} AS results FROM qa_log) l USING ({sql.LOG_KEY})
+    FROM (SELECT *, row({sql.LOG_RESULTS}) AS results FROM staged) s
+    LEFT JOIN (SELECT *, row({sql.LOG_RESULTS}) AS results FROM qa_log) l USING ({sql.LOG_KEY})
     GROUP BY ALL
 """
 

@@ -1,6 +1,7 @@
 """Runs of the monitor: daily, over a range, reprocessing, and on other tables."""
 
 from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,8 +99,9 @@ BACKFILL_MONITOR_RUN_SQL = f"""
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill of the season that pauses at the year's end and is resumed an hour later."""
     facts, log = cost_facts(spark, data_dir), empty_log(spark)
-    resumable_backfill(facts, SEASON, log, CLOSING_RUN, stop_after="2024-12-31")
-    resumable_backfill(facts, SEASON, log, "2025-04-01 10:00:00")
+    quarantine = work_folder(spark, "unreadable")
+    resumable_backfill(facts, Run(SEASON, CLOSING_RUN), log, quarantine, stop_after="2024-12-31")
+    resumable_backfill(facts, Run(SEASON, CLOSING_RUN + timedelta(hours=1)), log, quarantine)
     return log.read()
 
 
@@ -164,10 +166,12 @@ TIMESTAMP_TABLE_RESULTS_SQL = f"""
         FROM spend_ticks WHERE ts IS NOT NULL
     ),
     {sql.day_over_day("plataforma", "facts")}
-    SELECT CAST(data AS VARCHAR) AS data, 'midia' AS dataset, 'spend_ticks' AS tabela, plataforma,
-        {sql.cost_columns()}, {sql.gap_columns("data - 30", "data")}
-    FROM compared, (SELECT list(DISTINCT data) AS present FROM facts)
-    WHERE {sql.IS_LISTED} AND data BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+    SELECT {sql.LOG_KEY}, {sql.LOG_RESULTS} FROM (
+        SELECT CAST(data AS VARCHAR) AS data, 'midia' AS dataset, 'spend_ticks' AS tabela,
+            plataforma, {sql.cost_columns()}, {sql.gap_columns("data - 30", "data")}
+        FROM compared, (SELECT list(DISTINCT data) AS present FROM facts)
+        WHERE {sql.IS_LISTED} AND data BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+    )
 """
 
 # Every column but `created_at` of a log that has seen the whole season.

@@ -14,10 +14,11 @@ LAST_DAY = "DATE '2025-03-31'"
 IN_SEASON = f"BETWEEN {FIRST_DAY} AND {LAST_DAY}"
 
 LOG_KEY = "data, dataset, tabela, plataforma"
-LOG_COLUMNS = (
-    f"{LOG_KEY}, total_custo, total_custo_dia_anterior, diferenca_percentual,"
-    " qtd, status_date, status, datas_faltantes, created_at"
+LOG_RESULTS = (
+    "total_custo, total_custo_dia_anterior, diferenca_percentual,"
+    " qtd, status_date, status, datas_faltantes"
 )
+LOG_COLUMNS = f"{LOG_KEY}, {LOG_RESULTS}, created_at"
 
 
 def amount(cost: str) -> str:

@@ -1,17 +1,17 @@
 """Export files: one JSON object per line, read against a declared schema."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import is_unreadable, text_amount
 from factwatch.functions.dates import real_date
+from factwatch.functions.platforms import is_listed
 
 LOADED = "loaded"
 LINE_KEY = ("file_name", "line_no")
 
-# A cost may be a JSON number or text, and is read as text either way. A platform counts only if
-# it is text, so it is read as a variant, which keeps its JSON type.
-EXPORT_RECORD = "data string, plataforma variant, custo string"
+# Fields are read as text, so that a wrong type refuses the line for a reason that names the field.
+EXPORT_RECORD = "data string, plataforma string, custo string"
 
 _ENVELOPE = f"items array<struct<{EXPORT_RECORD}, _seal string>>, _fault string"
 _STRICT_JSON = {
@@ -21,6 +21,18 @@ _STRICT_JSON = {
 }
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name`, `line_no` and `raw_line` of every line of the text files at the path.
+
+    Each file is read as one value to number its lines, which suits exports of some thousand lines.
+    """
+    files = spark.read.text(path, wholetext=True)
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    return files.select("_metadata.file_name", F.posexplode(lines)).select(
+        "file_name", (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("raw_line")
+    )
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Give each line an `outcome` and, if it is loaded, its `data`, `plataforma` and `custo`.
 
@@ -30,15 +42,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     # A generator keeps Spark from repeating the parse for every field and filter that uses it.
     records = lines.withColumn("parsed", F.explode(F.array(_parse(F.col("raw_line")))))
-    record = F.get("parsed.items", 0)
+    line, record = F.col("raw_line"), F.get("parsed.items", 1)
     fields = records.select(
         *lines.columns,
-        _is_one_object(F.col("parsed"), F.col("raw_line")).alias("is_object"),
+        _is_one_object(F.col("parsed"), line).alias("is_object"),
         real_date(record["data"]).alias("data"),
-        _text_or_null(record["plataforma"]).alias("plataforma"),
-        record["custo"].alias("cost_text"),
-        text_amount(record["custo"]).alias("custo"),
-    )
+        _platform(line, record["plataforma"]).alias("plataforma"),
+        _cost_text(line, record["custo"]).alias("cost_text"),
+    ).withColumn("custo", text_amount(F.col("cost_text")))
     outcome = (
         F.when(~F.col("is_object"), "malformed")
         .when(F.col("data").isNull(), "bad_date")
@@ -68,23 +79,38 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(line: Column) -> Column:
-    """Parse a line as the first item of an array whose second item is the line's seal.
+    """Parse a line as the middle item of an array, between two seals that hold the line's hash.
 
     Spark ignores whatever follows a complete JSON value, so two records that lost the line break
-    between them would load as one. The parser reaches the seal only after exactly one value.
+    between them would load as one. Both seals are in place only around exactly one value.
     """
-    envelope = F.concat(F.lit('{"items":['), line, F.lit(',{"_seal":"'), _seal(line), F.lit('"}]}'))
+    seal = F.concat(F.lit('{"_seal":"'), _hash(line), F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
     return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
 
 
-def _seal(line: Column) -> Column:
+def _hash(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 
 
 def _is_one_object(parsed: Column, line: Column) -> Column:
-    is_sealed = F.get(parsed["items"], 1)["_seal"].eqNullSafe(_seal(line))
-    return parsed["_fault"].isNull() & F.get(parsed["items"], 0).isNotNull() & is_sealed
+    before, record, after = (F.get(parsed["items"], index) for index in range(3))
+    is_sealed = (before["_seal"] == _hash(line)) & (after["_seal"] == before["_seal"])
+    return parsed["_fault"].isNull() & record.isNotNull() & is_sealed.eqNullSafe(True)
+
+
+def _platform(line: Column, text: Column) -> Column:
+    """The platform if it is a JSON string, which a listed one always is."""
+    is_string = F.schema_of_variant(_typed_field(line, "plataforma")) == "STRING"
+    return F.when(is_listed(text), text).when(is_string, text)
+
+
+def _cost_text(line: Column, text: Column) -> Column:
+    """The cost as text. A JSON number that is read as text keeps only fifteen digits for sure."""
+    exact = F.when(line.rlike("[0-9.]{16}"), _typed_field(line, "custo").cast("string"))
+    return F.coalesce(exact, text)
 
 
-def _text_or_null(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _typed_field(line: Column, name: str) -> Column:
+    """A field with its JSON type. This parses the line again, so it is kept for rare cases."""
+    return F.from_json(line, f"{name} variant")[name]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZTyp
 from factwatch.functions.amounts import is_unreadable, numeric_amount, text_amount
 from factwatch.functions.periods import Period
 from factwatch.functions.platforms import LISTED_PLATFORMS, is_listed
-from factwatch.sources.schemas import quoted, require_columns
+from factwatch.sources.schemas import quoted, require_column
 
 _SECONDS_PER_DAY = 86_400
 
@@ -37,12 +38,10 @@ class FactTable:
     entities: Sequence[str] | None = LISTED_PLATFORMS
 
     def __post_init__(self) -> None:
-        kinds = {
-            self.date_column: (DateType, TimestampNTZType, TimestampType),
-            self.entity_column: (StringType,),
-            self.metric_column: (StringType, NumericType),
-        }
-        require_columns(self.rows, kinds, self.name)
+        require = partial(require_column, self.rows, self.name)
+        require(self.date_column, DateType, TimestampNTZType, TimestampType)
+        require(self.entity_column, StringType)
+        require(self.metric_column, StringType, NumericType)
 
     @property
     def name(self) -> str:

@@ -1,7 +1,5 @@
 """Declared schemas of the tables that jobs read as streams or keep between runs."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
@@ -31,17 +29,14 @@ TICKS = """
 EXPORT_LINES = "file_name string, line_no bigint, raw_line string"
 
 
-def require_columns(
-    rows: DataFrame, kinds: Mapping[str, tuple[type[DataType], ...]], table: str
-) -> None:
-    """Refuse a table unless it has each named column in one of the given kinds of type."""
-    for name, allowed in kinds.items():
-        if name not in rows.columns:
-            raise SchemaError(f"{table} has no column {name!r}, only {', '.join(rows.columns)}")
-        found = rows.schema[name].dataType
-        if not isinstance(found, allowed):
-            wanted = " or ".join(kind.typeName() for kind in allowed)
-            raise SchemaError(f"{table}.{name} is {found.simpleString()}, not {wanted}")
+def require_column(rows: DataFrame, table: str, name: str, *kinds: type[DataType]) -> None:
+    """Refuse a table unless it has the column, in one of the given kinds of type."""
+    if name not in rows.columns:
+        raise SchemaError(f"{table} has no column {name!r}, only {', '.join(rows.columns)}")
+    found = rows.schema[name].dataType
+    if not isinstance(found, kinds):
+        wanted = " or ".join(kind.typeName() for kind in kinds)
+        raise SchemaError(f"{table}.{name} is {found.simpleString()}, not {wanted}")
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:

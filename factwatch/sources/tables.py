@@ -1,9 +1,11 @@
-"""Input tables in Parquet, as batches and as streams."""
+"""Input tables, as batches and as streams."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factwatch.sources.stored import StoredTable, is_stored_table
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: `<name>.parquet`, be it a file or a folder of files."""
@@ -20,6 +22,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """A catalog table by its name, or a stored table or Parquet data by a path with a slash."""
+    if "/" not in location:
+        return spark.table(location)
+    if is_stored_table(spark, location):
+        return StoredTable(spark, location).read()
+    return spark.read.parquet(location)
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
