@@ -21,6 +21,7 @@ from factwatch.cli.options import (
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, local_yesterday
 from factwatch.functions.platforms import LISTED_PLATFORMS
 from factwatch.functions.status import STANDARD_LIMITS, Limits
+from factwatch.operators.requests import RequestQueue
 from factwatch.plans.backfill import CHUNK_DAYS, resumable_backfill
 from factwatch.plans.gates import require_healthy_tables, require_readable_costs
 from factwatch.plans.monitor import Run, monitor_register, run_monitor, serve_requests
@@ -101,7 +102,7 @@ def run_register(spark: SparkSession, args: Namespace) -> None:
 def run_requests(spark: SparkSession, args: Namespace) -> None:
     """Serve a queue of run requests."""
     tables = (read_location(spark, name) for name in (args.requests, args.register, args.costs))
-    serve_requests(*tables, log_of(spark, args), args.refusals)
+    serve_requests(RequestQueue.of(*tables), log_of(spark, args), args.refusals)
 
 
 def gate_tables(spark: SparkSession, args: Namespace) -> None:

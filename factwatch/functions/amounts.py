@@ -13,9 +13,7 @@ from pyspark.sql.types import DecimalType
 AMOUNT = DecimalType(18, 6)
 TOTAL = DecimalType(28, 6)
 
-_DIGITS = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = _DIGITS + r" *+\z"
-_EXPONENT_NUMBER = _DIGITS + r"[eE][+-]?+[0-9]++ *+\z"
+_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _ROUNDS_TO_ZERO = 1e-7
 
 
@@ -28,9 +26,8 @@ def text_amount(text: Column) -> Column:
     amount = text.try_cast(AMOUNT)
     # Rescaling a text such as 1e-999999999 as a decimal would stall its task.
     is_tiny = F.abs(text.try_cast("double")) < _ROUNDS_TO_ZERO
-    return F.when(text.rlike(_PLAIN_NUMBER), amount).when(
-        text.rlike(_EXPONENT_NUMBER), F.when(is_tiny, F.lit(0).cast(AMOUNT)).otherwise(amount)
-    )
+    by_pattern = F.when(text.rlike(_NUMBER), F.when(is_tiny, 0).otherwise(amount))
+    return F.coalesce(F.when(_is_plain(text), amount), by_pattern)
 
 
 def numeric_amount(number: Column) -> Column:
@@ -57,3 +54,13 @@ def with_doubles(rows: DataFrame) -> DataFrame:
     """Present a finished result: every decimal column becomes a double."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def _is_plain(text: Column) -> Column:
+    """Whether Spark's cast can be trusted with a text, which spares most rows the pattern.
+
+    The cast also takes outer tabs and line breaks, other scripts' digits and any exponent.
+    """
+    starts_with_digit = (text >= "0") & (text < ":")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return starts_with_digit & is_ascii & (F.substring(text, -1, 1) > " ") & ~text.contains("-")

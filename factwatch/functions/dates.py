@@ -17,16 +17,6 @@ def real_date(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """The ascending array of the dates first..last; empty if last comes before first."""
-    return F.when(first <= last, F.sequence(first, last)).otherwise(no_days())
-
-
-def no_days() -> Column:
-    """An empty array of dates."""
-    return F.array().cast("array<date>")
-
-
 def local_date(moment: Column) -> Column:
     """The business day on which a UTC timestamp falls."""
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), moment).cast("date")

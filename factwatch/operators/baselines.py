@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import TOTAL
-from factwatch.functions.dates import no_days
+from factwatch.functions.fences import let
 from factwatch.functions.periods import Period
 from factwatch.functions.status import OK, status
 from factwatch.operators.cost_checks import campaign_totals
@@ -63,11 +63,12 @@ def last_good_check(costs: DataFrame, max_age_days: int = 7) -> DataFrame:
 
     entry = F.struct("data", "total_custo")
     no_entry = F.lit(None).cast(f"struct<data date, total_custo {TOTAL.simpleString()}>")
+    no_days = F.array().cast("array<date>")
     days = (
         campaign_totals(costs)
         .groupBy("campaign_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("days"))
-        .withColumn("failed", F.aggregate("days", state(no_entry, no_days()), judge)["failed"])
+        .withColumn("failed", F.aggregate("days", state(no_entry, no_days), judge)["failed"])
         .select("campaign_id", F.inline_outer("days"), "failed")
         .withColumn("passed", F.when(~F.array_contains("failed", F.col("data")), entry))
     )
@@ -109,7 +110,7 @@ def clipped_bands(
                 band(near, before["n_passes"] + 1, F.lit(False))
             )
 
-        return F.when(before["is_final"], before).otherwise(_let(_spread(before["kept"]), keep_near))
+        return F.when(before["is_final"], before).otherwise(let(_spread(before["kept"]), keep_near))
 
     totals = (
         campaign_totals(costs, period)
@@ -141,9 +142,4 @@ def _spread(values: Column) -> Column:
         sd = F.sqrt(squares / F.greatest(n_values - 1, F.lit(1)))
         return F.struct(mean.alias("mean"), sd.alias("sd"))
 
-    return _let(middle + F.try_divide(offset, n_values), around)
-
-
-def _let(value: Column, use) -> Column:
-    """Evaluate `value` once for `use`; inside a lambda Spark would repeat it per element."""
-    return F.transform(F.array(value), use)[0]
+    return let(middle + F.try_divide(offset, n_values), around)

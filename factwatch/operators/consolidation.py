@@ -1,14 +1,13 @@
 """Checks along the register's consolidation chains, in which each table feeds its parent."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import total
-from factwatch.functions.dates import days_between
 from factwatch.functions.periods import Period
-from factwatch.operators.gaps import present_days
+from factwatch.operators.calendars import calendars, missing_between
 from factwatch.operators.totals import daily_totals, with_previous_day, with_status
-from factwatch.sources.facts import checked_lines
+from factwatch.sources.facts import checked_lines, dated_rows
 from factwatch.sources.workspace import materialize
 
 
@@ -20,7 +19,8 @@ def feeding_paths(register: DataFrame) -> DataFrame:
     """
     member = F.col("source_id").alias("member")
     own = register.select(member, "source_id", F.lit(0).alias("distance"))
-    parents = register.select(member, F.col("parent_id").alias("source_id"), F.lit(1).alias("distance"))
+    parent = F.col("parent_id").alias("source_id")
+    parents = register.select(member, parent, F.lit(1).alias("distance"))
     known_parents = parents.join(register, "source_id", "left_semi")
     paths = own.unionByName(known_parents.where(F.col("member") != F.col("source_id")))
     reach = 1
@@ -54,13 +54,9 @@ def downstream_gaps(costs: DataFrame, register: DataFrame, period: Period) -> Da
 
     A feeder is expected from its first day with rows in the period on.
     """
-    next_day = F.lead("data").over(Window.partitionBy("source_id").orderBy("data"))
-    until = F.coalesce(F.date_sub(next_day, 1), F.lit(period.end))
-    missed_days = F.explode(days_between(F.date_add("data", 1), F.col("until")))
-    missed = (
-        present_days(costs, "source_id", period)
-        .withColumn("until", until)
-        .select(F.col("source_id").alias("member"), missed_days.alias("data"))
+    missed_days = F.explode(missing_between(F.array_min("present"), F.lit(period.end)))
+    missed = calendars(dated_rows(costs, period), ["source_id"]).select(
+        F.col("source_id").alias("member"), missed_days.alias("data")
     )
     nearest = F.min(F.struct("distance", "member"))
     return (

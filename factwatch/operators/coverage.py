@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero
-from factwatch.functions.dates import days_between, moment_literal, no_days
+from factwatch.functions.dates import moment_literal
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, local_yesterday
 from factwatch.functions.status import is_alert
-from factwatch.operators.gaps import calendars, missing_between, present_days, with_gap_columns
+from factwatch.operators.calendars import (
+    GAP_COLUMNS,
+    calendars,
+    missing_between,
+    outages_within,
+    with_gap_columns,
+)
 from factwatch.operators.totals import daily_totals, day_summary, with_previous_day, with_status
 from factwatch.sources.facts import checked_lines, dated_rows
 
@@ -18,24 +24,11 @@ PASS = "pass"
 
 def outage_ranges(costs: DataFrame, register: DataFrame, period: Period) -> DataFrame:
     """Each registered table's maximal runs of consecutive missing dates in the period."""
-    # The day after the period counts as present, which closes an outage that is still open.
-    closed = F.array_append(F.coalesce("present", no_days()), F.date_add(F.lit(period.end), 1))
-    tables = (
-        register.select("source_id")
-        .join(calendars(present_days(costs, "source_id", period), ["source_id"]), "source_id", "left")
-        .withColumn("present", F.sort_array(closed))
-    )
-    stretches = F.transform(
-        "present",
-        lambda day, index: F.struct(
-            F.coalesce(F.date_add(F.get("present", index - 1), 1), F.lit(period.start)).alias("gap_start"),
-            F.date_sub(day, 1).alias("gap_end"),
-        ),
-    )
+    outages = F.inline(outages_within(F.lit(period.start), F.lit(period.end)))
     return (
-        tables.select("source_id", F.inline(stretches))
+        register.join(calendars(dated_rows(costs, period), ["source_id"]), "source_id", "left")
+        .select("source_id", outages)
         .withColumn("n_days", F.datediff("gap_end", "gap_start") + 1)
-        .where(F.col("n_days") > 0)
         .withColumn("is_open", F.col("gap_end") == period.end)
     )
 
@@ -50,22 +43,23 @@ def silent_platforms(
     series = ["source_id", "plataforma"]
     totals = daily_totals(checked_lines(costs, period.looking_back(lookback_days)), series)
     next_seen = F.lead("data").over(Window.partitionBy(*series).orderBy("data"))
-    sightings = totals.select(
+    quiet_until = F.least(
+        F.date_sub(next_seen, 1), F.date_add("data", lookback_days), F.lit(period.end)
+    )
+    pauses = totals.select(
         *series,
         F.col("data").alias("last_seen"),
         F.col("total_custo").alias("last_total"),
-        next_seen.alias("next_seen"),
-    )
-    silent_days = days_between(
-        F.greatest(F.date_add("last_seen", 1), F.lit(period.start)),
-        F.least(
-            F.date_sub("next_seen", 1), F.date_add("last_seen", lookback_days), F.lit(period.end)
-        ),
+        F.greatest(F.date_add("data", 1), F.lit(period.start)).alias("first"),
+        quiet_until.alias("last"),
     )
+    first, last = F.col("first"), F.col("last")
+    loaded_days = F.array_except(F.sequence(first, last), missing_between(first, last))
     days_silent = F.datediff("data", "last_seen").alias("days_silent")
     return (
-        sightings.withColumn("data", F.explode(silent_days))
-        .join(present_days(costs, "source_id", period), ["source_id", "data"])
+        pauses.where(first <= last)
+        .join(calendars(dated_rows(costs, period), ["source_id"]), "source_id")
+        .withColumn("data", F.explode(loaded_days))
         .select(*series, "data", "last_seen", days_silent, "last_total")
     )
 
@@ -77,17 +71,16 @@ def campaign_gaps(costs: DataFrame, campaigns: DataFrame, period: Period) -> Dat
     """
     first = F.greatest("start_date", F.lit(period.start))
     last = F.least("end_date", F.lit(period.end))
-    present = calendars(present_days(costs, "campaign_id", period), ["campaign_id"])
-    plans = campaigns.join(present, "campaign_id", "left").select(
-        "campaign_id",
-        F.greatest(F.datediff(last, first) + 1, F.lit(0)).alias("n_expected"),
-        or_zero(F.array_size("present")).alias("n_present"),
-        missing_between(first, last).alias("missing"),
+    active = calendars(dated_rows(costs, period), ["campaign_id"])
+    plans = campaigns.join(active, "campaign_id", "left").withColumns(
+        {
+            "n_expected": F.greatest(F.datediff(last, first) + 1, F.lit(0)),
+            "n_present": or_zero(F.array_size("present")),
+        }
     )
-    return (
-        with_gap_columns(plans, F.col("missing"))
-        .withColumn("n_unplanned", F.col("n_present") - (F.col("n_expected") - F.col("qtd")))
-        .drop("n_present", "missing")
+    n_unplanned = F.col("n_present") - (F.col("n_expected") - F.col("qtd"))
+    return with_gap_columns(plans, first, last).select(
+        "campaign_id", "n_expected", *GAP_COLUMNS, n_unplanned.alias("n_unplanned")
     )
 
 

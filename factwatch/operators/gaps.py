@@ -1,15 +1,13 @@
 """The missing-dates check: which calendar dates have no row at all."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factwatch.functions.dates import days_between, no_days
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, adjusted_start, local_yesterday
-from factwatch.functions.status import date_status
-from factwatch.sources.facts import FactTable, dated_rows
+from factwatch.operators.calendars import calendars, with_gap_columns
+from factwatch.sources.facts import FactTable
 
 
 def expected_dates(spark: SparkSession, period: Period) -> DataFrame:
@@ -21,33 +19,8 @@ def expected_dates(spark: SparkSession, period: Period) -> DataFrame:
 def missing_dates(facts: FactTable, period: Period) -> DataFrame:
     """One row per date of the period on which the table has no row."""
     expected = expected_dates(facts.rows.sparkSession, period)
-    return expected.join(facts.days(period), "data", "left_anti").select("data", *facts.labels())
-
-
-def present_days(costs: DataFrame, key: str, period: Period | None = None) -> DataFrame:
-    """The distinct pairs of a key and a date that have a row of any platform and cost."""
-    return dated_rows(costs, period).select(key, "data").distinct()
-
-
-def calendars(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's distinct days gathered in the array `present`, which the calendar bounds."""
-    return days.groupBy(*keys).agg(F.collect_list("data").alias("present"))
-
-
-def missing_between(first: Column, last: Column, present: Column | str = "present") -> Column:
-    """The ascending dates in first..last that are not present. A null array holds no date."""
-    return F.array_except(days_between(first, last), F.coalesce(present, no_days()))
-
-
-def with_gap_columns(rows: DataFrame, missing: Column) -> DataFrame:
-    """Add the log's `qtd`, `status_date` and `datas_faltantes` for an array of missing dates."""
-    n_missing = F.size("datas_faltantes")
-    return rows.withColumn("datas_faltantes", missing.cast("array<string>")).select(
-        *rows.columns,
-        n_missing.alias("qtd"),
-        date_status(n_missing).alias("status_date"),
-        "datas_faltantes",
-    )
+    observed = facts.dates(period).distinct()
+    return expected.join(observed, "data", "left_anti").select("data", *facts.labels())
 
 
 def gap_record(
@@ -64,38 +37,7 @@ def gap_record(
     """
     window = Period(adjusted_start(period.start, lookback_days, reprocess), period.end)
     record_date = period.start if reprocess else local_yesterday(run_time)
-    record = calendars(facts.days(window), []).select(
-        F.lit(str(record_date)).alias("data"), *facts.labels(), "present"
-    )
-    missing = missing_between(F.lit(window.start), F.lit(window.end))
-    return with_gap_columns(record, missing).drop("present")
-
-
-def daily_gap_records(
-    days: DataFrame, keys: Sequence[str], lookback_days: int | Column = LOOKBACK_DAYS
-) -> DataFrame:
-    """For each distinct key and present day D, the record of D - lookback_days..D.
-
-    The calendar is cut into blocks as long as that window, so a day's window lies in its own
-    block and the one before. Each day is sent to two groups instead of one per window that
-    holds it, and no group grows with the length of the history.
-    """
-    lookback = F.col("lookback")
-
-    def block_of(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (F.greatest(lookback, F.lit(0)) + 1.0))
-
-    block = block_of(F.col("data"))
-    spread = days.withColumn("lookback", F.lit(lookback_days)).withColumn(
-        "block", F.explode(F.array(block, block + 1))
-    )
-    blocks = (
-        calendars(spread, [*keys, "lookback", "block"])
-        .withColumn("own", F.filter("present", lambda day: block_of(day) == F.col("block")))
-        .withColumn(
-            "missing", missing_between(F.date_sub(F.array_min("own"), lookback), F.array_max("own"))
-        )
+    record = calendars(facts.dates(window), []).select(
+        F.lit(str(record_date)).alias("data"), *facts.labels(), "outages"
     )
-    records = blocks.select(*keys, F.explode("own").alias("data"), "lookback", "missing")
-    in_window = F.filter("missing", lambda day: F.datediff("data", day).between(0, lookback))
-    return with_gap_columns(records, in_window).drop("lookback", "missing")
+    return with_gap_columns(record, F.lit(window.start), F.lit(window.end))

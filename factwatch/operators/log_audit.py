@@ -5,15 +5,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import numeric_amount
+from factwatch.functions.amounts import numeric_amount, or_zero
 from factwatch.functions.periods import Period
-from factwatch.functions.platforms import listed_or_null
+from factwatch.functions.platforms import LISTED_PLATFORMS
 from factwatch.functions.status import date_status, status
 from factwatch.operators.log_merge import current_log
-from factwatch.operators.log_rows import TABLE_NAME
 from factwatch.operators.totals import day_over_day
 from factwatch.sources.facts import checked_lines
-from factwatch.sources.schemas import LOG_KEY
+from factwatch.sources.schemas import LOG_KEY, TABLE_NAME
 
 
 def unlogged(costs: DataFrame, register: DataFrame, log: DataFrame, period: Period) -> DataFrame:
@@ -21,26 +20,29 @@ def unlogged(costs: DataFrame, register: DataFrame, log: DataFrame, period: Peri
 
     `whole_day` tells that the table has no log row at all for the day.
     """
+    platforms = F.lit(sorted(LISTED_PLATFORMS))
+    # A day's platforms are kept as the bits of one number, the lowest for all unlisted ones.
+    position = or_zero(F.array_position(platforms, F.col("plataforma"))).cast("int")
+    as_bits = F.bit_or(F.call_function("shiftleft", F.lit(1), position))
     logged = (
         log.where(F.col("data").between(str(period.start), str(period.end)))
         .groupBy(*TABLE_NAME, F.col("data").alias("day_text"))
-        .agg(F.collect_set(listed_or_null(F.col("plataforma"))).alias("logged"))
+        .agg(as_bits.alias("logged"))
     )
     loaded = (
         checked_lines(costs, period)
-        .select("source_id", "data", "plataforma")
-        .distinct()
         .groupBy("source_id", "data")
-        .agg(F.collect_list("plataforma").alias("loaded"))
+        .agg(as_bits.alias("loaded"))
         .join(register.where("enabled").select("source_id", *TABLE_NAME), "source_id")
         .withColumn("day_text", F.col("data").cast("string"))
     )
-    platforms = F.sort_array(F.coalesce(F.array_except("loaded", "logged"), "loaded"))
+    omitted = F.col("loaded").bitwiseAND(F.bitwise_not(or_zero("logged")))
+    names = F.filter(platforms, lambda _, index: F.getbit(omitted, index + 1) == 1)
     whole_day = F.col("logged").isNull()
     return (
         loaded.join(logged, [*TABLE_NAME, "day_text"], "left")
-        .select("source_id", "data", platforms.alias("plataformas"), whole_day.alias("whole_day"))
-        .where(F.size("plataformas") > 0)
+        .where(omitted != 0)
+        .select("source_id", "data", names.alias("plataformas"), whole_day.alias("whole_day"))
     )
 
 

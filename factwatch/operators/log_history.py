@@ -10,7 +10,7 @@ from factwatch.functions.dates import real_date
 from factwatch.functions.periods import LOOKBACK_DAYS
 from factwatch.functions.status import DATES_MISSING, HIGH, LOW, NEGATIVE, OK, ZERO, is_alert
 from factwatch.operators.log_merge import current_log
-from factwatch.operators.log_rows import TABLE_NAME
+from factwatch.sources.schemas import TABLE_NAME
 
 
 def streaks(log: DataFrame) -> DataFrame:

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero
 from factwatch.functions.dates import real_date
-from factwatch.operators.skew import balanced_join
+from factwatch.operators.skew import balanced_join, repeat_rows
 from factwatch.sources.schemas import LOG_COLUMNS, LOG_KEY, LOG_RESULTS
 
-_VALUES = (*LOG_RESULTS, "created_at")
-
 
 def newest_per_key(rows: DataFrame, order: Sequence[str] = ("created_at",)) -> DataFrame:
     """The log row that sorts last by `order` for each log key; a null platform is one value."""
@@ -53,50 +51,69 @@ def surplus_rows(log: DataFrame) -> DataFrame:
     return unusable.unionByName(beaten.select(*LOG_COLUMNS, F.lit("repeated_key").alias("reason")))
 
 
-def merge_rows(log: DataFrame, rows: DataFrame, keep_unchanged: bool = False) -> DataFrame:
-    """The log after an upsert of rows that have distinct keys.
+def matching_keys(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The keys of the rows that the log holds already, and in how many rows: `n_matched`.
 
-    A row overwrites every log row with its key, and is added if there is none. A null platform
-    matches nothing. No log row is removed. With `keep_unchanged`, a log row whose results stay
-    the same also keeps its `created_at`.
+    A null platform matches nothing.
     """
-    update = F.col("update")
-    is_overwritten = update.isNotNull()
-    if keep_unchanged:
-        # Inside a struct, null equals null and NaN equals NaN.
-        is_overwritten &= update.dropFields("created_at") != F.struct(*LOG_RESULTS)
-    values = F.when(is_overwritten, update).otherwise(F.struct(*_VALUES)).alias("values")
-    updates = rows.select(*LOG_KEY, F.struct(*_VALUES).alias("update"))
-    updated = balanced_join(log, updates, LOG_KEY, "left").select(*LOG_KEY, values)
-    added = rows.join(log.select(*LOG_KEY).distinct(), list(LOG_KEY), "left_anti")
-    return updated.select(*LOG_KEY, "values.*").unionByName(added.select(*LOG_COLUMNS))
+    counts = log.groupBy(*LOG_KEY).agg(F.count("*").alias("n_matched"))
+    return counts.join(rows, list(LOG_KEY), "left_semi")
+
+
+def rest_of_merge(log: DataFrame, rows: DataFrame, matches: DataFrame, n_repeats: int) -> DataFrame:
+    """What a merged log holds besides the merged rows themselves, given their `matching_keys`.
+
+    These are the unmatched log rows. And as a row overwrites every log row with its key, they are
+    also its further copies where the log repeats that key, `n_repeats` in all.
+    """
+    unmatched = balanced_join(log, matches.select(*LOG_KEY), LOG_KEY, "left_anti")
+    if not n_repeats:
+        return unmatched
+    repeated = matches.select(*LOG_KEY, (F.col("n_matched") - 1).alias("times")).where("times > 0")
+    copies = repeat_rows(rows.join(repeated, list(LOG_KEY)), "times", n_repeats)
+    return unmatched.unionByName(copies)
+
+
+def changed_rows(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows, of distinct keys, that differ from the log in more than `created_at`."""
+    compared = rows.join(_logged_results(log), list(LOG_KEY), "left")
+    return compared.where(~_is_logged(F.struct(*LOG_RESULTS))).select(*LOG_COLUMNS)
 
 
 def merge_preview(log: DataFrame, staged: DataFrame) -> DataFrame:
     """What merging the newest staged row of each key would do, without doing it."""
-    results = F.struct(*LOG_RESULTS)
     offered = staged.groupBy(*LOG_KEY).agg(
         F.count("*").alias("n_staged"),
         F.max("created_at").alias("staged_at"),
-        F.max_by(results, "created_at").alias("offer"),
-    )
-    # All of a key's rows equal the offer exactly if the least and the greatest of them do.
-    stored = log.groupBy(*LOG_KEY).agg(
-        F.count("*").alias("n_matched"),
-        F.max("created_at").alias("logged_at"),
-        F.min(results).alias("least"),
-        F.max(results).alias("greatest"),
+        F.max_by(F.struct(*LOG_RESULTS), "created_at").alias("offer"),
     )
-    is_unchanged = (F.col("least") == F.col("offer")) & (F.col("greatest") == F.col("offer"))
     action = (
         F.when(F.col("n_matched").isNull(), "insert")
-        .when(is_unchanged, "unchanged")
+        .when(_is_logged(F.col("offer")), "unchanged")
         .otherwise("update")
     )
-    return offered.join(stored, list(LOG_KEY), "left").select(
+    return offered.join(_logged_results(log), list(LOG_KEY), "left").select(
         *LOG_KEY,
         "n_staged",
         or_zero("n_matched").alias("n_matched"),
         action.alias("action"),
         (F.col("logged_at") > F.col("staged_at")).eqNullSafe(True).alias("overwrites_newer"),
     )
+
+
+def _logged_results(log: DataFrame) -> DataFrame:
+    results = F.struct(*LOG_RESULTS)
+    return log.groupBy(*LOG_KEY).agg(
+        F.count("*").alias("n_matched"),
+        F.max("created_at").alias("logged_at"),
+        F.min(results).alias("least"),
+        F.max(results).alias("greatest"),
+    )
+
+
+def _is_logged(results: Column) -> Column:
+    """Whether all of a key's log rows hold these results, as its least and its greatest tell.
+
+    Inside a struct, null equals null and NaN equals NaN.
+    """
+    return F.col("least").eqNullSafe(results) & F.col("greatest").eqNullSafe(results)

@@ -1,19 +1,21 @@
 """Log rows: the cost check and the missing-dates check of a day, side by side.
 
+Both checks work on a *summary* of the facts, which has a `total_custo` per table, day and checked
+platform. A row with a null platform only says that its day is present.
+
 A day without checked lines gives no log row. It shows in the missing dates of later days.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.functions.periods import LOOKBACK_DAYS, Period, local_yesterday, log_time
+from factwatch.functions.amounts import total
+from factwatch.functions.periods import LOOKBACK_DAYS, ONE_DAY, Period, local_yesterday, log_time
 from factwatch.functions.platforms import LISTED_PLATFORMS
 from factwatch.functions.status import STANDARD_LIMITS, Limits, rounded_percent_change
-from factwatch.operators.gaps import daily_gap_records, gap_record, present_days, with_gap_columns
+from factwatch.operators.calendars import calendars, with_gap_columns
 from factwatch.operators.totals import (
     daily_totals,
     with_previous_day,
@@ -21,34 +23,9 @@ from factwatch.operators.totals import (
     with_status,
 )
 from factwatch.sources.facts import FactTable, dated_rows, with_amount
-from factwatch.sources.schemas import LOG_COLUMNS
-
-TABLE_NAME = ("dataset", "tabela")
+from factwatch.sources.schemas import LOG_COLUMNS, TABLE_NAME
 
-
-def with_cost_columns(compared: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
-    """Turn `total_custo` and `previous_total` into the log's four cost columns.
-
-    The status is taken from the exact totals; only what is shown is rounded.
-    """
-    current, earlier = F.col("total_custo"), F.col("previous_total")
-    shown = {
-        "total_custo": F.round(current, 2),
-        "total_custo_dia_anterior": F.round(earlier, 2),
-        "diferenca_percentual": rounded_percent_change(current, earlier),
-    }
-    others = [name for name in compared.columns if name not in ("total_custo", "previous_total")]
-    return with_status(compared, limits).select(
-        *others, *(value.cast("double").alias(name) for name, value in shown.items()), "status"
-    )
-
-
-def as_log_rows(results: DataFrame, created_at: Column | str, *extra: str) -> DataFrame:
-    """Put results into the log's layout, after any extra columns."""
-    stamped = results.withColumns(
-        {"data": F.col("data").cast("string"), "created_at": F.lit(created_at)}
-    )
-    return stamped.select(*extra, *LOG_COLUMNS)
+_SERIES = (*TABLE_NAME, "plataforma")
 
 
 def cost_qa(facts: FactTable, period: Period, limits: Limits = STANDARD_LIMITS) -> DataFrame:
@@ -56,79 +33,129 @@ def cost_qa(facts: FactTable, period: Period, limits: Limits = STANDARD_LIMITS)
 
     The previous total may lie several days back, but not before the day before the period.
     """
-    totals = daily_totals(facts.lines(period.looking_back(1)), ["plataforma"])
-    compared = with_previous_row(totals, ["plataforma"]).where(period.holds(F.col("data")))
+    totals = daily_totals(facts.checked_lines(period.looking_back(1)), ["plataforma"])
+    compared = dated_rows(with_previous_row(totals, ["plataforma"]), period)
     labelled = compared.select(
         "data", *facts.labels(), "plataforma", "total_custo", "previous_total"
     )
     return with_cost_columns(labelled, limits)
 
 
+def run_summary(
+    facts: FactTable, period: Period | None = None, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The summary for runs over a period, or over all time, with `n_unreadable` checked lines.
+
+    It takes one pass. Of the look-back, which is only searched for gaps, just dates are read.
+    """
+    compared = period and period.looking_back(1)
+    lines = facts.lines(compared)
+    if period and lookback_days > 1:
+        earlier = Period(period.looking_back(lookback_days).start, compared.start - ONE_DAY)
+        lines = lines.unionByName(facts.dates(earlier), allowMissingColumns=True)
+    is_unreadable = F.col("plataforma").isNotNull() & F.col("has_cost") & F.col("amount").isNull()
+    return (
+        lines.groupBy("data", "plataforma")
+        .agg(total().alias("total_custo"), F.count_if(is_unreadable).alias("n_unreadable"))
+        .select(*facts.labels(), "*")
+    )
+
+
 def ordinary_run_rows(
-    facts: FactTable,
+    summary: DataFrame,
     period: Period,
-    run_time: datetime,
+    run_time: datetime | str,
     lookback_days: int = LOOKBACK_DAYS,
     limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """The log rows of local yesterday, with the missing dates of the period and its look-back.
 
-    There are none if yesterday lies outside the period.
+    Totals are compared as in `cost_qa`. There are no rows if yesterday lies outside the period.
     """
-    costs = cost_qa(facts, period, limits).where(F.col("data") == local_yesterday(run_time))
-    record = gap_record(facts, period, run_time, lookback_days=lookback_days)
-    missing = record.select("datas_faltantes").scalar()
-    return as_log_rows(with_gap_columns(costs, missing), log_time(run_time))
+    totals = dated_rows(_platform_totals(summary), period.looking_back(1))
+    compared = dated_rows(with_previous_row(totals, _SERIES), period)
+    yesterday = compared.where(F.col("data") == local_yesterday(run_time))
+    window = period.looking_back(lookback_days)
+    results = with_gap_columns(
+        _with_calendars(with_cost_columns(yesterday, limits), summary),
+        F.lit(window.start),
+        F.lit(window.end),
+    )
+    return as_log_rows(results, log_time(run_time))
 
 
 def backfill_rows(
-    tables: Sequence[FactTable],
+    summary: DataFrame,
     period: Period | None,
     created_at: str,
     lookback_days: int = LOOKBACK_DAYS,
     limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
-    """For every day of the period, or of all time, the log rows of that day's own run.
-
-    All days and tables are computed in one pass.
-    """
-    compared = period and period.looking_back(1)
-    searched = period and period.looking_back(lookback_days)
-    lines = [table.lines(compared).select("*", *table.labels()) for table in tables]
-    days = [table.days(searched).select("*", *table.labels()) for table in tables]
-    totals = daily_totals(reduce(DataFrame.union, lines), [*TABLE_NAME, "plataforma"])
-    gaps = daily_gap_records(reduce(DataFrame.union, days), TABLE_NAME, lookback_days)
-    return _daily_rows(totals, gaps, TABLE_NAME, period, created_at, limits)
-
-
-def summary_rows(
-    summary: DataFrame, dataset: str, table: str, period: Period | None, created_at: str
-) -> DataFrame:
-    """The rows of `backfill_rows` from a table's `day_summary`, without reading its facts."""
-    named = summary.withColumns({"dataset": F.lit(dataset), "tabela": F.lit(table)})
-    totals = named.where(F.col("plataforma").isNotNull())
-    gaps = daily_gap_records(summary.select("data").distinct(), [])
-    return _daily_rows(totals, gaps, [], period, created_at, STANDARD_LIMITS)
+    """For every day of the period, or of all time, the log rows of that day's own run."""
+    compared = dated_rows(with_previous_day(_platform_totals(summary), _SERIES), period)
+    return _daily_rows(_with_calendars(compared, summary), lookback_days, limits, created_at)
 
 
 def register_rows(
     costs: DataFrame, register: DataFrame, period: Period, created_at: str
 ) -> DataFrame:
     """The rows of `backfill_rows` for every enabled table, each under its own settings."""
-    settings = _enabled_settings(register)
-    lines = with_amount(dated_rows(costs, period.looking_back(1)))
-    totals = (
-        daily_totals(lines, ["source_id", "plataforma"])
-        .join(settings, "source_id")
-        .where(F.array_contains("plataformas", F.col("plataforma")))
-    )
+    settings, series = _enabled_settings(register), ["source_id", "plataforma"]
+    checked = settings.select("source_id", F.explode("plataformas").alias("plataforma"))
+    totals = daily_totals(with_amount(dated_rows(costs, period.looking_back(1))), series)
+    compared = with_previous_day(totals.join(checked, series, "left_semi"), series)
+
     # As a literal, the longest look-back lets the scan skip all older history.
     longest = settings.agg(F.max("lookback_days")).first()[0] or 0
     searched = period.looking_back(min(max(longest, 0), period.start.toordinal() - 1))
-    days = present_days(costs, "source_id", searched).join(settings, "source_id")
-    gaps = daily_gap_records(days, ["source_id"], F.col("lookback_days"))
-    limits = Limits(F.col("low_percent"), F.col("high_percent"))
-    return _daily_rows(totals, gaps, ["source_id"], period, created_at, limits)
+    tables = settings.join(calendars(dated_rows(costs, searched), ["source_id"]), "source_id")
+    return _daily_rows(
+        dated_rows(compared, period).join(tables, "source_id"),
+        F.greatest("lookback_days", F.lit(-1)),
+        Limits(F.col("low_percent"), F.col("high_percent")),
+        created_at,
+    )
+
+
+def with_cost_columns(compared: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
+    """Turn `total_custo` and `previous_total` into the log's four cost columns.
+
+    The status is taken from the exact totals; only what is shown is rounded.
+    """
+    current, earlier = F.col("total_custo"), F.col("previous_total")
+    shown = {
+        "total_custo": F.round(current, 2),
+        "total_custo_dia_anterior": F.round(earlier, 2),
+        "diferenca_percentual": rounded_percent_change(current, earlier),
+    }
+    others = [name for name in compared.columns if name not in ("total_custo", "previous_total")]
+    return with_status(compared, limits).select(
+        *others, *(value.cast("double").alias(name) for name, value in shown.items()), "status"
+    )
+
+
+def as_log_rows(results: DataFrame, created_at: Column | str, *extra: str) -> DataFrame:
+    """Put results into the log's layout, after any extra columns."""
+    stamped = results.withColumns(
+        {"data": F.col("data").cast("string"), "created_at": F.lit(created_at)}
+    )
+    return stamped.select(*extra, *LOG_COLUMNS)
+
+
+def _platform_totals(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("plataforma").isNotNull()).select(*_SERIES, "data", "total_custo")
+
+
+def _with_calendars(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    # One row for each table that the caller has summarised, whatever the table's size.
+    return rows.join(F.broadcast(calendars(summary, TABLE_NAME)), list(TABLE_NAME))
+
+
+def _daily_rows(
+    compared: DataFrame, lookback_days: int | Column, limits: Limits, created_at: str
+) -> DataFrame:
+    window = F.date_sub("data", lookback_days), F.col("data")
+    return as_log_rows(with_gap_columns(with_cost_columns(compared, limits), *window), created_at)
 
 
 def _enabled_settings(register: DataFrame) -> DataFrame:
@@ -140,16 +167,3 @@ def _enabled_settings(register: DataFrame) -> DataFrame:
     }
     own = (F.coalesce(name, F.lit(default)).alias(name) for name, default in defaults.items())
     return register.where("enabled").select("source_id", *TABLE_NAME, *own)
-
-
-def _daily_rows(
-    totals: DataFrame,
-    gaps: DataFrame,
-    table_keys: Sequence[str],
-    period: Period | None,
-    created_at: str,
-    limits: Limits,
-) -> DataFrame:
-    compared = dated_rows(with_previous_day(totals, [*table_keys, "plataforma"]), period)
-    results = with_cost_columns(compared, limits).join(gaps, [*table_keys, "data"])
-    return as_log_rows(results, created_at)

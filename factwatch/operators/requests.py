@@ -4,18 +4,23 @@ The facts are reduced once per table, however many requests name it. One table m
 a large share of the requests, so their joins are spread.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.dates import local_date, moment_text, real_date
+from factwatch.functions.fences import select_once
 from factwatch.functions.periods import LOOKBACK_DAYS
-from factwatch.operators.gaps import calendars, missing_between, present_days, with_gap_columns
-from factwatch.operators.log_rows import TABLE_NAME, as_log_rows, with_cost_columns
+from factwatch.operators.calendars import GAP_COLUMNS, calendars, with_gap_columns
+from factwatch.operators.log_rows import as_log_rows, with_cost_columns
 from factwatch.operators.skew import KeySpread
 from factwatch.operators.totals import daily_totals, with_previous_row
-from factwatch.sources.facts import checked_lines
+from factwatch.sources.facts import checked_lines, dated_rows
+from factwatch.sources.schemas import TABLE_NAME
 
 # A request fans out into many rows, so far fewer of them make a table crowded.
 _MIN_HOT_REQUESTS = 5_000
@@ -33,7 +38,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         text = F.trim(name)
         return F.when(text != "", real_date(text)).otherwise(run_date).alias(name)
 
-    parsed = requests.select(
+    parsed = select_once(
+        requests,
         "request_id",
         "source_id",
         "requested_at",
@@ -60,58 +66,80 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return resolve_requests(requests).where(F.col("problem").isNull()).drop("problem")
 
 
-def refused_requests(requests: DataFrame, register: DataFrame) -> DataFrame:
-    """The requests that cannot be served, with their problem or `unknown_source` as `reason`."""
-    known = register.select("source_id", F.lit(True).alias("is_known"))
-    resolved = _spread(requests).join(resolve_requests(requests), known, ["source_id"], "left")
-    reason = F.coalesce("problem", F.when(F.col("is_known").isNull(), "unknown_source"))
-    refusals = resolved.select("request_id", "source_id", "requested_at", reason.alias("reason"))
-    return refusals.where(F.col("reason").isNotNull())
-
-
-def request_gap_records(requests: DataFrame, register: DataFrame, costs: DataFrame) -> DataFrame:
-    """The missing-dates record of each valid request for a registered table."""
-    valid = valid_requests(requests)
-    tables = _table_calendars(register, _costs_in_reach(costs, valid))
-    record_date = F.when(F.col("reprocessamento"), F.col("start_date")).otherwise(F.col("run_date"))
-    records = _spread(requests).join(valid, tables, ["source_id"]).select(
-        "request_id",
-        record_date.cast("string").alias("data"),
-        *TABLE_NAME,
-        missing_between(F.col("adjusted_start"), F.col("end_date")).alias("missing"),
-    )
-    return with_gap_columns(records, F.col("missing")).drop("missing")
+@dataclass(frozen=True)
+class RequestQueue:
+    """Resolved requests with the register of tables, and the cost rows that they can look at."""
+
+    requests: DataFrame
+    register: DataFrame
+    costs: DataFrame
+    spread: KeySpread
+
+    @classmethod
+    def of(cls, requests: DataFrame, register: DataFrame, costs: DataFrame) -> RequestQueue:
+        """Measure a queue of raw requests: how far back it reaches, and which tables it crowds."""
+        earliest = F.min(F.date_sub("start_date", F.greatest("days", F.lit(1))))
+        bounds = earliest.cast("string"), F.max("end_date").cast("string")
+        # As literals, the bounds let the scan skip all other history.
+        reach = valid_requests(requests).agg(*bounds).first()
+        first, last = (F.lit(bound).cast("date") for bound in reach)
+        return cls(
+            resolve_requests(requests),
+            register.select("source_id", *TABLE_NAME),
+            costs.where(F.col("data").between(first, last)),
+            KeySpread.measure(requests, ["source_id"], _MIN_HOT_REQUESTS),
+        )
 
+    def refusals(self) -> DataFrame:
+        """The requests that cannot be served; the `reason` is a problem or `unknown_source`."""
+        named = self.spread.join(self.requests, self.register, ["source_id"], "left")
+        reason = F.coalesce("problem", F.when(F.col("tabela").isNull(), "unknown_source"))
+        refusals = named.select("request_id", "source_id", "requested_at", reason.alias("reason"))
+        return refusals.where(F.col("reason").isNotNull())
+
+    def gap_records(self) -> DataFrame:
+        """The missing-dates record of each request that can be served."""
+        records = with_gap_columns(self._servable(), F.col("adjusted_start"), F.col("end_date"))
+        day = F.when(F.col("reprocessamento"), F.col("start_date")).otherwise(F.col("run_date"))
+        return records.select(
+            "request_id", day.cast("string").alias("data"), *TABLE_NAME, *GAP_COLUMNS
+        )
 
-def request_log_rows(requests: DataFrame, register: DataFrame, costs: DataFrame) -> DataFrame:
-    """The id, the time and the log rows of each valid request for a registered table.
+    def log_rows(self) -> DataFrame:
+        """The id, the time and the log rows of each request that can be served.
+
+        Reprocessing is one single-day run for each day of the range. An ordinary request is one
+        run over the whole range that logs only its `run_date`.
+        """
+        start, end, reprocess = F.col("start_date"), F.col("end_date"), F.col("reprocessamento")
+        # A range may reach far beyond the table's history, where there is nothing to log.
+        first = F.greatest(start, F.when(~reprocess, F.col("run_date")), F.get("present", 0))
+        last = F.least(end, F.when(~reprocess, F.col("run_date")), F.element_at("present", -1))
+        run_start = F.when(reprocess, F.col("data")).otherwise(start)
+        run_end = F.when(reprocess, F.col("data")).otherwise(end)
+        runs = (
+            self._servable()
+            .where(F.col("present").isNotNull())
+            .withColumn("data", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .withColumn("run_start", run_start)
+        )
+        runs = with_gap_columns(runs, F.date_sub("run_start", "days"), run_end)
 
-    Reprocessing is one single-day run for each day of the range. An ordinary request is one run
-    over the whole range that logs only its `run_date`.
-    """
-    valid, spread = valid_requests(requests), _spread(requests)
-    costs = _costs_in_reach(costs, valid)
-    start, end, reprocess = F.col("start_date"), F.col("end_date"), F.col("reprocessamento")
-    logged_days = F.filter(
-        "present", lambda day: day.between(start, end) & (reprocess | (day == F.col("run_date")))
-    )
-    run_start = F.when(reprocess, F.col("data")).otherwise(start)
-    run_end = F.when(reprocess, F.col("data")).otherwise(end)
-    runs = (
-        spread.join(valid, _table_calendars(register, costs), ["source_id"])
-        .withColumn("data", F.explode(logged_days))
-        .withColumn("run_start", run_start)
-    )
-    runs = with_gap_columns(runs, missing_between(F.date_sub(run_start, "days"), run_end))
+        series = ["source_id", "plataforma"]
+        totals = with_previous_row(daily_totals(checked_lines(self.costs), series), series)
+        is_seen = F.col("previous_date") >= F.date_sub("run_start", 1)
+        compared = self.spread.join(runs, totals, ["source_id", "data"]).withColumn(
+            "previous_total", F.when(is_seen, F.col("previous_total"))
+        )
+        created_at = moment_text(F.col("requested_at"))
+        return as_log_rows(with_cost_columns(compared), created_at, "request_id", "requested_at")
 
-    series = ["source_id", "plataforma"]
-    totals = with_previous_row(daily_totals(checked_lines(costs), series), series)
-    is_seen = F.col("previous_date") >= F.date_sub("run_start", 1)
-    compared = spread.join(runs, totals, ["source_id", "data"]).withColumn(
-        "previous_total", F.when(is_seen, F.col("previous_total"))
-    )
-    created_at = moment_text(F.col("requested_at"))
-    return as_log_rows(with_cost_columns(compared), created_at, "request_id", "requested_at")
+    def _servable(self) -> DataFrame:
+        """The valid requests for registered tables, each with its table's name and calendar."""
+        active = calendars(dated_rows(self.costs), ["source_id"])
+        tables = self.register.join(active, "source_id", "left")
+        valid = self.requests.where(F.col("problem").isNull())
+        return self.spread.join(valid, tables, ["source_id"])
 
 
 def reprocessing_ranges(requests: DataFrame) -> DataFrame:
@@ -139,19 +167,3 @@ def reprocessing_ranges(requests: DataFrame) -> DataFrame:
         F.sum("n_requests").alias("n_requests"),
         (F.sum("days_requested") - n_days).alias("days_saved"),
     )
-
-
-def _spread(requests: DataFrame) -> KeySpread:
-    return KeySpread.measure(requests, ["source_id"], _MIN_HOT_REQUESTS)
-
-
-def _costs_in_reach(costs: DataFrame, valid: DataFrame) -> DataFrame:
-    """The cost rows between the first and the last date that any request can look at."""
-    earliest = F.date_sub("start_date", F.greatest("days", F.lit(1)))
-    first, last = valid.agg(F.min(earliest).cast("string"), F.max("end_date").cast("string")).first()
-    return costs.where(F.col("data").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-
-
-def _table_calendars(register: DataFrame, costs: DataFrame) -> DataFrame:
-    present = calendars(present_days(costs, "source_id"), ["source_id"])
-    return register.select("source_id", *TABLE_NAME).join(present, "source_id", "left")

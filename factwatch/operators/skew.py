@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ _BUCKETS = 4096
 # Below this many rows a key is cheaper to leave in one task than to split.
 MIN_HOT_ROWS = 100_000
 
+_COPIES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class KeySpread:
@@ -35,7 +37,8 @@ class KeySpread:
         buckets = rows.select(_bucket(keys).alias("bucket")).rollup("bucket").count()
         counts = dict(buckets.where(F.col("count") > min_hot_rows).collect())
         piece = max(min_hot_rows, 2 * counts.pop(None, 0) / _BUCKETS)
-        return cls(keys, {bucket: math.ceil(n / piece) for bucket, n in counts.items() if n > piece})
+        crowded = {bucket: n for bucket, n in counts.items() if n > piece}
+        return cls(keys, {bucket: math.ceil(n / piece) for bucket, n in crowded.items()})
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -67,5 +70,22 @@ def balanced_join(
     return KeySpread.measure(rows, on).join(rows, lookup, on, how)
 
 
+def repeat_rows(rows: DataFrame, times: str, n_copies: int) -> DataFrame:
+    """Each row as often as its positive column `times` says, which is `n_copies` in all.
+
+    The copies of one row are made by as many tasks as they need.
+    """
+    remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_TASK)))
+    shares = rows.withColumn(times, remaining).repartition(n_copies // _COPIES_PER_TASK + 1)
+    copies = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(_COPIES_PER_TASK))))
+    return shares.withColumn(times, copies).drop(times)
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Rows for costly work. Only an input too small to reach every core is shuffled for it."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+
+
 def _bucket(keys: Sequence[Column | str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")

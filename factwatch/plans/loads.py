@@ -7,6 +7,7 @@ from factwatch.functions.periods import Period
 from factwatch.operators.cost_checks import table_totals
 from factwatch.operators.deliveries import line_versions
 from factwatch.operators.line_checks import with_broken_rules
+from factwatch.operators.skew import over_all_cores
 from factwatch.sources.exports import LINE_KEY, loaded_lines, parse_export_lines, refused_lines
 from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
 from factwatch.sources.workspace import cached
@@ -37,7 +38,7 @@ def load_exports(
     """
     facts = StoredTable(lines.sparkSession, facts_path, EXPORT_FACTS, BY_DAY)
     quarantine = open_export_quarantine(lines.sparkSession, quarantine_path)
-    with cached(parse_export_lines(lines)) as parsed:
+    with cached(parse_export_lines(over_all_cores(lines))) as parsed:
         facts.append(facts.unseen(loaded_lines(parsed), LINE_KEY))
         quarantine.append(quarantine.unseen(refused_lines(parsed), LINE_KEY))
     return facts, quarantine

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factwatch.operators.log_merge import current_log, merge_rows, newest_per_key, surplus_rows
+from factwatch.operators.log_merge import (
+    current_log,
+    matching_keys,
+    newest_per_key,
+    rest_of_merge,
+    surplus_rows,
+)
 from factwatch.sources.schemas import LOG, conform
 from factwatch.sources.stored import BY_MONTH, Progress, StoredTable
-from factwatch.sources.workspace import materialize
+from factwatch.sources.workspace import cached
 
 ARCHIVE = f"{LOG}, reason string, compaction int"
 
@@ -26,19 +32,23 @@ def import_history(log: StoredTable, history: DataFrame) -> None:
 
 
 def merge_results(
-    log: StoredTable,
-    results: DataFrame,
-    progress: Progress | None = None,
-    keep_unchanged: bool = False,
+    log: StoredTable, results: DataFrame, progress: Progress | None = None
 ) -> DataFrame:
     """Upsert log rows that have distinct keys, and return them without computing them again.
 
-    Only the partitions in which they belong are read and rewritten.
+    A row overwrites every log row with its key, and is added if there is none. The rows are
+    written once. Only partitions in which one of them meets its key are rewritten, so the run of
+    a new day adds a file and no more.
     """
-    rows = materialize(conform(results, LOG), "log-rows")
-    log.rewrite(
-        log.partitions_of(rows), lambda stored: merge_rows(stored, rows, keep_unchanged), progress
-    )
+    with log.update(progress) as update:
+        rows = update.add(results)
+        if extended := update.extended_partitions:
+            with cached(matching_keys(update.stored(extended), rows)) as matches:
+                per_partition = matches.groupBy(log.partition()).agg(F.sum(F.col("n_matched") - 1))
+                if repeats := dict(per_partition.collect()):
+                    stored = update.stored(repeats.keys())
+                    rest = rest_of_merge(stored, rows, matches, sum(repeats.values()))
+                    update.replace(repeats.keys(), rest)
     return rows
 
 
@@ -55,11 +65,9 @@ def compact_log(log: StoredTable, archive_path: str) -> StoredTable:
     """
     archive = StoredTable(log.spark, archive_path, ARCHIVE, "compaction")
     number = log.progress.get("compactions", 0) + 1
-
-    def archive_and_keep(stored: DataFrame) -> DataFrame:
+    with log.update({"compactions": number}) as update:
+        stored = update.stored()
         removed = surplus_rows(stored).withColumn("compaction", F.lit(number))
-        archive.rewrite([str(number)], lambda attempt: removed)
-        return current_log(stored)
-
-    log.rewrite(None, archive_and_keep, {"compactions": number})
+        archive.rewrite([str(number)], lambda earlier_attempt: removed)
+        update.replace(None, current_log(stored))
     return archive

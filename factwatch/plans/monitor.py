@@ -17,13 +17,18 @@ from factwatch.functions.periods import (
 )
 from factwatch.functions.status import STANDARD_LIMITS, Limits
 from factwatch.operators.log_merge import newest_per_key
-from factwatch.operators.log_rows import backfill_rows, ordinary_run_rows, register_rows
-from factwatch.operators.requests import refused_requests, request_log_rows
+from factwatch.operators.log_rows import (
+    backfill_rows,
+    ordinary_run_rows,
+    register_rows,
+    run_summary,
+)
+from factwatch.operators.requests import RequestQueue
 from factwatch.plans.gates import require_no_alerts, require_readable_costs
 from factwatch.plans.log_table import merge_results
 from factwatch.sources.facts import FactTable
 from factwatch.sources.stored import BY_MONTH, Progress, StoredTable
-from factwatch.sources.workspace import materialize
+from factwatch.sources.workspace import cached, materialize
 
 UNREADABLE_LINES = """
     data date, dataset string, tabela string, plataforma string, custo string, source_row string
@@ -88,15 +93,16 @@ def record_run(
     Lines with an unreadable cost count as lines without a cost, and are copied to the quarantine.
     """
     settings = run.lookback_days, run.limits
-    if run.reprocess:
-        rows = backfill_rows([facts], run.period, log_time(run.run_time), *settings)
-    else:
-        rows = ordinary_run_rows(facts, run.period, run.run_time, *settings)
-    compared_days = run.period.looking_back(1)
-    if run.strict:
-        require_readable_costs(facts, compared_days)
-    set_aside_unreadable(facts, compared_days, quarantine_path)
-    return merge_results(log, rows, progress)
+    with cached(run_summary(facts, run.period, run.lookback_days)) as summary:
+        faulty_days = _days_with_unreadable_costs(summary)
+        if run.strict and faulty_days:
+            require_readable_costs(facts, faulty_days)
+        set_aside_unreadable(facts, run.period.looking_back(1), faulty_days, quarantine_path)
+        if run.reprocess:
+            rows = backfill_rows(summary, run.period, log_time(run.run_time), *settings)
+        else:
+            rows = ordinary_run_rows(summary, run.period, run.run_time, *settings)
+        return merge_results(log, rows, progress)
 
 
 def gate_run(run: Run, log: StoredTable) -> None:
@@ -104,11 +110,17 @@ def gate_run(run: Run, log: StoredTable) -> None:
     require_no_alerts(log.read_days([run.run_date]), run.run_date)
 
 
-def set_aside_unreadable(facts: FactTable, period: Period, quarantine_path: str) -> None:
-    """Make the quarantine hold the table's present unreadable lines for the period."""
+def set_aside_unreadable(
+    facts: FactTable, period: Period, faulty_days: Period | None, quarantine_path: str
+) -> None:
+    """Make the quarantine hold the table's present unreadable lines for the period.
+
+    Whole rows are read only for the days that are known to hold all of these lines, if any.
+    """
     quarantine = StoredTable(facts.rows.sparkSession, quarantine_path, UNREADABLE_LINES, BY_MONTH)
+    lines = facts.unreadable_lines(faulty_days) if faulty_days else quarantine.read([])
     of_table = (F.col("dataset") == facts.dataset) & (F.col("tabela") == facts.table)
-    quarantine.replace_days(period.days(), facts.unreadable_lines(period), of_table)
+    quarantine.replace_days(period.days(), lines, of_table)
 
 
 def monitor_register(
@@ -125,17 +137,20 @@ def monitor_register(
     return merge_results(log, register_rows(costs, register, period, log_time(run_time)))
 
 
-def serve_requests(
-    requests: DataFrame, register: DataFrame, costs: DataFrame, log: StoredTable, refusals_path: str
-) -> DataFrame:
+def serve_requests(queue: RequestQueue, log: StoredTable, refusals_path: str) -> DataFrame:
     """Serve a queue of run requests in one pass, and return each request's log rows.
 
     Requests that cannot be served are stored with their reason and do not stop the others. Where
     requests overlap, the log gets the row of the latest one, then of the greatest id.
     """
     refusals = StoredTable(log.spark, refusals_path, REFUSED_REQUESTS)
-    refusals.append(refusals.unseen(refused_requests(requests, register), ["request_id"]))
-    rows = materialize(request_log_rows(requests, register, costs), "request-rows")
+    refusals.append(refusals.unseen(queue.refusals(), ["request_id"]))
+    rows = materialize(queue.log_rows(), "request-rows")
     # The log's time has whole seconds only, so requests are ordered by their own.
     merge_results(log, newest_per_key(rows, ["requested_at", "request_id"]))
     return rows.drop("requested_at")
+
+
+def _days_with_unreadable_costs(summary: DataFrame) -> Period | None:
+    first, last = summary.where("n_unreadable > 0").agg(F.min("data"), F.max("data")).first()
+    return first and Period(first, last)

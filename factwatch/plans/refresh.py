@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from factwatch.functions.amounts import total
 from factwatch.functions.dates import moment_literal
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, log_time, parse_moment
-from factwatch.operators.log_rows import summary_rows
+from factwatch.operators.log_merge import changed_rows
+from factwatch.operators.log_rows import backfill_rows
 from factwatch.operators.totals import day_summary
 from factwatch.plans.log_table import merge_results
 from factwatch.sources.stored import Progress, StoredTable
@@ -41,9 +42,12 @@ class LiveLog:
         """
         reach = F.sequence("data", F.date_add("data", LOOKBACK_DAYS)).cast("array<string>")
         affected = changes.select("data").distinct().select(F.explode(reach).alias("data"))
-        rows = summary_rows(summary, self.dataset, self.table, self.period, created_at)
-        stale = rows.join(affected, "data", "left_semi")
-        merge_results(self.log, stale, progress, keep_unchanged=True)
+        name = {"dataset": F.lit(self.dataset), "tabela": F.lit(self.table)}
+        rows = backfill_rows(summary.withColumns(name), self.period, created_at)
+        is_own = (F.col("dataset") == self.dataset) & (F.col("tabela") == self.table)
+        logged = self.log.read(self.log.partitions_of(affected)).where(is_own)
+        stale = changed_rows(logged, rows.join(affected, "data", "left_semi"))
+        merge_results(self.log, stale, progress)
 
 
 def refresh_log(

@@ -2,12 +2,13 @@
 
 from contextlib import suppress
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.errors import AlertError
 from factwatch.functions.periods import Period, log_time
-from factwatch.operators.log_rows import backfill_rows
+from factwatch.operators.log_rows import backfill_rows, run_summary
 from factwatch.plans.backfill import resumable_backfill
 from factwatch.plans.monitor import Run, gate_run, monitor_register, record_run, run_monitor
 from factwatch.plans.refresh import LiveLog, refresh_log
@@ -23,7 +24,7 @@ from factwatch.queries.season import (
 )
 from factwatch.sources.facts import FactTable
 from factwatch.sources.tables import read_table
-from factwatch.sources.workspace import work_folder
+from factwatch.sources.workspace import materialize, work_folder
 
 _PRESENT = "(SELECT list(DISTINCT data) AS present FROM ad_costs WHERE data IS NOT NULL)"
 
@@ -156,7 +157,8 @@ def timestamp_table_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows of March 2025 for the intraday feed, dated by `ts` and stamped now."""
     ticks = read_table(spark, data_dir, "spend_ticks")
     facts = FactTable(ticks, DATASET, "spend_ticks", date_column="ts")
-    return backfill_rows([facts], Period.of("2025-03-01", "2025-03-31"), log_time())
+    march = Period.of("2025-03-01", "2025-03-31")
+    return backfill_rows(materialize(run_summary(facts, march), "summary"), march, log_time())
 
 
 # Every column but `created_at`, which is the time of the run.
@@ -189,7 +191,8 @@ def mixed_schema_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         FactTable(read_table(spark, data_dir, name), "shared", name, *own, entities=None)
         for name, own in columns.items()
     ]
-    return backfill_rows(tables, None, log_time(CLOSING_RUN))
+    summary = reduce(DataFrame.union, map(run_summary, tables))
+    return backfill_rows(materialize(summary, "summary"), None, log_time(CLOSING_RUN))
 
 
 MIXED_SCHEMA_MONITOR_SQL = f"""

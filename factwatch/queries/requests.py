@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factwatch.operators.requests import reprocessing_ranges, request_gap_records, resolve_requests
+from factwatch.operators.requests import RequestQueue, reprocessing_ranges, resolve_requests
 from factwatch.plans.monitor import serve_requests
 from factwatch.queries import sql
 from factwatch.queries.season import COST_TABLE, empty_log
@@ -36,8 +36,9 @@ _REQUESTS = f"""
     )"""
 
 
-def _queue(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "run_requests", "monitored_tables", COST_TABLE)
+def _queue(spark: SparkSession, data_dir: str) -> RequestQueue:
+    tables = read_tables(spark, data_dir, "run_requests", "monitored_tables", COST_TABLE)
+    return RequestQueue.of(*tables)
 
 
 def run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ RUN_PARAMETERS_SQL = f"""
 
 def requested_gap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing dates of each servable request, also where its run would log nothing."""
-    return request_gap_records(*_queue(spark, data_dir))
+    return _queue(spark, data_dir).gap_records()
 
 
 REQUESTED_GAP_RECORDS_SQL = f"""
@@ -70,7 +71,7 @@ REQUESTED_GAP_RECORDS_SQL = f"""
 
 def requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the whole queue into a new log. Returns the log rows of every request."""
-    return serve_requests(*_queue(spark, data_dir), empty_log(spark), work_folder(spark, "refused"))
+    return serve_requests(_queue(spark, data_dir), empty_log(spark), work_folder(spark, "refused"))
 
 
 REQUESTED_RUNS_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import is_unreadable, text_amount
 from factwatch.functions.dates import real_date
+from factwatch.functions.fences import select_once
 from factwatch.functions.platforms import is_listed
 
 LOADED = "loaded"
@@ -13,7 +14,6 @@ LINE_KEY = ("file_name", "line_no")
 # Fields are read as text, so that a wrong type refuses the line for a reason that names the field.
 EXPORT_RECORD = "data string, plataforma string, custo string"
 
-_ENVELOPE = f"items array<struct<{EXPORT_RECORD}, _seal string>>, _fault string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,9 +28,9 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return files.select("_metadata.file_name", F.posexplode(lines)).select(
-        "file_name", (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("raw_line")
-    )
+    line_no = (F.col("pos").cast("long") + 1).alias("line_no")
+    numbered = files.select("_metadata.file_name", F.posexplode(lines).alias("pos", "raw_line"))
+    return numbered.select("file_name", line_no, "raw_line")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -40,12 +40,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     then `bad_cost`, else `loaded`. An absent or null cost loads as null. Only lines that are not
     loaded keep their `raw_line`.
     """
-    # A generator keeps Spark from repeating the parse for every field and filter that uses it.
-    records = lines.withColumn("parsed", F.explode(F.array(_parse(F.col("raw_line")))))
-    line, record = F.col("raw_line"), F.get("parsed.items", 1)
-    fields = records.select(
-        *lines.columns,
-        _is_one_object(F.col("parsed"), line).alias("is_object"),
+    line, record = F.col("raw_line"), F.col("record")
+    parsed = F.from_json(line, f"{EXPORT_RECORD}, _fault string", _STRICT_JSON)
+    fields = select_once(
+        lines.withColumn("record", parsed),
+        *LINE_KEY,
+        "raw_line",
+        (_is_sole_object(line) & record["_fault"].isNull()).alias("is_object"),
         real_date(record["data"]).alias("data"),
         _platform(line, record["plataforma"]).alias("plataforma"),
         _cost_text(line, record["custo"]).alias("cost_text"),
@@ -78,25 +79,21 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return refused.select(*LINE_KEY, "raw_line", F.col("outcome").alias("reason"))
 
 
-def _parse(line: Column) -> Column:
-    """Parse a line as the middle item of an array, between two seals that hold the line's hash.
+def _is_sole_object(line: Column) -> Column:
+    """Whether a line that begins with valid JSON holds an object and nothing else.
 
-    Spark ignores whatever follows a complete JSON value, so two records that lost the line break
-    between them would load as one. Both seals are in place only around exactly one value.
+    Spark ignores whatever follows a complete value, so two records that lost the line break
+    between them would load as one. A line whose first closing brace ends it has no room for more.
+    Any other must make a list of one item, and of two once an item is put after it.
     """
-    seal = F.concat(F.lit('{"_seal":"'), _hash(line), F.lit('"}'))
-    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
-    return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
-
-
-def _hash(line: Column) -> Column:
-    return F.xxhash64(line).cast("string")
 
+    def n_items(*after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, *map(F.lit, after), F.lit("]")))
 
-def _is_one_object(parsed: Column, line: Column) -> Column:
-    before, record, after = (F.get(parsed["items"], index) for index in range(3))
-    is_sealed = (before["_seal"] == _hash(line)) & (after["_seal"] == before["_seal"])
-    return parsed["_fault"].isNull() & record.isNotNull() & is_sealed.eqNullSafe(True)
+    ends_at_once = F.instr(line, "}") == F.length(line)
+    is_alone = (n_items() == 1) & (n_items(",0") == 2)
+    is_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+    return is_object & (ends_at_once | is_alone.eqNullSafe(True))
 
 
 def _platform(line: Column, text: Column) -> Column:

@@ -52,13 +52,26 @@ class FactTable:
         """The `dataset` and `tabela` columns of this table's log rows."""
         return [F.lit(self.dataset).alias("dataset"), F.lit(self.table).alias("tabela")]
 
-    def days(self, period: Period | None = None) -> DataFrame:
-        """The distinct dates, as `data`, that have a row of any entity and cost."""
-        return self._within(period).select(self._day().alias("data")).distinct()
+    def dates(self, period: Period | None = None) -> DataFrame:
+        """The date of every row, of any entity and cost, as `data`."""
+        return self._within(period).select(self._day().alias("data"))
 
     def lines(self, period: Period | None = None) -> DataFrame:
-        """The checked lines."""
-        return self._checked(period).select(
+        """Every dated row as a line; one that is not checked has a null `plataforma`.
+
+        `has_cost` tells a cost that was not delivered from one that gave no amount.
+        """
+        return self._within(period).select(
+            self._day().alias("data"),
+            F.when(self._is_checked(), self._column(self.entity_column)).alias("plataforma"),
+            self._column(self.metric_column).isNotNull().alias("has_cost"),
+            self._amount().alias("amount"),
+        )
+
+    def checked_lines(self, period: Period | None = None) -> DataFrame:
+        """The checked lines alone, which lets the scan skip the other entities."""
+        checked = self._within(period).where(self._is_checked())
+        return checked.select(
             self._day().alias("data"),
             self._column(self.entity_column).alias("plataforma"),
             self._amount().alias("amount"),
@@ -68,8 +81,8 @@ class FactTable:
         """The checked lines whose cost is not a number, each with its whole row as JSON."""
         cost = self._column(self.metric_column)
         return (
-            self._checked(period)
-            .where(is_unreadable(cost, self._amount()))
+            self._within(period)
+            .where(self._is_checked() & is_unreadable(cost, self._amount()))
             .select(
                 self._day().alias("data"),
                 *self.labels(),
@@ -79,10 +92,9 @@ class FactTable:
             )
         )
 
-    def _checked(self, period: Period | None) -> DataFrame:
+    def _is_checked(self) -> Column:
         entity = self._column(self.entity_column)
-        is_checked = entity.isNotNull() if self.entities is None else entity.isin(*self.entities)
-        return self._within(period).where(is_checked)
+        return entity.isNotNull() if self.entities is None else entity.isin(*self.entities)
 
     def _within(self, period: Period | None) -> DataFrame:
         """Filter on the column as it is stored, so that the scan can skip files."""

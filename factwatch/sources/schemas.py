@@ -5,7 +5,8 @@ from pyspark.sql.types import DataType, StructType
 
 from factwatch.errors import SchemaError
 
-LOG_KEY = ("data", "dataset", "tabela", "plataforma")
+TABLE_NAME = ("dataset", "tabela")
+LOG_KEY = ("data", *TABLE_NAME, "plataforma")
 
 LOG = """
     data string, dataset string, tabela string, plataforma string,
@@ -41,8 +42,7 @@ def require_column(rows: DataFrame, table: str, name: str, *kinds: type[DataType
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """The schema's columns in the schema's order, paired by name. Nothing is cast."""
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    found = dict(rows.dtypes)
+    declared, found = as_struct(schema), dict(rows.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()}"
         f" but is {found.get(field.name, 'absent')}"
@@ -51,7 +51,12 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     ]
     if faults:
         raise SchemaError("; ".join(faults))
-    return rows.select(*(quoted(name) for name in declared.names))
+    return rows if rows.columns == declared.names else rows.select(*map(quoted, declared.names))
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def quoted(name: str) -> str:

@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place deletes before it writes, so a job that stops midway loses rows.
 Here Spark always writes to a fresh folder, and one small file then says which folders are
-current. A write is therefore seen whole or not at all, together with the job's progress:
+current. A change is therefore seen whole or not at all, together with the job's progress:
 
     <table>/data/<write>/_part=<partition>/*.parquet
     <table>/versions/0000000007.json
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from urllib.parse import unquote
@@ -25,7 +26,7 @@ from pyspark.sql.types import StringType, StructType
 
 from factwatch.errors import ConcurrentWriteError, ParameterError, SchemaError
 from factwatch.sources.files import Folder
-from factwatch.sources.schemas import conform
+from factwatch.sources.schemas import as_struct, conform
 
 # Ways to partition a table by its `data` column. Months keep files large; days keep the rewrite
 # of one day small, which pays once a day of the table fills a file by itself.
@@ -34,6 +35,7 @@ BY_DAY = "day"
 
 _PART = "_part"
 _WHOLE = "all"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 Progress = Mapping[str, str | int | bool]
 
@@ -64,19 +66,19 @@ class StoredTable:
         partition_by: str | None = None,
     ) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         stored = self.version()
         if schema is None and not stored.number:
             raise ParameterError(f"there is no stored table at {path}")
-        self.schema = _struct(stored.schema or schema)
-        if schema is not None and _struct(schema).simpleString() != self.schema.simpleString():
+        self.schema = as_struct(stored.schema or schema)
+        if schema is not None and as_struct(schema).simpleString() != self.schema.simpleString():
             raise SchemaError(f"the table at {path} has other columns: {stored.schema}")
         self.partition_by = stored.partition_by if stored.number else partition_by
 
     @property
     def path(self) -> str:
         """The table's folder."""
-        return self._folder.path
+        return self.folder.path
 
     @property
     def progress(self) -> Progress:
@@ -85,126 +87,83 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest published state."""
-        return _latest_version(self._folder)
+        return _latest_version(self.folder)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not change them."""
-        return self._scan(self.version(), partitions)
+        return _scan(self, self.version().folders, partitions)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The current rows of some days."""
         return self.read(self._partitions_of_days(days)).where(self._is_on(days))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which these rows belong."""
-        if self.partition_by is None:
-            return [_WHOLE]
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+    def partition(self) -> Column:
+        """The name of the partition in which a row belongs."""
+        return F.coalesce(_partition_value(self.partition_by).cast("string"), F.lit(_NO_VALUE))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The stored partitions in which these rows belong."""
+        stored = set(self.version().folders)
+        if not stored or self.partition_by is None:
+            return stored
+        return stored & {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not yet in their partition; null counts as one value."""
         stored = self.read(self.partitions_of(rows)).select(*keys)
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
+    @contextmanager
+    def update(self, progress: Progress | None = None) -> Iterator[Update]:
+        """Changes that are published together when the block ends, and not at all if it fails."""
+        update = Update(self)
+        yield update
+        update.publish(progress or {})
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
-        self._publish(self.version(), rows, (), progress)
+        with self.update(progress) as update:
+            update.add(rows)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows."""
-        self.rewrite(None, lambda stored: rows, progress)
+        with self.update(progress) as update:
+            update.replace(None, rows)
 
-    def replace_days(
+    def rewrite(
         self,
-        days: Collection[date],
-        rows: DataFrame,
-        scope: Column | None = None,
+        partitions: Collection[str] | None,
+        change: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
+    ) -> None:
+        """Replace the rows of some partitions, or of all, by what `change` makes of them."""
+        with self.update(progress) as update:
+            update.replace(partitions, change(update.stored(partitions)))
+
+    def replace_days(
+        self, days: Collection[date], rows: DataFrame, scope: Column | None = None
     ) -> None:
         """Replace the rows of some days, also of those for which there is no new row.
 
         With a `scope`, only stored rows that meet this condition are replaced.
         """
         is_replaced = self._is_on(days) if scope is None else self._is_on(days) & scope
-        self.rewrite(
-            self._partitions_of_days(days),
-            lambda stored: stored.where(~is_replaced.eqNullSafe(True)).union(
-                conform(rows, self.schema)
-            ),
-            progress,
-        )
-
-    def rewrite(
-        self,
-        partitions: Collection[str] | None,
-        change: Callable[[DataFrame], DataFrame],
-        progress: Progress | None = None,
-    ) -> None:
-        """Replace the rows of some partitions, or of all, by what `change` makes of them."""
-        base = self.version()
-        replaced = base.folders if partitions is None else partitions
-        self._publish(base, change(self._scan(base, partitions)), replaced, progress)
+        with self.update() as update:
+            replaced = update.stored(self._partitions_of_days(days)).where(is_replaced)
+            partitions = self.partitions_of(replaced)
+            kept = update.stored(partitions).where(~is_replaced.eqNullSafe(True))
+            update.replace(partitions, kept.union(conform(rows, self.schema)))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use. Ask only while no job is writing."""
         used = {folder for folders in self.version().folders.values() for folder in folders}
         return [
             f"{self.path}/{folder}"
-            for write in sorted(self._folder.names("data"))
-            for folder in self._partition_folders(f"data/{write}").values()
+            for write in sorted(self.folder.names("data"))
+            for (folder,) in _partition_folders(self.folder, f"data/{write}").values()
             if folder not in used
         ]
 
-    def _scan(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
-
-    def _publish(
-        self, base: Version, rows: DataFrame, replaced: Collection[str], progress: Progress | None
-    ) -> None:
-        folders = {name: list(kept) for name, kept in base.folders.items() if name not in replaced}
-        for partition, folder in self._write(rows).items():
-            folders.setdefault(partition, []).append(folder)
-        recorded = {**base.progress, **(progress or {})}
-        new = Version(base.number + 1, self.schema.toDDL(), self.partition_by, folders, recorded)
-        text = json.dumps(asdict(new), indent=1)
-        if not self._folder.publish_text(f"versions/{new.number:010d}.json", text):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run again")
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        labelled = conform(rows, self.schema).withColumn(_PART, self._partition())
-        if self.partition_by == BY_DAY:
-            # Few files for a small day, while adaptive execution splits a large one.
-            labelled = labelled.hint("rebalance", _PART)
-        if self.partition_by == BY_MONTH:
-            # Parquet statistics then let a reader of one day skip the rest of the month.
-            labelled = labelled.sortWithinPartitions(_PART, "data")
-        write = f"data/{uuid.uuid4().hex}"
-        labelled.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
-        return self._partition_folders(write)
-
-    def _partition_folders(self, write: str) -> dict[str, str]:
-        names = (name for name in self._folder.names(write) if name.startswith(f"{_PART}="))
-        return {unquote(name.partition("=")[2]): f"{write}/{name}" for name in sorted(names)}
-
-    def _partition(self) -> Column:
-        if self.partition_by is None:
-            return F.lit(_WHOLE)
-        if self.partition_by in (BY_MONTH, BY_DAY):
-            day = F.col("data").try_cast("date")
-            value = F.trunc(day, "month") if self.partition_by == BY_MONTH else day
-        else:
-            value = F.col(self.partition_by)
-        return F.coalesce(value.cast("string"), F.lit("other"))
-
     def _partitions_of_days(self, days: Iterable[date]) -> set[str] | None:
         if self.partition_by == BY_MONTH:
             return {str(day.replace(day=1)) for day in days}
@@ -215,6 +174,59 @@ class StoredTable:
         return F.col("data").isin([str(day) if is_text else day for day in days])
 
 
+class Update:
+    """Unpublished changes to the version of a table that was current when they began."""
+
+    def __init__(self, table: StoredTable) -> None:
+        self._table, self._base = table, table.version()
+        self._kept = dict(self._base.folders)
+        self._added: dict[str, list[str]] = {}
+
+    @property
+    def extended_partitions(self) -> set[str]:
+        """The partitions that hold both stored rows and added ones."""
+        return self._kept.keys() & self._added.keys()
+
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all, as they were before this update."""
+        return _scan(self._table, self._base.folders, partitions)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write rows next to the stored ones, and return them as read from their files."""
+        table, write = self._table, f"data/{uuid.uuid4().hex}"
+        rows = conform(rows, table.schema)
+        if table.partition_by is None:
+            rows.write.parquet(f"{table.path}/{write}/{_PART}={_WHOLE}")
+        else:
+            rows = rows.withColumn(_PART, _partition_value(table.partition_by))
+            # Few files for a small day, while adaptive execution splits a large one.
+            rows = rows.hint("rebalance", _PART) if table.partition_by == BY_DAY else rows
+            rows.write.partitionBy(_PART).parquet(f"{table.path}/{write}")
+        written = _partition_folders(table.folder, write)
+        self._added = _joined(self._added, written)
+        return _scan(table, written)
+
+    def replace(self, partitions: Collection[str] | None, rows: DataFrame) -> None:
+        """Drop the stored rows of some partitions, or of all, and add these rows."""
+        for partition in self._base.folders if partitions is None else partitions:
+            self._kept.pop(partition, None)
+        self.add(rows)
+
+    def publish(self, progress: Progress) -> None:
+        """Make the changes the table's next version, unless another job has done so first."""
+        table = self._table
+        version = Version(
+            self._base.number + 1,
+            table.schema.toDDL(),
+            table.partition_by,
+            _joined(self._kept, self._added),
+            {**self._base.progress, **progress},
+        )
+        text = json.dumps(asdict(version), indent=1)
+        if not table.folder.publish_text(f"versions/{version.number:010d}.json", text):
+            raise ConcurrentWriteError(f"{table.path} was changed by another job; run again")
+
+
 def is_stored_table(spark: SparkSession, path: str) -> bool:
     """Whether a stored table has been published at the path."""
     return _latest_version(Folder(spark, path)).number > 0
@@ -225,5 +237,29 @@ def _latest_version(folder: Folder) -> Version:
     return Version(**json.loads(folder.read_text(f"versions/{name}"))) if name else Version()
 
 
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def _partition_value(partition_by: str | None) -> Column:
+    if partition_by in (BY_MONTH, BY_DAY):
+        day = F.col("data").try_cast("date")
+        return F.trunc(day, "month") if partition_by == BY_MONTH else day
+    return F.lit(_WHOLE) if partition_by is None else F.col(partition_by)
+
+
+def _partition_folders(folder: Folder, write: str) -> dict[str, list[str]]:
+    names = (name for name in folder.names(write) if name.startswith(f"{_PART}="))
+    return {unquote(name.partition("=")[2]): [f"{write}/{name}"] for name in sorted(names)}
+
+
+def _joined(old: Mapping[str, list[str]], new: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    return {name: [*old.get(name, []), *new.get(name, [])] for name in sorted({*old, *new})}
+
+
+def _scan(
+    table: StoredTable, folders: Mapping[str, list[str]], partitions: Collection[str] | None = None
+) -> DataFrame:
+    wanted = folders if partitions is None else sorted(folders.keys() & set(partitions))
+    paths = [f"{table.path}/{folder}" for partition in wanted for folder in folders[partition]]
+    if paths:
+        return table.spark.read.schema(table.schema).parquet(*paths)
+    # Unlike an empty file scan, this lets Spark drop every join and union with it from the plan.
+    no_row = F.lit(None).cast(table.schema).alias("row")
+    return table.spark.range(0).select(no_row).select("row.*").where(F.lit(False))

@@ -16,10 +16,8 @@ from factwatch.sources.workspace import cached
 from factwatch.streaming.job import StreamJob, batch_mark, has_batch
 
 _GROUP = ["source_id", "data", "plataforma"]
-_LINE_VERSIONS = """
-    line_id bigint, loaded_at timestamp_ntz,
-    source_id bigint, data date, plataforma string, amount decimal(18,6)
-"""
+_LINE = "source_id bigint, data date, plataforma string, amount decimal(18,6)"
+_LINE_VERSIONS = f"line_id bigint, loaded_at timestamp_ntz, {_LINE}, replaced struct<{_LINE}>"
 
 
 def live_monitor(costs: DataFrame, live: LiveLog, folder: str) -> StreamJob:
@@ -52,57 +50,56 @@ def live_totals(costs: DataFrame, folder: str) -> StreamJob:
     totals = StoredTable(costs.sparkSession, f"{folder}/totals", TABLE_TOTALS, BY_MONTH)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The versions are written last, so a repeated batch finds the same replacements.
-        with cached(_replacements(batch, versions.read())) as replacements:
+        # The versions are published last, so a repeated batch finds the same replacements.
+        with versions.update() as update:
+            replacements = update.add(_replacements(with_amount(batch), versions))
             if not has_batch(totals, batch_id):
-                with cached(_total_changes(replacements)) as changes:
-                    totals.rewrite(
-                        totals.partitions_of(changes),
-                        lambda stored: _added_up(stored.unionByName(changes)),
-                        batch_mark(batch_id),
-                    )
-            versions.append(replacements.drop("replaced"))
+                changes = _total_changes(replacements)
+                totals.rewrite(
+                    totals.partitions_of(changes),
+                    lambda stored: _added_up(stored.unionByName(changes)),
+                    batch_mark(batch_id),
+                )
 
-    return StreamJob(with_amount(costs).select(*versions.schema.names), apply_batch, folder, totals)
+    stream = costs.select("line_id", "loaded_at", *_GROUP, "custo")
+    return StreamJob(stream, apply_batch, folder, totals)
 
 
-def _replacements(batch: DataFrame, versions: DataFrame) -> DataFrame:
+def _replacements(batch: DataFrame, versions: StoredTable) -> DataFrame:
     """The deliveries that are now their line's latest, each with the version that it `replaced`."""
+    arrivals = latest_deliveries(batch.select("line_id", "loaded_at", *_GROUP, "amount"))
+    known = latest_deliveries(_versions_of(batch, versions)).select(
+        "line_id",
+        F.col("loaded_at").alias("stored_at"),
+        F.struct(*_GROUP, "amount").alias("replaced"),
+    )
+    is_newer = F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
+    return arrivals.join(known, "line_id", "left").where(is_newer).drop("stored_at")
+
+
+def _versions_of(batch: DataFrame, versions: StoredTable) -> DataFrame:
+    """The stored versions of a batch's lines, so that all others are never grouped."""
+    stored = versions.read().drop("replaced")
+    if not versions.version().folders:
+        return stored
     # Line ids grow with time, so their range skips most of the stored files.
     lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
-    known = versions.where(F.col("line_id").between(lowest, highest))
-    version = F.struct(*_GROUP, "amount")
-    is_stored = F.col("is_stored")
-    stored_at = F.when(is_stored, F.col("loaded_at"))
-    lines = (
-        known.withColumn("is_stored", F.lit(True))
-        .unionByName(batch.withColumn("is_stored", F.lit(False)))
-        .groupBy("line_id")
-        .agg(
-            F.max("loaded_at").alias("loaded_at"),
-            F.max_by(version, "loaded_at").alias("latest"),
-            F.max(stored_at).alias("stored_at"),
-            F.max_by(version, stored_at).alias("replaced"),
-        )
-    )
-    is_newer = ~F.col("loaded_at").eqNullSafe(F.col("stored_at"))
-    return lines.where(is_newer).select("line_id", "loaded_at", "latest.*", "replaced")
+    in_range = stored.where(F.col("line_id").between(lowest, highest))
+    return in_range.join(batch.select("line_id").distinct(), "line_id", "left_semi")
 
 
 def _total_changes(replacements: DataFrame) -> DataFrame:
-    """What each group gains and loses, in the layout of the totals."""
-    entering = F.struct(*_GROUP, "amount", F.lit(1).alias("sign"))
-    leaving = F.col("replaced").withField("sign", F.lit(-1))
-    return (
-        dated_rows(replacements.select(F.inline(F.array(entering, leaving))))
-        .where(is_listed(F.col("plataforma")))
-        .groupBy(*_GROUP)
-        .agg(
-            F.sum("sign").alias("n_lines"),
-            F.sum(F.nvl2("amount", "sign", F.lit(0))).alias("n_amounts"),
-            total(F.col("amount") * F.col("sign")).alias("total_custo"),
+    """What each line adds to a group or takes from one, in the layout of the totals."""
+
+    def signed(lines: DataFrame, sign: int) -> DataFrame:
+        return dated_rows(lines.where(is_listed(F.col("plataforma")))).select(
+            *_GROUP,
+            F.lit(sign).alias("n_lines"),
+            F.nvl2("amount", F.lit(sign), F.lit(0)).alias("n_amounts"),
+            (F.col("amount") if sign > 0 else -F.col("amount")).alias("total_custo"),
         )
-    )
+
+    return signed(replacements, 1).union(signed(replacements.select("replaced.*"), -1))
 
 
 def _added_up(totals: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import total
 from factwatch.functions.platforms import is_listed
+from factwatch.operators.skew import over_all_cores
 from factwatch.operators.totals import with_previous_day, with_status
 from factwatch.plans.loads import open_export_quarantine
 from factwatch.sources.exports import loaded_lines, parse_export_lines, refused_lines
@@ -31,7 +32,7 @@ def live_export_check(lines: DataFrame, folder: str) -> StreamJob:
     statuses = StoredTable(spark, f"{folder}/statuses", _STATUSES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with cached(parse_export_lines(over_all_cores(batch))) as parsed:
             if not has_batch(quarantine, batch_id):
                 quarantine.append(refused_lines(parsed), batch_mark(batch_id))
             accepted = loaded_lines(parsed).where(is_listed(F.col("plataforma")))
@@ -40,7 +41,7 @@ def live_export_check(lines: DataFrame, folder: str) -> StreamJob:
             touched = file_totals.read(file_totals.partitions_of(accepted))
         statuses.rewrite(None, lambda stored: _judged_again(stored, touched))
 
-    return StreamJob(parse_export_lines(lines), apply_batch, folder, statuses)
+    return StreamJob(lines, apply_batch, folder, statuses)
 
 
 def _totals_per_file(accepted: DataFrame) -> DataFrame:

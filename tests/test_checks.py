@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from factwatch import FactTable, Period, cost_qa, gap_record
 from factwatch.errors import SchemaError
+from factwatch.functions.periods import ONE_DAY
 from factwatch.functions.status import HIGH, LOW, NEGATIVE, OK, ZERO
 from factwatch.operators.baselines import clipped_bands, last_good_check
-from factwatch.operators.log_rows import backfill_rows, ordinary_run_rows
+from factwatch.operators.log_rows import backfill_rows, ordinary_run_rows, run_summary
 from factwatch.queries.season import SEASON, cost_facts
 from tests.compare import assert_same_rows, values
 from tests.tables import cost, frame
@@ -59,7 +60,7 @@ def test_every_status_and_limit(facts):
 def test_range_compares_across_a_gap_but_backfill_does_not(facts):
     period, after_gap = Period.of("2025-01-01", "2025-01-02"), "plataforma = 'google_ads'"
     in_range = cost_qa(facts, period).where(after_gap)
-    day_by_day = backfill_rows([facts], period, "2025-01-03 09:00:00").where(after_gap)
+    day_by_day = backfill_rows(run_summary(facts, period), period, "").where(after_gap)
     assert values(in_range, *RESULTS) == [("google_ads", 200.0, 100.0, 100.0, HIGH)]
     assert values(day_by_day, *RESULTS) == [("google_ads", 200.0, None, None, OK)]
 
@@ -77,13 +78,13 @@ def test_gap_record_in_both_modes(facts):
 
 def test_backfill_equals_one_run_per_day(spark, awkward_dir):
     facts, period = cost_facts(spark, awkward_dir), Period.of("2024-12-04", "2024-12-07")
-    daily = [
-        row[:-1]
-        for day in period.days()
-        for row in ordinary_run_rows(facts, Period.of(day), f"2024-12-0{day.day + 1} 09:00").collect()
-    ]
+    daily = []
+    for day in period.chunks(1):
+        rows = ordinary_run_rows(run_summary(facts, day), day, f"{day.end + ONE_DAY} 09:00")
+        daily += rows.drop("created_at").collect()
     assert {row[0] for row in daily} == {"2024-12-04", "2024-12-06", "2024-12-07"}
-    assert_same_rows(backfill_rows([facts], period, "").drop("created_at"), daily)
+    at_once = backfill_rows(run_summary(facts, period), period, "")
+    assert_same_rows(at_once.drop("created_at"), daily)
 
 
 @pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
@@ -93,7 +94,8 @@ def test_timestamp_belongs_to_its_utc_date(spark, kind):
         F.col("text").cast(kind).alias("spent.at"), F.lit("x").alias("shop"), F.lit(2).alias("sum")
     )
     table = FactTable(rows, "d", "t", "spent.at", "shop", "sum", entities=None)
-    assert values(table.lines(Period.of("2025-01-01")), "data", "amount") == [(date(2025, 1, 1), 2)] * 2
+    lines = table.checked_lines(Period.of("2025-01-01"))
+    assert values(lines, "data", "amount") == [(date(2025, 1, 1), 2)] * 2
 
 
 @pytest.mark.parametrize(

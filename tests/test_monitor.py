@@ -7,7 +7,8 @@ import pytest
 from factwatch import AlertError, FactTable, Period, Run, open_log, run_monitor
 from factwatch.errors import UnreadableCostError
 from factwatch.functions.status import HIGH, OK
-from factwatch.operators.log_rows import backfill_rows
+from factwatch.operators.log_rows import backfill_rows, run_summary
+from factwatch.operators.requests import RequestQueue
 from factwatch.plans.backfill import resumable_backfill
 from factwatch.plans.gates import require_healthy_tables
 from factwatch.plans.monitor import monitor_register, serve_requests
@@ -104,8 +105,9 @@ def test_stopped_backfill_resumes_from_stored_state(
 
     restart = facts, Run.of(period.start, period.end, NOON), open_log(spark, log.path), quarantine
     assert resumable_backfill(*restart, chunk_days=22) == [last]
-    finished = backfill_rows([facts], Period(period.start, without_rows.end), MORNING)
-    assert_same_rows(log.read(), finished.union(backfill_rows([facts], last, NOON)))
+    summary = run_summary(facts)
+    finished = backfill_rows(summary, Period(period.start, without_rows.end), MORNING)
+    assert_same_rows(log.read(), finished.union(backfill_rows(summary, last, NOON)))
 
     version = log.version()
     assert resumable_backfill(*restart) == []
@@ -127,7 +129,7 @@ def test_latest_request_wins_and_refusals_are_stored_once(spark, log, register,
     queue += [request(4, 9, start_date="ontem"), request(5, 9, source_id=404)]
     for _ in range(2):
         requests, costs = frame(spark, "run_requests", queue), two_days(spark, 110).rows
-        served = serve_requests(requests, register, costs, log, tmp_path / "refusals")
+        served = serve_requests(RequestQueue.of(requests, register, costs), log, tmp_path / "refusals")
     assert values(served, "request_id", "qtd") == [(1, 10), (2, 11), (3, 12)]
     assert values(log.read(), "qtd") == [11]
     refusals = StoredTable(spark, tmp_path / "refusals").read()
@@ -147,7 +149,7 @@ def test_late_row_changes_only_the_log_rows_it_affects(spark, log, tmp_path, sto
     refresh_log(costs, live, summary, NOON)
     rewritten = values(log.read().where(f"created_at = '{NOON}'"), "data")
     assert rewritten == [str(day) for day in Period.of(late_day, "2024-12-05").days()]
-    from_scratch = backfill_rows([FactTable(costs, "midia", "ad_costs")], None, NOON)
+    from_scratch = backfill_rows(run_summary(FactTable(costs, "midia", "ad_costs")), None, NOON)
     assert_same_rows(log.read().drop("created_at"), from_scratch.drop("created_at"))
 
     version = log.version()
