@@ -5,6 +5,8 @@ could change status between two runs. Amounts are therefore decimals with six pl
 scan to the verdict, and become doubles only when a result is presented.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -45,6 +47,13 @@ def total(amounts: Column | str = "amount") -> Column:
     return F.sum(amounts).cast(TOTAL)
 
 
+def middle_of(ascending: Column) -> Column:
+    """The median of a sorted array: the mean of its middle two for an even size, null if empty."""
+    size = F.size(ascending)
+    lower, upper = (F.get(ascending, F.shiftright(n, 1)) for n in (size - 1, size))
+    return (lower + upper) * Decimal("0.5")
+
+
 def or_zero(value: Column | str) -> Column:
     """A total or a count, with null read as zero."""
     return F.coalesce(value, F.lit(0))

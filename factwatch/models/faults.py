@@ -5,7 +5,7 @@ on the lines: repeats, and costs that are missing, negative, or zero although th
 """
 
 import math
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -42,39 +42,26 @@ class ClassifierQuality:
 
 def fault_signals(costs: DataFrame, period: Period | None = None) -> DataFrame:
     """Per campaign and day: `total_custo` and the `SIGNALS`, which are never null."""
-    amount, shown = F.col("amount"), F.col("impressions")
-    is_priced = (amount > 0) & (shown > 0)
-    # A line that returns with another cost was corrected. With the same cost, it was repeated.
-    lines = (
-        campaign_lines(costs, period)
-        .groupBy(*_CAMPAIGN_DAY, "line_id", "amount")
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("impressions").cast("double").alias("impressions"),
-            F.max(F.greatest("impressions", "click_count") > 0).alias("was_shown"),
-        )
-    )
-
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / F.count("*")
-
-    days = lines.groupBy(*_CAMPAIGN_DAY).agg(
-        total(amount * F.col("copies")).alias("total_custo"),
-        share(F.col("copies") > 1).alias("repeated"),
-        share(amount.isNull()).alias("missing"),
-        share(amount < 0).alias("negative"),
-        share((amount == 0) & F.col("was_shown")).alias("unpaid"),
-        F.log(total(F.when(is_priced, amount)) / F.sum(F.when(is_priced, shown))).alias("price"),
-    )
+    days = _marked_days(campaign_lines(costs, period))
     usual_price = F.median("price").over(Window.partitionBy("campaign_id"))
-    shift = or_zero(F.abs(F.col("price") - usual_price)) / math.log(_FULL_PRICE_SHIFT)
-    return days.withColumn("price_shift", F.least(shift, F.lit(1.0))).drop("price")
+    return _with_price_shift(days.withColumn("usual_price", usual_price))
 
 
 def reviewed_signals(costs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The `fault_signals` of the campaign days that the reviews name."""
-    reviewed = reviews.select(*_CAMPAIGN_DAY).distinct()
-    return fault_signals(costs).join(reviewed, _CAMPAIGN_DAY, "left_semi")
+    """The `fault_signals` of the campaign days that the reviews name.
+
+    Only these days are examined line by line. The others just give the usual price.
+    """
+    lines, reviewed = campaign_lines(costs), reviews.select(*_CAMPAIGN_DAY).distinct()
+    usual_prices = (
+        lines.groupBy(*_CAMPAIGN_DAY)
+        .agg(_price())
+        .repartition("campaign_id")
+        .groupBy("campaign_id")
+        .agg(F.median("price").alias("usual_price"))
+    )
+    days = _marked_days(balanced_join(lines, reviewed, _CAMPAIGN_DAY, "left_semi"))
+    return _with_price_shift(days.join(usual_prices, "campaign_id"))
 
 
 def anomaly_scores(signals: DataFrame) -> DataFrame:
@@ -83,14 +70,21 @@ def anomaly_scores(signals: DataFrame) -> DataFrame:
     A signal adds its strength times its surprise: minus the log of the share of all campaign days
     on which it is at least as strong. A mark that is common in the data thus counts for little.
     """
-    steps = [F.round(F.col(name) * _SIGNAL_STEPS).cast("int") for name in SIGNALS]
-    histogram = signals.select(F.posexplode(F.array(*steps))).groupBy("pos", "col").count()
-    counts = defaultdict(int, {(signal, step): n for signal, step, n in histogram.collect()})
+    steps = [F.rint(F.col(name) * _SIGNAL_STEPS).cast("int") for name in SIGNALS]
+    patterns = signals.groupBy(*(step.alias(name) for step, name in zip(steps, SIGNALS))).count()
+    # One row per signal and step, whatever the number of days.
+    histogram = (
+        patterns.select(F.posexplode(F.array(*SIGNALS)).alias("signal", "step"), "count")
+        .groupBy("signal", "step")
+        .sum("count")
+    )
+    counts = Counter({(signal, step): n for signal, step, n in histogram.collect()})
 
     def surprise(signal: int) -> Column:
         strongest_first = (counts[signal, step] for step in range(_SIGNAL_STEPS, -1, -1))
         at_least = list(accumulate(strongest_first))[::-1]
-        return F.get(F.lit([math.log((at_least[0] + 1) / (n + 1)) for n in at_least]), steps[signal])
+        by_step = [math.log((at_least[0] + 1) / (n + 1)) for n in at_least]
+        return F.get(F.lit(by_step), steps[signal])
 
     score = sum(F.col(name) * surprise(signal) for signal, name in enumerate(SIGNALS))
     return signals.select(*_CAMPAIGN_DAY, "total_custo", score.alias("anomaly_score"))
@@ -107,7 +101,8 @@ def train_classifier(reviews: DataFrame, signals: DataFrame) -> LogisticRegressi
     prior = reviews.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
-    examples = votes.join(signals, _CAMPAIGN_DAY, "left").unionByName(prior, allowMissingColumns=True)
+    examples = votes.join(signals, _CAMPAIGN_DAY, "left")
+    examples = examples.unionByName(prior, allowMissingColumns=True)
     with cached(examples.select("label", "weight", _features())) as training:
         return LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-5).fit(training)
 
@@ -137,7 +132,43 @@ def classifier_quality(scored: DataFrame) -> ClassifierQuality:
     return ClassifierQuality(n_verdicts, evaluator.evaluate(decided))
 
 
+def _marked_days(lines: DataFrame) -> DataFrame:
+    """Per campaign and day: the total, the price, and the shares of lines with a fault's marks."""
+    # A line that returns with another cost was corrected. With the same cost, it was repeated.
+    distinct_lines = lines.groupBy(*_CAMPAIGN_DAY, "line_id", "amount").agg(
+        F.count("*").alias("copies"),
+        F.max("impressions").alias("impressions"),
+        F.max(F.greatest("impressions", "click_count") > 0).alias("was_shown"),
+    )
+
+    def share(condition: Column) -> Column:
+        return F.count_if(condition) / F.count("*")
+
+    amount = F.col("amount")
+    return distinct_lines.groupBy(*_CAMPAIGN_DAY).agg(
+        total(amount * F.col("copies")).alias("total_custo"),
+        share(F.col("copies") > 1).alias("repeated"),
+        share(amount.isNull()).alias("missing"),
+        share(amount < 0).alias("negative"),
+        share((amount == 0) & F.col("was_shown")).alias("unpaid"),
+        _price(),
+    )
+
+
+def _price() -> Column:
+    """Aggregate: the log of the cost per impression, over the lines that have both."""
+    amount, shown = F.col("amount").cast("double"), F.col("impressions").cast("double")
+    is_priced = (amount > 0) & (shown > 0)
+    return F.log(F.sum(F.when(is_priced, amount)) / F.sum(F.when(is_priced, shown))).alias("price")
+
+
+def _with_price_shift(days: DataFrame) -> DataFrame:
+    shift = or_zero(F.abs(F.col("price") - F.col("usual_price"))) / math.log(_FULL_PRICE_SHIFT)
+    return days.withColumn("price_shift", F.least(shift, F.lit(1.0))).drop("price", "usual_price")
+
+
 def _features() -> Column:
     """Each signal and its square, which tells a whole faulty day from a stray line."""
     signals = [or_zero(name) for name in SIGNALS]
-    return array_to_vector(F.array(*signals, *(value * value for value in signals))).alias("features")
+    squares = [value * value for value in signals]
+    return array_to_vector(F.array(*signals, *squares)).alias("features")

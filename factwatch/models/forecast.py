@@ -1,25 +1,29 @@
 """A campaign's expected daily cost, and the band that should hold it.
 
 On a log scale, a total is the campaign's present level plus its effect for the weekday. Both are
-medians, so faulty days barely move them. The band comes from the errors that the same model made
-on the last known days when it was fitted without them.
+medians, so faulty days barely move them. The band comes from the errors that the level of a week
+earlier made on the last known week.
 """
 
 import math
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import or_zero
+from factwatch.functions.amounts import middle_of, or_zero
+from factwatch.functions.fences import let
 from factwatch.functions.periods import Period
 from factwatch.models.metrics import binned_quantiles
 from factwatch.operators.cost_checks import campaign_totals
+from factwatch.sources.workspace import cached
 
 # A campaign is forecast if it has this many positive totals, one of them in its last week.
 MIN_HISTORY_DAYS = 14
 
+_WEEK = 7
+
 # The level is the median of this many latest totals.
 _LEVEL_DAYS = 14
 
@@ -51,66 +55,72 @@ def with_weekday_effect(totals: DataFrame, last_day: date) -> DataFrame:
     Effects are measured against the median of their own week, counted back from `last_day`, so a
     change of level does not leak into them.
     """
-    week = Window.partitionBy("campaign_id", F.floor(F.datediff(F.lit(last_day), "data") / 7))
+    week = Window.partitionBy("campaign_id", F.floor(F.datediff(F.lit(last_day), "data") / _WEEK))
     weekday = Window.partitionBy("campaign_id", F.weekday("data"))
     n_weeks = F.count("*").over(weekday)
+    effect = F.median("offset").over(weekday) * n_weeks / (n_weeks + _SHRINKAGE_WEEKS)
     return (
         totals.repartition("campaign_id")
         .withColumn("offset", F.log("cost") - F.median(F.log("cost")).over(week))
-        .withColumn("effect", F.median("offset").over(weekday) * n_weeks / (n_weeks + _SHRINKAGE_WEEKS))
+        .withColumn("effect", effect)
         .select(*totals.columns, "effect", (F.log("cost") - F.col("effect")).alias("level"))
     )
 
 
-def forecast_spend(
-    totals: DataFrame, learn_through: date, days: int = 7, coverage: float = 0.9
-) -> DataFrame:
-    """`expected_cost`, `band_low` and `band_high` for the days after `learn_through`.
+def fit_campaigns(totals: DataFrame, learn_through: date) -> DataFrame:
+    """Each active campaign's `level` and weekday `effects`, from `positive_totals` up to a day.
+
+    `errors` are those of its last known week against the level that it had the week before.
+    """
+    known = with_weekday_effect(totals.where(F.col("data") <= learn_through), learn_through)
+    age = F.datediff(F.lit(learn_through), "data").alias("age")
+    on_weekday = (F.when(F.weekday("data") == day, F.col("effect")) for day in range(_WEEK))
+    campaigns = known.groupBy("campaign_id").agg(
+        F.sort_array(F.collect_list(F.struct(age, "level"))).alias("days"),
+        F.array(*(or_zero(F.max(effect)) for effect in on_weekday)).alias("effects"),
+    )
+    levels = F.col("days.level")
+    n_recent = F.size(F.filter(F.slice("days.age", 1, _WEEK), lambda days: days < _WEEK))
+
+    def level_before(n_latest: Column | int) -> Column:
+        return middle_of(F.sort_array(F.slice(levels, n_latest + 1, _LEVEL_DAYS)))
+
+    def errors_against(level: Column) -> Column:
+        return F.transform(F.slice(levels, 1, n_recent), lambda actual: actual - level)
+
+    return campaigns.where((F.size("days") >= MIN_HISTORY_DAYS) & (n_recent > 0)).select(
+        "campaign_id",
+        level_before(0).alias("level"),
+        "effects",
+        let(level_before(n_recent), errors_against).alias("errors"),
+    )
+
+
+def forecast_week(campaigns: DataFrame, learn_through: date, coverage: float = 0.9) -> DataFrame:
+    """`expected_cost`, `band_low` and `band_high` for the seven days after `learn_through`.
 
-    `totals` are `positive_totals`. They are read more than once, and later ones are ignored.
+    `campaigns` come from `fit_campaigns`, and are read twice.
     """
-    known = totals.where(F.col("data") <= learn_through)
-    trial = _point_forecast(known, learn_through - timedelta(days=days), days)
     tail = (1 - coverage) / 2
-    errors = trial.join(known, ["campaign_id", "data"])
-    log_error = F.log(F.col("cost") / F.col("expected_cost"))
-    low, high = binned_quantiles(errors, log_error, [tail, 1 - tail]) or _UNCALIBRATED_BAND
-    expected = F.col("expected_cost")
-    return _point_forecast(known, learn_through, days).withColumns(
-        {
-            "band_low": expected * math.exp(min(low, 0)),
-            "band_high": expected * math.exp(max(high, 0)),
-        }
+    errors = campaigns.select(F.explode("errors").alias("error"))
+    low, high = binned_quantiles(errors, F.col("error"), [tail, 1 - tail]) or _UNCALIBRATED_BAND
+    last_day = F.lit(learn_through)
+    coming_days = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, _WEEK))
+    expected = F.exp(F.col("level") + F.get("effects", F.weekday("data")))
+    return campaigns.withColumn("data", F.explode(coming_days)).select(
+        "campaign_id",
+        "data",
+        expected.alias("expected_cost"),
+        (expected * math.exp(min(low, 0))).alias("band_low"),
+        (expected * math.exp(max(high, 0))).alias("band_high"),
     )
 
 
 def forecast_quality(forecast: DataFrame, totals: DataFrame) -> ForecastQuality:
     """Compare a forecast with the `positive_totals` of the days that it covers."""
-    outcomes = forecast.join(totals, ["campaign_id", "data"])
     cost = F.col("cost")
     is_covered = cost.between(F.col("band_low"), F.col("band_high"))
-    n_days, coverage = outcomes.agg(F.count("*"), F.avg(is_covered.cast("int"))).first()
-    median = binned_quantiles(outcomes, F.abs(F.col("expected_cost") - cost) / cost, [0.5])
+    with cached(forecast.join(totals, ["campaign_id", "data"])) as outcomes:
+        n_days, coverage = outcomes.agg(F.count("*"), F.avg(is_covered.cast("int"))).first()
+        median = binned_quantiles(outcomes, F.abs(F.col("expected_cost") - cost) / cost, [0.5])
     return ForecastQuality(n_days, median and median[0], coverage)
-
-
-def _point_forecast(totals: DataFrame, last_day: date, days: int) -> DataFrame:
-    history = with_weekday_effect(totals.where(F.col("data") <= last_day), last_day)
-    age = F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("data")))
-    effects = (or_zero(F.max(F.when(F.weekday("data") == day, F.col("effect")))) for day in range(7))
-    campaigns = (
-        history.withColumn("age", age)
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.datediff(F.lit(last_day), F.max("data")).alias("days_idle"),
-            F.median(F.when(F.col("age") <= _LEVEL_DAYS, F.col("level"))).alias("level"),
-            F.array(*effects).alias("effects"),
-        )
-        .where((F.col("n_days") >= MIN_HISTORY_DAYS) & (F.col("days_idle") < 7))
-    )
-    coming_days = F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), days))
-    expected = F.exp(F.col("level") + F.get("effects", F.weekday("data")))
-    return campaigns.withColumn("data", F.explode(coming_days)).select(
-        "campaign_id", "data", expected.alias("expected_cost")
-    )

@@ -11,7 +11,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import or_zero, total
+from factwatch.functions.amounts import or_zero
 from factwatch.functions.periods import Period
 from factwatch.models.metrics import binned_quantiles
 from factwatch.operators.deliveries import latest_deliveries
@@ -25,6 +25,9 @@ HELD_OUT = "held_out"
 _CAMPAIGN = ["campaign_id", "plataforma"]
 _RATES = ("log_price", "log_line_cost")
 
+# Prices within about 4% of each other share a bin.
+_PRICE_BIN = 0.04
+
 
 @dataclass(frozen=True)
 class ImputationQuality:
@@ -47,7 +50,8 @@ def impute_costs(costs: DataFrame, period: Period, learn_through: date) -> DataF
 
     kind = F.when(F.col("amount").isNull(), MISSING).when(F.col("data") > learn_through, HELD_OUT)
     wanted = lines.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    price, line_cost = (F.exp(F.coalesce(name, *others)) for name, others in _fallbacks(rates).items())
+    fallbacks = _fallbacks(rates)
+    price, line_cost = (F.exp(F.coalesce(name, *fallbacks[name])) for name in _RATES)
     shown = F.when(F.col("impressions") >= 0, F.col("impressions"))
     estimate = or_zero(F.coalesce(shown * price, line_cost)).alias("estimated_cost")
     return balanced_join(wanted, rates, _CAMPAIGN, "left").select(*wanted.columns, estimate)
@@ -62,18 +66,21 @@ def imputation_quality(estimates: DataFrame) -> ImputationQuality:
 
 
 def _campaign_rates(lines: DataFrame) -> DataFrame:
-    """Medians over a campaign's days: faults strike whole days, and the calendar bounds them."""
-    shown = F.when(F.col("impressions") > 0, F.col("impressions").cast("double"))
-    paid_for_shown = total(F.when(shown.isNotNull(), F.col("amount")))
-    days = (
+    """Per campaign, the median log price of an impression and the mean log cost of a line.
+
+    Prices are counted in narrow bins, so a campaign's median needs no more than its bins.
+    """
+    log_cost = F.log(F.col("amount").cast("double"))
+    log_price = log_cost - F.log("impressions")
+    bins = (
         lines.where(F.col("amount") > 0)
-        .groupBy(*_CAMPAIGN, "data")
-        .agg(
-            F.log(paid_for_shown / F.sum(shown)).alias("log_price"),
-            F.log(total().cast("double") / F.count("*")).alias("log_line_cost"),
-        )
+        .groupBy(*_CAMPAIGN, (F.rint(log_price / _PRICE_BIN) * _PRICE_BIN).alias("bin"))
+        .agg(F.count("*").alias("lines"), F.sum(log_cost).alias("log_costs"))
+    )
+    return bins.groupBy(*_CAMPAIGN).agg(
+        F.percentile("bin", 0.5, F.col("lines")).alias("log_price"),
+        (F.sum("log_costs") / F.sum("lines")).alias("log_line_cost"),
     )
-    return days.groupBy(*_CAMPAIGN).agg(*(F.median(name).alias(name) for name in _RATES))
 
 
 def _fallbacks(rates: DataFrame) -> dict[str, list[Column]]:

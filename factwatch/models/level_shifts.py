@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factwatch.functions.amounts import middle_of
+from factwatch.functions.fences import select_once
 from factwatch.models.forecast import positive_totals, with_weekday_effect
 
 # On both sides of a shift, this share of the days must be nearer to their own level.
@@ -22,14 +24,22 @@ def level_shifts(
     single faulty days. The days around a true shift all differ by `min_factor`, so only the one
     that separates the two levels best is reported.
     """
-    history = Window.partitionBy("campaign_id").orderBy("data")
-    levels = F.collect_list("level")
-    days = with_weekday_effect(positive_totals(costs), date.max).select(
+    day = F.struct("data", "level")
+    series = (
+        with_weekday_effect(positive_totals(costs), date.max)
+        .groupBy("campaign_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumns({"dates": F.col("days.data"), "levels": F.col("days.level")})
+    )
+    position = F.col("position")
+    n_earlier = F.least(position, F.lit(window_days))
+    days = select_once(
+        series.select("*", F.posexplode("dates").alias("position", "data")),
         "campaign_id",
         "data",
-        F.row_number().over(history).alias("position"),
-        F.sort_array(levels.over(history.rowsBetween(-window_days, -1))).alias("earlier"),
-        F.sort_array(levels.over(history.rowsBetween(0, window_days - 1))).alias("later"),
+        "position",
+        F.sort_array(F.slice("levels", position - n_earlier + 1, n_earlier)).alias("earlier"),
+        F.sort_array(F.slice("levels", position + 1, window_days)).alias("later"),
     )
     step = F.col("after") - F.col("before")
 
@@ -42,18 +52,19 @@ def level_shifts(
 
         return F.aggregate(side, F.lit(0.0), add) / F.greatest(F.size(side), F.lit(1))
 
-    candidates = (
+    steps = (
         days.where(F.least(F.size("earlier"), F.size("later")) >= min_days)
-        .withColumns({"before": _median("earlier"), "after": _median("later")})
+        .withColumns({"before": middle_of(F.col("earlier")), "after": middle_of(F.col("later"))})
         .where(F.abs(step) >= math.log(min_factor))
-        .withColumns({"old_fit": 1 - mean_progress("earlier"), "new_fit": mean_progress("later")})
-        .where(F.least("old_fit", "new_fit") >= _MIN_AGREEMENT)
     )
+    fits = (1 - mean_progress("earlier")).alias("old_fit"), mean_progress("later").alias("new_fit")
+    candidates = select_once(steps, "campaign_id", "data", "position", "before", "after", *fits)
     separation = F.abs(step) * (F.col("old_fit") + F.col("new_fit") - 1)
     nearby = Window.partitionBy("campaign_id").orderBy("position").rangeBetween(-min_days, min_days)
     best_day = F.max_by("data", F.struct(separation, "data")).over(nearby)
     return (
-        candidates.withColumn("shift_date", best_day)
+        candidates.where(F.least("old_fit", "new_fit") >= _MIN_AGREEMENT)
+        .withColumn("shift_date", best_day)
         .where(F.col("data") == F.col("shift_date"))
         .select(
             "campaign_id",
@@ -64,9 +75,3 @@ def level_shifts(
             F.when(step > 0, "up").otherwise("down").alias("direction"),
         )
     )
-
-
-def _median(sorted_values: str) -> Column:
-    size = F.size(sorted_values)
-    lower, upper = (F.get(sorted_values, F.shiftright(n, 1)) for n in (size - 1, size))
-    return (lower + upper) / 2

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PLACES = 3
+_BINS_PER_UNIT = 1_000
 _EXTREME = 50.0
 
 
@@ -17,7 +17,8 @@ def binned_quantiles(rows: DataFrame, value: Column, levels: Sequence[float]) ->
     a sketch, that gives the same answer on every run.
     """
     clamped = F.least(F.greatest(value, F.lit(-_EXTREME)), F.lit(_EXTREME))
-    bins = rows.where(value.isNotNull()).groupBy(F.round(clamped, _PLACES).alias("bin")).count()
+    nearest_bin = F.rint(clamped * _BINS_PER_UNIT) / _BINS_PER_UNIT
+    bins = rows.where(value.isNotNull()).groupBy(nearest_bin.alias("bin")).count()
     return bins.agg(F.percentile("bin", list(levels), F.col("count"))).first()[0]
 
 

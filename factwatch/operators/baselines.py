@@ -4,12 +4,10 @@ Two of them are sequential by nature. They fold over a campaign's daily totals,
 entry per calendar day however many lines the campaign has, and never leave the JVM.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import TOTAL
+from factwatch.functions.amounts import TOTAL, middle_of
 from factwatch.functions.fences import let
 from factwatch.functions.periods import Period
 from factwatch.functions.status import OK, status
@@ -30,12 +28,10 @@ def weekday_median_check(costs: DataFrame, weeks: int = 4) -> DataFrame:
         .rangeBetween(-7 * weeks, -7)
     )
     earlier = F.sort_array(F.collect_list("total_custo").over(same_weekday))
-    n_weeks = F.size("earlier")
-    lower, upper = (F.get("earlier", F.shiftright(n, 1)) for n in (n_weeks - 1, n_weeks))
     return (
         daily_totals(checked_lines(costs), series)
         .withColumn("earlier", earlier)
-        .withColumns({"n_weeks": n_weeks, "baseline": (lower + upper) * Decimal("0.5")})
+        .withColumns({"n_weeks": F.size("earlier"), "baseline": middle_of(F.col("earlier"))})
         .withColumn("status", status(F.col("total_custo"), F.col("baseline")))
         .drop("earlier")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
 from factwatch.functions.status import OK, status
+from factwatch.operators.ranks import first_rows
 from factwatch.operators.totals import with_previous_day
 from factwatch.sources.facts import checked_lines
 
@@ -17,9 +18,7 @@ _SERIES = ["source_id", "plataforma"]
 
 def latest_deliveries(costs: DataFrame) -> DataFrame:
     """The row of each `line_id` that was loaded last, with all of the given columns."""
-    others = [name for name in costs.columns if name != "line_id"]
-    latest = costs.groupBy("line_id").agg(F.max_by(F.struct(*others), "loaded_at").alias("row"))
-    return latest.select("line_id", "row.*").select(*costs.columns)
+    return first_rows(costs, ["line_id"], F.desc("loaded_at"))
 
 
 def line_versions(costs: DataFrame) -> DataFrame:
@@ -64,11 +63,12 @@ def replay_mornings(
     """What each day's run saw at `run_at` UTC of the next day, next to the result on all lines."""
 
     def is_seen(days_later: int) -> Column:
-        return F.col("loaded_at") <= F.date_add("data", days_later).cast("timestamp_ntz") + run_at
+        return F.col("load_delay") <= timedelta(days=days_later) + run_at
 
     # A day is read by two runs: its own, and the next one, for which it is the day before.
     totals = (
         checked_lines(costs, period.looking_back(1))
+        .withColumn("load_delay", F.col("loaded_at") - F.col("data").cast("timestamp_ntz"))
         .groupBy(*_SERIES, "data")
         .agg(
             total(F.when(is_seen(1), F.col("amount"))).alias("seen_total"),
@@ -101,13 +101,9 @@ def delay_profile(
 ) -> DataFrame:
     """Per platform, the share of lines first delivered within so many days of their date."""
     delay = F.datediff(F.col("loaded_at").cast("date"), "data").alias("delay")
-    first = F.min_by(F.struct("plataforma", delay, "amount"), "loaded_at")
     delays = (
-        checked_lines(costs, period)
-        .groupBy("line_id")
-        .agg(first.alias("first"))
-        .select("first.*")
-        .groupBy("plataforma", "delay")
+        first_rows(checked_lines(costs, period), ["line_id"], "loaded_at")
+        .groupBy("plataforma", delay)
         .agg(F.count("*").alias("lines"), total().alias("amount"))
     )
     has_arrived = F.col("delay") <= F.col("within_days")

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero, total
-from factwatch.functions.status import is_above, is_below
+from factwatch.functions.status import is_above, is_alert, is_below
 from factwatch.operators.cost_checks import campaign_totals
-from factwatch.operators.totals import platform_alerts, with_previous_day
+from factwatch.operators.ranks import top_rows
+from factwatch.operators.totals import daily_totals, day_over_day, with_previous_day
 from factwatch.sources.facts import checked_lines
 
 _PLATFORM_DAY = ["data", "plataforma"]
@@ -20,27 +21,26 @@ def top_campaigns(costs: DataFrame, places: int = 5) -> DataFrame:
 
     Lines without a campaign compete as one candidate. Ties go to the smaller id, null last.
     """
-    # Both branches continue from this one shuffle, so the facts are read once.
-    totals = checked_lines(costs).groupBy(*_PLATFORM_DAY, "campaign_id").agg(total().alias("amount"))
+    # The alerts and their candidates continue from this one shuffle, so the facts are read once.
+    totals = daily_totals(checked_lines(costs), ["plataforma", "campaign_id"])
     # A total counts on its own day, and as the previous total on the day after.
-    is_previous = F.col("days_later") == 1
+    counted = totals.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumn(
+        "data", F.date_add("data", "days_later")
+    )
+
+    def total_from(days_before: int) -> Column:
+        return or_zero(total(F.when(F.col("days_later") == days_before, F.col("total_custo"))))
+
     candidates = (
-        totals.withColumn("days_later", F.explode(F.lit([0, 1])))
-        .withColumn("data", F.date_add("data", "days_later"))
-        .groupBy(*_PLATFORM_DAY, "campaign_id")
-        .agg(
-            or_zero(total(F.when(~is_previous, F.col("amount")))).alias("day_total"),
-            or_zero(total(F.when(is_previous, F.col("amount")))).alias("previous_total"),
-        )
+        _on_alerts(counted, totals.withColumnRenamed("total_custo", "amount"))
+        .groupBy(*_PLATFORM_DAY, "status", "campaign_id")
+        .agg(total_from(0).alias("day_total"), total_from(1).alias("previous_total"))
         .withColumn("cost_change", F.col("day_total") - F.col("previous_total"))
     )
     order = F.abs("cost_change").desc(), F.col("campaign_id").asc_nulls_last()
     movements = "campaign_id", "day_total", "previous_total", "cost_change"
-    return (
-        _first_per_platform_day(candidates, order, places)
-        .join(platform_alerts(totals), _PLATFORM_DAY)
-        .select(*_PLATFORM_DAY, "place", "status", *movements)
-    )
+    ranked = top_rows(candidates, _PLATFORM_DAY, order, places)
+    return ranked.select(*_PLATFORM_DAY, "place", "status", *movements)
 
 
 def line_sample(costs: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
@@ -50,11 +50,12 @@ def line_sample(costs: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     nor on how often a line is repeated.
     """
     lines = checked_lines(costs)
-    ids = lines.select(*_PLATFORM_DAY, "line_id").distinct()
-    counts = ids.groupBy(*_PLATFORM_DAY).agg(F.count("*").alias("n_line_ids"))
+    ids = _on_alerts(lines, lines).select(*_PLATFORM_DAY, "line_id", "status").distinct()
+    alert = [*_PLATFORM_DAY, "status"]
+    counts = ids.groupBy(*alert).agg(F.count("*").alias("n_line_ids"))
     order = F.xxhash64(F.lit(seed), *_PLATFORM_DAY, "line_id"), F.col("line_id")
-    drawn = _first_per_platform_day(ids, order, size).drop("place")
-    return drawn.join(platform_alerts(lines), _PLATFORM_DAY).join(counts, _PLATFORM_DAY)
+    drawn = top_rows(ids, _PLATFORM_DAY, order, size)
+    return drawn.join(counts, alert).select(*ids.columns, "n_line_ids")
 
 
 def sweep_limits(
@@ -105,11 +106,9 @@ def sweep_limits(
     return patterns.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
-def _first_per_platform_day(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first rows of each platform day, with their `place`.
-
-    Spark applies a limit on a rank within every partition before it shuffles, so a platform
-    day's task receives `count` rows from each partition and not the whole day.
-    """
-    place = F.row_number().over(Window.partitionBy(*_PLATFORM_DAY).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+def _on_alerts(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of the platform days on which the checked lines alert, with that `status`."""
+    days = day_over_day(lines, ["plataforma"])
+    alerts = days.where(is_alert(F.col("status"))).select(*_PLATFORM_DAY, "status")
+    # At most one row per listed platform and calendar day, however large the table is.
+    return rows.join(F.broadcast(alerts), _PLATFORM_DAY)

@@ -1,7 +1,7 @@
 """Merging run results into log rows, and reducing a log to one row per key.
 
-Nothing enforces the log key, so one key may repeat without bound. Rows are reduced by partial
-aggregates where one of them is wanted, and spread over tasks where all of them are.
+Nothing enforces the log key, so one key may repeat without bound. Rows are reduced before the
+shuffle where one of them is wanted, and spread over tasks where all of them are.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero
 from factwatch.functions.dates import real_date
+from factwatch.operators.ranks import first_rows
 from factwatch.operators.skew import balanced_join, repeat_rows
 from factwatch.sources.schemas import LOG_COLUMNS, LOG_KEY, LOG_RESULTS
 
 
 def newest_per_key(rows: DataFrame, order: Sequence[str] = ("created_at",)) -> DataFrame:
     """The log row that sorts last by `order` for each log key; a null platform is one value."""
-    # Spark keeps only each key's first row in every input partition before it shuffles.
-    newest_first = Window.partitionBy(*LOG_KEY).orderBy(*(F.desc(name) for name in order))
-    ranked = rows.withColumn("rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("rank") == 1).select(*LOG_COLUMNS)
+    return first_rows(rows, LOG_KEY, *map(F.desc, order)).select(*LOG_COLUMNS)
 
 
 def key_fault() -> Column:

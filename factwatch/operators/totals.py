@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import text_amount, total
 from factwatch.functions.platforms import listed_or_null
-from factwatch.functions.status import STANDARD_LIMITS, Limits, is_alert, status
+from factwatch.functions.status import STANDARD_LIMITS, Limits, status
 from factwatch.sources.facts import dated_rows
 
 PREVIOUS_TOTAL = {"previous_total": "total_custo"}
@@ -66,9 +66,3 @@ def with_status(totals: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFram
 def day_over_day(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's daily total, that of exactly the day before, and their status."""
     return with_status(with_previous_day(daily_totals(lines, keys), keys))
-
-
-def platform_alerts(lines: DataFrame) -> DataFrame:
-    """The `data`, `plataforma` and `status` of each platform day that is an alert."""
-    days = day_over_day(lines, ["plataforma"])
-    return days.where(is_alert(F.col("status"))).select("data", "plataforma", "status")

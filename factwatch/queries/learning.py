@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import with_doubles
+from factwatch.functions.periods import ONE_DAY, Period
 from factwatch.models import faults, forecast, imputation, rhythms
 from factwatch.models.level_shifts import level_shifts
 from factwatch.models.metrics import report_quality
@@ -21,9 +22,10 @@ VERDICTS_KNOWN_THROUGH = date(2025, 2, 14)
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active campaign's expected cost and 90% band for the season's last week."""
     costs = read_table(spark, data_dir, COST_TABLE)
-    totals = materialize(forecast.positive_totals(costs, SEASON), "campaign-totals")
-    expected = materialize(forecast.forecast_spend(totals, COSTS_KNOWN_THROUGH), "forecast")
-    report_quality(forecast.forecast_quality(expected, totals))
+    fitted = forecast.fit_campaigns(forecast.positive_totals(costs, SEASON), COSTS_KNOWN_THROUGH)
+    expected = forecast.forecast_week(materialize(fitted, "campaign-levels"), COSTS_KNOWN_THROUGH)
+    held_out = forecast.positive_totals(costs, Period(COSTS_KNOWN_THROUGH + ONE_DAY, SEASON.end))
+    report_quality(forecast.forecast_quality(expected, held_out))
     return expected
 
 
@@ -53,7 +55,8 @@ def unlabelled_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated cost for each line of the season without one, and for its held-out last week."""
     costs = read_table(spark, data_dir, COST_TABLE)
-    estimates = materialize(imputation.impute_costs(costs, SEASON, COSTS_KNOWN_THROUGH), "estimates")
+    estimates = imputation.impute_costs(costs, SEASON, COSTS_KNOWN_THROUGH)
+    estimates = materialize(estimates, "estimates")
     report_quality(imputation.imputation_quality(estimates))
     return estimates.select("line_id", "kind", "estimated_cost")
 

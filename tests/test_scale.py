@@ -1,11 +1,16 @@
 """What keeps the jobs fast on large, skewed tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from factwatch import FactTable, Period
+from factwatch.operators.log_rows import run_summary
 from factwatch.operators.skew import KeySpread
-from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis, monitor_runs
-from factwatch.queries.season import SEASON
+from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis
+from factwatch.queries.season import SEASON, cost_facts
+from factwatch.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import cost, write_table
 
@@ -50,10 +55,20 @@ def test_cost_check_pushes_its_filters_and_sums_before_shuffling(spark, small_di
 
 
 def test_timestamp_range_reaches_the_scan(spark, small_dir):
-    plan = plan_of(monitor_runs.timestamp_table_monitor(spark, small_dir))
+    facts = FactTable(read_table(spark, small_dir, "spend_ticks"), "midia", "ticks", "ts")
+    plan = plan_of(run_summary(facts, Period.of("2025-03-01", "2025-03-31")))
     assert "GreaterThanOrEqual(ts,2025-02-28T00:00)" in plan
 
 
+def test_run_reads_only_the_dates_of_its_lookback(spark, small_dir):
+    plan = plan_of(run_summary(cost_facts(spark, small_dir), Period.of("2024-12-10")))
+    costs_scan, dates_scan = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
+    assert "GreaterThanOrEqual(data,2024-12-09)" in costs_scan[0]
+    assert costs_scan[1] == "struct<data:date,plataforma:string,custo:string>"
+    assert "LessThanOrEqual(data,2024-12-08)" in dates_scan[0]
+    assert dates_scan[1] == "struct<data:date>"
+
+
 @pytest.mark.parametrize(
     "query", [diagnosis.alert_top_campaigns, diagnosis.audit_line_sample, log_analysis.alert_streaks]
 )
