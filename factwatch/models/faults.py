@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,15 +120,18 @@ def score_reviews(
 
 
 def classifier_quality(scored: DataFrame) -> ClassifierQuality:
-    """Compare scored reviews with their verdicts."""
-    decided = scored.where(F.col("is_incident").isNotNull()).select(
-        "incident_probability", F.col("is_incident").cast("double").alias("label")
+    """Compare scored reviews with their verdicts. Probabilities equal to four places tie."""
+    is_incident = F.col("is_incident")
+    # At most 10,001 rows, whatever the number of reviews.
+    bins = scored.groupBy(F.round("incident_probability", 4)).agg(
+        F.count_if(is_incident), F.count_if(~is_incident)
     )
-    n_verdicts, n_incidents = decided.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if n_incidents in (0, n_verdicts):
-        return ClassifierQuality(n_verdicts, None)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="incident_probability")
-    return ClassifierQuality(n_verdicts, evaluator.evaluate(decided))
+    n_incidents = n_real = n_ordered_pairs = 0
+    for _, incidents, real in sorted(bins.collect()):
+        n_ordered_pairs += incidents * (n_real + real / 2)
+        n_incidents, n_real = n_incidents + incidents, n_real + real
+    n_pairs = n_incidents * n_real
+    return ClassifierQuality(n_incidents + n_real, n_ordered_pairs / n_pairs if n_pairs else None)
 
 
 def _marked_days(lines: DataFrame) -> DataFrame:

@@ -10,31 +10,38 @@ from factwatch.operators.totals import daily_totals, with_previous_day, with_sta
 from factwatch.sources.facts import checked_lines, dated_rows
 from factwatch.sources.workspace import materialize
 
+# Each pass over the register makes the known chains this many times as long.
+_GROWTH = 6
 
-def feeding_paths(register: DataFrame) -> DataFrame:
-    """Each `member`, every `source_id` that it reaches through parents, and the `distance`.
 
-    A table reaches itself at distance 0. Unknown parents end a chain, and a circle is walked
-    once. Each pass doubles the distance covered, so a chain of n tables takes log2(n) passes.
+def feeding_chains(register: DataFrame) -> DataFrame:
+    """Each `member` with its `chain`: itself, its parent, that one's parent and so on.
+
+    Unknown parents end a chain, and a circle is walked once. A pass extends chains by whole chains
+    of the pass before, so the number of passes grows with the logarithm of the depth.
     """
-    member = F.col("source_id").alias("member")
-    own = register.select(member, "source_id", F.lit(0).alias("distance"))
-    parent = F.col("parent_id").alias("source_id")
-    parents = register.select(member, parent, F.lit(1).alias("distance"))
-    known_parents = parents.join(register, "source_id", "left_semi")
-    paths = own.unionByName(known_parents.where(F.col("member") != F.col("source_id")))
+    parents = register.select(F.col("source_id").alias("known_parent"))
+    first_link = F.array_distinct(F.array_compact(F.array("source_id", "known_parent")))
+    chains = register.join(parents, F.col("parent_id") == F.col("known_parent"), "left").select(
+        F.col("source_id").alias("member"), first_link.alias("chain")
+    )
     reach = 1
-    while not (frontier := paths.where(F.col("distance") == reach)).isEmpty():
-        onward = paths.where(F.col("distance") > 0).withColumnRenamed("member", "via")
-        longer = (
-            frontier.select("member", F.col("source_id").alias("via"))
-            .join(onward, "via")
-            .select("member", "source_id", (F.col("distance") + reach).alias("distance"))
-        )
-        shortest = paths.unionByName(longer).groupBy("member", "source_id")
-        paths = materialize(shortest.agg(F.min("distance").alias("distance")), "feeding-paths")
-        reach *= 2
-    return paths
+    while not chains.where(F.size("chain") > reach).isEmpty():
+        onward = chains.toDF("via", "onward")
+        for covered in range(reach, reach * _GROWTH, reach):
+            # A chain that has ended looks itself up, so that no crowd gathers at a top table.
+            via = F.element_at("chain", F.when(F.size("chain") > covered, -1).otherwise(1))
+            linked = chains.withColumn("via", via).join(onward, "via", "left")
+            chains = linked.select("member", F.array_union("chain", "onward").alias("chain"))
+        chains = materialize(chains, "feeding-chains")
+        reach *= _GROWTH
+    return chains
+
+
+def feeding_paths(register: DataFrame) -> DataFrame:
+    """Each `member`, every `source_id` on its chain, and their `distance`, which is 0 to itself."""
+    steps = F.posexplode("chain").alias("distance", "source_id")
+    return feeding_chains(register).select("member", steps)
 
 
 def consolidated_check(costs: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """What lies behind an alert, and whether the limits raise the right ones."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,36 +73,42 @@ def sweep_limits(
         .agg(F.max_by("is_incident", F.struct("reviewed_at", "review_id")).alias("is_incident"))
     )
     current, earlier = F.col("total_custo"), F.col("previous_total")
-    breaches = {
-        "not_positive": or_zero(current) <= 0,
-        **{f"below_{low}": is_below(current, earlier, low) for low in low_percents},
-        **{f"above_{high}": is_above(current, earlier, high) for high in high_percents},
-    }
-    # Days that breach the same limits are counted together, so the pairs cost nothing per day.
+    # A day that breaches a limit also breaches every tighter one, so the widest says it all.
+    lows = (F.when(is_below(current, earlier, low), low) for low in sorted(low_percents))
+    highs = (F.when(is_above(current, earlier, high), high) for high in sorted(high_percents)[::-1])
     patterns = (
         with_previous_day(campaign_totals(costs), ["campaign_id"])
         .join(verdicts, ["campaign_id", "data"], "left")
-        .groupBy("is_incident", *(test.alias(name) for name, test in breaches.items()))
-        .count()
-    )
-
-    def days_with(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
-
-    def outcome(low: int, high: int) -> Column:
-        breached = F.col("not_positive") | F.col(f"below_{low}") | F.col(f"above_{high}")
-        alerts, is_incident = breached.eqNullSafe(True), F.col("is_incident")
-        return F.struct(
-            F.lit(low).alias("low_percent"),
-            F.lit(high).alias("high_percent"),
-            days_with(alerts).alias("n_alerts"),
-            days_with(alerts & is_incident).alias("n_caught"),
-            days_with(alerts & ~is_incident).alias("n_false"),
-            days_with(~alerts & is_incident).alias("n_missed"),
+        .groupBy(
+            "is_incident",
+            (or_zero(current) <= 0).alias("not_positive"),
+            F.coalesce(*lows).alias("widest_low"),
+            F.coalesce(*highs).alias("widest_high"),
         )
-
-    outcomes = F.array(*(outcome(*limits) for limits in product(low_percents, high_percents)))
-    return patterns.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+        .agg(F.count("*").alias("days"))
+    )
+    # A pattern of no days gives every pair its row, also without any campaign day.
+    no_days = costs.sparkSession.range(1, numPartitions=1).toDF("days")
+    alerts = (
+        F.col("not_positive")
+        | (F.col("low_percent") >= F.col("widest_low"))
+        | (F.col("high_percent") <= F.col("widest_high"))
+    ).eqNullSafe(True)
+    is_incident = F.col("is_incident")
+    outcomes = {
+        "n_alerts": alerts,
+        "n_caught": alerts & is_incident,
+        "n_false": alerts & ~is_incident,
+        "n_missed": ~alerts & is_incident,
+    }
+    days = F.col("days")
+    return (
+        patterns.unionByName(no_days, allowMissingColumns=True)
+        .withColumn("low_percent", F.explode(F.lit(sorted(set(low_percents)))))
+        .withColumn("high_percent", F.explode(F.lit(sorted(set(high_percents)))))
+        .groupBy("low_percent", "high_percent")
+        .agg(*(or_zero(F.sum(F.when(holds, days))).alias(name) for name, holds in outcomes.items()))
+    )
 
 
 def _on_alerts(rows: DataFrame, lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from factwatch.sources.schemas import LOG_COLUMNS, LOG_KEY, LOG_RESULTS
 
 def newest_per_key(rows: DataFrame, order: Sequence[str] = ("created_at",)) -> DataFrame:
     """The log row that sorts last by `order` for each log key; a null platform is one value."""
-    return first_rows(rows, LOG_KEY, *map(F.desc, order)).select(*LOG_COLUMNS)
+    return first_rows(rows, _sortable_key(), *map(F.desc, order)).select(*LOG_COLUMNS)
 
 
 def key_fault() -> Column:
@@ -38,7 +38,7 @@ def surplus_rows(log: DataFrame) -> DataFrame:
     unusable = log.withColumn("reason", key_fault()).where(F.col("reason").isNotNull())
 
     def rank_within(*extra: str) -> Column:
-        window = Window.partitionBy(*LOG_KEY, *extra).orderBy(F.desc("created_at"))
+        window = Window.partitionBy(*_sortable_key(), *extra).orderBy(F.desc("created_at"))
         return F.row_number().over(window)
 
     # Rows compete within their input partition first, so a crowded key never meets in one task.
@@ -58,18 +58,20 @@ def matching_keys(log: DataFrame, rows: DataFrame) -> DataFrame:
     return counts.join(rows, list(LOG_KEY), "left_semi")
 
 
-def rest_of_merge(log: DataFrame, rows: DataFrame, matches: DataFrame, n_repeats: int) -> DataFrame:
+def rest_of_merge(
+    log: DataFrame, rows: DataFrame, matches: DataFrame, match_bytes: int, n_repeats: int
+) -> DataFrame:
     """What a merged log holds besides the merged rows themselves, given their `matching_keys`.
 
     These are the unmatched log rows. And as a row overwrites every log row with its key, they are
     also its further copies where the log repeats that key, `n_repeats` in all.
     """
-    unmatched = balanced_join(log, matches.select(*LOG_KEY), LOG_KEY, "left_anti")
+    unmatched = balanced_join(log, matches.select(*LOG_KEY), LOG_KEY, "left_anti", match_bytes)
     if not n_repeats:
         return unmatched
-    repeated = matches.select(*LOG_KEY, (F.col("n_matched") - 1).alias("times")).where("times > 0")
-    copies = repeat_rows(rows.join(repeated, list(LOG_KEY)), "times", n_repeats)
-    return unmatched.unionByName(copies)
+    repeats = matches.select(*LOG_KEY, (F.col("n_matched") - 1).alias("times")).where("times > 0")
+    repeated = balanced_join(rows, repeats, LOG_KEY, "inner", match_bytes)
+    return unmatched.unionByName(repeat_rows(repeated, "times", n_repeats))
 
 
 def changed_rows(log: DataFrame, rows: DataFrame) -> DataFrame:
@@ -99,6 +101,11 @@ def merge_preview(log: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def _sortable_key() -> list[Column | str]:
+    """The log key behind its hash. Sorting is fast where the first eight bytes tell rows apart."""
+    return [F.xxhash64(*LOG_KEY), *LOG_KEY]
+
+
 def _logged_results(log: DataFrame) -> DataFrame:
     results = F.struct(*LOG_RESULTS)
     return log.groupBy(*LOG_KEY).agg(

@@ -76,11 +76,8 @@ def ordinary_run_rows(
     compared = dated_rows(with_previous_row(totals, _SERIES), period)
     yesterday = compared.where(F.col("data") == local_yesterday(run_time))
     window = period.looking_back(lookback_days)
-    results = with_gap_columns(
-        _with_calendars(with_cost_columns(yesterday, limits), summary),
-        F.lit(window.start),
-        F.lit(window.end),
-    )
+    bounds = F.lit(window.start), F.lit(window.end)
+    results = _with_missing_dates(with_cost_columns(yesterday, limits), summary, *bounds)
     return as_log_rows(results, log_time(run_time))
 
 
@@ -93,7 +90,9 @@ def backfill_rows(
 ) -> DataFrame:
     """For every day of the period, or of all time, the log rows of that day's own run."""
     compared = dated_rows(with_previous_day(_platform_totals(summary), _SERIES), period)
-    return _daily_rows(_with_calendars(compared, summary), lookback_days, limits, created_at)
+    bounds = F.date_sub("data", lookback_days), F.col("data")
+    results = _with_missing_dates(with_cost_columns(compared, limits), summary, *bounds)
+    return as_log_rows(results, created_at)
 
 
 def register_rows(
@@ -109,12 +108,10 @@ def register_rows(
     longest = settings.agg(F.max("lookback_days")).first()[0] or 0
     searched = period.looking_back(min(max(longest, 0), period.start.toordinal() - 1))
     tables = settings.join(calendars(dated_rows(costs, searched), ["source_id"]), "source_id")
-    return _daily_rows(
-        dated_rows(compared, period).join(tables, "source_id"),
-        F.greatest("lookback_days", F.lit(-1)),
-        Limits(F.col("low_percent"), F.col("high_percent")),
-        created_at,
-    )
+    limits = Limits(F.col("low_percent"), F.col("high_percent"))
+    judged = with_cost_columns(dated_rows(compared, period).join(tables, "source_id"), limits)
+    first = F.date_sub("data", F.greatest("lookback_days", F.lit(-1)))
+    return as_log_rows(with_gap_columns(judged, first, F.col("data")), created_at)
 
 
 def with_cost_columns(compared: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
@@ -146,16 +143,12 @@ def _platform_totals(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("plataforma").isNotNull()).select(*_SERIES, "data", "total_custo")
 
 
-def _with_calendars(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    # One row for each table that the caller has summarised, whatever the table's size.
-    return rows.join(F.broadcast(calendars(summary, TABLE_NAME)), list(TABLE_NAME))
-
-
-def _daily_rows(
-    compared: DataFrame, lookback_days: int | Column, limits: Limits, created_at: str
+def _with_missing_dates(
+    rows: DataFrame, summary: DataFrame, first: Column, last: Column
 ) -> DataFrame:
-    window = F.date_sub("data", lookback_days), F.col("data")
-    return as_log_rows(with_gap_columns(with_cost_columns(compared, limits), *window), created_at)
+    """Add the gap columns, which are worked out once per table and day for all its platforms."""
+    days = calendars(summary, TABLE_NAME).withColumn("data", F.explode_outer("present"))
+    return rows.join(with_gap_columns(days, first, last), [*TABLE_NAME, "data"])
 
 
 def _enabled_settings(register: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first `count` rows of each key in the given order, with their `place` from 1."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[Column | str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order; null counts as one value of a key."""
     return top_rows(rows, keys, order, 1).drop("place")

@@ -115,12 +115,16 @@ class RequestQueue:
         # A range may reach far beyond the table's history, where there is nothing to log.
         first = F.greatest(start, F.when(~reprocess, F.col("run_date")), F.get("present", 0))
         last = F.least(end, F.when(~reprocess, F.col("run_date")), F.element_at("present", -1))
+        logged_days = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
         run_start = F.when(reprocess, F.col("data")).otherwise(start)
         run_end = F.when(reprocess, F.col("data")).otherwise(end)
         runs = (
             self._servable()
             .where(F.col("present").isNotNull())
-            .withColumn("data", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .withColumns({"first": first, "last": last})
+            # The fan-out is the costly step, so it must not follow the partitioning by table.
+            .repartition("request_id")
+            .withColumn("data", F.explode(logged_days))
             .withColumn("run_start", run_start)
         )
         runs = with_gap_columns(runs, F.date_sub("run_start", "days"), run_end)

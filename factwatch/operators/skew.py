@@ -14,6 +14,9 @@ _BUCKETS = 4096
 # Below this many rows a key is cheaper to leave in one task than to split.
 MIN_HOT_ROWS = 100_000
 
+# A lookup that was measured to be at most this large is sent to every executor.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _COPIES_PER_TASK = 250_000
 
 
@@ -61,15 +64,28 @@ class KeySpread:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    lookup_bytes: float = math.inf,
 ) -> DataFrame:
     """Join rows whose keys may be crowded to a lookup that has few rows for each key.
 
-    Spark still broadcasts the lookup if it measures it to be small.
+    If the caller has measured the lookup to be small, the rows are neither counted nor shuffled.
+    Otherwise crowded keys are spread, and Spark may still broadcast by its own measure.
     """
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
     return KeySpread.measure(rows, on).join(rows, lookup, on, how)
 
 
+def text_bytes(names: Sequence[str]) -> Column:
+    """Aggregate: an upper bound for the size of rows that hold these text columns."""
+    padding_and_offsets = 16 * (len(names) + 2)
+    return F.sum(F.octet_length(F.concat_ws("", *names)) + padding_and_offsets)
+
+
 def repeat_rows(rows: DataFrame, times: str, n_copies: int) -> DataFrame:
     """Each row as often as its positive column `times` says, which is `n_copies` in all.
 

@@ -10,8 +10,9 @@ from factwatch.operators.log_merge import (
     rest_of_merge,
     surplus_rows,
 )
-from factwatch.sources.schemas import LOG, conform
-from factwatch.sources.stored import BY_MONTH, Progress, StoredTable
+from factwatch.operators.skew import text_bytes
+from factwatch.sources.schemas import LOG, LOG_KEY, conform
+from factwatch.sources.stored import BY_MONTH, Progress, StoredTable, Update
 from factwatch.sources.workspace import cached
 
 ARCHIVE = f"{LOG}, reason string, compaction int"
@@ -42,13 +43,8 @@ def merge_results(
     """
     with log.update(progress) as update:
         rows = update.add(results)
-        if extended := update.extended_partitions:
-            with cached(matching_keys(update.stored(extended), rows)) as matches:
-                per_partition = matches.groupBy(log.partition()).agg(F.sum(F.col("n_matched") - 1))
-                if repeats := dict(per_partition.collect()):
-                    stored = update.stored(repeats.keys())
-                    rest = rest_of_merge(stored, rows, matches, sum(repeats.values()))
-                    update.replace(repeats.keys(), rest)
+        if update.extended_partitions:
+            _overwrite_matches(log, update, rows)
     return rows
 
 
@@ -71,3 +67,14 @@ def compact_log(log: StoredTable, archive_path: str) -> StoredTable:
         archive.rewrite([str(number)], lambda earlier_attempt: removed)
         update.replace(None, current_log(stored))
     return archive
+
+
+def _overwrite_matches(log: StoredTable, update: Update, rows: DataFrame) -> None:
+    """Rewrite the stored partitions in which the added rows meet their keys."""
+    with cached(matching_keys(update.stored(update.extended_partitions), rows)) as matches:
+        partitions, match_bytes, n_repeats = matches.agg(
+            F.collect_set(log.partition()), text_bytes(LOG_KEY), F.sum(F.col("n_matched") - 1)
+        ).first()
+        if partitions:
+            rest = rest_of_merge(update.stored(partitions), rows, matches, match_bytes, n_repeats)
+            update.replace(partitions, rest)
