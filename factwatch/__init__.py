@@ -8,10 +8,12 @@ from factwatch.operators.log_rows import cost_qa
 from factwatch.plans.gates import require_no_alerts
 from factwatch.plans.log_table import merge_staged, open_log
 from factwatch.plans.monitor import Run, run_monitor
+from factwatch.sources.catalog_log import CatalogLog
 from factwatch.sources.facts import FactTable
 
 __all__ = [
     "AlertError",
+    "CatalogLog",
     "FactTable",
     "Limits",
     "MonitorError",

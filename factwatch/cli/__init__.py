@@ -9,8 +9,15 @@ from pyspark.sql import SparkSession
 from factwatch.cli import analysis, loads, logs, monitoring, streams
 from factwatch.errors import AlertError, MonitorError
 
-EXIT_ALERT = 1
+# Python itself exits with 1 after a crash, and argparse with 2 after a wrong option.
 EXIT_REFUSED = 2
+EXIT_ALERT = 3
+
+# Unattended jobs serve no web page, and do not record a Python call site for every expression.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -20,6 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
         description="Monitor the quality of daily fact tables.",
         epilog="A TABLE is a catalog name, or the path of a stored table or of Parquet data.",
     )
+    parser.add_argument(
+        "--conf", help="a Spark setting", metavar="KEY=VALUE", type=_setting, action="append"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (monitoring, logs, loads, streams, analysis):
         for command in group.COMMANDS:
@@ -28,12 +38,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 after an alert and 2 if the job refused its input."""
+    """Run one command. The exit code is 3 after an alert and 2 if the job refused its input."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName("factwatch").getOrCreate()
+    settings = SESSION_SETTINGS | dict(args.conf or [])
+    spark = SparkSession.builder.appName("factwatch").config(map=settings).getOrCreate()
     try:
         args.action(spark, args)
     except MonitorError as error:
         print(error, file=sys.stderr)
         return EXIT_ALERT if isinstance(error, AlertError) else EXIT_REFUSED
     return 0
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not written as KEY=VALUE")
+    return key, value

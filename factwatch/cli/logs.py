@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from factwatch.cli.options import (
     LOG,
     OUTPUT,
+    STORED_LOG,
     Command,
     Option,
     date_option,
     deliver,
     log_of,
     path_option,
+    stored_log_of,
     table_option,
 )
 from factwatch.functions.periods import parse_date
@@ -21,16 +23,17 @@ from factwatch.operators.log_merge import merge_preview
 from factwatch.plans.gates import require_no_alerts
 from factwatch.plans.log_table import compact_log, import_history, merge_staged
 from factwatch.sources.stored import StoredTable, is_stored_table
-from factwatch.sources.tables import read_location
+from factwatch.sources.tables import is_path, read_location
 
 _READ_LOG = table_option("--log", "the log")
+_STORED_TABLE = path_option("--path", "a stored table")
 
 
 def _log_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     """The whole log or one day of it. A log that does not exist is an error, not a clean log."""
     if args.date is None:
         return read_location(spark, args.log)
-    if is_stored_table(spark, args.log):
+    if is_path(args.log) and is_stored_table(spark, args.log):
         return StoredTable(spark, args.log).read_days([parse_date(args.date)])
     return rows_of_day(read_location(spark, args.log), args.date)
 
@@ -47,7 +50,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def import_log(spark: SparkSession, args: Namespace) -> None:
     """Set up the stored log from an existing history."""
-    import_history(log_of(spark, args), read_location(spark, args.history))
+    import_history(stored_log_of(spark, args), read_location(spark, args.history))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -61,7 +64,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest log row per key and archive the rest."""
-    compact_log(log_of(spark, args), args.archive)
+    compact_log(stored_log_of(spark, args), args.archive)
+
+
+def defragment(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files that many runs have added to a stored table."""
+    StoredTable(spark, args.path).defragment()
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
@@ -73,7 +81,7 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = (
     Command("gate", gate, _READ_LOG, date_option("--date", "the day (default: the log's latest)")),
     Command("report", report, _READ_LOG, date_option("--date", "only this day"), *OUTPUT),
-    Command("import-log", import_log, table_option("--history", "the earlier log"), *LOG),
+    Command("import-log", import_log, table_option("--history", "the earlier log"), *STORED_LOG),
     Command(
         "merge",
         merge,
@@ -82,6 +90,7 @@ COMMANDS = (
         Option("--dry-run", "only tell per key what would happen", action="store_true"),
         *OUTPUT,
     ),
-    Command("compact", compact, *LOG, path_option("--archive", "the table of removed rows")),
-    Command("list-superseded", list_superseded, path_option("--path", "a stored table")),
+    Command("compact", compact, *STORED_LOG, path_option("--archive", "the table of removed rows")),
+    Command("defragment", defragment, _STORED_TABLE),
+    Command("list-superseded", list_superseded, _STORED_TABLE),
 )

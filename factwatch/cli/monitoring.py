@@ -1,33 +1,40 @@
 """Commands that check fact tables."""
 
 from argparse import Namespace
-from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
 from factwatch.cli.options import (
     COSTS,
     LOG,
+    OUTPUT,
     REGISTER,
     RUN_TIME,
+    STORED_LOG,
     TABLE_NAME,
     Command,
     Option,
     date_option,
+    deliver,
     log_of,
     path_option,
+    percent,
+    stored_log_of,
     table_option,
 )
-from factwatch.functions.periods import LOOKBACK_DAYS, Period, local_yesterday
+from factwatch.errors import ParameterError
+from factwatch.functions.periods import LOOKBACK_DAYS, local_yesterday, parse_moment
 from factwatch.functions.platforms import LISTED_PLATFORMS
 from factwatch.functions.status import STANDARD_LIMITS, Limits
+from factwatch.operators.gaps import gap_record
+from factwatch.operators.log_rows import cost_qa
 from factwatch.operators.requests import RequestQueue
 from factwatch.plans.backfill import CHUNK_DAYS, resumable_backfill
 from factwatch.plans.gates import require_healthy_tables, require_readable_costs
 from factwatch.plans.monitor import Run, monitor_register, run_monitor, serve_requests
 from factwatch.plans.refresh import LiveLog, refresh_log
 from factwatch.sources.facts import FactTable
-from factwatch.sources.tables import read_location
+from factwatch.sources.tables import is_path, read_location
 
 _FACTS = (
     *TABLE_NAME,
@@ -41,10 +48,14 @@ _RANGE = (
     date_option("--start", "the first day (default: local yesterday)"),
     date_option("--end", "the last day (default: local yesterday)"),
 )
+_LOOKBACK = Option("--lookback-days", "days searched for gaps", type=int, default=LOOKBACK_DAYS)
+_LIMITS = (
+    Option("--low-percent", "alert below", type=percent, default=STANDARD_LIMITS.low_percent),
+    Option("--high-percent", "alert above", type=percent, default=STANDARD_LIMITS.high_percent),
+)
 _RULES = (
-    Option("--lookback-days", "days searched for gaps", type=int, default=LOOKBACK_DAYS),
-    Option("--low-percent", "alert below this", type=Decimal, default=STANDARD_LIMITS.low_percent),
-    Option("--high-percent", "alert above this", type=Decimal, default=STANDARD_LIMITS.high_percent),
+    _LOOKBACK,
+    *_LIMITS,
     Option("--strict", "fail before any write if a cost is unreadable", action="store_true"),
     Option("--quarantine", "for unreadable lines (default: LOG-unreadable)", metavar="PATH"),
 )
@@ -69,9 +80,25 @@ def _run_of(args: Namespace, reprocess: bool) -> Run:
 
 
 def _quarantine_of(args: Namespace) -> str:
+    if not args.quarantine and not is_path(args.log):
+        raise ParameterError("a log in the catalog needs --quarantine")
     return args.quarantine or f"{args.log.rstrip('/')}-unreadable"
 
 
+def check_dates(spark: SparkSession, args: Namespace) -> None:
+    """List a table's missing dates without logging them."""
+    run_time = parse_moment(args.run_time)
+    facts, period = _facts_of(spark, args), Run.of(args.start, args.end, run_time).period
+    deliver(gap_record(facts, period, run_time, args.reprocess, args.lookback_days), args)
+
+
+def check_costs(spark: SparkSession, args: Namespace) -> None:
+    """Judge a table's daily totals over a range without logging them."""
+    period = Run.of(args.start, args.end, args.run_time).period
+    results = cost_qa(_facts_of(spark, args), period, Limits(args.low_percent, args.high_percent))
+    deliver(results.orderBy("data", "plataforma"), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Check one table, merge the results into the log, and fail on an alert."""
     settings = _run_of(args, args.reprocess)
@@ -80,14 +107,15 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Reprocess a long range in chunks; the same command resumes it after a stop."""
-    job = _facts_of(spark, args), _run_of(args, True), log_of(spark, args), _quarantine_of(args)
+    settings, log = _run_of(args, reprocess=True), stored_log_of(spark, args)
+    job = _facts_of(spark, args), settings, log, _quarantine_of(args)
     for chunk in resumable_backfill(*job, args.chunk_days, args.stop_after):
         print(f"stored {chunk}")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Update the log rows that the cost rows loaded since the last refresh affect."""
-    live = LiveLog(log_of(spark, args), args.dataset, args.table)
+    live = LiveLog(stored_log_of(spark, args), args.dataset, args.table)
     costs = read_location(spark, args.costs)
     refresh_log(costs, live, args.summary, args.run_time, args.loaded_before)
 
@@ -127,11 +155,22 @@ COMMANDS = (
         Option("--reprocess", "log every day of the range, without a gate", action="store_true"),
         *_RULES,
     ),
+    Command(
+        "check-dates",
+        check_dates,
+        *_FACTS,
+        *_RANGE,
+        RUN_TIME,
+        Option("--reprocess", "search the range alone, without a look-back", action="store_true"),
+        _LOOKBACK,
+        *OUTPUT,
+    ),
+    Command("check-costs", check_costs, *_FACTS, *_RANGE, RUN_TIME, *_LIMITS, *OUTPUT),
     Command(
         "backfill",
         backfill,
         *_FACTS,
-        *LOG,
+        *STORED_LOG,
         date_option("--start", "the first day", required=True),
         date_option("--end", "the last day", required=True),
         date_option("--stop-after", "pause once this day is stored"),
@@ -144,7 +183,7 @@ COMMANDS = (
         refresh,
         COSTS,
         *TABLE_NAME,
-        *LOG,
+        *STORED_LOG,
         path_option("--summary", "the daily totals that refreshes keep"),
         Option("--loaded-before", "leave rows loaded from this time on for later", metavar="TIME"),
         RUN_TIME,

@@ -1,12 +1,17 @@
 """How commands are declared, and the options that several of them share."""
 
+import re
 from argparse import Namespace
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factwatch.plans.log_table import open_log
+from factwatch.errors import ParameterError
+from factwatch.plans.log_table import Log, open_log
+from factwatch.sources.catalog_log import CatalogLog
 from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
+from factwatch.sources.tables import is_path
 
 
 class Option:
@@ -49,6 +54,13 @@ def date_option(flag: str, description: str, required: bool = False) -> Option:
     return Option(flag, description, required=required, metavar="YYYY-MM-DD")
 
 
+def percent(text: str) -> Decimal:
+    """A limit in percent, kept exact."""
+    if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", text):
+        raise ValueError(text)
+    return Decimal(text)
+
+
 COSTS = table_option("--costs", "the cost lines")
 REGISTER = table_option("--register", "the register of monitored tables")
 RUN_TIME = Option("--run-time", "the time of the run in UTC (default: now)", metavar="TIME")
@@ -56,18 +68,26 @@ TABLE_NAME = (
     Option("--dataset", "the dataset under which results are logged", required=True),
     Option("--table", "the table name under which results are logged", required=True),
 )
-LOG = (
-    path_option("--log", "the stored log, created if absent"),
-    Option("--log-partitions", "the layout of a new log", choices=(BY_MONTH, BY_DAY), default=BY_MONTH),
+_LAYOUT = Option(
+    "--log-partitions", "the layout of a new log", choices=(BY_MONTH, BY_DAY), default=BY_MONTH
 )
+LOG = (table_option("--log", "a stored log, created if absent, or a catalog table"), _LAYOUT)
+STORED_LOG = (path_option("--log", "the stored log, created if absent"), _LAYOUT)
 OUTPUT = (
     Option("--output", "write the whole result to this new Parquet folder", metavar="PATH"),
     Option("--rows", "how many rows to print without --output", type=int, default=40),
 )
 
 
-def log_of(spark: SparkSession, args: Namespace) -> StoredTable:
+def log_of(spark: SparkSession, args: Namespace) -> Log:
     """The log that the `LOG` options name."""
+    return stored_log_of(spark, args) if is_path(args.log) else CatalogLog(spark, args.log)
+
+
+def stored_log_of(spark: SparkSession, args: Namespace) -> StoredTable:
+    """The log that the `STORED_LOG` options name."""
+    if not is_path(args.log):
+        raise ParameterError(f"this command needs the path of a stored log, not {args.log}")
     return open_log(spark, args.log, args.log_partitions)
 
 
@@ -76,4 +96,4 @@ def deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=False)

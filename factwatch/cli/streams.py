@@ -4,7 +4,15 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factwatch.cli.options import COSTS, LOG, TABLE_NAME, Command, Option, log_of, path_option
+from factwatch.cli.options import (
+    COSTS,
+    STORED_LOG,
+    TABLE_NAME,
+    Command,
+    Option,
+    path_option,
+    stored_log_of,
+)
 from factwatch.plans.refresh import LiveLog
 from factwatch.sources import schemas
 from factwatch.sources.tables import read_location, read_stream
@@ -30,7 +38,7 @@ def _follow(job: StreamJob, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep the log current as cost rows arrive."""
-    live = LiveLog(log_of(spark, args), args.dataset, args.table)
+    live = LiveLog(stored_log_of(spark, args), args.dataset, args.table)
     _follow(costs.live_monitor(_input(spark, args, schemas.COSTS), live, args.state), args)
 
 
@@ -42,7 +50,7 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge run results into a compacted log as they arrive, the newest winning."""
     staged = _input(spark, args, schemas.LOG)
-    _follow(results.live_log_merge(staged, log_of(spark, args), args.state), args)
+    _follow(results.live_log_merge(staged, stored_log_of(spark, args), args.state), args)
 
 
 def outbox(spark: SparkSession, args: Namespace) -> None:
@@ -72,9 +80,9 @@ def export_check(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = (
-    Command("stream-monitor", monitor, *_STREAM, *TABLE_NAME, *LOG),
+    Command("stream-monitor", monitor, *_STREAM, *TABLE_NAME, *STORED_LOG),
     Command("stream-totals", totals, *_STREAM),
-    Command("stream-merge", merge, *_STREAM, *LOG),
+    Command("stream-merge", merge, *_STREAM, *STORED_LOG),
     Command("stream-outbox", outbox, *_STREAM),
     Command("stream-hourly", hourly, *_STREAM),
     Command("stream-silences", silences, *_STREAM),

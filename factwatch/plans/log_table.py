@@ -1,4 +1,4 @@
-"""Keeping the stored log: setting it up, merging into it and repairing it."""
+"""Keeping the log: setting it up, merging into it and repairing it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,12 @@ from factwatch.operators.log_merge import (
     surplus_rows,
 )
 from factwatch.operators.skew import text_bytes
+from factwatch.sources.catalog_log import CatalogLog
 from factwatch.sources.schemas import LOG, LOG_KEY, conform
 from factwatch.sources.stored import BY_MONTH, Progress, StoredTable, Update
-from factwatch.sources.workspace import cached
+from factwatch.sources.workspace import cached, materialize
+
+Log = StoredTable | CatalogLog
 
 ARCHIVE = f"{LOG}, reason string, compaction int"
 
@@ -32,15 +35,17 @@ def import_history(log: StoredTable, history: DataFrame) -> None:
         log.append(history.withColumnRenamed("table", "tabela"), {"history_imported": True})
 
 
-def merge_results(
-    log: StoredTable, results: DataFrame, progress: Progress | None = None
-) -> DataFrame:
+def merge_results(log: Log, results: DataFrame, progress: Progress | None = None) -> DataFrame:
     """Upsert log rows that have distinct keys, and return them without computing them again.
 
-    A row overwrites every log row with its key, and is added if there is none. The rows are
-    written once. Only partitions in which one of them meets its key are rewritten, so the run of
-    a new day adds a file and no more.
+    A row overwrites every log row with its key, and is added if there is none. A stored log takes
+    the rows in one write, along with any `progress`. Only partitions in which one of them meets
+    its key are rewritten, so the run of a new day adds a file and no more.
     """
+    if isinstance(log, CatalogLog):
+        rows = materialize(results, "log-rows")
+        log.merge(rows)
+        return rows
     with log.update(progress) as update:
         rows = update.add(results)
         if update.extended_partitions:
@@ -48,7 +53,7 @@ def merge_results(
     return rows
 
 
-def merge_staged(log: StoredTable, staged: DataFrame) -> None:
+def merge_staged(log: Log, staged: DataFrame) -> None:
     """Upsert handed-over rows, pairing columns by name; the newest row of each key counts."""
     merge_results(log, newest_per_key(conform(staged, LOG)))
 

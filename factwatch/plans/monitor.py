@@ -25,7 +25,7 @@ from factwatch.operators.log_rows import (
 )
 from factwatch.operators.requests import RequestQueue
 from factwatch.plans.gates import require_no_alerts, require_readable_costs
-from factwatch.plans.log_table import merge_results
+from factwatch.plans.log_table import Log, merge_results
 from factwatch.sources.facts import FactTable
 from factwatch.sources.stored import BY_MONTH, Progress, StoredTable
 from factwatch.sources.workspace import cached, materialize
@@ -71,7 +71,7 @@ class Run:
         return local_yesterday(self.run_time)
 
 
-def run_monitor(facts: FactTable, run: Run, log: StoredTable, quarantine_path: str) -> None:
+def run_monitor(facts: FactTable, run: Run, log: Log, quarantine_path: str) -> None:
     """The scheduled job: record the run, then fail if yesterday's log rows hold an alert.
 
     Reprocessing is not gated, because past alerts are no news.
@@ -84,7 +84,7 @@ def run_monitor(facts: FactTable, run: Run, log: StoredTable, quarantine_path: s
 def record_run(
     facts: FactTable,
     run: Run,
-    log: StoredTable,
+    log: Log,
     quarantine_path: str,
     progress: Progress | None = None,
 ) -> DataFrame:
@@ -105,7 +105,7 @@ def record_run(
         return merge_results(log, rows, progress)
 
 
-def gate_run(run: Run, log: StoredTable) -> None:
+def gate_run(run: Run, log: Log) -> None:
     """Show the log rows of the run's day, of all tables, and fail if one is an alert."""
     require_no_alerts(log.read_days([run.run_date]), run.run_date)
 
@@ -127,7 +127,7 @@ def monitor_register(
     costs: DataFrame,
     register: DataFrame,
     period: Period,
-    log: StoredTable,
+    log: Log,
     run_time: datetime | str | None = None,
 ) -> DataFrame:
     """Log every day of the period for all enabled tables at once, and return the new rows.
@@ -137,7 +137,7 @@ def monitor_register(
     return merge_results(log, register_rows(costs, register, period, log_time(run_time)))
 
 
-def serve_requests(queue: RequestQueue, log: StoredTable, refusals_path: str) -> DataFrame:
+def serve_requests(queue: RequestQueue, log: Log, refusals_path: str) -> DataFrame:
     """Serve a queue of run requests in one pass, and return each request's log rows.
 
     Requests that cannot be served are stored with their reason and do not stop the others. Where

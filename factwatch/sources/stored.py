@@ -154,6 +154,16 @@ class StoredTable:
             kept = update.stored(partitions).where(~is_replaced.eqNullSafe(True))
             update.replace(partitions, kept.union(conform(rows, self.schema)))
 
+    def defragment(self) -> None:
+        """Rewrite the partitions that several writes have added to, each into few files."""
+        scattered = [name for name, folders in self.version().folders.items() if len(folders) > 1]
+
+        def gathered(stored: DataFrame) -> DataFrame:
+            return stored.withColumn(_PART, self.partition()).hint("rebalance", _PART)
+
+        if scattered:
+            self.rewrite(scattered, gathered)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use. Ask only while no job is writing."""
         used = {folder for folders in self.version().folders.values() for folder in folders}

@@ -2,8 +2,10 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from factwatch.errors import ParameterError
 from factwatch.sources.stored import StoredTable, is_stored_table
 
 
@@ -22,13 +24,25 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def is_path(location: str) -> bool:
+    """Whether a location is a path, which has a slash, rather than a name in the catalog."""
+    return "/" in location
+
+
 def read_location(spark: SparkSession, location: str) -> DataFrame:
-    """A catalog table by its name, or a stored table or Parquet data by a path with a slash."""
-    if "/" not in location:
-        return spark.table(location)
-    if is_stored_table(spark, location):
-        return StoredTable(spark, location).read()
-    return spark.read.parquet(location)
+    """A catalog table by its name, or a stored table or Parquet data by its path.
+
+    `<path>#<partition>` is one partition of a stored table, such as the `clean` validated lines.
+    """
+    path, _, partition = location.partition("#")
+    if is_path(location) and is_stored_table(spark, path):
+        return StoredTable(spark, path).read([partition] if partition else None)
+    try:
+        return spark.read.parquet(location) if is_path(location) else spark.table(location)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise ParameterError(f"there is no table {location}") from error
+        raise
 
 
 def read_stream(

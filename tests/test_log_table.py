@@ -1,14 +1,18 @@
 """Setting up, merging into, compacting and gating on the stored log."""
 
+from datetime import date
+
 import pytest
 
-from factwatch import AlertError, merge_staged, open_log, require_no_alerts
-from factwatch.errors import SchemaError
+from factwatch import AlertError, CatalogLog, merge_staged, open_log, require_no_alerts
+from factwatch.errors import ParameterError, SchemaError
+from factwatch.operators import skew
 from factwatch.operators.log_merge import current_log
 from factwatch.plans.log_table import compact_log, import_history
+from factwatch.queries import log_upkeep
 from factwatch.sources.stored import BY_DAY, BY_MONTH
 from factwatch.sources.tables import read_table
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_matches_sql, assert_same_rows, values
 from tests.tables import frame, log_row
 
 
@@ -38,6 +42,28 @@ def test_stopped_merge_loses_nothing_and_completes(
         assert values(log.read(), "qtd") == [1, 20, 30]
 
 
+def test_merge_too_large_to_broadcast_gives_the_same_log(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    merged = log_upkeep.log_upsert(spark, awkward_dir)
+    assert_matches_sql(merged, log_upkeep.LOG_UPSERT_SQL, awkward_dir)
+
+
+def test_catalog_log_is_read_by_name_and_needs_a_format_with_merge(spark):
+    history = frame(spark, "qa_log", [log_row("2025-01-01"), log_row("2025-01-02")])
+    history.withColumnRenamed("tabela", "table").write.saveAsTable("parquet_log")
+    log = CatalogLog(spark, "default.parquet_log")
+    assert values(log.read_days([date(2025, 1, 2)]), "tabela") == ["ad_costs"]
+    with pytest.raises(ParameterError, match="does not support MERGE"):
+        merge_staged(log, frame(spark, "qa_log_staged", [log_row("2025-01-03")]))
+    assert_same_rows(log.read(), history)
+
+
+def test_catalog_log_needs_the_logs_columns(spark):
+    frame(spark, "qa_log", []).drop("qtd").createTempView("narrow_log")
+    with pytest.raises(SchemaError, match="qtd"):
+        CatalogLog(spark, "narrow_log")
+
+
 def test_staged_rows_need_the_logs_columns(spark, tmp_path):
     staged = frame(spark, "qa_log_staged", [log_row("2025-01-01")])
     faulty = staged.drop("status").withColumn("qtd", staged["qtd"].cast("bigint"))

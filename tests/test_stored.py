@@ -87,6 +87,15 @@ def test_superseded_folders_are_listed_but_kept(spark, table):
     assert not any(folder in file for file in table.read().inputFiles())
 
 
+def test_defragmenting_gathers_only_scattered_partitions(spark, table):
+    table.append(rows(spark, (JAN_2, 5)))
+    february = table.read_days([FEB_1]).inputFiles()
+    table.defragment()
+    assert values(table.read(), "n") == [1, 2, 3, 4, 5]
+    assert len(table.read_days([JAN_1]).inputFiles()) == 1
+    assert (table.read_days([FEB_1]).inputFiles(), table.progress) == (february, {"step": 1})
+
+
 def test_wrong_columns_are_refused(spark, table, tmp_path):
     with pytest.raises(SchemaError, match="n should be int but is string"):
         table.append(frame(spark, "data date, n string", []))
