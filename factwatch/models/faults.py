@@ -1,7 +1,8 @@
 """Telling faulty data from real changes of spend, with and without analysts' verdicts.
 
 When spend really changes, impressions change with it. A fault breaks that link, or leaves marks
-on the lines: repeats, and costs that are missing, negative, or zero although the ad was shown.
+on the lines: repeats, and costs that are missing, unreadable, negative, or zero although the ad
+was shown.
 """
 
 import math
@@ -18,10 +19,11 @@ from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
 from factwatch.operators.cost_checks import campaign_lines
 from factwatch.operators.skew import balanced_join
+from factwatch.sources.facts import dated_rows, with_amount
 from factwatch.sources.workspace import cached
 
 # Each signal runs from 0 (unremarkable) to 1.
-SIGNALS = ("repeated", "missing", "negative", "unpaid", "price_shift")
+SIGNALS = ("repeated", "missing", "unreadable", "negative", "unpaid", "price_shift")
 
 _CAMPAIGN_DAY = ["campaign_id", "data"]
 
@@ -47,11 +49,11 @@ def fault_signals(costs: DataFrame, period: Period | None = None) -> DataFrame:
 
 
 def reviewed_signals(costs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The `fault_signals` of the campaign days that the reviews name.
+    """The signals of the campaign days that the reviews name, from lines of any platform.
 
     Only these days are examined line by line. The others just give the usual price.
     """
-    lines, reviewed = campaign_lines(costs), reviews.select(*_CAMPAIGN_DAY).distinct()
+    lines, reviewed = with_amount(dated_rows(costs)), reviews.select(*_CAMPAIGN_DAY).distinct()
     usual_prices = (
         lines.groupBy(*_CAMPAIGN_DAY)
         .agg(_price())
@@ -139,6 +141,7 @@ def _marked_days(lines: DataFrame) -> DataFrame:
     # A line that returns with another cost was corrected. With the same cost, it was repeated.
     distinct_lines = lines.groupBy(*_CAMPAIGN_DAY, "line_id", "amount").agg(
         F.count("*").alias("copies"),
+        F.bool_or(F.col("custo").isNotNull()).alias("has_cost"),
         F.max("impressions").alias("impressions"),
         F.max(F.greatest("impressions", "click_count") > 0).alias("was_shown"),
     )
@@ -150,7 +153,8 @@ def _marked_days(lines: DataFrame) -> DataFrame:
     return distinct_lines.groupBy(*_CAMPAIGN_DAY).agg(
         total(amount * F.col("copies")).alias("total_custo"),
         share(F.col("copies") > 1).alias("repeated"),
-        share(amount.isNull()).alias("missing"),
+        share(~F.col("has_cost")).alias("missing"),
+        share(F.col("has_cost") & amount.isNull()).alias("unreadable"),
         share(amount < 0).alias("negative"),
         share((amount == 0) & F.col("was_shown")).alias("unpaid"),
         _price(),

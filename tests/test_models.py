@@ -129,7 +129,18 @@ def test_classifier_ranks_held_out_incidents_first(result_of, medium_dir):
     pairs = """SELECT incident_probability, is_incident
         FROM result JOIN spend_reviews USING (review_id) WHERE is_incident IS NOT NULL"""
     scored = result_of(learning.incident_classifier, medium_dir)
-    assert area_under_roc(ask(medium_dir, pairs, scored)) > 0.88
+    assert area_under_roc(ask(medium_dir, pairs, scored)) > 0.93
+
+
+def test_reported_area_counts_ties_half(spark):
+    random = Random(1)
+    pairs = [(random.randrange(9) / 10, random.choice([True, False, None])) for _ in range(300)]
+    scored = spark.createDataFrame(pairs, "incident_probability double, is_incident boolean")
+    decided = [pair for pair in pairs if pair[1] is not None]
+    quality = faults.classifier_quality(scored)
+    assert quality.n_verdicts == len(decided)
+    assert quality.area_under_roc == pytest.approx(area_under_roc(decided))
+    assert faults.classifier_quality(scored.where("is_incident")).area_under_roc is None
 
 
 def test_held_out_verdicts_do_not_leak(spark, result_of, awkward_dir, tmp_path):
