@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import total
+from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
+from factwatch.functions.status import is_alert
 from factwatch.operators.calendars import calendars, missing_between
-from factwatch.operators.totals import daily_totals, with_previous_day, with_status
+from factwatch.operators.totals import (
+    daily_totals,
+    from_day,
+    on_both_days,
+    with_previous_day,
+    with_status,
+)
 from factwatch.sources.facts import checked_lines, dated_rows
 from factwatch.sources.workspace import materialize
 
@@ -56,6 +63,44 @@ def consolidated_check(costs: DataFrame, register: DataFrame) -> DataFrame:
     return with_status(with_previous_day(totals, series))
 
 
+def alert_origins(costs: DataFrame, register: DataFrame) -> DataFrame:
+    """For each alert of a table that others feed, the member whose own cost moved most.
+
+    A member that sent nothing moved to zero. Ties go to the nearest one, then the smallest id.
+    """
+    day = ["data", "plataforma"]
+    own = daily_totals(checked_lines(costs), ["source_id", "plataforma"])
+    moves = (
+        on_both_days(own)
+        .groupBy(F.col("source_id").alias("member"), *day)
+        .agg(
+            total(from_day(0, F.col("total_custo"))).alias("total_custo"),
+            total(from_day(1, F.col("total_custo"))).alias("previous_total"),
+            (F.min("days_later") == 0).alias("has_lines"),
+        )
+    )
+    paths = feeding_paths(register)
+    fed = paths.where(F.col("distance") == 1).select("source_id").distinct()
+    members = paths.where(F.col("distance") > 0).unionByName(
+        fed.withColumns({"member": F.col("source_id"), "distance": F.lit(0)})
+    )
+    change = or_zero("total_custo") - or_zero("previous_total")
+    origin = F.min(F.struct(-F.abs(change), "distance", "member", change.alias("change")))
+    totals = (
+        moves.join(members, "member")
+        .groupBy("source_id", *day)
+        .agg(
+            total("total_custo").alias("total_custo"),
+            total("previous_total").alias("previous_total"),
+            F.bool_or("has_lines").alias("has_lines"),
+            origin["member"].alias("origin_id"),
+            origin["distance"].alias("distance"),
+            origin["change"].alias("origin_change"),
+        )
+    )
+    return with_status(totals.where("has_lines").drop("has_lines")).where(is_alert(F.col("status")))
+
+
 def downstream_gaps(costs: DataFrame, register: DataFrame, period: Period) -> DataFrame:
     """The days on which a table is incomplete because a feeder has no rows, and the nearest one.
 

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import or_zero
+from factwatch.functions.amounts import middle_of, or_zero
 from factwatch.functions.dates import moment_literal
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, local_yesterday
+from factwatch.functions.platforms import is_listed
 from factwatch.functions.status import is_alert
 from factwatch.operators.calendars import (
     GAP_COLUMNS,
@@ -17,7 +18,7 @@ from factwatch.operators.calendars import (
     with_gap_columns,
 )
 from factwatch.operators.totals import daily_totals, day_summary, with_previous_day, with_status
-from factwatch.sources.facts import checked_lines, dated_rows
+from factwatch.sources.facts import checked_lines, dated_rows, with_amount
 
 PASS = "pass"
 
@@ -33,6 +34,31 @@ def outage_ranges(costs: DataFrame, register: DataFrame, period: Period) -> Data
     )
 
 
+def outage_costs(costs: DataFrame, period: Period, baseline_days: int = 7) -> DataFrame:
+    """The spend that each outage probably hides, for tables that loaded earlier in the period.
+
+    `usual_total` is the median total of the table's last `baseline_days` loaded days before it.
+    """
+    checked_amount = F.when(is_listed(F.col("plataforma")), F.col("amount"))
+    lines = with_amount(dated_rows(costs, period)).withColumn("amount", checked_amount)
+    history = Window.partitionBy("source_id").orderBy("data")
+    recent = F.collect_list(or_zero("total_custo")).over(history.rowsBetween(1 - baseline_days, 0))
+    gap_end = F.coalesce(F.date_sub(F.lead("data").over(history), 1), F.lit(period.end))
+    pauses = daily_totals(lines, ["source_id"]).select(
+        "source_id",
+        F.date_add("data", 1).alias("gap_start"),
+        gap_end.alias("gap_end"),
+        recent.alias("recent"),
+    )
+    return (
+        pauses.withColumn("n_days", F.datediff("gap_end", "gap_start") + 1)
+        .where(F.col("n_days") > 0)
+        .withColumn("usual_total", middle_of(F.sort_array("recent")))
+        .withColumn("estimated_cost", F.greatest("usual_total", F.lit(0)) * F.col("n_days"))
+        .drop("recent")
+    )
+
+
 def silent_platforms(
     costs: DataFrame, period: Period, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

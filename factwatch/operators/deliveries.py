@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
-from factwatch.functions.status import OK, status
+from factwatch.functions.status import OK, percent_change, status
 from factwatch.operators.ranks import first_rows
 from factwatch.operators.totals import with_previous_day
 from factwatch.sources.facts import checked_lines
@@ -57,6 +57,36 @@ def repeat_effects(costs: DataFrame) -> DataFrame:
     return judged.where(F.col("raw_status") != F.col("clean_status")).withColumn("effect", effect)
 
 
+def restatements(costs: DataFrame) -> DataFrame:
+    """The table's platform days on which a line's latest cost is not the one first delivered.
+
+    Both totals count each line once. `settled_at` is when a restated line was last loaded.
+    """
+    lines = (
+        checked_lines(costs)
+        .groupBy(*_SERIES, "data", "line_id")
+        .agg(
+            F.min_by("amount", "loaded_at").alias("first"),
+            F.max_by("amount", "loaded_at").alias("latest"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
+    )
+    is_restated = ~F.col("first").eqNullSafe(F.col("latest"))
+    change = percent_change(F.col("latest_total"), F.col("first_total"))
+    return (
+        lines.groupBy(*_SERIES, "data")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(is_restated).alias("n_restated"),
+            total("first").alias("first_total"),
+            total("latest").alias("latest_total"),
+            F.max(F.when(is_restated, F.col("loaded_at"))).alias("settled_at"),
+        )
+        .where(F.col("n_restated") > 0)
+        .withColumn("diferenca_percentual", change)
+    )
+
+
 def replay_mornings(
     costs: DataFrame, period: Period, run_at: timedelta = timedelta(hours=9)
 ) -> DataFrame:

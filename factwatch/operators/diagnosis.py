@@ -1,15 +1,22 @@
 """What lies behind an alert, and whether the limits raise the right ones."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import or_zero, total
-from factwatch.functions.status import is_above, is_alert, is_below
+from factwatch.functions.amounts import TOTAL, or_zero, total
+from factwatch.functions.status import OK, is_above, is_alert, is_below, status
 from factwatch.operators.cost_checks import campaign_totals
 from factwatch.operators.ranks import top_rows
-from factwatch.operators.totals import daily_totals, day_over_day, with_previous_day
+from factwatch.operators.totals import (
+    daily_totals,
+    day_over_day,
+    from_day,
+    on_both_days,
+    with_previous_day,
+)
 from factwatch.sources.facts import checked_lines
 
 _PLATFORM_DAY = ["data", "plataforma"]
@@ -22,18 +29,10 @@ def top_campaigns(costs: DataFrame, places: int = 5) -> DataFrame:
     """
     # The alerts and their candidates continue from this one shuffle, so the facts are read once.
     totals = daily_totals(checked_lines(costs), ["plataforma", "campaign_id"])
-    # A total counts on its own day, and as the previous total on the day after.
-    counted = totals.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumn(
-        "data", F.date_add("data", "days_later")
-    )
-
-    def total_from(days_before: int) -> Column:
-        return or_zero(total(F.when(F.col("days_later") == days_before, F.col("total_custo"))))
-
     candidates = (
-        _on_alerts(counted, totals.withColumnRenamed("total_custo", "amount"))
+        _on_alerts(on_both_days(totals), totals.withColumnRenamed("total_custo", "amount"))
         .groupBy(*_PLATFORM_DAY, "status", "campaign_id")
-        .agg(total_from(0).alias("day_total"), total_from(1).alias("previous_total"))
+        .agg(*_both_totals("total_custo"))
         .withColumn("cost_change", F.col("day_total") - F.col("previous_total"))
     )
     order = F.abs("cost_change").desc(), F.col("campaign_id").asc_nulls_last()
@@ -42,6 +41,65 @@ def top_campaigns(costs: DataFrame, places: int = 5) -> DataFrame:
     return ranked.select(*_PLATFORM_DAY, "place", "status", *movements)
 
 
+def cost_bridge(costs: DataFrame) -> DataFrame:
+    """Each platform alert's change since the day before, split into four effects that add up.
+
+    Campaigns `started` or `stopped`. The others changed in `volume`, which is their change in
+    impressions at the earlier price, and the rest is `price`. Stopped campaigns point to a partial
+    load, and price to wrong costs, whereas volume is usually real.
+    """
+    impressions = F.col("impressions").cast("double")
+    lines = checked_lines(costs)
+    campaigns = (
+        _on_alerts(on_both_days(lines), lines)
+        .groupBy(*_PLATFORM_DAY, "status", "campaign_id")
+        .agg(
+            *_both_totals("amount"),
+            F.sum(from_day(0, impressions)).alias("shown"),
+            F.sum(from_day(1, impressions)).alias("shown_before"),
+            (F.max("days_later") == 0).alias("has_started"),
+            (F.min("days_later") == 1).alias("has_stopped"),
+        )
+    )
+    earlier, shown_before = F.col("previous_total"), F.col("shown_before")
+    change = F.col("day_total") - earlier
+    growth = F.when(shown_before > 0, (F.col("shown") - shown_before) / shown_before)
+    # Whole cents make the sum exact, and so the same on every run.
+    volume = F.rint(earlier.cast("double") * growth * 100).try_cast(TOTAL) * Decimal("0.01")
+    effects = {
+        "started": F.when(F.col("has_started"), change),
+        "stopped": F.when(F.col("has_stopped"), change),
+        "volume": volume,
+        "price": F.when(~F.col("has_started") & ~F.col("has_stopped"), change - or_zero(volume)),
+    }
+    sizes = {name: F.abs(f"{name}_effect") for name in effects}
+    largest = F.nullif(F.greatest(*sizes.values()), F.lit(0))
+    main_cause = F.coalesce(*(F.when(size == largest, name) for name, size in sizes.items()))
+    return (
+        campaigns.groupBy(*_PLATFORM_DAY, "status")
+        .agg(
+            total(change).alias("cost_change"),
+            *(or_zero(total(effect)).alias(f"{name}_effect") for name, effect in effects.items()),
+        )
+        .withColumn("main_cause", main_cause)
+    )
+
+
+def echoes(costs: DataFrame) -> DataFrame:
+    """Every alert of a table's platform, and whether it only echoes a fault of the day before.
+
+    One faulty day raises two alerts, its own and that of the return to normal. The second is an
+    echo if it would pass against `total_before`, the total of the day before the fault.
+    """
+    series = ["source_id", "plataforma"]
+    earlier = {"previous_status": "status", "total_before": "previous_total"}
+    days = with_previous_day(day_over_day(checked_lines(costs), series), series, earlier)
+    before = F.col("total_before")
+    is_back = (before > 0).eqNullSafe(True) & (status(F.col("total_custo"), before) == OK)
+    is_echo = is_alert(F.col("previous_status")) & is_back
+    return days.where(is_alert(F.col("status"))).withColumn("is_echo", is_echo)
+
+
 def line_sample(costs: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of the distinct line ids behind each platform alert.
 
@@ -111,6 +169,14 @@ def sweep_limits(
     )
 
 
+def _both_totals(amounts: str) -> list[Column]:
+    """Aggregates for `on_both_days`: `day_total` and `previous_total`, 0 where there is none."""
+    return [
+        or_zero(total(from_day(days_before, F.col(amounts)))).alias(name)
+        for days_before, name in enumerate(("day_total", "previous_total"))
+    ]
+
+
 def _on_alerts(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of the platform days on which the checked lines alert, with that `status`."""
     days = day_over_day(lines, ["plataforma"])

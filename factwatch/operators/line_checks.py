@@ -1,12 +1,14 @@
-"""Checks on single cost lines: unreadable costs, unlisted platforms and validation rules."""
+"""Checks on single lines: unreadable costs, unlisted platforms, plans, repeats and rules."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import is_unreadable, or_zero, total
 from factwatch.functions.platforms import is_listed, likely_platform
+from factwatch.operators.cost_checks import campaign_lines
+from factwatch.operators.ranks import first_rows
 from factwatch.operators.skew import balanced_join
-from factwatch.operators.totals import with_previous_day
+from factwatch.operators.totals import daily_totals, with_previous_day
 from factwatch.sources.facts import checked_lines, with_amount
 
 
@@ -51,6 +53,54 @@ def unlisted_spend(costs: DataFrame) -> DataFrame:
     )
 
 
+def unplanned_spend(costs: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The checked lines that no campaign plan covers, per campaign and `reason`.
+
+    The reason is the first that applies of `unregistered`, `before_start` and `after_end`.
+    """
+    days = daily_totals(campaign_lines(costs), ["campaign_id"], F.count("*").alias("lines"))
+    plans = campaigns.select("campaign_id", "start_date", "end_date", F.lit(True).alias("is_known"))
+    reason = (
+        F.when(F.col("is_known").isNull(), "unregistered")
+        .when(F.col("data") < F.col("start_date"), "before_start")
+        .when(F.col("data") > F.col("end_date"), "after_end")
+    )
+    return (
+        days.join(plans, "campaign_id", "left")
+        .where(reason.isNotNull())
+        .groupBy("campaign_id", reason.alias("reason"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.sum("lines").alias("n_lines"),
+            total("total_custo").alias("total_custo"),
+            F.min("data").alias("first_date"),
+            F.max("data").alias("last_date"),
+        )
+    )
+
+
+def file_overlaps(export_lines: DataFrame) -> DataFrame:
+    """Per export file, how many of its lines that are not empty would count a second time.
+
+    A text is `n_new` in the first file by name that holds it and `n_resent` in every other one.
+    Its further copies within a file are `n_repeated`. Whole lines are compared by their SHA-256.
+    """
+    digest = F.unhex(F.sha2("raw_line", 256)).alias("digest")
+    texts = export_lines.where(F.col("raw_line") != "").groupBy("file_name", digest).count()
+    firsts = first_rows(texts, ["digest"], "file_name").withColumnRenamed("count", "new")
+    n_lines, n_texts, n_new = F.sum("count"), F.count("count"), F.count("new")
+    return (
+        texts.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            n_lines.alias("n_lines"),
+            n_new.alias("n_new"),
+            (n_texts - n_new).alias("n_resent"),
+            (n_lines - n_texts).alias("n_repeated"),
+        )
+    )
+
+
 def with_broken_rules(costs: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every cost row with `rules`, the names of the validation rules that it breaks."""
     known = campaigns.select("campaign_id", F.lit(True).alias("is_known"))

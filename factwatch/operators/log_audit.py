@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from factwatch.functions.amounts import numeric_amount, or_zero
 from factwatch.functions.periods import Period
 from factwatch.functions.platforms import LISTED_PLATFORMS
-from factwatch.functions.status import date_status, status
-from factwatch.operators.log_merge import current_log
+from factwatch.functions.status import OK, date_status, is_alert, status
+from factwatch.operators.log_merge import current_log, key_fault
 from factwatch.operators.totals import day_over_day
 from factwatch.sources.facts import checked_lines
 from factwatch.sources.schemas import LOG_KEY, TABLE_NAME
@@ -74,6 +74,36 @@ def contradictions(log: DataFrame, percent_slack: Decimal = Decimal("0.5")) -> D
     )
 
 
+def revisions(log: DataFrame, staged: DataFrame) -> DataFrame:
+    """The usable log keys whose latest run gave another status than their first.
+
+    `revision` is `withdrawn` if an alert became OK, `raised` if an alert came only later, else
+    `changed`. A staged row counts as later than a log row of the same time.
+    """
+    runs = log.withColumn("is_staged", F.lit(False)).unionByName(
+        staged.withColumn("is_staged", F.lit(True))
+    )
+    run = F.struct("created_at", "is_staged", "status")
+    first, last = F.col("first_status"), F.col("last_status")
+    revision = (
+        F.when(is_alert(first) & (last == OK), "withdrawn")
+        .when(~is_alert(first) & is_alert(last), "raised")
+        .otherwise("changed")
+    )
+    return (
+        runs.where(key_fault().isNull())
+        .groupBy(*LOG_KEY)
+        .agg(
+            F.min(run)["status"].alias("first_status"),
+            F.max(run)["status"].alias("last_status"),
+            F.min(run)["created_at"].alias("first_run"),
+            F.max(run)["created_at"].alias("last_run"),
+        )
+        .where(~first.eqNullSafe(last))
+        .withColumn("revision", revision)
+    )
+
+
 def reconcile_with_facts(
     log: DataFrame, register: DataFrame, costs: DataFrame, tolerance: Decimal = Decimal("0.05")
 ) -> DataFrame:

@@ -57,6 +57,20 @@ def with_previous_day(
     )
 
 
+def on_both_days(rows: DataFrame) -> DataFrame:
+    """Each row on its own day and, with `days_later` 1, on the day that is compared with it.
+
+    Unlike a look at the previous row, this also compares keys that have just disappeared.
+    """
+    doubled = rows.withColumn("days_later", F.explode(F.lit([0, 1])))
+    return doubled.withColumn("data", F.date_add("data", "days_later"))
+
+
+def from_day(days_before: int, value: Column) -> Column:
+    """In rows `on_both_days`, the value of the day itself (0) or of the day before (1)."""
+    return F.when(F.col("days_later") == days_before, value)
+
+
 def with_status(totals: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Add the `status` of `total_custo` against `previous_total`."""
     verdict = status(F.col("total_custo"), F.col("previous_total"), limits)

@@ -9,6 +9,7 @@ from factwatch.queries import (
     consolidation,
     costs,
     diagnosis,
+    drift,
     gaps,
     learning,
     lines,
@@ -26,6 +27,7 @@ _MODULES = (
     consolidation,
     costs,
     diagnosis,
+    drift,
     gaps,
     learning,
     lines,

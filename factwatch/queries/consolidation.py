@@ -1,9 +1,10 @@
-"""Consolidated tables: their cost check, and the gaps that they inherit."""
+"""The register and its chains: consolidated costs, inherited faults and faulty entries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.functions.amounts import with_doubles
-from factwatch.operators.consolidation import consolidated_check, downstream_gaps
+from factwatch.operators.consolidation import alert_origins, consolidated_check, downstream_gaps
+from factwatch.operators.register_audit import register_problems
 from factwatch.queries import sql
 from factwatch.queries.season import COST_TABLE, SEASON
 from factwatch.sources.tables import read_tables
@@ -36,6 +37,32 @@ CONSOLIDATED_COST_QA_SQL = f"""
 """
 
 
+def consolidated_alert_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert of a consolidated table, the table in it that moved most: whom to call."""
+    costs, register = read_tables(spark, data_dir, COST_TABLE, "monitored_tables")
+    return with_doubles(alert_origins(costs, register))
+
+
+CONSOLIDATED_ALERT_ORIGINS_SQL = f"""
+    WITH RECURSIVE {_PATHS}, {sql.CHECKED},
+    lines AS (SELECT * FROM checked JOIN paths ON member = source_id),
+    {sql.day_over_day("target, plataforma", "lines")},
+    moves AS (
+        SELECT target, data + age AS data, plataforma, member, len(visited) - 1 AS steps,
+            coalesce(sum(if(age = 0, amount, -amount)), 0) AS change
+        FROM lines, unnest([0, 1]) ages(age) GROUP BY 1, 2, 3, 4, 5
+    )
+    SELECT target AS source_id, data, plataforma, CAST(total AS DOUBLE) AS total_custo,
+        CAST(previous AS DOUBLE) AS previous_total, member AS origin_id,
+        CAST(steps AS INT) AS distance, CAST(change AS DOUBLE) AS origin_change, status
+    FROM compared JOIN moves USING (target, data, plataforma)
+    WHERE status <> 'OK' AND target IN (SELECT target FROM paths WHERE member <> target)
+    QUALIFY row_number() OVER (
+        PARTITION BY target, data, plataforma ORDER BY abs(change) DESC, steps, member
+    ) = 1
+"""
+
+
 def gap_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season's days on which a table lacks a feeder's rows, and the nearest such feeder."""
     costs, register = read_tables(spark, data_dir, COST_TABLE, "monitored_tables")
@@ -57,3 +84,31 @@ GAP_DOWNSTREAM_IMPACT_SQL = f"""
     FROM missed JOIN paths ON member = missed.source_id AND member <> target
     GROUP BY target, data
 """
+
+
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's faulty entries: broken chains, useless settings and unwatched costs."""
+    return register_problems(*read_tables(spark, data_dir, COST_TABLE, "monitored_tables"))
+
+
+REGISTER_AUDIT_SQL = f"""
+    WITH RECURSIVE {_PATHS}
+    SELECT source_id, 'unregistered' AS problem
+    FROM ad_costs ANTI JOIN monitored_tables USING (source_id)
+    UNION SELECT source_id, 'no_rows'
+    FROM monitored_tables ANTI JOIN ad_costs USING (source_id) WHERE enabled
+    UNION SELECT source_id, 'unknown_parent'
+    FROM monitored_tables WHERE parent_id NOT IN (SELECT source_id FROM monitored_tables)
+    UNION SELECT source_id, 'feeds_itself'
+    FROM monitored_tables JOIN paths ON member = parent_id AND target = source_id
+    UNION SELECT source_id, 'name_differs_only_in_case'
+    FROM monitored_tables QUALIFY count(*) OVER (PARTITION BY lower(dataset), lower(tabela)) > 1
+    UNION SELECT source_id, 'empty_platform_list'
+    FROM monitored_tables WHERE list_count(plataformas) = 0
+    UNION SELECT source_id, 'list_omits_delivered_platform'
+    FROM monitored_tables JOIN ad_costs USING (source_id)
+    WHERE {sql.IS_LISTED} AND NOT list_contains(plataformas, plataforma)
+    UNION SELECT source_id, 'negative_lookback' FROM monitored_tables WHERE lookback_days < 0
+    UNION SELECT source_id, 'limits_reject_steady_cost'
+    FROM monitored_tables WHERE low_percent > 100 OR high_percent < 100
+"""

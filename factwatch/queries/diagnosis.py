@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.functions.amounts import with_doubles
 from factwatch.functions.periods import Period
-from factwatch.operators.deliveries import repeat_effects, replay_mornings
-from factwatch.operators.diagnosis import line_sample, sweep_limits, top_campaigns
+from factwatch.operators.deliveries import repeat_effects, replay_mornings, restatements
+from factwatch.operators.diagnosis import (
+    cost_bridge,
+    echoes,
+    line_sample,
+    sweep_limits,
+    top_campaigns,
+)
 from factwatch.operators.intraday import reconcile_ticks
 from factwatch.queries import sql
 from factwatch.queries.season import COST_TABLE, SEASON
@@ -37,6 +43,62 @@ ALERT_TOP_CAMPAIGNS_SQL = f"""
 """
 
 
+def alert_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each platform alert's change, split into started and stopped campaigns, volume and price."""
+    return with_doubles(cost_bridge(read_table(spark, data_dir, COST_TABLE)))
+
+
+ALERT_COST_BRIDGE_SQL = f"""
+    WITH {sql.CHECKED}, {sql.day_over_day("plataforma")},
+    spend AS (
+        SELECT data, plataforma, campaign_id, coalesce(sum(amount), 0) AS cost,
+            CAST(sum(impressions) AS DOUBLE) AS shown
+        FROM checked GROUP BY ALL
+    ),
+    moves AS (
+        SELECT coalesce(t.data, p.data + 1) AS data,
+            coalesce(t.plataforma, p.plataforma) AS plataforma,
+            if(p.data IS NULL, t.cost, 0) AS started, if(t.data IS NULL, -p.cost, 0) AS stopped,
+            if(p.shown > 0, (t.shown - p.shown) / p.shown, NULL) AS growth,
+            coalesce(CAST(round_even(p.cost * growth * 100, 0) AS BIGINT), 0) * 0.01 AS volume,
+            coalesce(t.cost - p.cost - volume, 0) AS price
+        FROM spend t FULL JOIN spend p ON t.plataforma = p.plataforma AND t.data = p.data + 1
+            AND t.campaign_id IS NOT DISTINCT FROM p.campaign_id
+    ),
+    effects AS (
+        SELECT data, plataforma, status, sum(started) AS a, sum(stopped) AS b, sum(volume) AS c,
+            sum(price) AS d
+        FROM moves JOIN compared USING (data, plataforma) WHERE status <> 'OK' GROUP BY ALL
+    )
+    SELECT data, plataforma, status, CAST(a + b + c + d AS DOUBLE) AS cost_change,
+        CAST(a AS DOUBLE) AS started_effect, CAST(b AS DOUBLE) AS stopped_effect,
+        CAST(c AS DOUBLE) AS volume_effect, CAST(d AS DOUBLE) AS price_effect,
+        CASE WHEN a = 0 AND b = 0 AND c = 0 AND d = 0 THEN NULL
+            WHEN abs(a) >= greatest(abs(b), abs(c), abs(d)) THEN 'started'
+            WHEN abs(b) >= greatest(abs(c), abs(d)) THEN 'stopped'
+            WHEN abs(c) >= abs(d) THEN 'volume' ELSE 'price' END AS main_cause
+    FROM effects
+"""
+
+
+def echo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's alerts, marking those that are just the return to normal after a fault."""
+    return with_doubles(echoes(read_table(spark, data_dir, COST_TABLE)))
+
+
+ECHO_ALERTS_SQL = f"""
+    WITH {sql.CHECKED}, {sql.day_over_day("source_id, plataforma")}
+    SELECT t.source_id, t.plataforma, t.data, CAST(t.total AS DOUBLE) AS total_custo,
+        CAST(p.total AS DOUBLE) AS previous_total, t.status, p.status AS previous_status,
+        CAST(p.previous AS DOUBLE) AS total_before,
+        coalesce(p.status <> 'OK' AND p.previous > 0
+            AND {sql.status("t.total", "p.previous")} = 'OK', false) AS is_echo
+    FROM compared t LEFT JOIN compared p
+        ON t.source_id = p.source_id AND t.plataforma = p.plataforma AND t.data = p.data + 1
+    WHERE t.status <> 'OK'
+"""
+
+
 def audit_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty line ids behind each platform alert, drawn at random but repeatably."""
     return line_sample(read_table(spark, data_dir, COST_TABLE))
@@ -66,6 +128,29 @@ REPEAT_DRIVEN_ALERTS_SQL = f"""
 """
 
 
+def cost_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose costs were corrected after their first delivery, and by how much."""
+    return with_doubles(restatements(read_table(spark, data_dir, COST_TABLE)))
+
+
+COST_RESTATEMENTS_SQL = f"""
+    WITH {sql.CHECKED},
+    lines AS (
+        SELECT source_id, plataforma, data, max(loaded_at) AS last_load,
+            list(amount ORDER BY loaded_at) AS amounts,
+            amounts[1] IS DISTINCT FROM amounts[-1] AS is_restated
+        FROM checked GROUP BY source_id, plataforma, data, line_id
+    )
+    SELECT source_id, plataforma, data, count(*) AS n_lines,
+        count(*) FILTER (is_restated) AS n_restated,
+        CAST(sum(amounts[1]) AS DOUBLE) AS first_total,
+        CAST(sum(amounts[-1]) AS DOUBLE) AS latest_total,
+        max(last_load) FILTER (is_restated) AS settled_at,
+        {sql.percent("sum(amounts[-1])", "sum(amounts[1])")} AS diferenca_percentual
+    FROM lines GROUP BY source_id, plataforma, data HAVING bool_or(is_restated)
+"""
+
+
 def as_seen_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each morning's run of the season could see, next to the result with late rows in."""
     return with_doubles(replay_mornings(read_table(spark, data_dir, COST_TABLE), SEASON))

@@ -1,6 +1,7 @@
 """Missing data: by table, platform and campaign."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import with_doubles
 from factwatch.functions.periods import Period
@@ -53,6 +54,34 @@ GAP_RANGES_SQL = f"""
 """
 
 
+def reload_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season's outages with the spend that each probably hides, the dearest first."""
+    outages = coverage.outage_costs(read_table(spark, data_dir, COST_TABLE), SEASON)
+    return with_doubles(outages).orderBy(F.desc("estimated_cost"), "source_id", "gap_start")
+
+
+RELOAD_PRIORITIES_SQL = f"""
+    WITH days AS (
+        SELECT source_id, data,
+            coalesce(sum({sql.amount("custo")}) FILTER ({sql.IS_LISTED}), 0) AS total,
+            row_number() OVER (PARTITION BY source_id ORDER BY data) AS position
+        FROM ad_costs WHERE data {sql.IN_SEASON} GROUP BY source_id, data
+    ),
+    pauses AS (
+        SELECT d.source_id, d.data + 1 AS gap_start,
+            coalesce(n.data - 1, {sql.LAST_DAY}) AS gap_end,
+            CAST(median(CAST(p.total AS DECIMAL(30, 7))) AS DOUBLE) AS usual_total
+        FROM days d
+        JOIN days p ON p.source_id = d.source_id AND d.position - p.position BETWEEN 0 AND 6
+        LEFT JOIN days n ON n.source_id = d.source_id AND n.position = d.position + 1
+        GROUP BY ALL
+    )
+    SELECT source_id, gap_start, gap_end, CAST(gap_end - gap_start + 1 AS INT) AS n_days,
+        usual_total, greatest(usual_total, 0) * n_days AS estimated_cost
+    FROM pauses WHERE gap_start <= gap_end ORDER BY estimated_cost DESC, source_id, gap_start
+"""
+
+
 def silent_platform_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season's days on which a table loaded but one of its recent platforms sent nothing."""
     return with_doubles(coverage.silent_platforms(read_table(spark, data_dir, COST_TABLE), SEASON))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import with_doubles
 from factwatch.operators.deliveries import delay_profile
-from factwatch.operators.line_checks import cost_text_report, rule_failures, unlisted_spend
+from factwatch.operators.line_checks import (
+    cost_text_report,
+    file_overlaps,
+    rule_failures,
+    unlisted_spend,
+    unplanned_spend,
+)
 from factwatch.plans.loads import load_exports, store_latest_lines, validate_lines
 from factwatch.queries import sql
 from factwatch.queries.season import COST_TABLE, SEASON
@@ -32,6 +38,24 @@ EXPORT_LOAD_SQL = f"""
 """
 
 
+def export_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file, the lines that it repeats or resends, which a load would count twice."""
+    return file_overlaps(read_table(spark, data_dir, "export_lines"))
+
+
+EXPORT_FILE_OVERLAP_SQL = """
+    WITH ranked AS (
+        SELECT file_name, dense_rank() OVER (PARTITION BY raw_line ORDER BY file_name) AS sending,
+            row_number() OVER (PARTITION BY raw_line, file_name) AS copy
+        FROM export_lines WHERE raw_line <> ''
+    )
+    SELECT file_name, count(*) AS n_lines, count(*) FILTER (copy = 1 AND sending = 1) AS n_new,
+        count(*) FILTER (copy = 1 AND sending > 1) AS n_resent,
+        count(*) FILTER (copy > 1) AS n_repeated
+    FROM ranked GROUP BY ALL
+"""
+
+
 def cost_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where cost text is not a number, and which strict daily runs that would fail."""
     return cost_text_report(read_table(spark, data_dir, COST_TABLE))
@@ -73,6 +97,23 @@ UNLISTED_PLATFORM_SPEND_SQL = f"""
 """
 
 
+def off_plan_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend of campaigns that are not registered, had not started or had already ended."""
+    return with_doubles(unplanned_spend(*read_tables(spark, data_dir, COST_TABLE, "campaigns")))
+
+
+OFF_PLAN_SPEND_SQL = f"""
+    WITH {sql.CHECKED}
+    SELECT l.campaign_id,
+        CASE WHEN c.campaign_id IS NULL THEN 'unregistered'
+            WHEN data < start_date THEN 'before_start' ELSE 'after_end' END AS reason,
+        count(DISTINCT data) AS n_days, count(*) AS n_lines,
+        CAST(sum(amount) AS DOUBLE) AS total_custo, min(data) AS first_date, max(data) AS last_date
+    FROM campaign_lines l LEFT JOIN campaigns c ON l.campaign_id = c.campaign_id
+    WHERE c.campaign_id IS NULL OR data < start_date OR data > end_date GROUP BY ALL
+"""
+
+
 def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the cost rows into clean and faulty ones. Returns the faults per table and rule."""
     costs, campaigns = read_tables(spark, data_dir, COST_TABLE, "campaigns")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.functions.amounts import with_doubles
 from factwatch.functions.periods import Period
-from factwatch.operators.log_audit import contradictions, reconcile_with_facts, unlogged
+from factwatch.operators.log_audit import contradictions, reconcile_with_facts, revisions, unlogged
 from factwatch.operators.log_history import gap_outcomes, platform_incidents, scorecard, streaks
 from factwatch.queries import sql
 from factwatch.queries.season import COST_TABLE
@@ -132,6 +132,28 @@ LOG_CONSISTENCY_AUDIT_SQL = f"""
 """
 
 
+def status_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that a rerun overturned, so that sent alerts can be withdrawn or followed up."""
+    return revisions(*read_tables(spark, data_dir, "qa_log", "qa_log_staged"))
+
+
+STATUS_REVISIONS_SQL = f"""
+    WITH runs AS (
+        SELECT *, 0 AS source FROM qa_log UNION ALL BY NAME SELECT *, 1 AS source FROM qa_log_staged
+    ),
+    ends AS (
+        SELECT {sql.LOG_KEY}, first(status ORDER BY created_at, source) AS first_status,
+            last(status ORDER BY created_at, source) AS last_status,
+            min(created_at) AS first_run, max(created_at) AS last_run
+        FROM runs WHERE plataforma IS NOT NULL AND {sql.real_date("data")} IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, CASE WHEN first_status <> 'OK' AND last_status = 'OK' THEN 'withdrawn'
+        WHEN coalesce(first_status, 'OK') = 'OK' AND last_status <> 'OK' THEN 'raised'
+        ELSE 'changed' END AS revision
+    FROM ends WHERE first_status IS DISTINCT FROM last_status
+"""
+
+
 def log_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged result next to what the facts give today, to find rows that are out of date."""
     tables = read_tables(spark, data_dir, "qa_log", "monitored_tables", COST_TABLE)
