@@ -31,8 +31,8 @@ def weekly_profiles(costs: DataFrame, period: Period, min_weeks: int = 3) -> Dat
         .where(F.col("n_weeks") >= min_weeks)
     )
     medians = [F.col("medians")[day] for day in _WEEKDAYS]
-    shares = F.array(*(median / F.col("week_cost") for median in medians))
-    return campaigns.withColumn("week_cost", sum(medians)).select("campaign_id", shares.alias("profile"))
+    profile = F.array(*(median / F.col("week_cost") for median in medians)).alias("profile")
+    return campaigns.withColumn("week_cost", sum(medians)).select("campaign_id", profile)
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, attempts: int = 3) -> DataFrame:

@@ -98,15 +98,17 @@ def clipped_bands(
         return F.struct(kept.alias("kept"), n_passes.alias("n_passes"), is_final.alias("is_final"))
 
     def clip(before: Column, _: Column) -> Column:
+        kept, n_passes = before["kept"], before["n_passes"]
+
         def keep_near(spread: Column) -> Column:
-            reach = spread["sd"] * deviations * _CLIP_SLACK
-            is_final = F.forall(before["kept"], lambda x: F.abs(x - spread["mean"]) <= reach)
-            near = F.filter(before["kept"], lambda x: F.abs(x - spread["mean"]) <= reach)
-            return F.when(is_final, band(before["kept"], before["n_passes"], F.lit(True))).otherwise(
-                band(near, before["n_passes"] + 1, F.lit(False))
+            def is_near(value: Column) -> Column:
+                return F.abs(value - spread["mean"]) <= spread["sd"] * deviations * _CLIP_SLACK
+
+            return F.when(F.forall(kept, is_near), band(kept, n_passes, F.lit(True))).otherwise(
+                band(F.filter(kept, is_near), n_passes + 1, F.lit(False))
             )
 
-        return F.when(before["is_final"], before).otherwise(let(_spread(before["kept"]), keep_near))
+        return F.when(before["is_final"], before).otherwise(let(_spread(kept), keep_near))
 
     totals = (
         campaign_totals(costs, period)

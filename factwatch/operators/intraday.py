@@ -45,7 +45,11 @@ def reconcile_ticks(
     return (
         daily_side.union(tick_side)
         .groupBy("campaign_id", "data")
-        .agg(daily_total.alias("daily_total"), tick_total.alias("tick_total"), outcome.alias("outcome"))
+        .agg(
+            daily_total.alias("daily_total"),
+            tick_total.alias("tick_total"),
+            outcome.alias("outcome"),
+        )
     )
 
 
@@ -84,5 +88,8 @@ def first_crossings(ticks: DataFrame, totals: DataFrame, high_percent: int | Dec
         .withColumn("running_total", (F.col("opening") + so_far).cast(TOTAL))
         .where(is_over(F.col("running_total")))
         .groupBy(*day, "previous_total")
-        .agg(F.min("ts").alias("crossed_at"), F.min_by("running_total", "ts").alias("running_total"))
+        .agg(
+            F.min("ts").alias("crossed_at"),
+            F.min_by("running_total", "ts").alias("running_total"),
+        )
     )

@@ -106,9 +106,7 @@ def platform_incidents(log: DataFrame) -> DataFrame:
 
     An incident is platform-wide if at least two tables, and more than half of them, alert.
     """
-    statuses = (
-        _dated(log).where(F.col("status").isNotNull()).groupBy("data", "plataforma", "status").count()
-    )
+    statuses = _dated(log).dropna(subset="status").groupBy("data", "plataforma", "status").count()
     alerting = is_alert(F.col("status"))
     most_frequent_first = F.struct(-F.col("count"), "status")
     n_alerting = F.col("n_alerting")

@@ -28,9 +28,8 @@ def active_campaigns(
         .groupBy("plataforma", "data")
         .agg(F.hll_sketch_agg("campaign_id", _HLL_BITS).alias("sketch"))
     )
-    recent = (
-        Window.partitionBy("plataforma").orderBy(F.unix_date("data")).rangeBetween(-lookback_days, 0)
-    )
+    history = Window.partitionBy("plataforma").orderBy(F.unix_date("data"))
+    recent = history.rangeBetween(-lookback_days, 0)
     return sketches.select(
         "plataforma",
         "data",

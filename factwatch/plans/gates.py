@@ -39,8 +39,8 @@ def require_healthy_tables(
     window = Period.of(day).looking_back(LOOKBACK_DAYS)
     if watched_since is not None:
         window = Period(max(window.start, parse_date(watched_since)), window.end)
-    verdicts = table_verdicts(costs, register, window)
-    with cached(verdicts.where((F.col("data") == window.end) & (F.col("verdict") != PASS))) as failed:
+    verdicts = table_verdicts(costs, register, window).where(F.col("data") == window.end)
+    with cached(verdicts.where(F.col("verdict") != PASS)) as failed:
         if not failed.isEmpty():
             failed.orderBy("source_id").show(SHOWN_ROWS)
             raise AlertError

@@ -72,7 +72,8 @@ def gap_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 GAP_DOWNSTREAM_IMPACT_SQL = f"""
     WITH RECURSIVE {_PATHS},
     starts AS (
-        SELECT source_id, min(data) AS first_day FROM ad_costs WHERE data {sql.IN_SEASON} GROUP BY ALL
+        SELECT source_id, min(data) AS first_day
+        FROM ad_costs WHERE data {sql.IN_SEASON} GROUP BY ALL
     ),
     missed AS (
         FROM (FROM starts, {sql.SEASON_DAYS} WHERE data > first_day)

@@ -20,7 +20,8 @@ def gap_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GAP_RECORD_SQL = f"""
     SELECT data, 'midia' AS dataset, 'ad_costs' AS tabela, {sql.gap_columns("start", sql.LAST_DAY)}
-    FROM (VALUES ('2025-03-31', DATE '2024-09-25'), ('2024-10-25', DATE '2024-10-25')) v(data, start),
+    FROM (VALUES ('2025-03-31', DATE '2024-09-25'), ('2024-10-25', DATE '2024-10-25'))
+            AS calls (data, start),
         (SELECT list(DISTINCT data) AS present FROM ad_costs WHERE data IS NOT NULL)
 """
 

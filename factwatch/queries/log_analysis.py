@@ -46,8 +46,9 @@ GAP_HEALING_SQL = f"""
     WITH {sql.CURRENT_LOG},
     entries AS (SELECT dataset, tabela, day, unnest(datas_faltantes) AS entry FROM current_log),
     reports AS (
-        SELECT dataset, tabela, {sql.real_date("entry")} AS missing_date, min(day) AS first_reported,
-            max(day) AS last_reported, CAST(count(DISTINCT day) AS INT) AS n_reports
+        SELECT dataset, tabela, {sql.real_date("entry")} AS missing_date,
+            min(day) AS first_reported, max(day) AS last_reported,
+            CAST(count(DISTINCT day) AS INT) AS n_reports
         FROM entries GROUP BY ALL
     ),
     followed AS (
@@ -122,7 +123,8 @@ LOG_CONSISTENCY_AUDIT_SQL = f"""
         SELECT *, unnest([
             if(status IS DISTINCT FROM {sql.status("total", "previous")}, 'status', NULL),
             if((stated IS NULL) <> ({sql.percent("total", "previous")} IS NULL)
-                OR round(abs(stated - {sql.percent("total", "previous")}), 9) > 0.5, 'percent', NULL),
+                OR round(abs(stated - {sql.percent("total", "previous")}), 9) > 0.5,
+                'percent', NULL),
             if(qtd = len(datas_faltantes), NULL, 'count'),
             if(qtd IS NULL OR status_date = if(qtd = 0, 'SUCESS', 'ERROR'), NULL, 'status_date')
         ]) AS problem

@@ -11,7 +11,8 @@ from factwatch.sources.workspace import work_folder
 
 _REQUESTS = f"""
     given AS (
-        SELECT request_id, source_id, requested_at, {sql.local_date("requested_at")} - 1 AS run_date,
+        SELECT request_id, source_id, requested_at,
+            {sql.local_date("requested_at")} - 1 AS run_date,
             nullif(trim(start_date, ' '), '') AS start_text,
             nullif(trim(end_date, ' '), '') AS end_text,
             coalesce(lookback_days, 30) AS days, coalesce(reprocessamento, false) AS reprocessamento

@@ -134,7 +134,8 @@ EXPORTS = f"""
     fields AS (
         SELECT file_name, line_no, json_type(doc) AS kind,
             {real_date("(doc ->> 'data')")} AS data,
-            if(json_type(doc -> 'plataforma') = 'VARCHAR', doc ->> 'plataforma', NULL) AS plataforma,
+            if(json_type(doc -> 'plataforma') = 'VARCHAR', doc ->> 'plataforma', NULL)
+                AS plataforma,
             doc ->> 'custo' AS cost, {amount("(doc ->> 'custo')")} AS amount
         FROM documents
     ),

@@ -58,7 +58,9 @@ def stream_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LOG_UPSERT_SQL = f"""
     SELECT {sql.LOG_COLUMNS}
-    FROM (SELECT *, 0 AS is_new FROM qa_log UNION ALL BY NAME SELECT *, 1 AS is_new FROM qa_log_staged)
+    FROM (
+        SELECT *, 0 AS is_new FROM qa_log UNION ALL BY NAME SELECT *, 1 AS is_new FROM qa_log_staged
+    )
     WHERE plataforma IS NOT NULL AND {sql.real_date("data")} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY {sql.LOG_KEY} ORDER BY created_at DESC, is_new DESC) = 1
 """
@@ -124,9 +126,12 @@ STREAM_INTRADAY_OVERRUN_SQL = f"""
             sum(amount) OVER (PARTITION BY campaign_id, data ORDER BY ts) AS so_far
         FROM ticks WHERE amount IS NOT NULL
     ),
-    limits AS (SELECT campaign_id, data + 1 AS data, sum(amount) AS total FROM checked GROUP BY 1, 2)
+    limits AS (
+        SELECT campaign_id, data + 1 AS data, sum(amount) AS total FROM checked GROUP BY 1, 2
+    )
     SELECT campaign_id, data, min(ts) AS crossed_at,
-        CAST(arg_min(so_far, ts) AS DOUBLE) AS running_total, CAST(total AS DOUBLE) AS previous_total
+        CAST(arg_min(so_far, ts) AS DOUBLE) AS running_total,
+        CAST(total AS DOUBLE) AS previous_total
     FROM running JOIN limits USING (campaign_id, data)
     WHERE total > 0 AND so_far > 1.5 * total GROUP BY ALL
 """

@@ -11,6 +11,7 @@ from factwatch.sources.workspace import cached
 from factwatch.streaming.job import StreamJob, batch_mark, has_batch
 
 _ALERT_KEY = (*LOG_KEY, "status")
+_MESSAGE = "%s: %s.%s (%s) on %s"
 _OUTBOX = """
     data string, dataset string, tabela string, plataforma string, status string, message string
 """
@@ -48,7 +49,7 @@ def alert_outbox(staged: DataFrame, folder: str) -> StreamJob:
     """
     outbox = StoredTable(staged.sparkSession, f"{folder}/outbox", _OUTBOX, BY_MONTH)
     platform = F.coalesce("plataforma", F.lit("no platform"))
-    message = F.format_string("%s: %s.%s (%s) on %s", "status", "dataset", "tabela", platform, "data")
+    message = F.format_string(_MESSAGE, "status", "dataset", "tabela", platform, "data")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as alerts:

@@ -28,7 +28,9 @@ _HOURS = """
 _SILENCES = """
     plataforma string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_seconds bigint
 """
-_CAMPAIGN_TICKS = "tick_id bigint, campaign_id bigint, data date, ts timestamp_ntz, amount decimal(18,6)"
+_CAMPAIGN_TICKS = """
+    tick_id bigint, campaign_id bigint, data date, ts timestamp_ntz, amount decimal(18,6)
+"""
 _OVERRUNS = """
     campaign_id bigint, data date, crossed_at timestamp_ntz,
     running_total decimal(28,6), previous_total decimal(28,6)
@@ -108,8 +110,8 @@ def intraday_overruns(
             days = days_of(arrivals)
             seen.append(seen.unseen(arrivals, ["tick_id"]))
         days_before = costs.where(F.col("data").isin([F.date_sub(F.lit(day), 1) for day in days]))
-        crossings = first_crossings(seen.read_days(days), campaign_totals(days_before), high_percent)
-        overruns.replace_days(days, crossings)
+        totals = campaign_totals(days_before)
+        overruns.replace_days(days, first_crossings(seen.read_days(days), totals, high_percent))
 
     stream = (
         checked_ticks(ticks)

@@ -23,11 +23,14 @@ DAYS = [
     if offset != 6
 ]
 STRAY_DAYS = [None, date(1970, 1, 1), date(2024, 9, 1), date(2034, 12, 28)]
-PLATFORMS = ["bing"] * 9 + ["dv"] * 5 + ["twitch", "Bing", " dv\t", "dv\xa0", "ti\N{KELVIN SIGN}tok", "radio", "", None]
+UNLISTED = ["Bing", " dv\t", "dv\xa0", "ti\N{KELVIN SIGN}tok", "radio", "", None]
+PLATFORMS = ["bing"] * 9 + ["dv"] * 5 + ["twitch", *UNLISTED]
 COSTS = ["100"] * 8 + ["150", "150.000001", "5", "4.999999", "95", "0", "-100", "0.1", "0.2", "0.3"]
-ODD_COSTS = [None, "", "NaN", "12,30", " 12.30 ", "+12", "1.2E3", "1e12", "0.0000005", "1.005", "\t1"]
+ODD_COSTS = [None, "", "NaN", "12,30", " 12.30 ", "+12"]
+ODD_COSTS += ["1.2E3", "1e12", "0.0000005", "1.005", "\t1"]
 NUMBERS = [100.0, 100.0, 150.0, 105.0, 50.0, 5.0, 4.99, 0.1, 0.0, -100.0, 1e12, NAN, INF, None]
-STATUSES = ["OK"] * 3 + ["VALOR ZERADO", "ABAIXO DE 5%", "CRESCIMENTO ANORMAL >150%", "ok", "OK ", None]
+STATUSES = ["OK"] * 3 + ["VALOR ZERADO", "ABAIXO DE 5%", "CRESCIMENTO ANORMAL >150%"]
+STATUSES += ["ok", "OK ", None]
 BAD_DATES = ["2024-02-30", "10/12/2024", "2024-12-1", "2024-12-10 ", "2024-12-10T00", "", "ontem"]
 
 # A circle of three with a tail, a table that is its own parent, and an unknown parent.
@@ -89,7 +92,8 @@ def _costs(random: Random) -> list[dict]:
 
 
 def _tick(random: Random, number: int) -> dict:
-    moment = _moment(random, random.choice(DAYS[-18:])) + timedelta(seconds=random.choice([0, 0, 7]))
+    moment = _moment(random, random.choice(DAYS[-18:]))
+    moment += timedelta(seconds=random.choice([0, 0, 7]))
     return {
         "tick_id": number,
         "ts": moment if number % 40 else None,
@@ -101,18 +105,19 @@ def _tick(random: Random, number: int) -> dict:
 
 
 def _export_line(random: Random, number: int) -> dict:
+    days = [f"2025-03-{day}" for day in (28, 30, 31)] * 6 + ["2025-04-01"] * 6
     fields = {
-        "data": random.choice([f"2025-03-{day}" for day in (28, 30, 31)] * 6 + ["2025-04-01"] * 6
-                              + BAD_DATES + [20250401, None]),
+        "data": random.choice([*days, *BAD_DATES, 20250401, None]),
         "plataforma": random.choice([*PLATFORMS, 7, ["bing"]]),
         "custo": random.choice([*COSTS, *ODD_COSTS, 100, 12.5, 1e-7, 1e13, True, {"valor": 1}, []]),
         "Custo": "ignored",
     }
     kept = random.sample(list(fields), random.choice([3, 4, 4, 4]))
     text = json.dumps({name: fields[name] for name in kept})
-    broken = [text[:-1], text + text, text + " x", f"[{text}]", text.replace('"', "'"), "", "null", "7"]
-    raw_line = random.choice([text] * 30 + [f" {text} ", *broken])
-    return {"file_name": f"export_{number % 3}.jsonl", "line_no": number // 3 + 1, "raw_line": raw_line}
+    broken = [text[:-1], text + text, text + " x", f"[{text}]", text.replace('"', "'")]
+    raw_line = random.choice([text] * 30 + [f" {text} ", *broken, "", "null", "7"])
+    position = {"file_name": f"export_{number % 3}.jsonl", "line_no": number // 3 + 1}
+    return {**position, "raw_line": raw_line}
 
 
 def _campaign(random: Random, number: int) -> dict:
@@ -136,6 +141,7 @@ def _table(random: Random, number: int) -> dict:
 def _log(random: Random, size: int) -> list[dict]:
     rows = {}
     day_texts = [str(day) for day in DAYS[13:30]] + ["2025-01-20"]
+    missing_texts = [*day_texts, "2024-11-10", *BAD_DATES, None]
     for _ in range(size):
         names = [_name(1), _name(2), _name(8), {"dataset": "midia", "tabela": "ad_costs"}]
         key = {
@@ -144,7 +150,7 @@ def _log(random: Random, size: int) -> list[dict]:
             "plataforma": random.choice(["bing"] * 5 + ["dv"] * 3 + ["Bing", None]),
             "created_at": f"2024-12-{random.choice([11, 12, 21])} 09:00:00",
         }
-        entries = random.choices([*day_texts, "2024-11-10", *BAD_DATES, None], k=random.randrange(4))
+        entries = random.choices(missing_texts, k=random.randrange(4))
         results = {
             "total_custo": random.choice(NUMBERS),
             "total_custo_dia_anterior": random.choice(NUMBERS),
@@ -163,7 +169,8 @@ def _request(random: Random, number: int) -> dict:
 
     def bound(offsets: list[int]) -> str | None:
         text = str(day + timedelta(days=random.choice(offsets)))
-        return random.choice([text] * 20 + [f" {text} ", "  ", None, None, random.choice(BAD_DATES)])
+        odd_texts = [f" {text} ", "  ", None, None, random.choice(BAD_DATES)]
+        return random.choice([text] * 20 + odd_texts)
 
     return {
         "request_id": number,

@@ -57,8 +57,10 @@ def _agree(a: object, b: object) -> bool:
 
 def _order(row: tuple) -> list:
     """Numbers by size, everything else by its text, nulls last."""
-    return [
-        (0, value, "") if isinstance(value, int | float) and value == value
-        else (2 if value is None else 1, 0, str(value))
-        for value in row
-    ]
+
+    def rank(value: object) -> tuple:
+        if isinstance(value, int | float) and not math.isnan(value):
+            return 0, value, ""
+        return 2 if value is None else 1, 0, str(value)
+
+    return [rank(value) for value in row]

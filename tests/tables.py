@@ -48,7 +48,8 @@ _ids = count(1_000_000)
 def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
     """The rows under a table's name or a DDL schema."""
     columns = (column.split() for column in SCHEMAS.get(schema, schema).split(","))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns))
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in columns]
+    return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
 def write_table(path: Path, schema: str, rows: list[dict]) -> None:

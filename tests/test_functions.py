@@ -35,7 +35,8 @@ def evaluate(spark, function, kind: str, inputs) -> list:
 def judge(spark, function, pairs) -> list:
     texts = [{"a": a and str(a), "b": b and str(b)} for a, b in pairs]
     a, b = (F.col(name).cast("decimal(28,6)") for name in "ab")
-    return [row[0] for row in frame(spark, "a string, b string", texts).select(function(a, b)).collect()]
+    rows = frame(spark, "a string, b string", texts)
+    return [row[0] for row in rows.select(function(a, b)).collect()]
 
 
 def test_readable_cost_texts(spark):
@@ -105,7 +106,8 @@ def test_percent_is_rounded_once_and_away_from_zero(spark):
     pairs = [("101.005", "100"), ("98.995", "100"), ("1010049.999999", "1000000"), ("1", "-3")]
     pairs += [("999999999999999", "0.000001"), ("99.999999", "100")]
     for _ in range(2000):
-        earlier = Decimal(random.choice([-1, 1]) * random.randrange(1, 10**random.randrange(1, 15))) / 10
+        tenths = random.choice([-1, 1]) * random.randrange(1, 10 ** random.randrange(1, 15))
+        earlier = Decimal(tenths) / 10
         on_a_half = earlier * (1 + Decimal(random.randrange(-30_005, 30_005, 10)) / 100_000)
         pairs.append((f"{on_a_half + random.choice([-1, 0, 1]) * Decimal('0.000001'):f}", earlier))
 
@@ -118,18 +120,21 @@ def test_percent_is_rounded_once_and_away_from_zero(spark):
 
 
 def test_percent_is_null_without_a_base(spark):
-    assert judge(spark, rounded_percent_change, [("1", "0"), ("1", None), (None, "1")]) == [None] * 3
+    pairs = [("1", "0"), ("1", None), (None, "1")]
+    assert judge(spark, rounded_percent_change, pairs) == [None] * 3
 
 
 def test_only_exact_calendar_dates_are_real(spark):
-    texts = ["2024-02-29", "2025-02-29", "2024-2-9", "2024-02-29 ", "2024-02-29\n", "0000-01-01", None]
+    unreal = ["2025-02-29", "2024-2-9", "2024-02-29 ", "2024-02-29\n", "0000-01-01", None]
+    texts = ["2024-02-29", *unreal]
     assert evaluate(spark, real_date, "string", texts) == [date(2024, 2, 29)] + [None] * 6
 
 
 def test_times_ignore_the_session_zone(spark):
     # This hour does not exist in the session's zone.
     moments = [datetime(2025, 3, 9, 2, 59, 59, 999_999), datetime(2025, 3, 9, 3)]
-    assert evaluate(spark, local_date, "timestamp_ntz", moments) == [date(2025, 3, 8), date(2025, 3, 9)]
+    days = [date(2025, 3, 8), date(2025, 3, 9)]
+    assert evaluate(spark, local_date, "timestamp_ntz", moments) == days
     assert evaluate(spark, hour_start, "timestamp_ntz", moments)[0] == datetime(2025, 3, 9, 2)
     assert evaluate(spark, moment_text, "timestamp_ntz", moments)[0] == "2025-03-09 02:59:59"
 
@@ -157,7 +162,9 @@ def test_yesterday_is_local():
     assert log_time("2025-01-22T00:00:00.5-03:00") == "2025-01-22 03:00:00"
 
 
-@pytest.mark.parametrize("start", ["01/12/2024", "20241201", "2024-02-30", "2024-12-1", "2025-01-02"])
+@pytest.mark.parametrize(
+    "start", ["01/12/2024", "20241201", "2024-02-30", "2024-12-1", "2025-01-02"]
+)
 def test_bad_period_is_refused(start):
     with pytest.raises(ParameterError):
         Period.of(start, "2025-01-01")

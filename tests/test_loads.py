@@ -65,7 +65,8 @@ def test_loading_again_after_a_stop_doubles_nothing(spark, tmp_path, stop_before
     with pytest.raises(InterruptedError):
         loads.load_exports(first_file, *paths)
     loads.load_exports(first_file, *paths)
-    facts, quarantine = loads.load_exports(first_file.union(export(spark, [GOOD], "b.jsonl")), *paths)
+    both_files = first_file.union(export(spark, [GOOD], "b.jsonl"))
+    facts, quarantine = loads.load_exports(both_files, *paths)
     assert_same_rows(quarantine.read(), [("a.jsonl", 3, "cut off {", "malformed")])
     checked = cost_qa(FactTable(facts.read(), "midia", "exports"), Period.of("2025-04-01"))
     assert values(checked, "total_custo") == [37.5]
@@ -74,7 +75,8 @@ def test_loading_again_after_a_stop_doubles_nothing(spark, tmp_path, stop_before
 def test_export_files_are_numbered_by_line(spark, tmp_path):
     (tmp_path / "a.jsonl").write_bytes(b"one\r\n\r\nthree\r\n")
     (tmp_path / "b.jsonl").write_bytes(b"only")
-    expected = [("a.jsonl", 1, "one"), ("a.jsonl", 2, ""), ("a.jsonl", 3, "three"), ("b.jsonl", 1, "only")]
+    expected = [("a.jsonl", 1, "one"), ("a.jsonl", 2, ""), ("a.jsonl", 3, "three")]
+    expected += [("b.jsonl", 1, "only")]
     assert_same_rows(read_export_files(spark, str(tmp_path)), expected)
 
 
@@ -98,7 +100,9 @@ def test_latest_lines_can_be_rebuilt_and_monitored(spark, tmp_path):
 
 
 def test_recomputing_days_replaces_only_those(spark, tmp_path):
-    loads.store_totals(frame(spark, "ad_costs", [cost(f"2025-01-0{n}", n) for n in (1, 2, 3)]), tmp_path)
+    first_load = frame(spark, "ad_costs", [cost(f"2025-01-0{n}", n) for n in (1, 2, 3)])
+    loads.store_totals(first_load, tmp_path)
     reloaded = frame(spark, "ad_costs", [cost("2025-01-01", 10), cost("2025-01-02", 20)])
     totals = loads.store_totals(reloaded, tmp_path, Period.of("2025-01-02", "2025-01-03"))
-    assert values(totals.read(), "data", "total_custo") == [(date(2025, 1, 1), 1), (date(2025, 1, 2), 20)]
+    expected = [(date(2025, 1, 1), 1), (date(2025, 1, 2), 20)]
+    assert values(totals.read(), "data", "total_custo") == expected

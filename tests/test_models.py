@@ -24,7 +24,8 @@ POSITIVE_TOTALS = f"""
     )"""
 LATEST_LINES = f"""
     latest AS (
-        FROM checked SEMI JOIN (SELECT line_id, max(loaded_at) AS loaded_at FROM ad_costs GROUP BY 1)
+        FROM checked
+        SEMI JOIN (SELECT line_id, max(loaded_at) AS loaded_at FROM ad_costs GROUP BY 1)
             USING (line_id, loaded_at)
         SELECT DISTINCT line_id, data, impressions, CAST(amount AS DOUBLE) AS amount
         WHERE data {sql.IN_SEASON}
@@ -54,7 +55,8 @@ def ask(data_dir: str, select: str, result=None) -> list[tuple]:
     with connect(data_dir) as connection:
         if result is not None:
             connection.register("result", result.toArrow())
-        return connection.sql(f"WITH {sql.CHECKED}, {POSITIVE_TOTALS}, {LATEST_LINES} {select}").fetchall()
+        statement = f"WITH {sql.CHECKED}, {POSITIVE_TOTALS}, {LATEST_LINES} {select}"
+        return connection.sql(statement).fetchall()
 
 
 def area_under_roc(pairs: list[tuple[float, bool]]) -> float:
@@ -147,7 +149,8 @@ def test_held_out_verdicts_do_not_leak(spark, result_of, awkward_dir, tmp_path):
     costs, reviews = read_tables(spark, awkward_dir, "ad_costs", "spend_reviews")
     flipped = F.col("is_incident") != (F.col("data") > learning.VERDICTS_KNOWN_THROUGH)
     costs.write.parquet(str(tmp_path / "ad_costs.parquet"))
-    reviews.withColumn("is_incident", flipped).write.parquet(str(tmp_path / "spend_reviews.parquet"))
+    reviews = reviews.withColumn("is_incident", flipped)
+    reviews.write.parquet(str(tmp_path / "spend_reviews.parquet"))
     query = learning.incident_classifier
     assert_same_rows(query(spark, str(tmp_path)), result_of(query, awkward_dir))
 
@@ -203,12 +206,15 @@ def test_rhythm_clusters_are_tight_and_stored(result_of, medium_dir, tmp_path):
 
 def test_level_shifts_are_found_and_faults_are_not(spark):
     random, days = Random(7), SEASON.days()
-    planted = {campaign: (random.randrange(20, 160), (0.4, 2.0)[campaign % 2]) for campaign in range(40)}
+    planted = {
+        campaign: (random.randrange(20, 160), (0.4, 2.0)[campaign % 2]) for campaign in range(40)
+    }
     lines = []
     for campaign in range(80):
         first_new_day, factor = planted.get(campaign, (0, 1))
         for index, day in enumerate(days):
-            level = 100 * (factor if index >= first_new_day else 1) * (0.5 if day.weekday() > 4 else 1)
+            level = 100 * (factor if index >= first_new_day else 1)
+            level *= 0.5 if day.weekday() > 4 else 1
             fault = random.choice([0, -1, 0.01, 2, 6]) if random.random() < 0.08 else 1
             if random.random() > 0.04:
                 custo = round(level * fault * random.lognormvariate(0, 0.1), 2)

@@ -122,27 +122,31 @@ def test_register_run_for_one_day_can_be_repeated(spark, log, register):
 
 def test_latest_request_wins_and_refusals_are_stored_once(spark, log, register, tmp_path):
     def request(request_id: int, microsecond: int, **columns) -> dict:
-        sent = {"request_id": request_id, "requested_at": datetime(2025, 1, 3, 9, 0, 0, microsecond)}
+        moment = datetime(2025, 1, 3, 9, 0, 0, microsecond)
+        sent = {"request_id": request_id, "requested_at": moment}
         return {**sent, "source_id": 1, "lookback_days": 10 + request_id, **columns}
 
     queue = [request(1, 7), request(2, 7), request(3, 6)]
     queue += [request(4, 9, start_date="ontem"), request(5, 9, source_id=404)]
     for _ in range(2):
-        requests, costs = frame(spark, "run_requests", queue), two_days(spark, 110).rows
-        served = serve_requests(RequestQueue.of(requests, register, costs), log, tmp_path / "refusals")
+        tables = frame(spark, "run_requests", queue), register, two_days(spark, 110).rows
+        served = serve_requests(RequestQueue.of(*tables), log, tmp_path / "refusals")
     assert values(served, "request_id", "qtd") == [(1, 10), (2, 11), (3, 12)]
     assert values(log.read(), "qtd") == [11]
     refusals = StoredTable(spark, tmp_path / "refusals").read()
     assert values(refusals, "request_id", "reason") == [(4, "bad_date"), (5, "unknown_source")]
 
 
-def test_late_row_changes_only_the_log_rows_it_affects(spark, log, tmp_path, stop_before_publishing):
+def test_late_row_changes_only_the_log_rows_it_affects(
+    spark, log, tmp_path, stop_before_publishing
+):
     days, late_day = Period.of("2024-10-01", "2024-12-20").days(), date(2024, 11, 5)
     lines = [cost(day, 100) for day in days if day != late_day]
     live, summary = LiveLog(log, "midia", "ad_costs"), tmp_path / "summary"
     refresh_log(frame(spark, "ad_costs", lines), live, summary, MORNING)
 
-    costs = frame(spark, "ad_costs", [*lines, cost(late_day, 80, loaded_at=datetime(2025, 1, 3, 10))])
+    late_line = cost(late_day, 80, loaded_at=datetime(2025, 1, 3, 10))
+    costs = frame(spark, "ad_costs", [*lines, late_line])
     stop_before_publishing("log")
     with pytest.raises(InterruptedError):
         refresh_log(costs, live, summary, NOON)

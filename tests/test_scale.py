@@ -24,7 +24,7 @@ def crowded(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_plain_join(spark, crowded, how):
-    lookup = spark.range(300).select(F.col("id").cast("int").alias("key"), F.col("id").alias("value"))
+    lookup = spark.range(300).selectExpr("CAST(id AS INT) AS key", "id AS value")
     spread = KeySpread.measure(crowded, ["key"], min_hot_rows=500)
     assert sorted(spread.pieces.values())[-1] >= 16
     assert_same_rows(spread.join(crowded, lookup, ["key"], how), crowded.join(lookup, "key", how))
@@ -35,7 +35,8 @@ def test_spread_join_splits_a_key_whose_rows_are_copies(spark, crowded):
     spread = KeySpread.measure(crowded, ["key"], min_hot_rows=500)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        tasks = spread.join(crowded, lookup, ["key"]).select("key", F.spark_partition_id()).collect()
+        joined = spread.join(crowded, lookup, ["key"])
+        tasks = joined.select("key", F.spark_partition_id()).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len({task for key, task in tasks if key == 7}) >= 5
@@ -70,7 +71,8 @@ def test_run_reads_only_the_dates_of_its_lookback(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [diagnosis.alert_top_campaigns, diagnosis.audit_line_sample, log_analysis.alert_streaks]
+    "query",
+    [diagnosis.alert_top_campaigns, diagnosis.audit_line_sample, log_analysis.alert_streaks],
 )
 def test_ranks_are_cut_before_the_shuffle(spark, small_dir, query):
     assert ", Partial\n" in plan_of(query(spark, small_dir))
@@ -80,7 +82,9 @@ def test_long_chain_into_a_long_circle(spark, tmp_path):
     parents = {table: table + 1 for table in range(150)} | {150: 80}
     register = [{"source_id": table, "parent_id": parent} for table, parent in parents.items()]
     last_days = SEASON.days()[-4:]
-    lines = [cost(last_days[table % 4], table + 1, source_id=table) for table in parents if table % 7]
+    lines = [
+        cost(last_days[table % 4], table + 1, source_id=table) for table in parents if table % 7
+    ]
     write_table(tmp_path / "monitored_tables.parquet", "monitored_tables", register)
     write_table(tmp_path / "ad_costs.parquet", "ad_costs", lines)
     totals = consolidation.consolidated_cost_qa(spark, str(tmp_path))

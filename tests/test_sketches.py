@@ -40,7 +40,8 @@ def data_dir(request) -> str:
 def exact(data_dir: str, select: str) -> dict:
     """The last column of a query over the checked lines, by all the other columns."""
     with connect(data_dir) as connection:
-        return {row[:-1]: row[-1] for row in connection.sql(f"WITH {sql.CHECKED} {select}").fetchall()}
+        rows = connection.sql(f"WITH {sql.CHECKED} {select}").fetchall()
+    return {row[:-1]: row[-1] for row in rows}
 
 
 def assert_is_quantile(estimate: float, ascending: list[float], level: float, slack: float) -> None:
@@ -99,7 +100,8 @@ def test_heavy_campaigns_are_all_found_and_light_ones_are_not(spark, data_dir):
             [count(*), sum(count(*)) OVER (PARTITION BY data, plataforma)]
         FROM campaign_lines GROUP BY 1, 2, 3""",
     )
-    reported = {row[:3]: row[3:] for row in sketches.approx_heavy_campaigns(spark, data_dir).collect()}
+    heavy = sketches.approx_heavy_campaigns(spark, data_dir)
+    reported = {row[:3]: row[3:] for row in heavy.collect()}
     assert {key for key, (own, n) in counts.items() if own >= 0.05 * n} <= set(reported)
     for key, (estimate, n_lines) in reported.items():
         own, n = counts[key]

@@ -42,7 +42,8 @@ def in_three_batches(spark, awkward_dir, tmp_path, stop_before_publishing):
             pq.write_table(rows[part::3], landing / f"{part}.parquet")
 
         def catch_up():
-            return make_job(read_stream(spark, landing, SCHEMAS[table], files_per_batch=1)).catch_up()
+            stream = read_stream(spark, landing, SCHEMAS[table], files_per_batch=1)
+            return make_job(stream).catch_up()
 
         stop_before_publishing(stopped_table, after_writes=1)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -67,7 +68,7 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize("stopped_table", ["summary", "log"])
 def test_live_monitor(spark, awkward_dir, state, in_three_batches, stopped_table):
     live = LiveLog(open_log(spark, f"{state}/log"), "midia", "ad_costs", SEASON)
-    log = in_three_batches("ad_costs", lambda costs: live_monitor(costs, live, state), stopped_table)
+    log = in_three_batches("ad_costs", lambda rows: live_monitor(rows, live, state), stopped_table)
     assert_matches_sql(log.drop("created_at"), monitor_runs.SEASON_RESULTS_SQL, awkward_dir)
 
 
@@ -99,7 +100,7 @@ def test_hourly_spend(awkward_dir, state, in_three_batches, stopped_table):
 
 
 def test_feed_silences(awkward_dir, state, in_three_batches):
-    silences = in_three_batches("spend_ticks", lambda ticks: feed_silences(ticks, state), "silences")
+    silences = in_three_batches("spend_ticks", lambda rows: feed_silences(rows, state), "silences")
     assert_matches_sql(silences, streams.STREAM_FEED_SILENCES_SQL, awkward_dir)
 
 
@@ -144,7 +145,8 @@ def test_late_refund_moves_and_then_cancels_an_overrun(spark, state, deliver):
 
     def warnings(spend: dict[str, float]) -> list:
         ticks = deliver("spend_ticks", [tick(f"2025-03-02 {at}", x) for at, x in spend.items()])
-        return values(intraday_overruns(ticks, costs, state).catch_up(), "crossed_at", "running_total")
+        overruns = intraday_overruns(ticks, costs, state).catch_up()
+        return values(overruns, "crossed_at", "running_total")
 
     within_a_minute = {"10:00:01": 150.0, "10:00:02": 1.0, "10:00:03": -51.0, "15:00:00": 60.0}
     assert warnings(within_a_minute) == [(datetime(2025, 3, 2, 10, 0, 2), 151)]
