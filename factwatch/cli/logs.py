@@ -73,9 +73,9 @@ def defragment(spark: SparkSession, args: Namespace) -> None:
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a stored table that a retention job may remove."""
-    for folder in StoredTable(spark, args.path).superseded_folders():
-        print(folder)
+    """List the parts of a stored table that a retention job may remove."""
+    for path in StoredTable(spark, args.path).superseded_paths():
+        print(path)
 
 
 COMMANDS = (

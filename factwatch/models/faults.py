@@ -20,7 +20,7 @@ from factwatch.functions.periods import Period
 from factwatch.operators.cost_checks import campaign_lines
 from factwatch.operators.skew import balanced_join
 from factwatch.sources.facts import dated_rows, with_amount
-from factwatch.sources.workspace import cached
+from factwatch.sources.workspace import materialize
 
 # Each signal runs from 0 (unremarkable) to 1.
 SIGNALS = ("repeated", "missing", "unreadable", "negative", "unpaid", "price_shift")
@@ -104,8 +104,8 @@ def train_classifier(reviews: DataFrame, signals: DataFrame) -> LogisticRegressi
     )
     examples = votes.join(signals, _CAMPAIGN_DAY, "left")
     examples = examples.unionByName(prior, allowMissingColumns=True)
-    with cached(examples.select("label", "weight", _features())) as training:
-        return LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-5).fit(training)
+    training = materialize(examples.select("label", "weight", _features()), "examples")
+    return LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-5).fit(training)
 
 
 def score_reviews(

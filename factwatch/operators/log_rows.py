@@ -102,14 +102,16 @@ def register_rows(
     settings, series = _enabled_settings(register), ["source_id", "plataforma"]
     checked = settings.select("source_id", F.explode("plataformas").alias("plataforma"))
     totals = daily_totals(with_amount(dated_rows(costs, period.looking_back(1))), series)
-    compared = with_previous_day(totals.join(checked, series, "left_semi"), series)
+    # One partitioning by table serves the comparison and the join with its calendar.
+    by_table = totals.join(checked, series, "left_semi").repartition("source_id")
+    compared = dated_rows(with_previous_day(by_table, series), period)
 
     # As a literal, the longest look-back lets the scan skip all older history.
     longest = settings.agg(F.max("lookback_days")).first()[0] or 0
     searched = period.looking_back(min(max(longest, 0), period.start.toordinal() - 1))
     tables = settings.join(calendars(dated_rows(costs, searched), ["source_id"]), "source_id")
     limits = Limits(F.col("low_percent"), F.col("high_percent"))
-    judged = with_cost_columns(dated_rows(compared, period).join(tables, "source_id"), limits)
+    judged = with_cost_columns(compared.join(tables.hint("merge"), "source_id"), limits)
     first = F.date_sub("data", F.greatest("lookback_days", F.lit(-1)))
     return as_log_rows(with_gap_columns(judged, first, F.col("data")), created_at)
 

@@ -7,7 +7,7 @@ current. A change is therefore seen whole or not at all, together with the job's
     <table>/data/<write>/_part=<partition>/*.parquet
     <table>/versions/0000000007.json
 
-Nothing is ever deleted. `superseded_folders` tells a retention job what it may remove.
+Nothing is ever deleted. `superseded_paths` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -164,15 +164,18 @@ class StoredTable:
         if scattered:
             self.rewrite(scattered, gathered)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use. Ask only while no job is writing."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
-        return [
-            f"{self.path}/{folder}"
-            for write in sorted(self.folder.names("data"))
+    def superseded_paths(self) -> list[str]:
+        """Folders and files that the current version does not use. Ask while no job is writing."""
+        current = self.version()
+        used = {folder for folders in current.folders.values() for folder in folders}
+        used.add(_version_file(current))
+        written = [
+            folder
+            for write in self.folder.names("data")
             for (folder,) in _partition_folders(self.folder, f"data/{write}").values()
-            if folder not in used
         ]
+        published = [f"versions/{name}" for name in self.folder.names("versions")]
+        return [f"{self.path}/{name}" for name in sorted({*written, *published} - used)]
 
     def _partitions_of_days(self, days: Iterable[date]) -> set[str] | None:
         if self.partition_by == BY_MONTH:
@@ -233,7 +236,7 @@ class Update:
             {**self._base.progress, **progress},
         )
         text = json.dumps(asdict(version), indent=1)
-        if not table.folder.publish_text(f"versions/{version.number:010d}.json", text):
+        if not table.folder.publish_text(_version_file(version), text):
             raise ConcurrentWriteError(f"{table.path} was changed by another job; run again")
 
 
@@ -242,6 +245,10 @@ def is_stored_table(spark: SparkSession, path: str) -> bool:
     return _latest_version(Folder(spark, path)).number > 0
 
 
+def _version_file(version: Version) -> str:
+    return f"versions/{version.number:010d}.json"
+
+
 def _latest_version(folder: Folder) -> Version:
     name = folder.last_name("versions/*.json")
     return Version(**json.loads(folder.read_text(f"versions/{name}"))) if name else Version()

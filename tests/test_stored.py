@@ -80,9 +80,10 @@ def test_unseen_treats_null_as_a_value(spark, table):
     assert values(table.unseen(offered, ["data", "n"]), "n") == [9]
 
 
-def test_superseded_folders_are_listed_but_kept(spark, table):
+def test_superseded_paths_are_listed_but_kept(spark, table):
     table.replace_days([JAN_1], rows(spark, (JAN_1, 10)))
-    (folder,) = table.superseded_folders()
+    folder, old_version = table.superseded_paths()
+    assert old_version.endswith("versions/0000000001.json")
     assert folder.endswith("2025-01-01") and Path(folder).exists()
     assert not any(folder in file for file in table.read().inputFiles())
 
