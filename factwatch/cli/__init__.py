@@ -1,12 +1,13 @@
 """The command line through which a scheduler or a person starts the jobs."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from factwatch.cli import analysis, loads, logs, monitoring, streams
+from factwatch.cli import analysis, loads, logs, monitoring, reports, streams
 from factwatch.errors import AlertError, MonitorError
 
 # Python itself exits with 1 after a crash, and argparse with 2 after a wrong option.
@@ -14,9 +15,11 @@ EXIT_REFUSED = 2
 EXIT_ALERT = 3
 
 # Unattended jobs serve no web page, and do not record a Python call site for every expression.
+# A job compiles more than the 100 classes that Spark keeps, and a stream needs them in every batch.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -31,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", help="a Spark setting", metavar="KEY=VALUE", type=_setting, action="append"
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (monitoring, logs, loads, streams, analysis):
+    for group in (monitoring, logs, loads, streams, reports, analysis):
         for command in group.COMMANDS:
             command.add_to(commands)
     return parser
@@ -40,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 3 after an alert and 2 if the job refused its input."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("factwatch").setLevel(logging.INFO)
     settings = SESSION_SETTINGS | dict(args.conf or [])
     spark = SparkSession.builder.appName("factwatch").config(map=settings).getOrCreate()
     try:

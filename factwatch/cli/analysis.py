@@ -1,12 +1,31 @@
-"""Commands for the ready-made queries and the incident classifier."""
+"""Commands for the ready-made queries and for the checks that learn from history."""
 
 from argparse import Namespace
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
-from factwatch.cli.options import COSTS, OUTPUT, Command, Option, deliver, path_option, table_option
-from factwatch.models.faults import reviewed_signals, score_reviews, train_classifier
+from factwatch.cli.options import (
+    COSTS,
+    OUTPUT,
+    PERIOD,
+    REVIEWS,
+    Command,
+    Option,
+    deliver,
+    path_option,
+    period_of,
+    table_option,
+)
+from factwatch.models.faults import (
+    anomaly_scores,
+    reviewed_signals,
+    score_reviews,
+    train_classifier,
+)
+from factwatch.models.forecast import forecast_week
+from factwatch.models.imputation import impute_costs
+from factwatch.models.rhythms import rhythm_clusters, store_clusters
 from factwatch.queries.catalog import all_queries
 from factwatch.sources.tables import read_location
 
@@ -29,6 +48,29 @@ def score(spark: SparkSession, args: Namespace) -> None:
     deliver(score_reviews(model, days, reviewed_signals(costs, days)), args)
 
 
+def score_anomalies(spark: SparkSession, args: Namespace) -> None:
+    """Score every campaign day of a period for signs of faulty data, without verdicts."""
+    deliver(anomaly_scores(read_location(spark, args.costs), period_of(args)), args)
+
+
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Learn from a period, and forecast each campaign's cost for the week after it."""
+    deliver(forecast_week(read_location(spark, args.costs), period_of(args)), args)
+
+
+def impute(spark: SparkSession, args: Namespace) -> None:
+    """Estimate the cost of a period's lines whose cost is null or unreadable."""
+    period = period_of(args)
+    deliver(impute_costs(read_location(spark, args.costs), period, period.end), args)
+
+
+def cluster(spark: SparkSession, args: Namespace) -> None:
+    """Group campaigns by their weekly spending pattern, and store each group's mean."""
+    clustered = rhythm_clusters(read_location(spark, args.costs), period_of(args))
+    store_clusters(clustered, args.clusters)
+    deliver(clustered, args)
+
+
 COMMANDS = (
     Command(
         "query",
@@ -37,13 +79,7 @@ COMMANDS = (
         path_option("--data-dir", "the folder that holds <table>.parquet for each table"),
         *OUTPUT,
     ),
-    Command(
-        "train",
-        train,
-        COSTS,
-        table_option("--reviews", "the analysts' verdicts"),
-        path_option("--model", "a new folder for the model"),
-    ),
+    Command("train", train, COSTS, REVIEWS, path_option("--model", "a new folder for the model")),
     Command(
         "score",
         score,
@@ -52,4 +88,15 @@ COMMANDS = (
         path_option("--model", "the stored model"),
         *OUTPUT,
     ),
+    Command("score-anomalies", score_anomalies, COSTS, *PERIOD, *OUTPUT),
+    Command("forecast", forecast, COSTS, *PERIOD, *OUTPUT),
+    Command("impute", impute, COSTS, *PERIOD, *OUTPUT),
+    Command(
+        "cluster",
+        cluster,
+        COSTS,
+        *PERIOD,
+        path_option("--clusters", "the stored table of mean profiles"),
+        *OUTPUT,
+    ),
 )

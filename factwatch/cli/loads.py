@@ -4,7 +4,15 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from factwatch.cli.options import COSTS, Command, Option, date_option, path_option, table_option
+from factwatch.cli.options import (
+    CAMPAIGNS,
+    COSTS,
+    Command,
+    Option,
+    date_option,
+    path_option,
+    table_option,
+)
 from factwatch.functions.periods import Period
 from factwatch.plans import loads
 from factwatch.sources.exports import read_export_files
@@ -46,7 +54,7 @@ COMMANDS = (
         _TARGET,
         path_option("--quarantine", "the table of refused lines"),
     ),
-    Command("validate", validate, COSTS, table_option("--campaigns", "the campaigns"), _TARGET),
+    Command("validate", validate, COSTS, CAMPAIGNS, _TARGET),
     Command("latest-lines", latest_lines, COSTS, _TARGET),
     Command(
         "totals",

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from factwatch.cli.options import (
     LOG,
     OUTPUT,
+    READ_LOG,
+    STAGED,
     STORED_LOG,
     Command,
     Option,
@@ -25,7 +27,6 @@ from factwatch.plans.log_table import compact_log, import_history, merge_staged
 from factwatch.sources.stored import StoredTable, is_stored_table
 from factwatch.sources.tables import is_path, read_location
 
-_READ_LOG = table_option("--log", "the log")
 _STORED_TABLE = path_option("--path", "a stored table")
 
 
@@ -79,13 +80,13 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = (
-    Command("gate", gate, _READ_LOG, date_option("--date", "the day (default: the log's latest)")),
-    Command("report", report, _READ_LOG, date_option("--date", "only this day"), *OUTPUT),
+    Command("gate", gate, READ_LOG, date_option("--date", "the day (default: the log's latest)")),
+    Command("report", report, READ_LOG, date_option("--date", "only this day"), *OUTPUT),
     Command("import-log", import_log, table_option("--history", "the earlier log"), *STORED_LOG),
     Command(
         "merge",
         merge,
-        table_option("--staged", "the handed-over rows"),
+        STAGED,
         *LOG,
         Option("--dry-run", "only tell per key what would happen", action="store_true"),
         *OUTPUT,

@@ -8,7 +8,9 @@ from factwatch.cli.options import (
     COSTS,
     LOG,
     OUTPUT,
+    PERIOD,
     REGISTER,
+    REQUESTS,
     RUN_TIME,
     STORED_LOG,
     TABLE_NAME,
@@ -20,7 +22,6 @@ from factwatch.cli.options import (
     path_option,
     percent,
     stored_log_of,
-    table_option,
 )
 from factwatch.errors import ParameterError
 from factwatch.functions.periods import LOOKBACK_DAYS, local_yesterday, parse_moment
@@ -171,8 +172,7 @@ COMMANDS = (
         backfill,
         *_FACTS,
         *STORED_LOG,
-        date_option("--start", "the first day", required=True),
-        date_option("--end", "the last day", required=True),
+        *PERIOD,
         date_option("--stop-after", "pause once this day is stored"),
         Option("--chunk-days", "days stored at a time", type=int, default=CHUNK_DAYS),
         RUN_TIME,
@@ -192,7 +192,7 @@ COMMANDS = (
     Command(
         "run-requests",
         run_requests,
-        table_option("--requests", "the queue"),
+        REQUESTS,
         COSTS,
         REGISTER,
         *LOG,

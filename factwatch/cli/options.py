@@ -2,12 +2,14 @@
 
 import re
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.errors import ParameterError
+from factwatch.functions.periods import Period
 from factwatch.plans.log_table import Log, open_log
 from factwatch.sources.catalog_log import CatalogLog
 from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
@@ -15,10 +17,10 @@ from factwatch.sources.tables import is_path
 
 
 class Option:
-    """A flag and its argparse settings."""
+    """A flag and its argparse settings. `name` is where the parsed arguments hold its value."""
 
     def __init__(self, flag: str, description: str, **settings) -> None:
-        self.flag = flag
+        self.flag, self.name = flag, flag.removeprefix("--").replace("-", "_")
         self.settings = {"help": description, **settings}
 
 
@@ -32,13 +34,30 @@ class Command:
 
     def add_to(self, subparsers) -> None:
         """Register the command with argparse."""
-        summary = self.action.__doc__
-        parser = subparsers.add_parser(self.name, help=summary, description=summary)
+        description = self.action.__doc__
+        summary = description.partition("\n")[0].replace("%", "%%")
+        parser = subparsers.add_parser(self.name, help=summary, description=description)
         for option in self.options:
             parser.add_argument(option.flag, **option.settings)
         parser.set_defaults(action=self.action)
 
 
+@dataclass(frozen=True)
+class CommandGroup:
+    """A subcommand that is followed by the name of one of its own commands."""
+
+    name: str
+    summary: str
+    commands: Sequence[Command]
+
+    def add_to(self, subparsers) -> None:
+        """Register the group and its commands with argparse."""
+        parser = subparsers.add_parser(self.name, help=self.summary, description=self.summary)
+        members = parser.add_subparsers(required=True, metavar="NAME")
+        for command in self.commands:
+            command.add_to(members)
+
+
 def table_option(flag: str, description: str) -> Option:
     """A required input table."""
     return Option(flag, description, required=True, metavar="TABLE")
@@ -63,6 +82,15 @@ def percent(text: str) -> Decimal:
 
 COSTS = table_option("--costs", "the cost lines")
 REGISTER = table_option("--register", "the register of monitored tables")
+CAMPAIGNS = table_option("--campaigns", "the campaigns")
+REVIEWS = table_option("--reviews", "the analysts' verdicts")
+REQUESTS = table_option("--requests", "the queue of run requests")
+STAGED = table_option("--staged", "the handed-over run results")
+READ_LOG = table_option("--log", "the log")
+PERIOD = (
+    date_option("--start", "the first day", required=True),
+    date_option("--end", "the last day", required=True),
+)
 RUN_TIME = Option("--run-time", "the time of the run in UTC (default: now)", metavar="TIME")
 TABLE_NAME = (
     Option("--dataset", "the dataset under which results are logged", required=True),
@@ -79,6 +107,11 @@ OUTPUT = (
 )
 
 
+def period_of(args: Namespace) -> Period:
+    """The period that the `PERIOD` options name."""
+    return Period.of(args.start, args.end)
+
+
 def log_of(spark: SparkSession, args: Namespace) -> Log:
     """The log that the `LOG` options name."""
     return stored_log_of(spark, args) if is_path(args.log) else CatalogLog(spark, args.log)

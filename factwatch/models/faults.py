@@ -65,12 +65,13 @@ def reviewed_signals(costs: DataFrame, reviews: DataFrame) -> DataFrame:
     return _with_price_shift(days.join(usual_prices, "campaign_id"))
 
 
-def anomaly_scores(signals: DataFrame) -> DataFrame:
-    """Score each campaign day of `fault_signals`, which are read twice, without any labels.
+def anomaly_scores(costs: DataFrame, period: Period | None = None) -> DataFrame:
+    """Score each campaign day by its `fault_signals`, without any labels.
 
     A signal adds its strength times its surprise: minus the log of the share of all campaign days
     on which it is at least as strong. A mark that is common in the data thus counts for little.
     """
+    signals = materialize(fault_signals(costs, period), "signals")
     steps = [F.rint(F.col(name) * _SIGNAL_STEPS).cast("int") for name in SIGNALS]
     patterns = signals.groupBy(*(step.alias(name) for step, name in zip(steps, SIGNALS))).count()
     # One row per signal and step, whatever the number of days.

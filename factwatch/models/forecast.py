@@ -17,7 +17,7 @@ from factwatch.functions.fences import let
 from factwatch.functions.periods import Period
 from factwatch.models.metrics import binned_quantiles
 from factwatch.operators.cost_checks import campaign_totals
-from factwatch.sources.workspace import cached
+from factwatch.sources.workspace import cached, materialize
 
 # A campaign is forecast if it has this many positive totals, one of them in its last week.
 MIN_HISTORY_DAYS = 14
@@ -96,15 +96,14 @@ def fit_campaigns(totals: DataFrame, learn_through: date) -> DataFrame:
     )
 
 
-def forecast_week(campaigns: DataFrame, learn_through: date, coverage: float = 0.9) -> DataFrame:
-    """`expected_cost`, `band_low` and `band_high` for the seven days after `learn_through`.
-
-    `campaigns` come from `fit_campaigns`, and are read twice.
-    """
+def forecast_week(costs: DataFrame, history: Period, coverage: float = 0.9) -> DataFrame:
+    """`expected_cost`, `band_low` and `band_high` for the seven days after the history."""
+    fitted = fit_campaigns(positive_totals(costs, history), history.end)
+    campaigns = materialize(fitted, "campaign-levels")
     tail = (1 - coverage) / 2
     errors = campaigns.select(F.explode("errors").alias("error"))
     low, high = binned_quantiles(errors, F.col("error"), [tail, 1 - tail]) or _UNCALIBRATED_BAND
-    last_day = F.lit(learn_through)
+    last_day = F.lit(history.end)
     coming_days = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, _WEEK))
     expected = F.exp(F.col("level") + F.get("effects", F.weekday("data")))
     return campaigns.withColumn("data", F.explode(coming_days)).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factwatch.functions.periods import Period
 from factwatch.models.forecast import positive_totals
 from factwatch.sources.stored import StoredTable
+from factwatch.sources.workspace import materialize
 
 CLUSTERS = "cluster_id int, n_campaigns bigint, mean_profile array<double>"
 
@@ -35,11 +36,11 @@ def weekly_profiles(costs: DataFrame, period: Period, min_weeks: int = 3) -> Dat
     return campaigns.withColumn("week_cost", sum(medians)).select("campaign_id", profile)
 
 
-def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, attempts: int = 3) -> DataFrame:
-    """Add the `cluster_id` of the tightest of several seeded k-means fits.
-
-    The profiles are read by every fit.
-    """
+def rhythm_clusters(
+    costs: DataFrame, period: Period, n_clusters: int = 4, attempts: int = 3
+) -> DataFrame:
+    """The `weekly_profiles`, with the `cluster_id` of the tightest of several k-means fits."""
+    profiles = materialize(weekly_profiles(costs, period), "profiles")
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))

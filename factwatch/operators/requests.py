@@ -23,7 +23,7 @@ from factwatch.sources.facts import checked_lines, dated_rows
 from factwatch.sources.schemas import TABLE_NAME
 
 # A request fans out into many rows, so far fewer of them make a table crowded.
-_MIN_HOT_REQUESTS = 5_000
+MIN_HOT_REQUESTS = 5_000
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ class RequestQueue:
             resolve_requests(requests),
             register.select("source_id", *TABLE_NAME),
             costs.where(F.col("data").between(first, last)),
-            KeySpread.measure(requests, ["source_id"], _MIN_HOT_REQUESTS),
+            KeySpread.measure(requests, ["source_id"], MIN_HOT_REQUESTS),
         )
 
     def refusals(self) -> DataFrame:

@@ -17,7 +17,7 @@ MIN_HOT_ROWS = 100_000
 # A lookup that was measured to be at most this large is sent to every executor.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_COPIES_PER_TASK = 250_000
+COPIES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,7 @@ class KeySpread:
     pieces: Mapping[int, int]
 
     @classmethod
-    def measure(
-        cls, rows: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
-    ) -> KeySpread:
+    def measure(cls, rows: DataFrame, keys: Sequence[str], min_hot_rows: int) -> KeySpread:
         """Count the rows per bucket of keys. This runs a job."""
         buckets = rows.select(_bucket(keys).alias("bucket")).rollup("bucket").count()
         counts = dict(buckets.where(F.col("count") > min_hot_rows).collect())
@@ -77,7 +75,7 @@ def balanced_join(
     """
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return KeySpread.measure(rows, on).join(rows, lookup, on, how)
+    return KeySpread.measure(rows, on, MIN_HOT_ROWS).join(rows, lookup, on, how)
 
 
 def text_bytes(names: Sequence[str]) -> Column:
@@ -91,9 +89,9 @@ def repeat_rows(rows: DataFrame, times: str, n_copies: int) -> DataFrame:
 
     The copies of one row are made by as many tasks as they need.
     """
-    remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_TASK)))
-    shares = rows.withColumn(times, remaining).repartition(n_copies // _COPIES_PER_TASK + 1)
-    copies = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(_COPIES_PER_TASK))))
+    remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-COPIES_PER_TASK)))
+    shares = rows.withColumn(times, remaining).repartition(n_copies // COPIES_PER_TASK + 1)
+    copies = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(COPIES_PER_TASK))))
     return shares.withColumn(times, copies).drop(times)
 
 

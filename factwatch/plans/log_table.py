@@ -12,7 +12,7 @@ from factwatch.operators.log_merge import (
 )
 from factwatch.operators.skew import text_bytes
 from factwatch.sources.catalog_log import CatalogLog
-from factwatch.sources.schemas import LOG, LOG_KEY, conform
+from factwatch.sources.schemas import LOG, LOG_KEY, conform, with_log_names
 from factwatch.sources.stored import BY_MONTH, Progress, StoredTable, Update
 from factwatch.sources.workspace import cached, materialize
 
@@ -32,7 +32,7 @@ def import_history(log: StoredTable, history: DataFrame) -> None:
     The earlier log may call its `tabela` column `table`.
     """
     if not log.progress.get("history_imported"):
-        log.append(history.withColumnRenamed("table", "tabela"), {"history_imported": True})
+        log.append(with_log_names(history), {"history_imported": True})
 
 
 def merge_results(log: Log, results: DataFrame, progress: Progress | None = None) -> DataFrame:

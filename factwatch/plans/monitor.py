@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -35,6 +36,8 @@ UNREADABLE_LINES = """
 """
 REFUSED_REQUESTS = "request_id bigint, source_id bigint, requested_at timestamp_ntz, reason string"
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -94,7 +97,7 @@ def record_run(
     """
     settings = run.lookback_days, run.limits
     with cached(run_summary(facts, run.period, run.lookback_days)) as summary:
-        faulty_days = _days_with_unreadable_costs(summary)
+        faulty_days = _days_with_unreadable_costs(facts, summary)
         if run.strict and faulty_days:
             require_readable_costs(facts, faulty_days)
         set_aside_unreadable(facts, run.period.looking_back(1), faulty_days, quarantine_path)
@@ -151,6 +154,10 @@ def serve_requests(queue: RequestQueue, log: Log, refusals_path: str) -> DataFra
     return rows.drop("requested_at")
 
 
-def _days_with_unreadable_costs(summary: DataFrame) -> Period | None:
-    first, last = summary.where("n_unreadable > 0").agg(F.min("data"), F.max("data")).first()
-    return first and Period(first, last)
+def _days_with_unreadable_costs(facts: FactTable, summary: DataFrame) -> Period | None:
+    faulty = summary.where("n_unreadable > 0")
+    n_lines, first, last = faulty.agg(F.sum("n_unreadable"), F.min("data"), F.max("data")).first()
+    if not n_lines:
+        return None
+    _logger.warning("%s has %d unreadable costs in %s..%s", facts.name, n_lines, first, last)
+    return Period(first, last)

@@ -22,8 +22,7 @@ VERDICTS_KNOWN_THROUGH = date(2025, 2, 14)
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active campaign's expected cost and 90% band for the season's last week."""
     costs = read_table(spark, data_dir, COST_TABLE)
-    fitted = forecast.fit_campaigns(forecast.positive_totals(costs, SEASON), COSTS_KNOWN_THROUGH)
-    expected = forecast.forecast_week(materialize(fitted, "campaign-levels"), COSTS_KNOWN_THROUGH)
+    expected = forecast.forecast_week(costs, Period(SEASON.start, COSTS_KNOWN_THROUGH))
     held_out = forecast.positive_totals(costs, Period(COSTS_KNOWN_THROUGH + ONE_DAY, SEASON.end))
     report_quality(forecast.forecast_quality(expected, held_out))
     return expected
@@ -48,8 +47,7 @@ def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabelled_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for signs of faulty data on every campaign day of the season, without labels."""
-    signals = faults.fault_signals(read_table(spark, data_dir, COST_TABLE), SEASON)
-    return with_doubles(faults.anomaly_scores(materialize(signals, "signals")))
+    return with_doubles(faults.anomaly_scores(read_table(spark, data_dir, COST_TABLE), SEASON))
 
 
 def missing_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +61,6 @@ def missing_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's weekly spending pattern in the season and its group, one of four."""
-    profiles = rhythms.weekly_profiles(read_table(spark, data_dir, COST_TABLE), SEASON)
-    clustered = rhythms.cluster_profiles(materialize(profiles, "profiles"))
+    clustered = rhythms.rhythm_clusters(read_table(spark, data_dir, COST_TABLE), SEASON)
     rhythms.store_clusters(clustered, work_folder(spark, "clusters"))
     return clustered

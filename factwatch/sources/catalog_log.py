@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factwatch.errors import ParameterError
-from factwatch.sources.schemas import LOG, LOG_KEY, conform
+from factwatch.sources.schemas import LOG, LOG_KEY, conform, with_log_names
 from factwatch.sources.tables import read_location
 
 
@@ -24,13 +24,12 @@ class CatalogLog:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark, self.name = spark, name
         columns = read_location(spark, name).columns
-        self._table_column = "table" if "table" in columns else "tabela"
+        self._table_column = "tabela" if "tabela" in columns else "table"
         self.schema = self.read().schema
 
     def read(self) -> DataFrame:
         """All rows, in the log's layout."""
-        rows = self.spark.table(self.name).withColumnRenamed(self._table_column, "tabela")
-        return conform(rows, LOG)
+        return conform(with_log_names(self.spark.table(self.name)), LOG)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""

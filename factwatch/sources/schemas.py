@@ -54,6 +54,11 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows if rows.columns == declared.names else rows.select(*map(quoted, declared.names))
 
 
+def with_log_names(rows: DataFrame) -> DataFrame:
+    """Rows with `tabela`, also if they come from an older log that calls this column `table`."""
+    return rows if "tabela" in rows.columns else rows.withColumnRenamed("table", "tabela")
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,6 +13,7 @@ Nothing is ever deleted. `superseded_paths` tells a retention job what it may re
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -37,6 +38,8 @@ _PART = "_part"
 _WHOLE = "all"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_logger = logging.getLogger(__name__)
+
 Progress = Mapping[str, str | int | bool]
 
 
@@ -238,6 +241,7 @@ class Update:
         text = json.dumps(asdict(version), indent=1)
         if not table.folder.publish_text(_version_file(version), text):
             raise ConcurrentWriteError(f"{table.path} was changed by another job; run again")
+        _logger.info("published version %d of %s", version.number, table.path)
 
 
 def is_stored_table(spark: SparkSession, path: str) -> bool:

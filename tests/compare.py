@@ -2,6 +2,7 @@
 
 import io
 import math
+import sys
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -9,6 +10,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from factwatch.queries.catalog import all_queries
+
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each table in the folder."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from factwatch.cli import SESSION_SETTINGS
 from factwatch.sources.files import Folder
 from tests.awkward import awkward_tables
 from tests.tables import SCHEMAS, write_table
@@ -15,12 +16,12 @@ from tests.tables import SCHEMAS, write_table
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Neither UTC nor the business zone, and its clocks change within the tested dates.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

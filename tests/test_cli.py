@@ -6,14 +6,17 @@ from datetime import date, datetime
 import pytest
 
 from factwatch.cli import EXIT_ALERT, EXIT_REFUSED, main
+from factwatch.cli.reports import REPORTS
 from factwatch.functions.status import HIGH, OK
 from factwatch.sources.tables import read_location
-from tests.compare import values
+from tests.compare import QUERIES, values
 from tests.tables import cost, frame, log_row, tick, write_table
 
 FACTS = "--dataset midia --table ad_costs --facts ~/ad_costs"
 RUN = f"run {FACTS} --log ~/log"
 REGISTERED = "--costs ~/ad_costs --register ~/monitored_tables"
+JANUARY = "--start 2025-01-01 --end 2025-01-31"
+LEARNING = f"--costs ~/ad_costs {JANUARY}"
 
 # These rows, with their unreadable cost and their cut-off export line, are made up for the tests.
 EXPORTED = ['{"data": "2025-04-01", "plataforma": "bing", "custo": 7}', '{"data": "2025']
@@ -53,12 +56,13 @@ def stored(spark, tmp_path):
     return lambda name, *columns: values(read_location(spark, f"{tmp_path}/{name}"), *columns)
 
 
-def test_daily_runs_log_and_then_alert(factwatch, stored, capsys):
+def test_daily_runs_log_and_then_alert(factwatch, stored, capsys, caplog):
     assert factwatch(f"{RUN} --run-time '2025-01-03 09:00:00'") == 0
     assert factwatch(f"{RUN} --run-time '2025-01-04 09:00:00'") == EXIT_ALERT
     assert capsys.readouterr().err == "ERRO ENCONTRADO\n"
     assert stored("log", "data", "status") == [("2025-01-02", OK), ("2025-01-03", HIGH)]
     assert stored("log-unreadable", "custo") == ["12,30"]
+    assert "midia.ad_costs has 1 unreadable costs in 2025-01-03..2025-01-03" in caplog.messages
     assert factwatch("gate --log ~/log") == EXIT_ALERT
     assert factwatch("gate --log ~/log --date 2025-01-02") == 0
 
@@ -148,6 +152,11 @@ def test_stored_model_scores_in_a_later_command(factwatch, stored):
         ("validate --costs ~/ad_costs --campaigns ~/campaigns --target ~/t", "t#clean", 3),
         ("latest-lines --costs ~/ad_costs --target ~/t", "t", 4),
         ("totals --costs ~/ad_costs --target ~/t --start 2025-01-02", "t", 1),
+        (f"score-anomalies {LEARNING} --output ~/t", "t", 3),
+        (f"forecast {LEARNING} --output ~/t", "t", 0),
+        (f"impute {LEARNING} --output ~/t", "t", 1),
+        (f"cluster {LEARNING} --clusters ~/t", "t", 0),
+        (f"analyse gap_ranges {REGISTERED} {JANUARY} --output ~/t", "t", 1),
         ("stream-monitor --input ~/ad_costs --state ~/s --dataset d --table t --log ~/l", "l", 3),
         ("stream-totals --input ~/ad_costs --state ~/s", "s/totals", 3),
         ("stream-merge --input ~/qa_log --state ~/s --log ~/log", "log", 2),
@@ -166,3 +175,33 @@ def test_command_fills_its_table(factwatch, stored, command, table, n_rows):
 def test_query_prints_its_result(factwatch, awkward_dir, capsys):
     assert factwatch(f"query missing_dates --data-dir {awkward_dir} --rows 200") == 0
     assert "|2024-10-04|midia  |ad_costs|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
+def test_report_accepts_the_tables_that_it_asks_for(factwatch, capsys, report):
+    inputs = {
+        "--costs": "~/ad_costs",
+        "--register": "~/monitored_tables",
+        "--campaigns": "~/campaigns",
+        "--reviews": "~/spend_reviews",
+        "--requests": "~/run_requests",
+        "--ticks": "~/spend_ticks",
+        "--lines": "~/export_lines",
+        "--log": "~/qa_log",
+        "--staged": "~/qa_log_staged",
+        "--start": "2025-01-01",
+        "--end": "2025-01-31",
+        "--rows": "0",
+    }
+    flags = [option.flag for option in report.options if option.flag in inputs]
+    options = " ".join(f"{flag} {inputs[flag]}" for flag in flags)
+    assert report.name in QUERIES
+    assert factwatch(f"analyse {report.name} {options}") == 0
+    assert capsys.readouterr().out.startswith("+--")
+
+
+@pytest.mark.parametrize("command", ["", "analyse", "analyse gap_ranges", "query", "run"])
+def test_help(factwatch, capsys, command):
+    with pytest.raises(SystemExit, match="0"):
+        factwatch(f"{command} --help")
+    assert capsys.readouterr().out.startswith(f"usage: factwatch {command}")

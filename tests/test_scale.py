@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from factwatch import FactTable, Period
-from factwatch.operators.log_rows import run_summary
+from factwatch.operators import requests, skew
+from factwatch.operators.log_rows import backfill_rows, run_summary
 from factwatch.operators.skew import KeySpread
 from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis
 from factwatch.queries.season import SEASON, cost_facts
 from factwatch.sources.tables import read_table
-from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.awkward import awkward_tables
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import cost, write_table
 
 
@@ -42,6 +44,43 @@ def test_spread_join_splits_a_key_whose_rows_are_copies(spark, crowded):
     assert len({task for key, task in tasks if key == 7}) >= 5
 
 
+@pytest.fixture(scope="module")
+def copied_dir(tmp_path_factory):
+    """The awkward tables in four files each. One row makes up a third of the costs and the log."""
+    folder, tables = tmp_path_factory.mktemp("copied"), awkward_tables()
+    matched = next(row for row in tables["qa_log_staged"] if row["plataforma"])
+    tables["qa_log"] += [{**matched, "created_at": "2024-12-15 09:00:00"}] * 350
+    tables["ad_costs"] += [cost("2024-12-10", "0.01")] * 1000
+    for name, rows in tables.items():
+        for part in range(4):
+            write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::4])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_line_versions",
+        "line_validation",
+        "log_compaction",
+        "log_upsert",
+        "register_audit",
+        "requested_gap_records",
+        "requested_runs",
+    ],
+)
+def test_query_is_the_same_with_keys_spread_and_no_broadcast(spark, copied_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "COPIES_PER_TASK", 100)
+    monkeypatch.setattr(requests, "MIN_HOT_REQUESTS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_matches_sql(QUERIES[name](spark, copied_dir), STATEMENTS[name], copied_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_gap_check_reads_only_dates_in_its_window(spark, small_dir):
     plan = plan_of(gaps.gap_record(spark, small_dir))
     assert "ReadSchema: struct<data:date>" in plan
@@ -78,6 +117,11 @@ def test_ranks_are_cut_before_the_shuffle(spark, small_dir, query):
     assert ", Partial\n" in plan_of(query(spark, small_dir))
 
 
+def test_log_rows_of_a_single_table_need_no_nested_loop(spark, small_dir):
+    rows = backfill_rows(run_summary(cost_facts(spark, small_dir), SEASON), SEASON, "")
+    assert not re.findall("NestedLoopJoin|CartesianProduct", plan_of(rows))
+
+
 def test_long_chain_into_a_long_circle(spark, tmp_path):
     parents = {table: table + 1 for table in range(150)} | {150: 80}
     register = [{"source_id": table, "parent_id": parent} for table, parent in parents.items()]
