@@ -1,22 +1,14 @@
 """Every ready-made query against the SQL that states its result."""
 
 import re
-import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from factwatch.functions.periods import log_time
 from factwatch.queries import monitor_runs, streams
-from factwatch.queries.catalog import all_queries
-from tests.compare import assert_matches_sql, plan_of, values
-
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, plan_of, values
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
@@ -52,3 +44,8 @@ def test_query_matches_its_sql_and_is_stamped_now(spark, query, statement, data_
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
 def test_estimate_on_empty_tables_is_empty(spark, name, empty_dir):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}`" not in guide] == []
