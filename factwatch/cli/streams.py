@@ -48,7 +48,7 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge run results into a compacted log as they arrive, the newest winning."""
+    """Merge run results into the log as they arrive, the newest winning."""
     staged = _input(spark, args, schemas.LOG)
     _follow(results.live_log_merge(staged, stored_log_of(spark, args), args.state), args)
 

@@ -57,7 +57,8 @@ def first_crossings(ticks: DataFrame, totals: DataFrame, high_percent: int | Dec
     """When each campaign's running total of a day first exceeds its limit, for distinct ticks.
 
     One running sum over a day would put the busiest campaign's day into a single task. Instead
-    the sum runs over minutes, and over single ticks only in the minutes that can hold a crossing.
+    the sum runs over a day's 86,400 seconds, and over single instants, a million at most, only in
+    the seconds that can hold a crossing.
     """
     day = ["campaign_id", "data"]
     limits = totals.where(F.col("total_custo") > 0).select(
@@ -65,26 +66,26 @@ def first_crossings(ticks: DataFrame, totals: DataFrame, high_percent: int | Dec
         F.date_add("data", 1).alias("data"),
         F.col("total_custo").alias("previous_total"),
     )
-    since_midnight = (F.col("ts") - F.col("data").cast("timestamp_ntz")).cast("long")
-    ticks = ticks.withColumn("minute", F.floor(since_midnight / 60))
+    since_midnight = F.col("ts") - F.col("data").cast("timestamp_ntz")
+    ticks = ticks.withColumn("second", since_midnight.cast("long"))
 
     def is_over(running_total: Column) -> Column:
         return is_above(running_total, F.col("previous_total"), high_percent)
 
-    earlier = Window.partitionBy(*day).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*day).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     candidates = (
-        ticks.groupBy(*day, "minute")
+        ticks.groupBy(*day, "second")
         .agg(total().alias("net"), total(F.greatest("amount", F.lit(0))).alias("gross"))
         .join(limits, day)
         .withColumn("opening", or_zero(F.sum("net").over(earlier)).cast(TOTAL))
         .withColumn("peak", or_zero(F.max(F.col("opening") + F.col("net")).over(earlier)))
         .where(is_over(F.col("opening") + F.col("gross")) & ~is_over(F.col("peak")))
     )
-    so_far = F.sum("amount").over(Window.partitionBy(*day, "minute").orderBy("ts"))
+    so_far = F.sum("amount").over(Window.partitionBy(*day, "second").orderBy("ts"))
     return (
-        ticks.groupBy(*day, "minute", "ts")
+        ticks.groupBy(*day, "second", "ts")
         .agg(total().alias("amount"))
-        .join(candidates, [*day, "minute"])
+        .join(candidates, [*day, "second"])
         .withColumn("running_total", (F.col("opening") + so_far).cast(TOTAL))
         .where(is_over(F.col("running_total")))
         .groupBy(*day, "previous_total")

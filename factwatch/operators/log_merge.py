@@ -74,6 +74,14 @@ def rest_of_merge(
     return unmatched.unionByName(repeat_rows(repeated, "times", n_repeats))
 
 
+def timely_rows(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows, of distinct keys, for whose key the log holds no later result."""
+    times = log.groupBy(*LOG_KEY).agg(F.max("created_at").alias("logged_at"))
+    compared = rows.join(times.join(rows, list(LOG_KEY), "left_semi"), list(LOG_KEY), "left")
+    is_outdated = (F.col("logged_at") > F.col("created_at")).eqNullSafe(True)
+    return compared.where(~is_outdated).select(*LOG_COLUMNS)
+
+
 def changed_rows(log: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows, of distinct keys, that differ from the log in more than `created_at`."""
     compared = rows.join(_logged_results(log), list(LOG_KEY), "left")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from factwatch.errors import ParameterError
 from factwatch.sources.stored import StoredTable, is_stored_table
 
+# A long backlog is cut into micro-batches of this size, so that a stop loses only one of them.
+_BYTES_PER_BATCH = 2**40
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: `<name>.parquet`, be it a file or a folder of files."""
@@ -50,7 +53,9 @@ def read_stream(
 ) -> DataFrame:
     """A Parquet file, or a folder in which such files land, as a stream of the declared schema."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark skips files that are a week older than the newest one; here no file is too late.
     reader = reader.option("maxFileAge", "36500d")

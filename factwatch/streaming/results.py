@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.operators.alerts import rows_at_fault
-from factwatch.operators.log_merge import key_fault, newest_per_key
+from factwatch.operators.log_merge import key_fault, newest_per_key, timely_rows
+from factwatch.plans.log_table import merge_results
 from factwatch.sources.schemas import LOG, LOG_KEY, conform
 from factwatch.sources.stored import BY_MONTH, StoredTable
 from factwatch.sources.workspace import cached
@@ -18,7 +19,7 @@ _OUTBOX = """
 
 
 def live_log_merge(staged: DataFrame, log: StoredTable, folder: str) -> StreamJob:
-    """Merge results into a compacted log as they arrive; an older one never replaces a newer.
+    """Merge results into the log as they arrive; an older one never replaces a newer.
 
     On equal `created_at` the arriving row wins. Rows without a usable key go to
     `<folder>/quarantine` with their reason.
@@ -26,18 +27,12 @@ def live_log_merge(staged: DataFrame, log: StoredTable, folder: str) -> StreamJo
     quarantine = StoredTable(log.spark, f"{folder}/quarantine", f"{LOG}, reason string")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("reason", key_fault())) as rows:
-            if not has_batch(quarantine, batch_id):
-                quarantine.append(rows.where(F.col("reason").isNotNull()), batch_mark(batch_id))
-            accepted = rows.where(F.col("reason").isNull()).drop("reason")
-
-            def with_newest(stored: DataFrame) -> DataFrame:
-                rivals = stored.withColumn("is_new", F.lit(False)).unionByName(
-                    accepted.withColumn("is_new", F.lit(True))
-                )
-                return newest_per_key(rivals, ["created_at", "is_new"])
-
-            log.rewrite(log.partitions_of(accepted), with_newest)
+        is_usable = key_fault().isNull()
+        if not has_batch(quarantine, batch_id):
+            rejected = batch.where(~is_usable).withColumn("reason", key_fault())
+            quarantine.append(rejected, batch_mark(batch_id))
+        with cached(newest_per_key(batch.where(is_usable))) as arrivals:
+            merge_results(log, timely_rows(log.read(log.partitions_of(arrivals)), arrivals))
 
     return StreamJob(conform(staged, LOG), apply_batch, folder, log)
 

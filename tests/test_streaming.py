@@ -22,7 +22,7 @@ from factwatch.streaming.exports import live_export_check
 from factwatch.streaming.results import alert_outbox, live_log_merge
 from factwatch.streaming.ticks import feed_silences, hourly_spend, intraday_overruns
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.tables import SCHEMAS, cost, frame, tick, write_table
+from tests.tables import SCHEMAS, cost, frame, log_row, tick, write_table
 
 
 @pytest.fixture
@@ -130,6 +130,19 @@ def test_restated_line_leaves_its_old_group(state, deliver):
     assert values(totals, "plataforma", "n_lines", "total_custo") == [("dv", 1, None)]
 
 
+def test_arriving_results_leave_other_and_newer_log_rows_alone(spark, state, deliver):
+    history = [log_row("2025-01-01", None)] * 2 + [log_row("2025-01-02")]
+    log = open_log(spark, f"{state}/log")
+    import_history(log, frame(spark, "qa_log", history))
+    files = set(log.read().inputFiles())
+
+    outdated = log_row("2025-01-02", qtd=9, created_at="2024-12-31 09:00:00")
+    new = log_row("2025-01-03")
+    merged = live_log_merge(deliver("qa_log_staged", [outdated, new]), log, state).catch_up()
+    assert_same_rows(merged, frame(spark, "qa_log", [*history, new]))
+    assert files < set(merged.inputFiles())
+
+
 def test_late_tick_shortens_a_silence(state, deliver):
     def silent_seconds(*moments: str) -> list[int]:
         ticks = deliver("spend_ticks", [tick(f"2025-03-09 {moment}", None) for moment in moments])
@@ -152,3 +165,5 @@ def test_late_refund_moves_and_then_cancels_an_overrun(spark, state, deliver):
     assert warnings(within_a_minute) == [(datetime(2025, 3, 2, 10, 0, 2), 151)]
     assert warnings({"10:00:02": -1.0}) == [(datetime(2025, 3, 2, 15), 159)]
     assert warnings({"03:00:00": -9.0}) == []
+    within_a_second = {"12:00:00.2": 100.0, "12:00:00.7": -100.0}
+    assert warnings(within_a_second) == [(datetime(2025, 3, 2, 12, 0, 0, 200_000), 190)]
