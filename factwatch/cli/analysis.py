@@ -12,17 +12,14 @@ from factwatch.cli.options import (
     REVIEWS,
     Command,
     Option,
+    date_option,
     deliver,
     path_option,
     period_of,
     table_option,
 )
-from factwatch.models.faults import (
-    anomaly_scores,
-    reviewed_signals,
-    score_reviews,
-    train_classifier,
-)
+from factwatch.functions.periods import parse_date
+from factwatch.models.faults import anomaly_scores, reviewed_signals, score_reviews, train_and_store
 from factwatch.models.forecast import forecast_week
 from factwatch.models.imputation import impute_costs
 from factwatch.models.rhythms import rhythm_clusters, store_clusters
@@ -38,7 +35,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Learn from analysts' verdicts which campaign days are data faults, and store the model."""
     costs, reviews = read_location(spark, args.costs), read_location(spark, args.reviews)
-    train_classifier(reviews, reviewed_signals(costs, reviews)).save(args.model)
+    train_and_store(costs, reviews, parse_date(args.learn_through), args.model)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +76,14 @@ COMMANDS = (
         path_option("--data-dir", "the folder that holds <table>.parquet for each table"),
         *OUTPUT,
     ),
-    Command("train", train, COSTS, REVIEWS, path_option("--model", "a new folder for the model")),
+    Command(
+        "train",
+        train,
+        COSTS,
+        REVIEWS,
+        date_option("--learn-through", "later verdicts only judge the model", required=True),
+        path_option("--model", "a new folder for the model"),
+    ),
     Command(
         "score",
         score,

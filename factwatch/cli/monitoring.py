@@ -32,7 +32,7 @@ from factwatch.operators.log_rows import cost_qa
 from factwatch.operators.requests import RequestQueue
 from factwatch.plans.backfill import CHUNK_DAYS, resumable_backfill
 from factwatch.plans.gates import require_healthy_tables, require_readable_costs
-from factwatch.plans.monitor import Run, monitor_register, run_monitor, serve_requests
+from factwatch.plans.monitor import Run, gate_run, monitor_register, run_monitor, serve_requests
 from factwatch.plans.refresh import LiveLog, refresh_log
 from factwatch.sources.facts import FactTable
 from factwatch.sources.tables import is_path, read_location
@@ -125,7 +125,10 @@ def run_register(spark: SparkSession, args: Namespace) -> None:
     """Check every enabled table of the register under its own settings."""
     settings = Run.of(args.start, args.end, args.run_time)
     costs, register = read_location(spark, args.costs), read_location(spark, args.register)
-    monitor_register(costs, register, settings.period, log_of(spark, args), settings.run_time)
+    log = log_of(spark, args)
+    monitor_register(costs, register, settings.period, log, settings.run_time)
+    if args.gate:
+        gate_run(settings, log)
 
 
 def run_requests(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +191,16 @@ COMMANDS = (
         Option("--loaded-before", "leave rows loaded from this time on for later", metavar="TIME"),
         RUN_TIME,
     ),
-    Command("run-register", run_register, COSTS, REGISTER, *LOG, *_RANGE, RUN_TIME),
+    Command(
+        "run-register",
+        run_register,
+        COSTS,
+        REGISTER,
+        *LOG,
+        *_RANGE,
+        RUN_TIME,
+        Option("--gate", "then fail if local yesterday has an alert", action="store_true"),
+    ),
     Command(
         "run-requests",
         run_requests,

@@ -8,6 +8,7 @@ was shown.
 import math
 from collections import Counter
 from dataclasses import dataclass
+from datetime import date
 from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
+from factwatch.models.metrics import report_quality
 from factwatch.operators.cost_checks import campaign_lines
 from factwatch.operators.skew import balanced_join
 from factwatch.sources.facts import dated_rows, with_amount
@@ -92,6 +94,22 @@ def anomaly_scores(costs: DataFrame, period: Period | None = None) -> DataFrame:
     return signals.select(*_CAMPAIGN_DAY, "total_custo", score.alias("anomaly_score"))
 
 
+def train_and_store(
+    costs: DataFrame, reviews: DataFrame, learn_through: date, model_path: str
+) -> DataFrame:
+    """Store a model of the verdicts up to a day, and report how it does on the later reviews.
+
+    Returns those reviews with their scores.
+    """
+    signals = materialize(reviewed_signals(costs, reviews), "signals")
+    is_known = F.col("data") <= learn_through
+    model = train_classifier(reviews.where(is_known), signals)
+    model.save(model_path)
+    scored = score_reviews(model, reviews.where(~is_known), signals)
+    report_quality(classifier_quality(scored))
+    return scored
+
+
 def train_classifier(reviews: DataFrame, signals: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to the decided reviews; disagreeing ones all count."""
     votes = (

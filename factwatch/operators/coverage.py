@@ -50,11 +50,12 @@ def outage_costs(costs: DataFrame, period: Period, baseline_days: int = 7) -> Da
         gap_end.alias("gap_end"),
         recent.alias("recent"),
     )
+    daily_cost = F.greatest(F.col("usual_total").cast("double"), F.lit(0.0))
     return (
         pauses.withColumn("n_days", F.datediff("gap_end", "gap_start") + 1)
         .where(F.col("n_days") > 0)
         .withColumn("usual_total", middle_of(F.sort_array("recent")))
-        .withColumn("estimated_cost", F.greatest("usual_total", F.lit(0)) * F.col("n_days"))
+        .withColumn("estimated_cost", daily_cost * F.col("n_days"))
         .drop("recent")
     )
 

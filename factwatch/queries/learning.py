@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import with_doubles
 from factwatch.functions.periods import ONE_DAY, Period
@@ -36,12 +35,8 @@ def spend_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier verdicts, store the model, and score the reviews of later days."""
     costs, reviews = read_tables(spark, data_dir, COST_TABLE, "spend_reviews")
-    signals = materialize(faults.reviewed_signals(costs, reviews), "signals")
-    is_known = F.col("data") <= VERDICTS_KNOWN_THROUGH
-    model = faults.train_classifier(reviews.where(is_known), signals)
-    model.save(work_folder(spark, "incident-model"))
-    scored = faults.score_reviews(model, reviews.where(~is_known), signals)
-    report_quality(faults.classifier_quality(scored))
+    model_path = work_folder(spark, "incident-model")
+    scored = faults.train_and_store(costs, reviews, VERDICTS_KNOWN_THROUGH, model_path)
     return scored.drop("is_incident", "reviewed_at")
 
 

@@ -17,8 +17,8 @@ from factwatch.sources.tables import read_location
 class CatalogLog:
     """An existing catalog table in a format that supports MERGE, such as Delta Lake or Iceberg.
 
-    It must have the log's columns, and may call its `tabela` column `table`. Jobs that publish
-    their progress together with their rows, such as streams, need a stored log instead.
+    It needs at least the log's columns, and may call its `tabela` column `table`. Jobs that
+    publish their progress together with their rows, such as streams, need a stored log instead.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -45,9 +45,10 @@ class CatalogLog:
         # As literals, the bounds let the table skip the files of all other days.
         is_match = reduce(and_, same_key, F.col(f"{self.name}.data").between(first, last))
         new_rows = conform(rows, self.schema).withColumnRenamed("tabela", self._table_column)
+        new_values = {f"`{name}`": F.col(f"new_rows.`{name}`") for name in new_rows.columns}
         upsert = new_rows.alias("new_rows").mergeInto(self.name, is_match)
         try:
-            upsert.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+            upsert.whenMatched().update(new_values).whenNotMatched().insert(new_values).merge()
         except UnsupportedOperationException as error:
             raise ParameterError(
                 f"the format of {self.name} does not support MERGE; use a stored log instead"

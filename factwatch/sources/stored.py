@@ -73,6 +73,8 @@ class StoredTable:
         stored = self.version()
         if schema is None and not stored.number:
             raise ParameterError(f"there is no stored table at {path}")
+        if not stored.number and set(self.folder.names("")) - {"data", "versions"}:
+            raise ParameterError(f"{path} holds other files; a stored table needs its own folder")
         self.schema = as_struct(stored.schema or schema)
         if schema is not None and as_struct(schema).simpleString() != self.schema.simpleString():
             raise SchemaError(f"the table at {path} has other columns: {stored.schema}")

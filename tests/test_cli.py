@@ -81,6 +81,7 @@ def test_reprocessing_logs_every_day_under_the_given_limits(factwatch, stored):
         (f"{RUN} --date-column dia", "has no column 'dia'"),
         (f"{RUN} --strict --run-time 2025-01-04T09:00", "12,30"),
         (f"{RUN} --facts ~/absent", "there is no table"),
+        (f"run {FACTS} --log ~/qa_log", "needs its own folder"),
         (f"run {FACTS} --log default.absent", "there is no table"),
         (f"backfill {FACTS} --log logs --start 2025-01-01 --end 2025-01-02", "stored log"),
         (f"gate-costs {FACTS}", "12,30"),
@@ -129,6 +130,12 @@ def test_log_upkeep(factwatch, stored, capsys):
     assert "2024-12-30" in capsys.readouterr().out
 
 
+def test_register_run_gates_after_logging(factwatch, stored):
+    run = f"run-register {REGISTERED} --log ~/log --run-time 2025-01-04T09:00"
+    assert factwatch(f"{run} --gate") == EXIT_ALERT
+    assert stored("log", "tabela", "status") == [("one", HIGH)]
+
+
 def test_table_gate(factwatch):
     gate = f"gate-tables {REGISTERED} --watched-since 2025-01-01"
     assert factwatch(f"{gate} --date 2025-01-02") == 0
@@ -137,7 +144,7 @@ def test_table_gate(factwatch):
 
 def test_stored_model_scores_in_a_later_command(factwatch, stored):
     model = "--costs ~/ad_costs --model ~/model"
-    assert factwatch(f"train {model} --reviews ~/spend_reviews") == 0
+    assert factwatch(f"train {model} --reviews ~/spend_reviews --learn-through 2025-01-03") == 0
     assert factwatch(f"score {model} --days ~/spend_reviews --output ~/scores") == 0
     assert [fault for _, fault in stored("scores", "data", "is_predicted")] == [False, False, True]
 

@@ -67,6 +67,12 @@ def test_outage_is_valued_at_the_median_of_the_days_before(spark):
     )
 
 
+def test_outage_keeps_the_last_digit_of_an_even_median(spark):
+    costs = daily_costs(spark, {1: 1, 2: 1.000001})
+    outages = outage_costs(costs, Period(january(1), january(3)))
+    assert values(outages, "estimated_cost") == [1.0000005]
+
+
 def test_plan_covers_its_first_and_last_day(spark):
     plan = {"campaign_id": 1, "start_date": january(2), "end_date": january(3)}
     costs = daily_costs(spark, {day: day for day in range(1, 6)})
