@@ -64,7 +64,9 @@ def add_columns(
             passed_on = pa.concat_batches([batch.select(kept)]).columns
             yield pa.record_batch(passed_on + _typed(work(batch), arrow_fields), names=fields.names)
 
-    return rows.mapInArrow(run, fields)
+    # Spark looks the input columns up by name, which fails for a name with a dot in it.
+    names = (x if x.isidentifier() else f"column {at}" for at, x in enumerate(rows.columns))
+    return rows.toDF(*names).mapInArrow(run, fields)
 
 
 def bounded(

@@ -1,17 +1,11 @@
 """Column expressions on texts."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, even where it is read in a loop over an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case, and nothing else changed."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

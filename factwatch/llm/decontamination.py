@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.errors import ParameterError
+from factwatch.functions.fences import let
 from factwatch.llm.arrays import HashSet, merge_spans, owners, run_offsets
 from factwatch.llm.batches import add_columns, replace_rows
-from factwatch.llm.columns import ascii_lower, let, word_windows
+from factwatch.llm.columns import ascii_lower, word_windows
 from factwatch.llm.tables import settle
 from factwatch.llm.texts import Texts, Words, byte_table, window_hashes
 

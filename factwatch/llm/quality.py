@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.errors import ParameterError
-from factwatch.llm.columns import let, word_windows
+from factwatch.functions.fences import let
+from factwatch.llm.columns import word_windows
 from factwatch.llm.texts import WORD
+from factwatch.sources.schemas import quoted
 
 REPEAT_WINDOW = 5
 
@@ -114,8 +116,7 @@ def measure(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     names = docs.select(measured).columns
     others = docs.drop(*names).columns
     failed_bits = sum(F.expr(rule.fails).cast("long") * _BITS[rule.name] for rule in RULES)
-    quoted = ("`{}`".format(name.replace("`", "``")) for name in others)
-    return docs.select(*quoted, measured).withColumn("failed_bits", failed_bits)
+    return docs.select(*map(quoted, others), measured).withColumn("failed_bits", failed_bits)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

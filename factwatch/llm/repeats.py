@@ -32,7 +32,7 @@ _SPANS = "doc_id long, variant long, start int, end int"
 _PIECES = f"{_SPANS}, anchor long, content binary"
 
 # A crowded anchor is salted into groups of about this many pieces.
-_SALTED_GROUP = 512
+SALTED_GROUP = 512
 
 
 class Pieces(NamedTuple):
@@ -118,7 +118,7 @@ def _cut(texts: DataFrame, method: Method, crowded: Broadcast) -> DataFrame:
         anchors, is_crowded = anchors.view(np.int64), np.zeros(len(rows), bool)
         hit, entry = lookup.matches(anchors)
         place = mix((doc_ids[hit] + starts[hit] + TaskContext.get().partitionId()).view(np.uint64))
-        anchors[hit] ^= place.view(np.int64) % (expected[entry] // _SALTED_GROUP + 1)
+        anchors[hit] ^= place.view(np.int64) % (expected[entry] // SALTED_GROUP + 1)
         is_crowded[hit] = True
         return doc_ids, variants, starts, ends, anchors, digests.view(np.int64), is_crowded
 

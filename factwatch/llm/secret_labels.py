@@ -99,7 +99,9 @@ _HARMLESS_SETTINGS = (
 )
 
 
-def bootstrap_labels(docs: DataFrame, max_excerpts: int = 1000, variants: int = 3) -> DataFrame:
+def bootstrap_labels(
+    docs: DataFrame, max_excerpts: int = 1000, variants: int = 3, seed: int = 0
+) -> DataFrame:
     """Rows of `text` and `secrets`: `variants` for each of at most `max_excerpts` excerpts.
 
     The excerpts are chosen by hash, so the rows depend neither on order nor on partitioning. What
@@ -110,19 +112,18 @@ def bootstrap_labels(docs: DataFrame, max_excerpts: int = 1000, variants: int =
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
     excerpts = (
         docs.select(F.substr(text, start.cast("int"), F.lit(EXCERPT_CHARS)).alias("text"))
-        .withColumn("seed", F.xxhash64("text"))
-        .orderBy("seed")
+        .withColumn("hash", F.xxhash64("text"))
+        .orderBy("hash")
         .limit(max_excerpts)
     )
     blanks = docs.sparkSession.range(0, 300, 1, 1).select(F.lit(""), "id")
 
     def label(batch: pa.RecordBatch):
-        raw, seeds = batch["text"].cast(pa.binary()).to_pylist(), batch["seed"].to_pylist()
-        rows = [
-            _example(random.Random(f"{seed} {variant}"), excerpt.decode(errors="replace"), findings)
-            for excerpt, seed, findings in zip(raw, seeds, pattern_findings(batch["text"]))
-            for variant in range(variants)
-        ]
+        raw, hashes = batch["text"].cast(pa.binary()).to_pylist(), batch["hash"].to_pylist()
+        rows = []
+        for excerpt, own_hash, findings in zip(raw, hashes, pattern_findings(batch["text"])):
+            chance, excerpt = random.Random(f"{seed} {own_hash}"), excerpt.decode(errors="replace")
+            rows += [_example(chance, excerpt, findings) for _ in range(variants)]
         return list(zip(*rows))
 
     schema = "text string, secrets array<struct<start: int, end: int>>"

@@ -198,7 +198,8 @@ class SpillQueue:
     def _spill(self, bucket: _Bucket) -> None:
         if bucket.held:
             rows = np.concatenate(bucket.held)
-            bucket.spilled.extend(self._disk.write(rows[at]) for at in self._memory.blocks(len(rows)))
+            for block in self._memory.blocks(len(rows)):
+                bucket.spilled.append(self._disk.write(rows[block]))
             bucket.held.clear()
             self._held_bytes -= rows.nbytes
 

@@ -18,8 +18,8 @@ ROW_KEY = ("doc_id", "variant")
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A key is crowded if it occurs this often in a probe of one document out of so many.
-_PROBE_ONE_IN = 32
-_CROWDED_IN_PROBE = 16
+PROBE_ONE_IN = 32
+CROWDED_IN_PROBE = 16
 _MOST_CROWDED_KEYS = 1 << 19
 
 
@@ -69,13 +69,13 @@ def crowded_keys(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray]) -> Bro
     def count(batch: pa.RecordBatch):
         return np.unique(keys_of(Texts.of(batch["text"])), return_counts=True)
 
-    probe = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PROBE_ONE_IN)) == 0)
+    probe = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_ONE_IN)) == 0)
     counted = (
         map_batches(probe.select("text"), count, "key long, count long")
         .groupBy("key")
         .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _CROWDED_IN_PROBE)
+        .where(F.col("count") >= CROWDED_IN_PROBE)
     )
     crowded = most_frequent(settle(counted, "crowded-keys"), _MOST_CROWDED_KEYS).sort_by("key")
-    expected = crowded["count"].to_numpy() * _PROBE_ONE_IN
+    expected = crowded["count"].to_numpy() * PROBE_ONE_IN
     return docs.sparkSession.sparkContext.broadcast((crowded["key"].to_numpy(), expected))
