@@ -36,6 +36,7 @@ def map_batches(
     docs: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
+    *,
     sized_by: str = "text",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -49,6 +50,7 @@ def add_columns(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
+    *,
     sized_by: str = "text",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:

@@ -80,7 +80,7 @@ def sum_over_keys(
 
     sum_types = ", ".join(f"{name} double" for name in values)
     schema = f"doc_id long, variant long, rare array<{key_type}>, n_keys long, {sum_types}"
-    started = settle(map_batches(texts, look_up, schema, _BATCH_BYTES), "head-sums")
+    started = settle(map_batches(texts, look_up, schema, batch_bytes=_BATCH_BYTES), "head-sums")
     rest = started.select(*ROW_KEY, F.explode("rare").alias("key")).join(table, "key")
     rest = rest.select(*ROW_KEY, *values)
     parts = started.drop("rare").unionByName(rest, allowMissingColumns=True)
