@@ -7,7 +7,7 @@ shuffle and split by Spark after it. The number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.llm.tables import settle
+from factwatch.llm.tables import detached, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+    return detached(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factwatch.functions.fences import select_once
 from factwatch.llm.batches import map_batches
 from factwatch.llm.texts import Texts
 from factwatch.sources.workspace import materialize
@@ -37,6 +38,15 @@ def join_by_row(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFr
     return rows.join(facts, same_row, how).drop(*(f"of_{name}" for name in ROW_KEY))
 
 
+def detached(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that can be joined back to its rows without gathering a hot key in one task.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Hiding that the
+    aggregate is partitioned by its key already costs a second shuffle of its few rows.
+    """
+    return select_once(aggregate, *aggregate.columns)
+
+
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Continue from a table in the shared folder, and let Spark free the shuffles behind it."""
     settings = rows.sparkSession.conf
