@@ -1,12 +1,13 @@
 """Checks along the register's consolidation chains, in which each table feeds its parent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
-from factwatch.functions.status import is_alert
+from factwatch.functions.status import HIGH, is_alert
 from factwatch.operators.calendars import calendars, missing_between
+from factwatch.operators.chains import circles, parent_links, roll_up
 from factwatch.operators.totals import (
     daily_totals,
     from_day,
@@ -15,90 +16,63 @@ from factwatch.operators.totals import (
     with_status,
 )
 from factwatch.sources.facts import checked_lines, dated_rows
-from factwatch.sources.workspace import materialize
 
-# Each pass over the register makes the known chains this many times as long.
-_GROWTH = 6
-
-
-def feeding_chains(register: DataFrame) -> DataFrame:
-    """Each `member` with its `chain`: itself, its parent, that one's parent and so on.
-
-    Unknown parents end a chain, and a circle is walked once. A pass extends chains by whole chains
-    of the pass before, so the number of passes grows with the logarithm of the depth.
-    """
-    parents = register.select(F.col("source_id").alias("known_parent"))
-    first_link = F.array_distinct(F.array_compact(F.array("source_id", "known_parent")))
-    chains = register.join(parents, F.col("parent_id") == F.col("known_parent"), "left").select(
-        F.col("source_id").alias("member"), first_link.alias("chain")
-    )
-    reach = 1
-    while not chains.where(F.size("chain") > reach).isEmpty():
-        onward = chains.toDF("via", "onward")
-        for covered in range(reach, reach * _GROWTH, reach):
-            # A chain that has ended looks itself up, so that no crowd gathers at a top table.
-            via = F.element_at("chain", F.when(F.size("chain") > covered, -1).otherwise(1))
-            linked = chains.withColumn("via", via).join(onward, "via", "left")
-            chains = linked.select("member", F.array_union("chain", "onward").alias("chain"))
-        chains = materialize(chains, "feeding-chains")
-        reach *= _GROWTH
-    return chains
-
-
-def feeding_paths(register: DataFrame) -> DataFrame:
-    """Each `member`, every `source_id` on its chain, and their `distance`, which is 0 to itself."""
-    steps = F.posexplode("chain").alias("distance", "source_id")
-    return feeding_chains(register).select("member", steps)
+_SERIES = ["source_id", "plataforma"]
 
 
 def consolidated_check(costs: DataFrame, register: DataFrame) -> DataFrame:
     """The cost check for each registered table together with all that feed it, at any depth."""
-    series = ["source_id", "plataforma"]
-    own = daily_totals(checked_lines(costs), series).withColumnRenamed("source_id", "member")
-    totals = (
-        own.join(feeding_paths(register), "member")
-        .groupBy("source_id", "data", "plataforma")
-        .agg(F.count("*").alias("n_tables"), total("total_custo").alias("total_custo"))
+    own = daily_totals(checked_lines(costs), _SERIES).select(
+        "source_id", "data", "plataforma", F.lit(1).cast("long").alias("n_tables"), "total_custo"
     )
-    return with_status(with_previous_day(totals, series))
+    totals = roll_up(own, register, circles(register), ["n_tables", "total_custo"])
+    return with_status(with_previous_day(totals, _SERIES))
 
 
 def alert_origins(costs: DataFrame, register: DataFrame) -> DataFrame:
-    """For each alert of a table that others feed, the member whose own cost moved most.
+    """For each alert of a table that others feed, the member that moved most in its direction.
 
+    That is the one whose own cost rose most for abnormal growth, and fell most for any other alert.
     A member that sent nothing moved to zero. Ties go to the nearest one, then the smallest id.
     """
-    day = ["data", "plataforma"]
-    own = daily_totals(checked_lines(costs), ["source_id", "plataforma"])
+    current, earlier = (total(from_day(days, F.col("total_custo"))) for days in (0, 1))
+    change = or_zero(current) - or_zero(earlier)
+
+    def suspect(rank: Column) -> Column:
+        member = F.col("source_id").alias("member")
+        return F.struct(rank, F.lit(0).alias("distance"), member, change.alias("change"))
+
     moves = (
-        on_both_days(own)
-        .groupBy(F.col("source_id").alias("member"), *day)
+        on_both_days(daily_totals(checked_lines(costs), _SERIES))
+        .groupBy("source_id", "data", "plataforma")
         .agg(
-            total(from_day(0, F.col("total_custo"))).alias("total_custo"),
-            total(from_day(1, F.col("total_custo"))).alias("previous_total"),
-            (F.min("days_later") == 0).alias("has_lines"),
+            current.alias("total_custo"),
+            earlier.alias("previous_total"),
+            F.count_if(F.col("days_later") == 0).alias("n_tables"),
+            suspect(-change).alias("riser"),
+            suspect(change).alias("faller"),
         )
     )
-    paths = feeding_paths(register)
-    fed = paths.where(F.col("distance") == 1).select("source_id").distinct()
-    members = paths.where(F.col("distance") > 0).unionByName(
-        fed.withColumns({"member": F.col("source_id"), "distance": F.lit(0)})
-    )
-    change = or_zero("total_custo") - or_zero("previous_total")
-    origin = F.min(F.struct(-F.abs(change), "distance", "member", change.alias("change")))
-    totals = (
-        moves.join(members, "member")
-        .groupBy("source_id", *day)
-        .agg(
-            total("total_custo").alias("total_custo"),
-            total("previous_total").alias("previous_total"),
-            F.bool_or("has_lines").alias("has_lines"),
+    sums = ["total_custo", "previous_total", "n_tables"]
+    totals = roll_up(moves, register, circles(register), sums, ["riser", "faller"])
+    fed = register.where(F.col("parent_id") != F.col("source_id")).select("parent_id").distinct()
+    origin = F.when(F.col("status") == HIGH, F.col("riser")).otherwise(F.col("faller"))
+    return (
+        with_status(totals.where(F.col("n_tables") > 0))
+        .where(is_alert(F.col("status")))
+        .join(fed.toDF("source_id"), "source_id")
+        .select(
+            "source_id",
+            "data",
+            "plataforma",
+            "total_custo",
+            "previous_total",
             origin["member"].alias("origin_id"),
             origin["distance"].alias("distance"),
             origin["change"].alias("origin_change"),
+            "status",
         )
     )
-    return with_status(totals.where("has_lines").drop("has_lines")).where(is_alert(F.col("status")))
 
 
 def downstream_gaps(costs: DataFrame, register: DataFrame, period: Period) -> DataFrame:
@@ -106,17 +80,37 @@ def downstream_gaps(costs: DataFrame, register: DataFrame, period: Period) -> Da
 
     A feeder is expected from its first day with rows in the period on.
     """
+    circled = circles(register)
     missed_days = F.explode(missing_between(F.array_min("present"), F.lit(period.end)))
-    missed = calendars(dated_rows(costs, period), ["source_id"]).select(
-        F.col("source_id").alias("member"), missed_days.alias("data")
+    missed = (
+        calendars(dated_rows(costs, period), ["source_id"])
+        .join(parent_links(register), "source_id")
+        .join(circled, "source_id", "left")
+        .withColumn("data", missed_days)
     )
-    nearest = F.min(F.struct("distance", "member"))
+    # On a circle, a table's own gap comes back to it. It does so after those of the circle's other
+    # tables, but maybe before those from outside, so the two kinds are kept apart.
+    on_circle = F.col("head").isNotNull()
+    feeder = F.struct(F.lit(1).alias("distance"), F.col("source_id").alias("member"))
+    reported = missed.select(
+        F.col("parent_id").alias("source_id"),
+        "data",
+        F.lit(1).cast("long").alias("n_gaps"),
+        F.when(on_circle, feeder).alias("inside"),
+        F.when(~on_circle, feeder).alias("outside"),
+    )
+    own = missed.where(on_circle).select("source_id", "data", F.lit(1).alias("n_own"))
+    other = F.when(F.col("inside.member") != F.col("source_id"), F.col("inside"))
+    nearest = F.least(other, F.col("outside"))
     return (
-        missed.join(feeding_paths(register).where(F.col("distance") > 0), "member")
-        .groupBy("source_id", "data")
-        .agg(
-            F.count("*").alias("n_feeders"),
+        roll_up(reported, register, circled, ["n_gaps"], ["inside", "outside"])
+        .join(own, ["source_id", "data"], "left")
+        .select(
+            "source_id",
+            "data",
+            (F.col("n_gaps") - or_zero("n_own")).alias("n_feeders"),
             nearest["member"].alias("nearest_feeder"),
             nearest["distance"].alias("distance"),
         )
+        .where(F.col("n_feeders") > 0)
     )

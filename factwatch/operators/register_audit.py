@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.functions.platforms import listed_or_null
-from factwatch.operators.consolidation import feeding_chains
+from factwatch.operators.chains import circles
 from factwatch.operators.skew import balanced_join
 
 
 def register_problems(costs: DataFrame, register: DataFrame) -> DataFrame:
     """One row per table and `problem`, also for tables that have cost rows but no entry."""
-    parents = feeding_chains(register).toDF("parent_id", "parents_chain")
+    parents = register.select(F.col("source_id").alias("parent_id"), F.lit(True).alias("is_known"))
     name = F.struct(F.lower("dataset"), F.lower("tabela"))
     namesakes = register.groupBy(name.alias("name")).agg(F.count("*").alias("n_namesakes"))
     delivered = (
@@ -21,6 +21,7 @@ def register_problems(costs: DataFrame, register: DataFrame) -> DataFrame:
     )
     tables = (
         balanced_join(register, parents, ["parent_id"], "left")
+        .join(circles(register), "source_id", "left")
         .withColumn("name", name)
         .join(namesakes, "name")
         .join(delivered, "source_id", "full")
@@ -29,8 +30,8 @@ def register_problems(costs: DataFrame, register: DataFrame) -> DataFrame:
     problems = {
         "unregistered": F.col("name").isNull(),
         "no_rows": F.col("enabled") & F.col("delivered").isNull(),
-        "unknown_parent": F.col("parent_id").isNotNull() & F.col("parents_chain").isNull(),
-        "feeds_itself": F.array_contains("parents_chain", F.col("source_id")),
+        "unknown_parent": F.col("parent_id").isNotNull() & F.col("is_known").isNull(),
+        "feeds_itself": F.col("head").isNotNull(),
         "name_differs_only_in_case": F.col("n_namesakes") > 1,
         "empty_platform_list": F.array_size(own_list) == 0,
         "list_omits_delivered_platform": F.array_size(F.array_except("delivered", own_list)) > 0,

@@ -38,7 +38,7 @@ CONSOLIDATED_COST_QA_SQL = f"""
 
 
 def consolidated_alert_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each alert of a consolidated table, the table in it that moved most: whom to call."""
+    """For each alert of a consolidated table, the table in it that caused it: whom to call."""
     costs, register = read_tables(spark, data_dir, COST_TABLE, "monitored_tables")
     return with_doubles(alert_origins(costs, register))
 
@@ -58,7 +58,8 @@ CONSOLIDATED_ALERT_ORIGINS_SQL = f"""
     FROM compared JOIN moves USING (target, data, plataforma)
     WHERE status <> 'OK' AND target IN (SELECT target FROM paths WHERE member <> target)
     QUALIFY row_number() OVER (
-        PARTITION BY target, data, plataforma ORDER BY abs(change) DESC, steps, member
+        PARTITION BY target, data, plataforma
+        ORDER BY if(status = 'CRESCIMENTO ANORMAL >150%', -change, change), steps, member
     ) = 1
 """
 
