@@ -72,7 +72,7 @@ def freshness(spark: SparkSession, args: Namespace) -> None:
 
 REPORTS = (
     _report("gap_ranges", coverage.outage_ranges, COSTS, REGISTER, dated=True),
-    _report("reload_priorities", coverage.outage_costs, COSTS, dated=True),
+    _report("reload_priorities", coverage.outage_costs, COSTS, REGISTER, dated=True),
     _report("silent_platform_days", coverage.silent_platforms, COSTS, dated=True),
     _report("campaign_gap_records", coverage.campaign_gaps, COSTS, CAMPAIGNS, dated=True),
     _report("gap_aware_gate", coverage.table_verdicts, COSTS, REGISTER, dated=True),

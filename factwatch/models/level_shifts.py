@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import middle_of
+from factwatch.functions.amounts import middle_of, or_zero
 from factwatch.functions.fences import select_once
-from factwatch.models.forecast import positive_totals, with_weekday_effect
+from factwatch.models.forecast import with_weekday_effect
+from factwatch.operators.cost_checks import campaign_totals
+from factwatch.sources.workspace import materialize
 
 # On both sides of a shift, this share of the days must be nearer to their own level.
 _MIN_AGREEMENT = 0.75
@@ -23,14 +25,65 @@ def level_shifts(
     day on is compared with that of as many before it; each side needs `min_days`. Medians ignore
     single faulty days. The days around a true shift all differ by `min_factor`, so only the one
     that separates the two levels best is reported.
+
+    At least `min_days` loaded days in a row that cost nothing are a level of zero. The fall to it
+    has the factor 0, and the rise from it has none.
     """
     day = F.struct("data", "level")
     series = (
-        with_weekday_effect(positive_totals(costs), date.max)
-        .groupBy("campaign_id")
+        with_weekday_effect(_positive_days(campaign_totals(costs), min_days), date.max)
+        .groupBy("campaign_id", "zero_before", "zero_after")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .where(F.size("days") >= min_days)
         .withColumns({"dates": F.col("days.data"), "levels": F.col("days.level")})
     )
+    series = materialize(series.drop("days"), "levels")
+    return _positive_shifts(series, min_factor, min_days, window_days).unionByName(
+        _zero_shifts(series, window_days)
+    )
+
+
+def _positive_days(totals: DataFrame, min_days: int) -> DataFrame:
+    """The days with a positive `cost`, each with the nearest days of lasting zero around it."""
+    history = Window.partitionBy("campaign_id").orderBy("data")
+    backwards = Window.partitionBy("campaign_id").orderBy(F.desc("data"))
+    is_zero = or_zero("total_custo") == 0
+    runs = totals.withColumn("run", F.count_if(~is_zero).over(history))
+    is_lasting = F.count_if(is_zero).over(Window.partitionBy("campaign_id", "run")) >= min_days
+    marked = runs.withColumn("zero_day", F.when(is_zero & is_lasting, F.col("data")))
+    return marked.select(
+        "campaign_id",
+        "data",
+        F.col("total_custo").cast("double").alias("cost"),
+        F.max("zero_day").over(history).alias("zero_before"),
+        F.min("zero_day").over(backwards).alias("zero_after"),
+    ).where(F.col("cost") > 0)
+
+
+def _zero_shifts(series: DataFrame, window_days: int) -> DataFrame:
+    """The rise from zero at the start of a series of positive days, and the fall at its end."""
+
+    def level(levels: Column) -> Column:
+        return F.exp(middle_of(F.sort_array(F.slice(levels, 1, window_days))))
+
+    def shift(day: Column, before: Column, after: Column, direction: str) -> Column:
+        return F.struct(
+            day.alias("shift_date"),
+            before.alias("level_before"),
+            after.alias("level_after"),
+            F.try_divide(after, before).alias("factor"),
+            F.lit(direction).alias("direction"),
+        )
+
+    resumed = F.when(F.col("zero_before").isNotNull(), F.get("dates", 0))
+    rise = shift(resumed, F.lit(0.0), level(F.col("levels")), "up")
+    fall = shift(F.col("zero_after"), level(F.reverse("levels")), F.lit(0.0), "down")
+    return series.select("campaign_id", F.inline(F.array(rise, fall))).dropna(subset="shift_date")
+
+
+def _positive_shifts(
+    series: DataFrame, min_factor: float, min_days: int, window_days: int
+) -> DataFrame:
     position = F.col("position")
     n_earlier = F.least(position, F.lit(window_days))
     days = select_once(

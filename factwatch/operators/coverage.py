@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import middle_of, or_zero
 from factwatch.functions.dates import moment_literal
+from factwatch.functions.fences import let
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, local_yesterday
 from factwatch.functions.platforms import is_listed
 from factwatch.functions.status import is_alert
@@ -34,29 +35,33 @@ def outage_ranges(costs: DataFrame, register: DataFrame, period: Period) -> Data
     )
 
 
-def outage_costs(costs: DataFrame, period: Period, baseline_days: int = 7) -> DataFrame:
-    """The spend that each outage probably hides, for tables that loaded earlier in the period.
+def outage_costs(
+    costs: DataFrame, register: DataFrame, period: Period, baseline_days: int = 7
+) -> DataFrame:
+    """Every outage of a registered table, with the spend that it probably hides.
 
-    `usual_total` is the median total of the table's last `baseline_days` loaded days before it.
+    `usual_total` is the median total of the table's last `baseline_days` loaded days before it, in
+    the period or its look-back. Without any, it is that of the first ones after it, or else null.
+    An outage that `is_open` may mean that the table was retired.
     """
     checked_amount = F.when(is_listed(F.col("plataforma")), F.col("amount"))
-    lines = with_amount(dated_rows(costs, period)).withColumn("amount", checked_amount)
-    history = Window.partitionBy("source_id").orderBy("data")
-    recent = F.collect_list(or_zero("total_custo")).over(history.rowsBetween(1 - baseline_days, 0))
-    gap_end = F.coalesce(F.date_sub(F.lead("data").over(history), 1), F.lit(period.end))
-    pauses = daily_totals(lines, ["source_id"]).select(
-        "source_id",
-        F.date_add("data", 1).alias("gap_start"),
-        gap_end.alias("gap_end"),
-        recent.alias("recent"),
+    lines = with_amount(dated_rows(costs, period.looking_back(LOOKBACK_DAYS)))
+    day = F.struct("data", or_zero("total_custo").alias("total"))
+    histories = (
+        daily_totals(lines.withColumn("amount", checked_amount), ["source_id"])
+        .groupBy("source_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
     )
-    daily_cost = F.greatest(F.col("usual_total").cast("double"), F.lit(0.0))
+    before = F.reverse(F.filter("days", lambda loaded: loaded["data"] < F.col("gap_start")))
+    nearest = F.when(F.col("days")[0]["data"] < F.col("gap_start"), before).otherwise(F.col("days"))
+    baseline = F.sort_array(F.slice(nearest["total"], 1, baseline_days))
+    usual = F.col("usual_total").cast("double")
     return (
-        pauses.withColumn("n_days", F.datediff("gap_end", "gap_start") + 1)
-        .where(F.col("n_days") > 0)
-        .withColumn("usual_total", middle_of(F.sort_array("recent")))
-        .withColumn("estimated_cost", daily_cost * F.col("n_days"))
-        .drop("recent")
+        outage_ranges(costs, register, period)
+        .join(histories, "source_id", "left")
+        .withColumn("usual_total", let(baseline, middle_of))
+        .withColumn("estimated_cost", F.when(usual < 0, 0.0).otherwise(usual) * F.col("n_days"))
+        .drop("days")
     )
 
 

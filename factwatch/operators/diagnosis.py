@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import TOTAL, or_zero, total
-from factwatch.functions.status import OK, is_above, is_alert, is_below, status
+from factwatch.functions.status import HIGH, OK, is_above, is_alert, is_below, status
 from factwatch.operators.cost_checks import campaign_totals
 from factwatch.operators.ranks import top_rows
 from factwatch.operators.totals import (
@@ -46,17 +46,19 @@ def cost_bridge(costs: DataFrame) -> DataFrame:
 
     Campaigns `started` or `stopped`. The others changed in `volume`, which is their change in
     impressions at the earlier price, and the rest is `price`. Stopped campaigns point to a partial
-    load, and price to wrong costs, whereas volume is usually real.
+    load, and price to wrong costs, whereas volume is usually real. `main_cause` is the greatest
+    effect in the alert's direction: upwards for abnormal growth, else downwards.
     """
-    impressions = F.col("impressions").cast("double")
-    lines = checked_lines(costs)
+    impressions = F.sum(F.col("impressions").cast("double")).alias("impressions")
+    totals = daily_totals(checked_lines(costs), ["plataforma", "campaign_id"], impressions)
     campaigns = (
-        _on_alerts(on_both_days(lines), lines)
-        .groupBy(*_PLATFORM_DAY, "status", "campaign_id")
+        on_both_days(totals)
+        .groupBy(*_PLATFORM_DAY, "campaign_id")
         .agg(
-            *_both_totals("amount"),
-            F.sum(from_day(0, impressions)).alias("shown"),
-            F.sum(from_day(1, impressions)).alias("shown_before"),
+            *_both_totals("total_custo"),
+            F.sum(from_day(0, F.col("impressions"))).alias("shown"),
+            F.sum(from_day(1, F.col("impressions"))).alias("shown_before"),
+            total(from_day(1, F.col("total_custo"))).alias("compared_total"),
             (F.max("days_later") == 0).alias("has_started"),
             (F.min("days_later") == 1).alias("has_stopped"),
         )
@@ -72,16 +74,20 @@ def cost_bridge(costs: DataFrame) -> DataFrame:
         "volume": volume,
         "price": F.when(~F.col("has_started") & ~F.col("has_stopped"), change - or_zero(volume)),
     }
-    sizes = {name: F.abs(f"{name}_effect") for name in effects}
-    largest = F.nullif(F.greatest(*sizes.values()), F.lit(0))
+    direction = F.when(F.col("status") == HIGH, 1).otherwise(-1)
+    sizes = {name: F.col(f"{name}_effect") * direction for name in effects}
+    largest = F.greatest(*sizes.values())
     main_cause = F.coalesce(*(F.when(size == largest, name) for name, size in sizes.items()))
+    verdict = status(total("day_total"), total("compared_total"))
     return (
-        campaigns.groupBy(*_PLATFORM_DAY, "status")
+        campaigns.groupBy(*_PLATFORM_DAY)
         .agg(
+            F.when(~F.bool_and("has_stopped"), verdict).alias("status"),
             total(change).alias("cost_change"),
             *(or_zero(total(effect)).alias(f"{name}_effect") for name, effect in effects.items()),
         )
-        .withColumn("main_cause", main_cause)
+        .where(is_alert(F.col("status")))
+        .withColumn("main_cause", F.when(largest > 0, main_cause))
     )
 
 

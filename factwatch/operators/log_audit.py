@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import numeric_amount, or_zero
@@ -75,7 +75,7 @@ def contradictions(log: DataFrame, percent_slack: Decimal = Decimal("0.5")) -> D
 
 
 def revisions(log: DataFrame, staged: DataFrame) -> DataFrame:
-    """The usable log keys whose latest run gave another status than their first.
+    """Every run that gave a usable log key another status than the run before it.
 
     `revision` is `withdrawn` if an alert became OK, `raised` if an alert came only later, else
     `changed`. A staged row counts as later than a log row of the same time.
@@ -83,24 +83,29 @@ def revisions(log: DataFrame, staged: DataFrame) -> DataFrame:
     runs = log.withColumn("is_staged", F.lit(False)).unionByName(
         staged.withColumn("is_staged", F.lit(True))
     )
-    run = F.struct("created_at", "is_staged", "status")
-    first, last = F.col("first_status"), F.col("last_status")
+    run = ["created_at", "is_staged", "status"]
+    before = F.lag(F.struct(*run)).over(Window.partitionBy(*LOG_KEY).orderBy(*run))
+    earlier, later = F.col("before.status"), F.col("status")
     revision = (
-        F.when(is_alert(first) & (last == OK), "withdrawn")
-        .when(~is_alert(first) & is_alert(last), "raised")
+        F.when(is_alert(earlier) & (later == OK), "withdrawn")
+        .when(~is_alert(earlier) & is_alert(later), "raised")
         .otherwise("changed")
     )
+    # Copies are dropped before the shuffle, so a key's window has one row per run.
     return (
         runs.where(key_fault().isNull())
-        .groupBy(*LOG_KEY)
-        .agg(
-            F.min(run)["status"].alias("first_status"),
-            F.max(run)["status"].alias("last_status"),
-            F.min(run)["created_at"].alias("first_run"),
-            F.max(run)["created_at"].alias("last_run"),
+        .select(*LOG_KEY, *run)
+        .distinct()
+        .withColumn("before", before)
+        .where(F.col("before").isNotNull() & ~earlier.eqNullSafe(later))
+        .select(
+            *LOG_KEY,
+            earlier.alias("earlier_status"),
+            later.alias("later_status"),
+            F.col("before.created_at").alias("earlier_run"),
+            F.col("created_at").alias("later_run"),
+            revision.alias("revision"),
         )
-        .where(~first.eqNullSafe(last))
-        .withColumn("revision", revision)
     )
 
 

@@ -67,16 +67,16 @@ ALERT_COST_BRIDGE_SQL = f"""
     ),
     effects AS (
         SELECT data, plataforma, status, sum(started) AS a, sum(stopped) AS b, sum(volume) AS c,
-            sum(price) AS d
+            sum(price) AS d, if(status = 'CRESCIMENTO ANORMAL >150%', 1, -1) AS way
         FROM moves JOIN compared USING (data, plataforma) WHERE status <> 'OK' GROUP BY ALL
     )
     SELECT data, plataforma, status, CAST(a + b + c + d AS DOUBLE) AS cost_change,
         CAST(a AS DOUBLE) AS started_effect, CAST(b AS DOUBLE) AS stopped_effect,
         CAST(c AS DOUBLE) AS volume_effect, CAST(d AS DOUBLE) AS price_effect,
-        CASE WHEN a = 0 AND b = 0 AND c = 0 AND d = 0 THEN NULL
-            WHEN abs(a) >= greatest(abs(b), abs(c), abs(d)) THEN 'started'
-            WHEN abs(b) >= greatest(abs(c), abs(d)) THEN 'stopped'
-            WHEN abs(c) >= abs(d) THEN 'volume' ELSE 'price' END AS main_cause
+        CASE WHEN greatest(a * way, b * way, c * way, d * way) <= 0 THEN NULL
+            WHEN a * way >= greatest(b * way, c * way, d * way) THEN 'started'
+            WHEN b * way >= greatest(c * way, d * way) THEN 'stopped'
+            WHEN c * way >= d * way THEN 'volume' ELSE 'price' END AS main_cause
     FROM effects
 """
 

@@ -57,29 +57,30 @@ GAP_RANGES_SQL = f"""
 
 def reload_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season's outages with the spend that each probably hides, the dearest first."""
-    outages = coverage.outage_costs(read_table(spark, data_dir, COST_TABLE), SEASON)
+    costs, register = read_tables(spark, data_dir, COST_TABLE, "monitored_tables")
+    outages = coverage.outage_costs(costs, register, SEASON)
     return with_doubles(outages).orderBy(F.desc("estimated_cost"), "source_id", "gap_start")
 
 
 RELOAD_PRIORITIES_SQL = f"""
     WITH days AS (
         SELECT source_id, data,
-            coalesce(sum({sql.amount("custo")}) FILTER ({sql.IS_LISTED}), 0) AS total,
-            row_number() OVER (PARTITION BY source_id ORDER BY data) AS position
-        FROM ad_costs WHERE data {sql.IN_SEASON} GROUP BY source_id, data
+            coalesce(sum({sql.amount("custo")}) FILTER ({sql.IS_LISTED}), 0) AS total
+        FROM ad_costs WHERE data BETWEEN {sql.FIRST_DAY} - 30 AND {sql.LAST_DAY} GROUP BY ALL
     ),
-    pauses AS (
-        SELECT d.source_id, d.data + 1 AS gap_start,
-            coalesce(n.data - 1, {sql.LAST_DAY}) AS gap_end,
-            CAST(median(CAST(p.total AS DECIMAL(30, 7))) AS DOUBLE) AS usual_total
-        FROM days d
-        JOIN days p ON p.source_id = d.source_id AND d.position - p.position BETWEEN 0 AND 6
-        LEFT JOIN days n ON n.source_id = d.source_id AND n.position = d.position + 1
-        GROUP BY ALL
+    baselines AS (
+        FROM ({GAP_RANGES_SQL}) LEFT JOIN days USING (source_id)
+        QUALIFY rank() OVER (PARTITION BY source_id, gap_start ORDER BY data > gap_start) = 1
+            AND row_number() OVER (
+                PARTITION BY source_id, gap_start ORDER BY data > gap_start, abs(data - gap_start)
+            ) <= 7
+    )
+    SELECT *, if(usual_total < 0, 0, usual_total) * n_days AS estimated_cost FROM (
+        SELECT source_id, gap_start, gap_end, n_days, is_open,
+            CAST(median(CAST(total AS DECIMAL(30, 7))) AS DOUBLE) AS usual_total
+        FROM baselines GROUP BY ALL
     )
-    SELECT source_id, gap_start, gap_end, CAST(gap_end - gap_start + 1 AS INT) AS n_days,
-        usual_total, greatest(usual_total, 0) * n_days AS estimated_cost
-    FROM pauses WHERE gap_start <= gap_end ORDER BY estimated_cost DESC, source_id, gap_start
+    ORDER BY estimated_cost DESC, source_id, gap_start
 """
 
 

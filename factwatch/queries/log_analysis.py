@@ -143,16 +143,16 @@ STATUS_REVISIONS_SQL = f"""
     WITH runs AS (
         SELECT *, 0 AS source FROM qa_log UNION ALL BY NAME SELECT *, 1 AS source FROM qa_log_staged
     ),
-    ends AS (
-        SELECT {sql.LOG_KEY}, first(status ORDER BY created_at, source) AS first_status,
-            last(status ORDER BY created_at, source) AS last_status,
-            min(created_at) AS first_run, max(created_at) AS last_run
-        FROM runs WHERE plataforma IS NOT NULL AND {sql.real_date("data")} IS NOT NULL GROUP BY ALL
+    steps AS (
+        SELECT {sql.LOG_KEY}, lag(status) OVER key AS earlier_status, status AS later_status,
+            lag(created_at) OVER key AS earlier_run, created_at AS later_run
+        FROM runs WHERE plataforma IS NOT NULL AND {sql.real_date("data")} IS NOT NULL
+        WINDOW key AS (PARTITION BY {sql.LOG_KEY} ORDER BY created_at, source)
     )
-    SELECT *, CASE WHEN first_status <> 'OK' AND last_status = 'OK' THEN 'withdrawn'
-        WHEN coalesce(first_status, 'OK') = 'OK' AND last_status <> 'OK' THEN 'raised'
+    SELECT *, CASE WHEN earlier_status <> 'OK' AND later_status = 'OK' THEN 'withdrawn'
+        WHEN coalesce(earlier_status, 'OK') = 'OK' AND later_status <> 'OK' THEN 'raised'
         ELSE 'changed' END AS revision
-    FROM ends WHERE first_status IS DISTINCT FROM last_status
+    FROM steps WHERE earlier_run IS NOT NULL AND earlier_status IS DISTINCT FROM later_status
 """
 
 

@@ -226,3 +226,12 @@ def test_level_shifts_are_found_and_faults_are_not(spark):
         assert abs((shift.shift_date - days[first_new_day]).days) <= 4
         assert shift.factor == pytest.approx(factor, rel=0.25)
         assert shift.direction == ("up" if factor > 1 else "down")
+
+
+def test_lasting_zero_is_a_level_but_a_few_zero_days_are_not(spark):
+    days, totals = SEASON.days(), [100] * 30 + [0] * 3 + [100] * 27 + [0] * 60 + [300] * 30
+    lines = [cost(day, custo) for day, custo in zip(days, totals)]
+    assert_same_rows(
+        level_shifts(frame(spark, "ad_costs", lines)),
+        [(1, days[60], 100.0, 0.0, 0.0, "down"), (1, days[120], 0.0, 300.0, None, "up")],
+    )

@@ -1,12 +1,13 @@
 """What keeps the jobs fast on large, skewed tables."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from factwatch import FactTable, Period
-from factwatch.operators import requests, skew
+from factwatch.operators import chains, requests, skew
 from factwatch.operators.log_rows import backfill_rows, run_summary
 from factwatch.operators.skew import KeySpread
 from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis
@@ -135,3 +136,24 @@ def test_long_chain_into_a_long_circle(spark, tmp_path):
     assert_matches_sql(totals, consolidation.CONSOLIDATED_COST_QA_SQL, tmp_path)
     impact = consolidation.gap_downstream_impact(spark, str(tmp_path))
     assert_matches_sql(impact, consolidation.GAP_DOWNSTREAM_IMPACT_SQL, tmp_path)
+
+
+def test_chain_and_circle_of_2000_tables_move_n_log_n_rows(spark, monkeypatch):
+    hops_of, moved = chains._hops, []
+
+    def counted_hops(forest):
+        for hops in hops_of(forest):
+            moved.append(hops.count())
+            yield hops
+
+    monkeypatch.setattr(chains, "_hops", counted_hops)
+    parent = "CASE id WHEN 1999 THEN NULL WHEN 3999 THEN 2000 ELSE id + 1 END AS parent_id"
+    register = spark.range(4000).selectExpr("id AS source_id", parent)
+    rows = register.select("source_id", F.lit(1).alias("n_tables"))
+    totals = chains.roll_up(rows, register, chains.circles(register), ["n_tables"])
+    assert_same_rows(totals, [(table, min(table + 1, 2000)) for table in range(4000)])
+    assert sum(moved) < 4 * 4000 * math.log2(4000)
+
+
+def test_cost_bridge_scans_the_facts_once(spark, small_dir):
+    assert plan_of(diagnosis.alert_cost_bridge(spark, small_dir)).count("ReadSchema") == 1

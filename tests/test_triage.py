@@ -59,17 +59,28 @@ def test_correction_is_a_restatement_but_a_redelivery_is_not(spark):
     assert_same_rows(restated, [(1, "bing", january(1), 2, 1, 200, 150, settled_at, -25.0)])
 
 
-def test_outage_is_valued_at_the_median_of_the_days_before(spark):
+def register_of(spark, parents: dict[int, int | None]):
+    tables = [{"source_id": table, "parent_id": parent} for table, parent in parents.items()]
+    return frame(spark, "monitored_tables", tables)
+
+
+def test_every_outage_is_valued_by_the_days_before_or_else_after(spark):
     costs = daily_costs(spark, {2: 100, 3: 9000, 4: 120, 7: 80})
+    register = register_of(spark, {1: None, 2: None})
     assert_same_rows(
-        outage_costs(costs, Period(january(1), january(10))),
-        [(1, january(5), january(6), 2, 120, 240), (1, january(8), january(10), 3, 110, 330)],
+        outage_costs(costs, register, Period(january(1), january(10))),
+        [
+            (1, january(1), january(1), 1, False, 110, 110),
+            (1, january(5), january(6), 2, False, 120, 240),
+            (1, january(8), january(10), 3, True, 110, 330),
+            (2, january(1), january(10), 10, True, None, None),
+        ],
     )
 
 
-def test_outage_keeps_the_last_digit_of_an_even_median(spark):
-    costs = daily_costs(spark, {1: 1, 2: 1.000001})
-    outages = outage_costs(costs, Period(january(1), january(3)))
+def test_outage_at_the_start_keeps_the_last_digit_of_the_median_before_the_period(spark):
+    costs = daily_costs(spark, {1: 1, 2: 1.000001, 4: 500})
+    outages = outage_costs(costs, register_of(spark, {1: None}), Period(january(3), january(4)))
     assert values(outages, "estimated_cost") == [1.0000005]
 
 
@@ -99,6 +110,28 @@ def test_rerun_withdraws_or_raises_an_alert(spark):
     assert revised == [("bing", "withdrawn"), ("dv", "raised"), ("tiktok", "changed")]
 
 
+def test_alert_between_two_sound_runs_is_raised_and_withdrawn(spark):
+    runs = [
+        log_row("2025-01-01", status=status, created_at=f"2025-01-0{day} 09:00:00")
+        for day, status in enumerate([OK, HIGH, HIGH, OK], 2)
+    ]
+    revised = revisions(frame(spark, "qa_log", runs[:2] * 2), frame(spark, "qa_log", runs[2:]))
+    changes = [(run[:10], revision) for run, revision in values(revised, "later_run", "revision")]
+    assert changes == [("2025-01-03", "raised"), ("2025-01-05", "withdrawn")]
+
+
+def test_growth_is_not_blamed_on_what_fell(spark):
+    lines = [
+        cost(january(1), 100, source_id=2, campaign_id=2),
+        cost(january(2), 90, source_id=3, campaign_id=3),
+        cost(january(1), 1, source_id=4, campaign_id=4),
+        cost(january(2), 81, source_id=4, campaign_id=4),
+    ]
+    costs, register = frame(spark, "ad_costs", lines), register_of(spark, {1: 1, 2: 1, 3: 1, 4: 1})
+    assert values(alert_origins(costs, register), "status", "origin_id") == [(HIGH, 3)]
+    assert values(cost_bridge(costs), "status", "main_cause") == [(HIGH, "started")]
+
+
 def test_origin_of_an_alert_may_have_sent_nothing(spark):
     register = [{"source_id": table, "parent_id": table - 1} for table in (1, 2, 3)]
     lines = [cost(january(1), 10), cost(january(2), 12), cost(january(1), 990, source_id=3)]
