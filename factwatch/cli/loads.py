@@ -33,6 +33,11 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     loads.validate_lines(costs, campaigns, args.target)
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Release the cost rows of the days that pass, and hold back those behind an alert."""
+    loads.release_costs(read_location(spark, args.costs), args.target)
+
+
 def latest_lines(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the fact table that holds the latest delivery of each line."""
     loads.store_latest_lines(read_location(spark, args.costs), args.target)
@@ -55,6 +60,7 @@ COMMANDS = (
         path_option("--quarantine", "the table of refused lines"),
     ),
     Command("validate", validate, COSTS, CAMPAIGNS, _TARGET),
+    Command("release", release, COSTS, _TARGET),
     Command("latest-lines", latest_lines, COSTS, _TARGET),
     Command(
         "totals",

@@ -2,9 +2,10 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from factwatch.cli.options import (
+    EVIDENCE,
     LOG,
     OUTPUT,
     READ_LOG,
@@ -14,39 +15,28 @@ from factwatch.cli.options import (
     Option,
     date_option,
     deliver,
+    evidence_of,
     log_of,
     path_option,
     stored_log_of,
     table_option,
 )
-from factwatch.functions.periods import parse_date
 from factwatch.operators.alerts import rows_of_day
 from factwatch.operators.log_merge import merge_preview
 from factwatch.plans.gates import require_no_alerts
 from factwatch.plans.log_table import compact_log, import_history, merge_staged
-from factwatch.sources.stored import StoredTable, is_stored_table
-from factwatch.sources.tables import is_path, read_location
-
-_STORED_TABLE = path_option("--path", "a stored table")
-
-
-def _log_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The whole log or one day of it. A log that does not exist is an error, not a clean log."""
-    if args.date is None:
-        return read_location(spark, args.log)
-    if is_path(args.log) and is_stored_table(spark, args.log):
-        return StoredTable(spark, args.log).read_days([parse_date(args.date)])
-    return rows_of_day(read_location(spark, args.log), args.date)
+from factwatch.sources.tables import read_location
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:
-    """Show a day's log rows and fail if a status is not OK."""
-    require_no_alerts(_log_rows(spark, args), args.date)
+    """Store a day's log rows as evidence and fail if a status is not OK."""
+    require_no_alerts(read_location(spark, args.log), args.date, evidence_of(args))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Read the log, whole or for one day."""
-    deliver(_log_rows(spark, args), args)
+    log = read_location(spark, args.log)
+    deliver(log if args.date is None else rows_of_day(log, args.date), args)
 
 
 def import_log(spark: SparkSession, args: Namespace) -> None:
@@ -68,30 +58,28 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compact_log(stored_log_of(spark, args), args.archive)
 
 
-def defragment(spark: SparkSession, args: Namespace) -> None:
-    """Gather the small files that many runs have added to a stored table."""
-    StoredTable(spark, args.path).defragment()
-
-
-def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the parts of a stored table that a retention job may remove."""
-    for path in StoredTable(spark, args.path).superseded_paths():
-        print(path)
+def publish_log(spark: SparkSession, args: Namespace) -> None:
+    """Make the stored log a view in the catalog that follows every change."""
+    print(f"the log is published as {stored_log_of(spark, args).publish(args.name)}")
 
 
 COMMANDS = (
-    Command("gate", gate, READ_LOG, date_option("--date", "the day (default: the log's latest)")),
+    Command("gate", gate, READ_LOG, date_option("--date", "the day (default: latest)"), EVIDENCE),
     Command("report", report, READ_LOG, date_option("--date", "only this day"), *OUTPUT),
-    Command("import-log", import_log, table_option("--history", "the earlier log"), *STORED_LOG),
+    Command("import-log", import_log, table_option("--history", "the earlier log"), STORED_LOG),
     Command(
         "merge",
         merge,
         STAGED,
-        *LOG,
+        LOG,
         Option("--dry-run", "only tell per key what would happen", action="store_true"),
         *OUTPUT,
     ),
-    Command("compact", compact, *STORED_LOG, path_option("--archive", "the table of removed rows")),
-    Command("defragment", defragment, _STORED_TABLE),
-    Command("list-superseded", list_superseded, _STORED_TABLE),
+    Command("compact", compact, STORED_LOG, path_option("--archive", "the table of removed rows")),
+    Command(
+        "publish-log",
+        publish_log,
+        STORED_LOG,
+        Option("--name", "the name of the view (default: the one that the log had before)"),
+    ),
 )

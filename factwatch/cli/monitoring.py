@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from factwatch.cli.options import (
     COSTS,
+    EVIDENCE,
     LOG,
     OUTPUT,
     PERIOD,
@@ -18,6 +19,7 @@ from factwatch.cli.options import (
     Option,
     date_option,
     deliver,
+    evidence_of,
     log_of,
     path_option,
     percent,
@@ -102,8 +104,8 @@ def check_costs(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Check one table, merge the results into the log, and fail on an alert."""
-    settings = _run_of(args, args.reprocess)
-    run_monitor(_facts_of(spark, args), settings, log_of(spark, args), _quarantine_of(args))
+    settings, facts = _run_of(args, args.reprocess), _facts_of(spark, args)
+    run_monitor(facts, settings, log_of(spark, args), _quarantine_of(args), evidence_of(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +130,7 @@ def run_register(spark: SparkSession, args: Namespace) -> None:
     log = log_of(spark, args)
     monitor_register(costs, register, settings.period, log, settings.run_time)
     if args.gate:
-        gate_run(settings, log)
+        gate_run(settings, log, evidence_of(args))
 
 
 def run_requests(spark: SparkSession, args: Namespace) -> None:
@@ -140,7 +142,8 @@ def run_requests(spark: SparkSession, args: Namespace) -> None:
 def gate_tables(spark: SparkSession, args: Namespace) -> None:
     """Fail unless every enabled table has the day, no cost alert and no recent gap."""
     costs, register = read_location(spark, args.costs), read_location(spark, args.register)
-    require_healthy_tables(costs, register, args.date or local_yesterday(), args.watched_since)
+    day = args.date or local_yesterday()
+    require_healthy_tables(costs, register, day, args.watched_since, args.evidence)
 
 
 def gate_costs(spark: SparkSession, args: Namespace) -> None:
@@ -153,10 +156,11 @@ COMMANDS = (
         "run",
         run,
         *_FACTS,
-        *LOG,
+        LOG,
         *_RANGE,
         RUN_TIME,
         Option("--reprocess", "log every day of the range, without a gate", action="store_true"),
+        EVIDENCE,
         *_RULES,
     ),
     Command(
@@ -174,7 +178,7 @@ COMMANDS = (
         "backfill",
         backfill,
         *_FACTS,
-        *STORED_LOG,
+        STORED_LOG,
         *PERIOD,
         date_option("--stop-after", "pause once this day is stored"),
         Option("--chunk-days", "days stored at a time", type=int, default=CHUNK_DAYS),
@@ -186,7 +190,7 @@ COMMANDS = (
         refresh,
         COSTS,
         *TABLE_NAME,
-        *STORED_LOG,
+        STORED_LOG,
         path_option("--summary", "the daily totals that refreshes keep"),
         Option("--loaded-before", "leave rows loaded from this time on for later", metavar="TIME"),
         RUN_TIME,
@@ -196,10 +200,11 @@ COMMANDS = (
         run_register,
         COSTS,
         REGISTER,
-        *LOG,
+        LOG,
         *_RANGE,
         RUN_TIME,
         Option("--gate", "then fail if local yesterday has an alert", action="store_true"),
+        EVIDENCE,
     ),
     Command(
         "run-requests",
@@ -207,7 +212,7 @@ COMMANDS = (
         REQUESTS,
         COSTS,
         REGISTER,
-        *LOG,
+        LOG,
         path_option("--refusals", "the table of requests that cannot be served"),
     ),
     Command(
@@ -217,6 +222,7 @@ COMMANDS = (
         REGISTER,
         date_option("--date", "the day to judge (default: local yesterday)"),
         date_option("--watched-since", "earlier dates do not count as gaps"),
+        EVIDENCE,
     ),
     Command("gate-costs", gate_costs, *_FACTS),
 )

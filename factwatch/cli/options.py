@@ -12,8 +12,9 @@ from factwatch.errors import ParameterError
 from factwatch.functions.periods import Period
 from factwatch.plans.log_table import Log, open_log
 from factwatch.sources.catalog_log import CatalogLog
-from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
+from factwatch.sources.stored_log import StoredLog
 from factwatch.sources.tables import is_path
+from factwatch.sources.workspace import cached
 
 
 class Option:
@@ -96,11 +97,9 @@ TABLE_NAME = (
     Option("--dataset", "the dataset under which results are logged", required=True),
     Option("--table", "the table name under which results are logged", required=True),
 )
-_LAYOUT = Option(
-    "--log-partitions", "the layout of a new log", choices=(BY_MONTH, BY_DAY), default=BY_MONTH
-)
-LOG = (table_option("--log", "a stored log, created if absent, or a catalog table"), _LAYOUT)
-STORED_LOG = (path_option("--log", "the stored log, created if absent"), _LAYOUT)
+LOG = table_option("--log", "a stored log, created if absent, or a catalog table")
+STORED_LOG = path_option("--log", "the stored log, created if absent")
+EVIDENCE = Option("--evidence", "where a gate stores all rows that it judged", metavar="PATH")
 OUTPUT = (
     Option("--output", "write the whole result to this new Parquet folder", metavar="PATH"),
     Option("--rows", "how many rows to print without --output", type=int, default=40),
@@ -117,16 +116,24 @@ def log_of(spark: SparkSession, args: Namespace) -> Log:
     return stored_log_of(spark, args) if is_path(args.log) else CatalogLog(spark, args.log)
 
 
-def stored_log_of(spark: SparkSession, args: Namespace) -> StoredTable:
+def stored_log_of(spark: SparkSession, args: Namespace) -> StoredLog:
     """The log that the `STORED_LOG` options name."""
     if not is_path(args.log):
         raise ParameterError(f"this command needs the path of a stored log, not {args.log}")
-    return open_log(spark, args.log, args.log_partitions)
+    return open_log(spark, args.log)
+
+
+def evidence_of(args: Namespace) -> str | None:
+    """Where a gate on the log stores its rows: by default beside the log, if that is a path."""
+    return args.evidence or (f"{args.log.rstrip('/')}-evidence" if is_path(args.log) else None)
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:
-    """Write or print a result as the `OUTPUT` options ask."""
+    """Write a result, or print its first rows and its size, as the `OUTPUT` options ask."""
     if args.output:
         result.write.parquet(args.output)
-    else:
+        return
+    with cached(result):
+        n_rows = result.count()
         result.show(args.rows, truncate=False)
+    print(f"{n_rows} rows in all" + ("; --output writes them all" if n_rows > args.rows else ""))

@@ -1,6 +1,7 @@
 """Commands that follow a folder in which Parquet files land."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from factwatch.cli.options import (
 )
 from factwatch.plans.refresh import LiveLog
 from factwatch.sources import schemas
-from factwatch.sources.tables import read_location, read_stream
+from factwatch.sources.tables import read_afresh, read_stream
 from factwatch.streaming import costs, exports, results, ticks
 from factwatch.streaming.job import StreamJob
 
@@ -70,7 +71,7 @@ def silences(spark: SparkSession, args: Namespace) -> None:
 
 def overruns(spark: SparkSession, args: Namespace) -> None:
     """Warn when a campaign's running spend passes the high limit during the day."""
-    stream, daily = _input(spark, args, schemas.TICKS), read_location(spark, args.costs)
+    stream, daily = _input(spark, args, schemas.TICKS), partial(read_afresh, spark, args.costs)
     _follow(ticks.intraday_overruns(stream, daily, args.state), args)
 
 
@@ -80,9 +81,9 @@ def export_check(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = (
-    Command("stream-monitor", monitor, *_STREAM, *TABLE_NAME, *STORED_LOG),
+    Command("stream-monitor", monitor, *_STREAM, *TABLE_NAME, STORED_LOG),
     Command("stream-totals", totals, *_STREAM),
-    Command("stream-merge", merge, *_STREAM, *STORED_LOG),
+    Command("stream-merge", merge, *_STREAM, STORED_LOG),
     Command("stream-outbox", outbox, *_STREAM),
     Command("stream-hourly", hourly, *_STREAM),
     Command("stream-silences", silences, *_STREAM),

@@ -1,49 +1,56 @@
-"""Gates: they show what they found and raise, so that the scheduler raises the alarm."""
+"""Gates: they store what they found and raise, so that the scheduler raises the alarm."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factwatch.errors import AlertError, UnreadableCostError
 from factwatch.functions.periods import LOOKBACK_DAYS, Period, parse_date
 from factwatch.functions.status import is_alert
-from factwatch.operators.alerts import rows_at_fault, rows_of_day
 from factwatch.operators.coverage import PASS, table_verdicts
+from factwatch.plans.repeatable import replace_days
 from factwatch.sources.facts import FactTable
-from factwatch.sources.schemas import LOG_KEY
-from factwatch.sources.workspace import cached
+from factwatch.sources.schemas import LOG, LOG_KEY, conform, with_log_names
+from factwatch.sources.stored import BY_DAY, StoredTable
+from factwatch.sources.workspace import work_folder
 
-# How many rows a gate prints, faults first. It always decides on all of them.
-SHOWN_ROWS = 40
+# How many rows of its evidence a gate also prints, alerts first.
+PREVIEW_ROWS = 40
 
 
-def require_no_alerts(log: DataFrame, day: date | str | None = None) -> None:
-    """Show a day's log rows, by default the latest day's, and fail if one is an alert.
+def require_no_alerts(
+    log: DataFrame, day: date | str | None = None, evidence_path: str | None = None
+) -> None:
+    """Store all log rows of a day, by default the latest, and fail if one is an alert.
 
-    A day without log rows passes; `require_healthy_tables` is the gate that notices it.
+    The rows replace that day's earlier ones in the stored table at `evidence_path`, by default a
+    new one in the shared folder. Its place and the counts are printed before any failure. A day
+    without log rows passes; `require_healthy_tables` is the gate that notices it.
     """
-    rows = rows_of_day(log, day)
-    rows.orderBy(is_alert(F.col("status")).desc(), *LOG_KEY).show(SHOWN_ROWS, truncate=60)
-    if not rows_at_fault(rows).isEmpty():
-        raise AlertError
+    log = conform(with_log_names(log), LOG)
+    day = log.agg(F.max("data")).first()[0] if day is None else str(parse_date(day))
+    rows = log.where(F.col("data") == day)
+    _gate(rows.withColumn("is_alert", is_alert(F.col("status"))), day, LOG_KEY, evidence_path)
 
 
 def require_healthy_tables(
-    costs: DataFrame, register: DataFrame, day: date | str, watched_since: date | str | None = None
+    costs: DataFrame,
+    register: DataFrame,
+    day: date | str,
+    watched_since: date | str | None = None,
+    evidence_path: str | None = None,
 ) -> None:
     """Fail unless every enabled table has the day, no cost alert on it and no recent gap.
 
-    Dates before `watched_since` do not count as gaps.
+    Dates before `watched_since` do not count as gaps. Every table's verdict is stored as evidence.
     """
     window = Period.of(day).looking_back(LOOKBACK_DAYS)
     if watched_since is not None:
         window = Period(max(window.start, parse_date(watched_since)), window.end)
     verdicts = table_verdicts(costs, register, window).where(F.col("data") == window.end)
-    with cached(verdicts.where(F.col("verdict") != PASS)) as failed:
-        if not failed.isEmpty():
-            failed.orderBy("source_id").show(SHOWN_ROWS)
-            raise AlertError
+    verdicts = verdicts.withColumn("is_alert", F.col("verdict") != PASS)
+    _gate(verdicts, str(window.end), ("source_id",), evidence_path)
 
 
 def require_readable_costs(facts: FactTable, period: Period | None = None) -> None:
@@ -54,3 +61,26 @@ def require_readable_costs(facts: FactTable, period: Period | None = None) -> No
             f"{facts.name} has the unreadable cost {line.custo!r}"
             f" for {line.plataforma} on {line.data}"
         )
+
+
+def read_evidence(spark: SparkSession, evidence_path: str, day: date | str) -> DataFrame:
+    """The rows that a gate stored for a day, each with that day's `n_rows` and `n_alerts`."""
+    rows = StoredTable(spark, evidence_path).read([parse_date(day)])
+    counts = rows.agg(*_counts()).first().asDict()
+    return rows.withColumns({name: F.lit(n).cast("long") for name, n in counts.items()})
+
+
+def _gate(rows: DataFrame, day: str | None, order: tuple[str, ...], path: str | None) -> None:
+    spark = rows.sparkSession
+    evidence = StoredTable(spark, path or work_folder(spark, "evidence"), rows.schema, BY_DAY)
+    replace_days(evidence, [day], rows)
+    stored = evidence.read().where(F.col("data") == day)
+    n_rows, n_alerts = stored.agg(*_counts()).first()
+    stored.orderBy(F.desc("is_alert"), *order).show(PREVIEW_ROWS, truncate=False)
+    print(f"{day}: {n_alerts} alerts in {n_rows} rows, all of them stored in {evidence.path}")
+    if n_alerts:
+        raise AlertError
+
+
+def _counts() -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.count_if("is_alert").alias("n_alerts")]

@@ -1,15 +1,19 @@
-"""Jobs that prepare tables for the monitor: loading, validating, deduplicating and totalling."""
+"""Jobs that prepare cost tables: loading, validating, releasing, deduplicating and totalling."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factwatch.functions.periods import Period
+from factwatch.functions.status import OK
 from factwatch.operators.cost_checks import table_totals
 from factwatch.operators.deliveries import line_versions
 from factwatch.operators.line_checks import with_broken_rules
-from factwatch.operators.skew import over_all_cores
+from factwatch.operators.skew import balanced_join, over_all_cores
+from factwatch.operators.totals import day_over_day
+from factwatch.plans.repeatable import replace_days, unseen
 from factwatch.sources.exports import LINE_KEY, loaded_lines, parse_export_lines, refused_lines
-from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
+from factwatch.sources.facts import checked_lines
+from factwatch.sources.stored import BY_DAY, StoredTable
 from factwatch.sources.workspace import cached
 
 EXPORT_FACTS = "file_name string, line_no bigint, data date, plataforma string, custo decimal(18,6)"
@@ -23,6 +27,11 @@ TABLE_TOTALS = """
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
+# The three partitions of a gated table.
+RELEASED = "released"
+HELD = "held"
+UNCHECKED = "unchecked"
+
 
 def open_export_quarantine(spark: SparkSession, path: str) -> StoredTable:
     """The table of export lines that could not be loaded."""
@@ -39,8 +48,8 @@ def load_exports(
     facts = StoredTable(lines.sparkSession, facts_path, EXPORT_FACTS, BY_DAY)
     quarantine = open_export_quarantine(lines.sparkSession, quarantine_path)
     with cached(parse_export_lines(over_all_cores(lines))) as parsed:
-        facts.append(facts.unseen(loaded_lines(parsed), LINE_KEY))
-        quarantine.append(quarantine.unseen(refused_lines(parsed), LINE_KEY))
+        facts.append(unseen(facts, loaded_lines(parsed), LINE_KEY))
+        quarantine.append(unseen(quarantine, refused_lines(parsed), LINE_KEY))
     return facts, quarantine
 
 
@@ -52,24 +61,42 @@ def validate_lines(costs: DataFrame, campaigns: DataFrame, path: str) -> StoredT
     """
     verdict = F.when(F.size("rules") == 0, CLEAN).otherwise(QUARANTINE)
     rows = with_broken_rules(costs, campaigns).withColumn("verdict", verdict)
-    validated = StoredTable(costs.sparkSession, path, rows.schema, "verdict")
+    validated = StoredTable(costs.sparkSession, path, rows.schema, "verdict", few_values=True)
     validated.overwrite(rows)
     return validated
 
 
+def release_costs(costs: DataFrame, path: str) -> StoredTable:
+    """Split the cost rows by the `status` of their table, platform and day, as their `outcome`.
+
+    Readers use the `RELEASED` partition, which has the groups that pass. Those behind an alert are
+    `HELD`, and rows without a date or a listed platform are `UNCHECKED`. One step makes all three
+    current, so a stop shows nothing early, and a run on corrected facts moves whole groups.
+    """
+    series = ["source_id", "plataforma"]
+    statuses = day_over_day(checked_lines(costs), series).select(*series, "data", "status")
+    judged = balanced_join(costs, statuses, [*series, "data"], "left")
+    status = F.col("status")
+    outcome = F.when(status == OK, RELEASED).when(status != OK, HELD).otherwise(UNCHECKED)
+    rows = judged.select(*costs.columns, status, outcome.alias("outcome"))
+    gated = StoredTable(costs.sparkSession, path, rows.schema, "outcome", few_values=True)
+    gated.overwrite(rows)
+    return gated
+
+
 def store_latest_lines(costs: DataFrame, path: str) -> StoredTable:
     """Rebuild the fact table that holds only the latest delivery of each line."""
     rows = line_versions(costs)
-    latest = StoredTable(costs.sparkSession, path, rows.schema, BY_MONTH)
+    latest = StoredTable(costs.sparkSession, path, rows.schema, BY_DAY)
     latest.overwrite(rows)
     return latest
 
 
 def store_totals(costs: DataFrame, path: str, period: Period | None = None) -> StoredTable:
     """Recompute the stored totals per table, day and platform: for a period, or for all days."""
-    totals = StoredTable(costs.sparkSession, path, TABLE_TOTALS, BY_MONTH)
+    totals = StoredTable(costs.sparkSession, path, TABLE_TOTALS, BY_DAY)
     if period is None:
         totals.overwrite(table_totals(costs))
     else:
-        totals.replace_days(period.days(), table_totals(costs, period))
+        replace_days(totals, period.days(), table_totals(costs, period))
     return totals

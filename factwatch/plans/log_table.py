@@ -3,43 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factwatch.errors import ParameterError
 from factwatch.operators.log_merge import (
     current_log,
     matching_keys,
     newest_per_key,
     rest_of_merge,
     surplus_rows,
+    timely_rows,
 )
 from factwatch.operators.skew import text_bytes
 from factwatch.sources.catalog_log import CatalogLog
 from factwatch.sources.schemas import LOG, LOG_KEY, conform, with_log_names
-from factwatch.sources.stored import BY_MONTH, Progress, StoredTable, Update
+from factwatch.sources.stored import Progress, StoredTable, Update
+from factwatch.sources.stored_log import StoredLog
 from factwatch.sources.workspace import cached, materialize
 
-Log = StoredTable | CatalogLog
+Log = StoredLog | CatalogLog
 
 ARCHIVE = f"{LOG}, reason string, compaction int"
 
 
-def open_log(spark: SparkSession, path: str, partition_by: str = BY_MONTH) -> StoredTable:
+def open_log(spark: SparkSession, path: str) -> StoredLog:
     """The log at `path`. If there is none yet, it reads as empty and its first write creates it."""
-    return StoredTable(spark, path, LOG, partition_by)
+    return StoredLog(spark, path)
 
 
 def import_history(log: StoredTable, history: DataFrame) -> None:
     """Copy the rows of an earlier log into the stored one, unchanged and only once.
 
-    The earlier log may call its `tabela` column `table`.
+    The earlier log may call its `tabela` column `table`. Importing the same rows again does
+    nothing, and importing others is refused.
     """
-    if not log.progress.get("history_imported"):
-        log.append(with_log_names(history), {"history_imported": True})
+    history = conform(with_log_names(history), LOG)
+    checksum = F.sum(F.xxhash64(*history.columns).cast("decimal(20,0)"))
+    identity = "{} rows with checksum {}".format(*history.agg(F.count("*"), checksum).first())
+    imported = log.progress.get("history")
+    if imported is None:
+        log.append(history, {"history": identity})
+    elif imported != identity:
+        raise ParameterError(f"{log.path} has another history; merge these rows instead")
 
 
 def merge_results(log: Log, results: DataFrame, progress: Progress | None = None) -> DataFrame:
     """Upsert log rows that have distinct keys, and return them without computing them again.
 
     A row overwrites every log row with its key, and is added if there is none. A stored log takes
-    the rows in one write, along with any `progress`. Only partitions in which one of them meets
+    the rows in one write, along with any `progress`. Only the days on which one of them meets
     its key are rewritten, so the run of a new day adds a file and no more.
     """
     if isinstance(log, CatalogLog):
@@ -47,12 +57,19 @@ def merge_results(log: Log, results: DataFrame, progress: Progress | None = None
         log.merge(rows)
         return rows
     with log.update(progress) as update:
-        rows = update.add(results)
+        update.add(results)
+        rows = update.added()
         if update.extended_partitions:
             _overwrite_matches(log, update, rows)
     return rows
 
 
+def merge_unless_outdated(log: Log, results: DataFrame) -> None:
+    """Upsert log rows that have distinct keys, except where the log holds a later result."""
+    logged = log.read() if isinstance(log, CatalogLog) else log.read(log.partitions_of(results))
+    merge_results(log, timely_rows(logged, results))
+
+
 def merge_staged(log: Log, staged: DataFrame) -> None:
     """Upsert handed-over rows, pairing columns by name; the newest row of each key counts."""
     merge_results(log, newest_per_key(conform(staged, LOG)))
@@ -64,12 +81,12 @@ def compact_log(log: StoredTable, archive_path: str) -> StoredTable:
     The archive is written first, so a stop loses no row. It has one partition per compaction,
     which a second attempt replaces, so a stop doubles none either.
     """
-    archive = StoredTable(log.spark, archive_path, ARCHIVE, "compaction")
+    archive = StoredTable(log.spark, archive_path, ARCHIVE, "compaction", few_values=True)
     number = log.progress.get("compactions", 0) + 1
     with log.update({"compactions": number}) as update:
         stored = update.stored()
         removed = surplus_rows(stored).withColumn("compaction", F.lit(number))
-        archive.rewrite([str(number)], lambda earlier_attempt: removed)
+        archive.rewrite([number], lambda earlier_attempt: removed)
         update.replace(None, current_log(stored))
     return archive
 

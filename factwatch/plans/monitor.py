@@ -26,9 +26,10 @@ from factwatch.operators.log_rows import (
 )
 from factwatch.operators.requests import RequestQueue
 from factwatch.plans.gates import require_no_alerts, require_readable_costs
-from factwatch.plans.log_table import Log, merge_results
+from factwatch.plans.log_table import Log, merge_results, merge_unless_outdated
+from factwatch.plans.repeatable import replace_days, unseen
 from factwatch.sources.facts import FactTable
-from factwatch.sources.stored import BY_MONTH, Progress, StoredTable
+from factwatch.sources.stored import BY_DAY, Progress, StoredTable
 from factwatch.sources.workspace import cached, materialize
 
 UNREADABLE_LINES = """
@@ -74,14 +75,16 @@ class Run:
         return local_yesterday(self.run_time)
 
 
-def run_monitor(facts: FactTable, run: Run, log: Log, quarantine_path: str) -> None:
+def run_monitor(
+    facts: FactTable, run: Run, log: Log, quarantine_path: str, evidence_path: str | None = None
+) -> None:
     """The scheduled job: record the run, then fail if yesterday's log rows hold an alert.
 
     Reprocessing is not gated, because past alerts are no news.
     """
     record_run(facts, run, log, quarantine_path)
     if not run.reprocess:
-        gate_run(run, log)
+        gate_run(run, log, evidence_path)
 
 
 def record_run(
@@ -99,7 +102,7 @@ def record_run(
     with cached(run_summary(facts, run.period, run.lookback_days)) as summary:
         faulty_days = _days_with_unreadable_costs(facts, summary)
         if run.strict and faulty_days:
-            require_readable_costs(facts, faulty_days)
+            require_readable_costs(facts, Period.of(faulty_days[0]))
         set_aside_unreadable(facts, run.period.looking_back(1), faulty_days, quarantine_path)
         if run.reprocess:
             rows = backfill_rows(summary, run.period, log_time(run.run_time), *settings)
@@ -108,22 +111,22 @@ def record_run(
         return merge_results(log, rows, progress)
 
 
-def gate_run(run: Run, log: Log) -> None:
-    """Show the log rows of the run's day, of all tables, and fail if one is an alert."""
-    require_no_alerts(log.read_days([run.run_date]), run.run_date)
+def gate_run(run: Run, log: Log, evidence_path: str | None = None) -> None:
+    """Store the log rows of the run's day, of all tables, and fail if one is an alert."""
+    require_no_alerts(log.read(), run.run_date, evidence_path)
 
 
 def set_aside_unreadable(
-    facts: FactTable, period: Period, faulty_days: Period | None, quarantine_path: str
+    facts: FactTable, period: Period, faulty_days: list[date], quarantine_path: str
 ) -> None:
     """Make the quarantine hold the table's present unreadable lines for the period.
 
-    Whole rows are read only for the days that are known to hold all of these lines, if any.
+    Whole rows are read only for the days that are known to hold these lines.
     """
-    quarantine = StoredTable(facts.rows.sparkSession, quarantine_path, UNREADABLE_LINES, BY_MONTH)
-    lines = facts.unreadable_lines(faulty_days) if faulty_days else quarantine.read([])
+    quarantine = StoredTable(facts.rows.sparkSession, quarantine_path, UNREADABLE_LINES, BY_DAY)
+    lines = facts.unreadable_lines(period).where(F.col("data").isin(faulty_days))
     of_table = (F.col("dataset") == facts.dataset) & (F.col("tabela") == facts.table)
-    quarantine.replace_days(period.days(), lines, of_table)
+    replace_days(quarantine, period.days(), lines, of_table)
 
 
 def monitor_register(
@@ -144,20 +147,21 @@ def serve_requests(queue: RequestQueue, log: Log, refusals_path: str) -> DataFra
     """Serve a queue of run requests in one pass, and return each request's log rows.
 
     Requests that cannot be served are stored with their reason and do not stop the others. Where
-    requests overlap, the log gets the row of the latest one, then of the greatest id.
+    requests overlap, the log gets the row of the latest one, then of the greatest id. A request
+    that is served late does not replace a later result that the log holds already.
     """
     refusals = StoredTable(log.spark, refusals_path, REFUSED_REQUESTS)
-    refusals.append(refusals.unseen(queue.refusals(), ["request_id"]))
+    refusals.append(unseen(refusals, queue.refusals(), ["request_id"]))
     rows = materialize(queue.log_rows(), "request-rows")
     # The log's time has whole seconds only, so requests are ordered by their own.
-    merge_results(log, newest_per_key(rows, ["requested_at", "request_id"]))
+    merge_unless_outdated(log, newest_per_key(rows, ["requested_at", "request_id"]))
     return rows.drop("requested_at")
 
 
-def _days_with_unreadable_costs(facts: FactTable, summary: DataFrame) -> Period | None:
+def _days_with_unreadable_costs(facts: FactTable, summary: DataFrame) -> list[date]:
     faulty = summary.where("n_unreadable > 0")
-    n_lines, first, last = faulty.agg(F.sum("n_unreadable"), F.min("data"), F.max("data")).first()
-    if not n_lines:
-        return None
-    _logger.warning("%s has %d unreadable costs in %s..%s", facts.name, n_lines, first, last)
-    return Period(first, last)
+    n_lines, days = faulty.agg(F.sum("n_unreadable"), F.sort_array(F.collect_set("data"))).first()
+    if days:
+        span = Period(days[0], days[-1])
+        _logger.warning("%s has %d unreadable costs in %s", facts.name, n_lines, span)
+    return days

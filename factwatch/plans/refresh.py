@@ -1,7 +1,7 @@
 """Keeping a log current as new and late cost rows arrive, at the price of those rows alone."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from factwatch.sources.workspace import cached
 
 DAY_SUMMARY = "data date, plataforma string, total_custo decimal(28,6)"
 
+# How long after its `loaded_at` a row may still turn up, as the rows of a running load do.
+LOAD_LAG = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class LiveLog:
@@ -56,40 +59,37 @@ def refresh_log(
     summary_path: str,
     run_time: datetime | str | None = None,
     loaded_before: datetime | str | None = None,
+    lag: timedelta = LOAD_LAG,
 ) -> None:
-    """Fold the rows loaded since the last refresh into stored daily totals, then update the log.
+    """Update the log from stored daily totals and the rows loaded since their cut-off.
 
-    The totals and the log each record how far they have come in `loaded_at`. A row that turns
-    up behind that position is never seen, so keep `loaded_before` earlier than running loads.
+    The stored totals hold the rows loaded strictly before a cut-off, which stays `lag` behind both
+    the clock and the latest load. Rows from the cut-off on are totalled anew each time, so those
+    that land after a refresh with an equal or slightly earlier `loaded_at` still count.
     """
-    summary = StoredTable(live.log.spark, summary_path, f"{DAY_SUMMARY}, loaded_at timestamp_ntz")
+    summary = StoredTable(live.log.spark, summary_path, DAY_SUMMARY)
+    position = f"loads of {live.dataset}.{live.table} totalled before"
+    cut_off = parse_moment(summary.progress.get(position, datetime.min))
+    loaded_at = F.col("loaded_at")
+    arrivals = costs.where(loaded_at >= moment_literal(cut_off))
     if loaded_before is not None:
-        costs = costs.where(F.col("loaded_at") < moment_literal(parse_moment(loaded_before)))
-    position = f"loads of {live.dataset}.{live.table} processed through"
-    _add_arrivals(summary, _loaded_after(costs, summary.progress.get(position)), position)
-
-    summarised, logged = summary.progress.get(position), live.log.progress.get(position)
-    if summarised != logged:
-        totals = summary.read()
-        changes = _loaded_after(totals, logged)
-        live.update(totals, changes, log_time(run_time), {position: summarised})
-
-
-def _add_arrivals(summary: StoredTable, arrivals: DataFrame, position: str) -> None:
-    last_load = F.max("loaded_at").alias("loaded_at")
-    with cached(day_summary(arrivals, [], last_load)) as additions:
-        reached = additions.agg(last_load).first().loaded_at
-        if reached is not None:
-            summary.rewrite(
-                None,
-                lambda stored: stored.unionByName(additions)
-                .groupBy("data", "plataforma")
-                .agg(total("total_custo").alias("total_custo"), last_load),
-                {position: str(reached)},
-            )
-
-
-def _loaded_after(rows: DataFrame, position: str | None) -> DataFrame:
-    if position is None:
-        return rows
-    return rows.where(F.col("loaded_at") > moment_literal(parse_moment(position)))
+        arrivals = arrivals.where(loaded_at < moment_literal(parse_moment(loaded_before)))
+    last_load = arrivals.agg(F.max(loaded_at)).first()[0]
+    if last_load is None:
+        return
+    next_cut_off = max(cut_off, min(last_load, parse_moment(run_time)) - lag)
+    progress = {position: str(next_cut_off)}
+
+    marked = arrivals.withColumn("is_settled", loaded_at < moment_literal(next_cut_off))
+    with cached(day_summary(marked, ["is_settled"])) as additions:
+        totals = _added_up(summary.read(), additions)
+        is_in_step = live.log.progress.get(position, "") >= str(cut_off)
+        # The cut-off moves last, so that a stopped refresh finds the same changes again.
+        live.update(totals, additions if is_in_step else totals, log_time(run_time), progress)
+        if next_cut_off > cut_off:
+            summary.overwrite(_added_up(summary.read(), additions.where("is_settled")), progress)
+
+
+def _added_up(totals: DataFrame, additions: DataFrame) -> DataFrame:
+    both = totals.unionByName(additions.select(*totals.columns))
+    return both.groupBy("data", "plataforma").agg(total("total_custo").alias("total_custo"))

@@ -12,7 +12,7 @@ from factwatch.operators.line_checks import (
     unlisted_spend,
     unplanned_spend,
 )
-from factwatch.plans.loads import load_exports, store_latest_lines, validate_lines
+from factwatch.plans.loads import load_exports, release_costs, store_latest_lines, validate_lines
 from factwatch.queries import sql
 from factwatch.queries.season import COST_TABLE, SEASON
 from factwatch.sources.exports import LINE_KEY, LOADED
@@ -138,6 +138,21 @@ LINE_VALIDATION_SQL = f"""
 """
 
 
+def gated_cost_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the cost rows whose day passes and hold back the others. Returns all, as stored."""
+    costs = read_table(spark, data_dir, COST_TABLE)
+    return release_costs(costs, work_folder(spark, "gated")).read()
+
+
+GATED_COST_RELEASE_SQL = f"""
+    WITH {sql.CHECKED}, {sql.day_over_day("source_id, plataforma")}
+    SELECT ad_costs.*, status,
+        CASE WHEN status = 'OK' THEN 'released' WHEN status <> 'OK' THEN 'held'
+            ELSE 'unchecked' END AS outcome
+    FROM ad_costs LEFT JOIN compared USING (source_id, plataforma, data)
+"""
+
+
 def latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table without double loads and superseded costs, and return it."""
     costs = read_table(spark, data_dir, COST_TABLE)

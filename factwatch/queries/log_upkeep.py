@@ -1,5 +1,6 @@
 """The stored log: reporting it, gating on it, merging into it and repairing it."""
 
+import uuid
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from factwatch.errors import AlertError
 from factwatch.functions.status import is_alert
 from factwatch.operators.alerts import rows_at_fault, rows_of_day
 from factwatch.operators.log_merge import merge_preview
-from factwatch.plans.gates import require_no_alerts
+from factwatch.plans.gates import read_evidence, require_no_alerts
 from factwatch.plans.log_table import compact_log, merge_staged
 from factwatch.queries import sql
 from factwatch.queries.season import log_with_history
 from factwatch.sources.tables import read_table, read_tables
-from factwatch.sources.workspace import work_folder
+from factwatch.sources.workspace import materialize, work_folder
 
 _NEWEST_STAGED = f"""
     staged AS (
@@ -42,6 +43,21 @@ def alert_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_GATE_SQL = "SELECT * FROM qa_log WHERE data = '2024-12-10' AND status <> 'OK'"
 
 
+def gate_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gate for 10 December 2024. Returns the evidence that it stored, also if it fails."""
+    path, day = work_folder(spark, "evidence"), "2024-12-10"
+    with suppress(AlertError):
+        require_no_alerts(read_table(spark, data_dir, "qa_log"), day, path)
+    return read_evidence(spark, path, day)
+
+
+GATE_EVIDENCE_SQL = f"""
+    SELECT {sql.LOG_COLUMNS}, coalesce(status <> 'OK', false) AS is_alert,
+        count(*) OVER () AS n_rows, count(*) FILTER (status <> 'OK') OVER () AS n_alerts
+    FROM qa_log WHERE data = '2024-12-10'
+"""
+
+
 def latest_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the log's latest day, which a gate without a date looks at, with `is_alert`."""
     latest = rows_of_day(read_table(spark, data_dir, "qa_log"))
@@ -64,6 +80,37 @@ def log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_UPSERT_SQL = f"WITH {_NEWEST_STAGED} {sql.merged_log('staged')}"
 
 
+def named_log_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's days as plain SQL reads them by name, after the import and after a merge."""
+    log = log_with_history(spark, data_dir)
+    name = log.publish(f"qa_log_{uuid.uuid4().hex}")
+
+    def reading(stage: str) -> DataFrame:
+        return spark.sql(f"""
+            SELECT '{stage}' AS stage, data, count(*) AS n_rows,
+                count_if(status <> 'OK') AS n_alerts, max(created_at) AS last_created_at
+            FROM {name} GROUP BY data
+        """)
+
+    try:
+        imported = materialize(reading("imported"), "reading")
+        merge_staged(log, read_table(spark, data_dir, "qa_log_staged"))
+        return imported.union(reading("merged"))
+    finally:
+        spark.sql(f"DROP VIEW {name}")
+
+
+NAMED_LOG_SQL_SQL = f"""
+    SELECT stage, data, count(*) AS n_rows, count(*) FILTER (status <> 'OK') AS n_alerts,
+        max(created_at) AS last_created_at
+    FROM (
+        SELECT 'imported' AS stage, * FROM qa_log
+        UNION ALL BY NAME SELECT 'merged' AS stage, * FROM ({LOG_UPSERT_SQL})
+    )
+    GROUP BY ALL
+"""
+
+
 def log_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per handed-over key, whether the merge would insert, update or change nothing."""
     return merge_preview(*read_tables(spark, data_dir, "qa_log", "qa_log_staged"))

@@ -1,5 +1,7 @@
 """The streaming jobs, each run until it has caught up with its table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.functions.amounts import with_doubles
@@ -114,7 +116,7 @@ STREAM_FEED_SILENCES_SQL = f"""
 
 def stream_intraday_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a campaign's running spend of a day first passed 150% of the day before."""
-    costs = read_table(spark, data_dir, COST_TABLE)
+    costs = partial(read_table, spark, data_dir, COST_TABLE)
     job = intraday_overruns(_ticks(spark, data_dir), costs, work_folder(spark, "overruns"))
     return with_doubles(job.catch_up())
 

@@ -1,7 +1,5 @@
 """A log that lives in the catalog, where dashboards and SQL users can query it by name."""
 
-from collections.abc import Collection
-from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -31,10 +29,6 @@ class CatalogLog:
         """All rows, in the log's layout."""
         return conform(with_log_names(self.spark.table(self.name)), LOG)
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days."""
-        return self.read().where(F.col("data").isin([str(day) for day in days]))
-
     def merge(self, rows: DataFrame) -> None:
         """Upsert log rows that have distinct keys, in one transaction. They are read twice."""
         first, last = rows.agg(F.min("data"), F.max("data")).first()

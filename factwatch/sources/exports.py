@@ -1,6 +1,6 @@
 """Export files: one JSON object per line, read against a declared schema."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import is_unreadable, text_amount
@@ -24,13 +24,23 @@ _STRICT_JSON = {
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name`, `line_no` and `raw_line` of every line of the text files at the path.
 
-    Each file is read as one value to number its lines, which suits exports of some thousand lines.
+    The name is the file's full path, so equally named files in two folders are different files.
+    Lines are numbered within the blocks that Spark reads, so a file may be of any size.
     """
-    files = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    line_no = (F.col("pos").cast("long") + 1).alias("line_no")
-    numbered = files.select("_metadata.file_name", F.posexplode(lines).alias("pos", "raw_line"))
-    return numbered.select("file_name", line_no, "raw_line")
+    block = ["file_name", "block_start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
+    )
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block_start"))
+    offsets = lines.groupBy(*block).count().withColumn("skipped", so_far - F.col("count"))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("place"))
+    return (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .join(offsets, block)
+        .select("file_name", (F.col("skipped") + in_block).alias("line_no"), "raw_line")
+    )
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

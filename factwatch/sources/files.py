@@ -28,6 +28,10 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def address(self, name: str) -> str:
+        """The full address of an entry, which means the same in every session."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._locate(name))

@@ -1,25 +1,23 @@
-"""Parquet tables that jobs keep between runs and can change safely.
+"""Parquet tables that a stopped job cannot leave half changed.
 
-Overwriting Parquet in place deletes before it writes, so a job that stops midway loses rows.
-Here Spark always writes to a fresh folder, and one small file then says which folders are
-current. A change is therefore seen whole or not at all, together with the job's progress:
+Overwriting Parquet in place deletes before it writes. Here Spark always writes to a fresh folder,
+and a small pointer file then names the current folders together with the job's progress:
 
-    <table>/data/<write>/_part=<partition>/*.parquet
-    <table>/versions/0000000007.json
+    <table>/rows/write=<id>/by_<column>=<value>/*.parquet
+    <table>/pointer/0000000007.json
 
-Nothing is ever deleted. `superseded_paths` tells a retention job what it may remove.
+Everything else is Spark's: the columns are those of the files, and a filter on the partition column
+skips folders. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from datetime import date
-from urllib.parse import unquote
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,36 +27,29 @@ from factwatch.errors import ConcurrentWriteError, ParameterError, SchemaError
 from factwatch.sources.files import Folder
 from factwatch.sources.schemas import as_struct, conform
 
-# Ways to partition a table by its `data` column. Months keep files large; days keep the rewrite
-# of one day small, which pays once a day of the table fills a file by itself.
-BY_MONTH = "month"
-BY_DAY = "day"
+BY_DAY = "data"
 
-_PART = "_part"
-_WHOLE = "all"
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-_logger = logging.getLogger(__name__)
+# Spark's name for the partition of nulls. It also takes the texts that would not survive as the
+# name of a folder, which are all but dates and plain words.
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+_NAMEABLE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[a-z]{1,32})\z"
 
 Progress = Mapping[str, str | int | bool]
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table; number 0 stands for a table that was never written."""
+class Pointer(NamedTuple):
+    """The folders that hold a table's rows; number 0 stands for a table never written."""
 
-    number: int = 0
-    schema: str | None = None
-    partition_by: str | None = None
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
-    progress: Progress = field(default_factory=dict)
+    number: int
+    folders: list[str]
+    progress: Progress
 
 
 class StoredTable:
-    """A table at `path`, created by its first write.
+    """A table at `path`, created by its first write. An existing one needs nothing but its path.
 
-    `partition_by` is `BY_MONTH`, `BY_DAY`, the name of a column with few values, or None. An
-    existing table keeps the partitioning it was created with and can be opened without a schema.
+    `partition_by` names a column of dates, integers or plain words. Its rows are gathered by it
+    before they are written, unless it has so `few_values` that each task can write all of them.
     """
 
     def __init__(
@@ -67,63 +58,79 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         partition_by: str | None = None,
+        few_values: bool = False,
     ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        stored = self.version()
-        if schema is None and not stored.number:
+        self.spark, self.folder, self.few_values = spark, Folder(spark, path), few_values
+        self.path, self.partition_by = self.folder.path, partition_by
+        if folders := self.pointer().folders:
+            self.schema = spark.read.parquet(f"{self.path}/rows/{folders[0]}").schema
+            self.partition_by = folders[0].partition("/by_")[2].partition("=")[0] or None
+        elif schema is None:
             raise ParameterError(f"there is no stored table at {path}")
-        if not stored.number and set(self.folder.names("")) - {"data", "versions"}:
+        elif set(self.folder.names("")) - {"rows", "pointer"}:
             raise ParameterError(f"{path} holds other files; a stored table needs its own folder")
-        self.schema = as_struct(stored.schema or schema)
+        else:
+            self.schema = as_struct(schema)
         if schema is not None and as_struct(schema).simpleString() != self.schema.simpleString():
-            raise SchemaError(f"the table at {path} has other columns: {stored.schema}")
-        self.partition_by = stored.partition_by if stored.number else partition_by
-
-    @property
-    def path(self) -> str:
-        """The table's folder."""
-        return self.folder.path
+            raise SchemaError(f"the table at {path} has other columns: {self.schema.toDDL()}")
 
     @property
     def progress(self) -> Progress:
         """What jobs have recorded along with their writes."""
-        return self.version().progress
-
-    def version(self) -> Version:
-        """The latest published state."""
-        return _latest_version(self.folder)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Later writes do not change them."""
-        return _scan(self, self.version().folders, partitions)
-
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The current rows of some days."""
-        return self.read(self._partitions_of_days(days)).where(self._is_on(days))
+        return self.pointer().progress
+
+    def pointer(self) -> Pointer:
+        """The latest pointer."""
+        return _read_pointer(self.folder)
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The current rows: all, or those of the partitions with these values."""
+        return self.read_folders(_among(self.pointer().folders, partitions))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders, with the partition column taken from the folders' names."""
+        scans = []
+        if unnamed := _among(folders, [UNNAMED]):
+            scans.append(self.spark.read.schema(self.schema).parquet(*self._paths(unnamed)))
+        if named := sorted(set(folders) - set(unnamed)):
+            name, label = self.partition_by, f"by_{self.partition_by}"
+            labelled = StructType([*self.schema]).add(label, self.schema[name].dataType)
+            reader = self.spark.read.schema(labelled).option("basePath", f"{self.path}/rows")
+            rows = reader.parquet(*self._paths(named)).withColumn(name, F.col(label))
+            scans.append(rows.drop("write", label))
+        if scans:
+            return reduce(DataFrame.union, scans)
+        # Unlike an empty file scan, this lets Spark drop every join and union with it.
+        no_row = F.lit(None).cast(self.schema).alias("row")
+        return self.spark.range(0).select(no_row).select("row.*").where(F.lit(False))
 
     def partition(self) -> Column:
-        """The name of the partition in which a row belongs."""
-        return F.coalesce(_partition_value(self.partition_by).cast("string"), F.lit(_NO_VALUE))
+        """The value that names the partition of a row."""
+        if self.partition_by is None:
+            return F.lit(UNNAMED)
+        value = F.col(self.partition_by)
+        if isinstance(self.schema[self.partition_by].dataType, StringType):
+            value = F.when(value.rlike(_NAMEABLE), value)
+        return F.coalesce(value.cast("string"), F.lit(UNNAMED))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions in which these rows belong."""
-        stored = set(self.version().folders)
+        stored = set(map(_value, self.pointer().folders))
         if not stored or self.partition_by is None:
             return stored
         return stored & {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not yet in their partition; null counts as one value."""
-        stored = self.read(self.partitions_of(rows)).select(*keys)
-        return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-
     @contextmanager
     def update(self, progress: Progress | None = None) -> Iterator[Update]:
-        """Changes that are published together when the block ends, and not at all if it fails."""
-        update = Update(self)
+        """Changes that become current together when the block ends, and not at all if it fails."""
+        base = self.pointer()
+        update = Update(self, base.folders)
         yield update
-        update.publish(progress or {})
+        moved = Pointer(base.number + 1, update.folders(), {**base.progress, **(progress or {})})
+        if (moved.folders, moved.progress) != (base.folders, base.progress):
+            name = f"pointer/{moved.number:010d}.json"
+            if not self.folder.publish_text(name, json.dumps(moved._asdict(), indent=1)):
+                raise ConcurrentWriteError(f"{self.path} was changed by another job; run again")
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows."""
@@ -137,7 +144,7 @@ class StoredTable:
 
     def rewrite(
         self,
-        partitions: Collection[str] | None,
+        partitions: Collection | None,
         change: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
@@ -145,144 +152,80 @@ class StoredTable:
         with self.update(progress) as update:
             update.replace(partitions, change(update.stored(partitions)))
 
-    def replace_days(
-        self, days: Collection[date], rows: DataFrame, scope: Column | None = None
-    ) -> None:
-        """Replace the rows of some days, also of those for which there is no new row.
-
-        With a `scope`, only stored rows that meet this condition are replaced.
-        """
-        is_replaced = self._is_on(days) if scope is None else self._is_on(days) & scope
-        with self.update() as update:
-            replaced = update.stored(self._partitions_of_days(days)).where(is_replaced)
-            partitions = self.partitions_of(replaced)
-            kept = update.stored(partitions).where(~is_replaced.eqNullSafe(True))
-            update.replace(partitions, kept.union(conform(rows, self.schema)))
-
-    def defragment(self) -> None:
-        """Rewrite the partitions that several writes have added to, each into few files."""
-        scattered = [name for name, folders in self.version().folders.items() if len(folders) > 1]
-
-        def gathered(stored: DataFrame) -> DataFrame:
-            return stored.withColumn(_PART, self.partition()).hint("rebalance", _PART)
-
-        if scattered:
-            self.rewrite(scattered, gathered)
-
-    def superseded_paths(self) -> list[str]:
-        """Folders and files that the current version does not use. Ask while no job is writing."""
-        current = self.version()
-        used = {folder for folders in current.folders.values() for folder in folders}
-        used.add(_version_file(current))
-        written = [
-            folder
-            for write in self.folder.names("data")
-            for (folder,) in _partition_folders(self.folder, f"data/{write}").values()
-        ]
-        published = [f"versions/{name}" for name in self.folder.names("versions")]
-        return [f"{self.path}/{name}" for name in sorted({*written, *published} - used)]
-
-    def _partitions_of_days(self, days: Iterable[date]) -> set[str] | None:
-        if self.partition_by == BY_MONTH:
-            return {str(day.replace(day=1)) for day in days}
-        return {str(day) for day in days} if self.partition_by == BY_DAY else None
-
-    def _is_on(self, days: Iterable[date]) -> Column:
-        is_text = isinstance(self.schema["data"].dataType, StringType)
-        return F.col("data").isin([str(day) if is_text else day for day in days])
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self.path}/rows/{folder}" for folder in folders]
 
 
 class Update:
-    """Unpublished changes to the version of a table that was current when they began."""
+    """Folders that are written, and folders to be given up, before the pointer moves."""
 
-    def __init__(self, table: StoredTable) -> None:
-        self._table, self._base = table, table.version()
-        self._kept = dict(self._base.folders)
-        self._added: dict[str, list[str]] = {}
+    def __init__(self, table: StoredTable, folders: list[str]) -> None:
+        self._table, self._stored, self._kept, self._added = table, folders, folders, []
 
     @property
     def extended_partitions(self) -> set[str]:
         """The partitions that hold both stored rows and added ones."""
-        return self._kept.keys() & self._added.keys()
+        return set(map(_value, self._kept)) & set(map(_value, self._added))
 
-    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def stored(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of some partitions, or of all, as they were before this update."""
-        return _scan(self._table, self._base.folders, partitions)
+        return self._table.read_folders(_among(self._stored, partitions))
+
+    def added(self) -> DataFrame:
+        """The rows written so far, as read from their files."""
+        return self._table.read_folders(self._added)
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Write rows next to the stored ones, and return them as read from their files."""
-        table, write = self._table, f"data/{uuid.uuid4().hex}"
-        rows = conform(rows, table.schema)
+    def add(self, rows: DataFrame) -> None:
+        """Write rows next to the stored ones."""
+        table, rows = self._table, conform(rows, self._table.schema)
+        write, label = _fresh_folder(), f"by_{table.partition_by}"
         if table.partition_by is None:
-            rows.write.parquet(f"{table.path}/{write}/{_PART}={_WHOLE}")
-        else:
-            rows = rows.withColumn(_PART, _partition_value(table.partition_by))
-            # Few files for a small day, while adaptive execution splits a large one.
-            rows = rows.hint("rebalance", _PART) if table.partition_by == BY_DAY else rows
-            rows.write.partitionBy(_PART).parquet(f"{table.path}/{write}")
-        written = _partition_folders(table.folder, write)
-        self._added = _joined(self._added, written)
-        return _scan(table, written)
-
-    def replace(self, partitions: Collection[str] | None, rows: DataFrame) -> None:
-        """Drop the stored rows of some partitions, or of all, and add these rows."""
-        for partition in self._base.folders if partitions is None else partitions:
-            self._kept.pop(partition, None)
+            rows.write.parquet(f"{table.path}/rows/{write}")
+            self._added.append(write)
+            return
+        rows = rows.withColumn(label, table.partition())
+        rows = rows if table.few_values else rows.hint("rebalance", label)
+        rows.write.partitionBy(label).parquet(f"{table.path}/rows/{write}")
+        names = sorted(table.folder.names(f"rows/{write}"))
+        self._added += [f"{write}/{name}" for name in names if name.startswith(label)]
+
+    def replace(self, partitions: Collection | None, rows: DataFrame) -> None:
+        """Give up the stored rows of some partitions, or of all, and add these rows."""
+        self._kept = sorted(set(self._kept) - set(_among(self._kept, partitions)))
         self.add(rows)
 
-    def publish(self, progress: Progress) -> None:
-        """Make the changes the table's next version, unless another job has done so first."""
-        table = self._table
-        version = Version(
-            self._base.number + 1,
-            table.schema.toDDL(),
-            table.partition_by,
-            _joined(self._kept, self._added),
-            {**self._base.progress, **progress},
-        )
-        text = json.dumps(asdict(version), indent=1)
-        if not table.folder.publish_text(_version_file(version), text):
-            raise ConcurrentWriteError(f"{table.path} was changed by another job; run again")
-        _logger.info("published version %d of %s", version.number, table.path)
+    def folders(self) -> list[str]:
+        """The table's next folders. Without any rows, an empty file still tells its columns."""
+        if self._kept or self._added:
+            return sorted(self._kept + self._added)
+        table, folder = self._table, _fresh_folder()
+        folder += f"/by_{table.partition_by}={UNNAMED}" if table.partition_by else ""
+        self.added().write.parquet(f"{table.path}/rows/{folder}")
+        return [folder]
 
 
 def is_stored_table(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table has been published at the path."""
-    return _latest_version(Folder(spark, path)).number > 0
-
-
-def _version_file(version: Version) -> str:
-    return f"versions/{version.number:010d}.json"
-
-
-def _latest_version(folder: Folder) -> Version:
-    name = folder.last_name("versions/*.json")
-    return Version(**json.loads(folder.read_text(f"versions/{name}"))) if name else Version()
+    """Whether a stored table has been written at the path."""
+    return _read_pointer(Folder(spark, path)).number > 0
 
 
-def _partition_value(partition_by: str | None) -> Column:
-    if partition_by in (BY_MONTH, BY_DAY):
-        day = F.col("data").try_cast("date")
-        return F.trunc(day, "month") if partition_by == BY_MONTH else day
-    return F.lit(_WHOLE) if partition_by is None else F.col(partition_by)
+def _read_pointer(folder: Folder) -> Pointer:
+    name = folder.last_name("pointer/*.json")
+    if name is None:
+        return Pointer(0, [], {})
+    return Pointer(**json.loads(folder.read_text(f"pointer/{name}")))
 
 
-def _partition_folders(folder: Folder, write: str) -> dict[str, list[str]]:
-    names = (name for name in folder.names(write) if name.startswith(f"{_PART}="))
-    return {unquote(name.partition("=")[2]): [f"{write}/{name}"] for name in sorted(names)}
+def _fresh_folder() -> str:
+    return f"write=w{uuid.uuid4().hex}"
 
 
-def _joined(old: Mapping[str, list[str]], new: Mapping[str, list[str]]) -> dict[str, list[str]]:
-    return {name: [*old.get(name, []), *new.get(name, [])] for name in sorted({*old, *new})}
+def _value(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2] or UNNAMED
 
 
-def _scan(
-    table: StoredTable, folders: Mapping[str, list[str]], partitions: Collection[str] | None = None
-) -> DataFrame:
-    wanted = folders if partitions is None else sorted(folders.keys() & set(partitions))
-    paths = [f"{table.path}/{folder}" for partition in wanted for folder in folders[partition]]
-    if paths:
-        return table.spark.read.schema(table.schema).parquet(*paths)
-    # Unlike an empty file scan, this lets Spark drop every join and union with it from the plan.
-    no_row = F.lit(None).cast(table.schema).alias("row")
-    return table.spark.range(0).select(no_row).select("row.*").where(F.lit(False))
+def _among(folders: list[str], partitions: Collection | None) -> list[str]:
+    if partitions is None:
+        return folders
+    values = set(map(str, partitions))
+    return [folder for folder in folders if _value(folder) in values]

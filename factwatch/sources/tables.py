@@ -48,6 +48,13 @@ def read_location(spark: SparkSession, location: str) -> DataFrame:
         raise
 
 
+def read_afresh(spark: SparkSession, location: str) -> DataFrame:
+    """As `read_location`, but never from the file list that the catalog has cached."""
+    if not is_path(location) and spark.catalog.tableExists(location):
+        spark.catalog.refreshTable(location)
+    return read_location(spark, location)
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

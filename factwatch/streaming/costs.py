@@ -11,13 +11,19 @@ from factwatch.operators.totals import day_summary
 from factwatch.plans.loads import TABLE_TOTALS
 from factwatch.plans.refresh import DAY_SUMMARY, LiveLog
 from factwatch.sources.facts import dated_rows, with_amount
-from factwatch.sources.stored import BY_MONTH, StoredTable
+from factwatch.sources.stored import BY_DAY, StoredTable
 from factwatch.sources.workspace import cached
 from factwatch.streaming.job import StreamJob, batch_mark, has_batch
 
 _GROUP = ["source_id", "data", "plataforma"]
 _LINE = "source_id bigint, data date, plataforma string, amount decimal(18,6)"
-_LINE_VERSIONS = f"line_id bigint, loaded_at timestamp_ntz, {_LINE}, replaced struct<{_LINE}>"
+_LINE_VERSIONS = f"""
+    line_id bigint, id_block bigint, loaded_at timestamp_ntz, {_LINE}, replaced struct<{_LINE}>
+"""
+
+# Runs of 2 ** 18 consecutive line ids are dealt out to this many blocks of the stored versions.
+_RUN_BITS = 18
+_ID_BLOCKS = 1024
 
 
 def live_monitor(costs: DataFrame, live: LiveLog, folder: str) -> StreamJob:
@@ -44,31 +50,35 @@ def live_totals(costs: DataFrame, folder: str) -> StreamJob:
     """Keep totals per table, day and platform in which only a line's latest delivery counts.
 
     A newer delivery is added to its group and the one it replaces is subtracted from its own, so
-    a micro-batch never totals old lines again.
+    a micro-batch never totals old lines again. It reads the versions in its own blocks of ids, and
+    rewrites the totals of the days that change.
     """
-    versions = StoredTable(costs.sparkSession, f"{folder}/versions", _LINE_VERSIONS)
-    totals = StoredTable(costs.sparkSession, f"{folder}/totals", TABLE_TOTALS, BY_MONTH)
+    versions = StoredTable(costs.sparkSession, f"{folder}/versions", _LINE_VERSIONS, "id_block")
+    totals = StoredTable(costs.sparkSession, f"{folder}/totals", TABLE_TOTALS, BY_DAY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The versions are published last, so a repeated batch finds the same replacements.
         with versions.update() as update:
-            replacements = update.add(_replacements(with_amount(batch), versions))
+            update.add(_replacements(with_amount(batch), versions))
             if not has_batch(totals, batch_id):
-                changes = _total_changes(replacements)
+                changes = _total_changes(update.added())
                 totals.rewrite(
                     totals.partitions_of(changes),
                     lambda stored: _added_up(stored.unionByName(changes)),
                     batch_mark(batch_id),
                 )
 
-    stream = costs.select("line_id", "loaded_at", *_GROUP, "custo")
+    id_block = F.pmod(F.shiftright("line_id", _RUN_BITS), F.lit(_ID_BLOCKS)).alias("id_block")
+    stream = costs.select("line_id", id_block, "loaded_at", *_GROUP, "custo")
     return StreamJob(stream, apply_batch, folder, totals)
 
 
 def _replacements(batch: DataFrame, versions: StoredTable) -> DataFrame:
     """The deliveries that are now their line's latest, each with the version that it `replaced`."""
-    arrivals = latest_deliveries(batch.select("line_id", "loaded_at", *_GROUP, "amount"))
-    known = latest_deliveries(_versions_of(batch, versions)).select(
+    arrivals = latest_deliveries(batch.drop("custo"))
+    nearby = versions.read(versions.partitions_of(batch))
+    earlier = nearby.join(batch.select("line_id").distinct(), "line_id", "left_semi")
+    known = latest_deliveries(earlier).select(
         "line_id",
         F.col("loaded_at").alias("stored_at"),
         F.struct(*_GROUP, "amount").alias("replaced"),
@@ -77,17 +87,6 @@ def _replacements(batch: DataFrame, versions: StoredTable) -> DataFrame:
     return arrivals.join(known, "line_id", "left").where(is_newer).drop("stored_at")
 
 
-def _versions_of(batch: DataFrame, versions: StoredTable) -> DataFrame:
-    """The stored versions of a batch's lines, so that all others are never grouped."""
-    stored = versions.read().drop("replaced")
-    if not versions.version().folders:
-        return stored
-    # Line ids grow with time, so their range skips most of the stored files.
-    lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
-    in_range = stored.where(F.col("line_id").between(lowest, highest))
-    return in_range.join(batch.select("line_id").distinct(), "line_id", "left_semi")
-
-
 def _total_changes(replacements: DataFrame) -> DataFrame:
     """What each line adds to a group or takes from one, in the layout of the totals."""
 

@@ -9,7 +9,7 @@ from factwatch.operators.skew import over_all_cores
 from factwatch.operators.totals import with_previous_day, with_status
 from factwatch.plans.loads import open_export_quarantine
 from factwatch.sources.exports import loaded_lines, parse_export_lines, refused_lines
-from factwatch.sources.stored import BY_MONTH, StoredTable
+from factwatch.sources.stored import BY_DAY, StoredTable
 from factwatch.sources.workspace import cached
 from factwatch.streaming.job import StreamJob, batch_mark, has_batch
 
@@ -28,7 +28,7 @@ def live_export_check(lines: DataFrame, folder: str) -> StreamJob:
     """
     spark = lines.sparkSession
     quarantine = open_export_quarantine(spark, f"{folder}/quarantine")
-    file_totals = StoredTable(spark, f"{folder}/file_totals", _FILE_TOTALS, BY_MONTH)
+    file_totals = StoredTable(spark, f"{folder}/file_totals", _FILE_TOTALS, BY_DAY)
     statuses = StoredTable(spark, f"{folder}/statuses", _STATUSES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

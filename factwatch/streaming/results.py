@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.operators.alerts import rows_at_fault
-from factwatch.operators.log_merge import key_fault, newest_per_key, timely_rows
-from factwatch.plans.log_table import merge_results
+from factwatch.operators.log_merge import key_fault, newest_per_key
+from factwatch.plans.log_table import merge_unless_outdated
+from factwatch.plans.repeatable import unseen
 from factwatch.sources.schemas import LOG, LOG_KEY, conform
-from factwatch.sources.stored import BY_MONTH, StoredTable
+from factwatch.sources.stored import BY_DAY, StoredTable
 from factwatch.sources.workspace import cached
 from factwatch.streaming.job import StreamJob, batch_mark, has_batch
 
@@ -32,7 +33,7 @@ def live_log_merge(staged: DataFrame, log: StoredTable, folder: str) -> StreamJo
             rejected = batch.where(~is_usable).withColumn("reason", key_fault())
             quarantine.append(rejected, batch_mark(batch_id))
         with cached(newest_per_key(batch.where(is_usable))) as arrivals:
-            merge_results(log, timely_rows(log.read(log.partitions_of(arrivals)), arrivals))
+            merge_unless_outdated(log, arrivals)
 
     return StreamJob(conform(staged, LOG), apply_batch, folder, log)
 
@@ -42,12 +43,12 @@ def alert_outbox(staged: DataFrame, folder: str) -> StreamJob:
 
     Sending is left to whoever reads the outbox. A later OK withdraws nothing.
     """
-    outbox = StoredTable(staged.sparkSession, f"{folder}/outbox", _OUTBOX, BY_MONTH)
+    outbox = StoredTable(staged.sparkSession, f"{folder}/outbox", _OUTBOX, BY_DAY)
     platform = F.coalesce("plataforma", F.lit("no platform"))
     message = F.format_string(_MESSAGE, "status", "dataset", "tabela", platform, "data")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as alerts:
-            outbox.append(outbox.unseen(alerts, _ALERT_KEY).withColumn("message", message))
+            outbox.append(unseen(outbox, alerts, _ALERT_KEY).withColumn("message", message))
 
     return StreamJob(rows_at_fault(staged).select(*_ALERT_KEY), apply_batch, folder, outbox)

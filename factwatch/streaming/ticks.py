@@ -1,23 +1,28 @@
 """Streams of intraday spend ticks: hourly spend, silent feeds and overruns.
 
 Ticks are delivered at least once and in any order. Copies share their time, so a new tick is
-compared only with the stored ticks of its own day.
+compared only with the stored ticks of its own partition.
 """
 
-from datetime import timedelta
+import hashlib
+import uuid
+from collections.abc import Callable
+from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import total
 from factwatch.functions.dates import hour_start, local_date
+from factwatch.functions.periods import ONE_DAY
 from factwatch.functions.status import STANDARD_LIMITS
 from factwatch.operators.cost_checks import campaign_totals
 from factwatch.operators.intraday import first_crossings
 from factwatch.operators.totals import with_previous_day, with_status
+from factwatch.plans.repeatable import unseen
 from factwatch.sources.facts import checked_ticks
-from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
+from factwatch.sources.stored import BY_DAY, StoredTable, Update
 from factwatch.sources.workspace import cached
 from factwatch.streaming.job import StreamJob, batch_mark, days_of, has_batch
 
@@ -29,32 +34,38 @@ _SILENCES = """
     plataforma string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_seconds bigint
 """
 _CAMPAIGN_TICKS = """
-    tick_id bigint, campaign_id bigint, data date, ts timestamp_ntz, amount decimal(18,6)
+    tick_id bigint, campaign_id bigint, data date, ts timestamp_ntz, amount decimal(18,6), slot int
 """
+_CAMPAIGN_TOTALS = "campaign_id bigint, data date, total_custo decimal(28,6)"
 _OVERRUNS = """
     campaign_id bigint, data date, crossed_at timestamp_ntz,
     running_total decimal(28,6), previous_total decimal(28,6)
 """
 
+_CAMPAIGN_DAY = ["campaign_id", "data"]
+
+# The stored ticks of one day are split by campaign into this many slots.
+_SLOTS_PER_DAY = 8
+
 
 def hourly_spend(ticks: DataFrame, folder: str) -> StreamJob:
     """Keep each platform's spend per UTC hour, judged against that hour of the day before."""
-    seen = StoredTable(ticks.sparkSession, f"{folder}/seen", "tick_id bigint, data date", BY_DAY)
+    seen = StoredTable(ticks.sparkSession, f"{folder}/seen", "tick_id bigint, hour int", "hour")
     hours = StoredTable(ticks.sparkSession, f"{folder}/hours", _HOURS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrivals:
-            # The ids are written last, so a repeated batch finds the same ticks to be new.
-            new = seen.unseen(arrivals, ["tick_id"])
-            if not has_batch(hours, batch_id):
-                hours.rewrite(None, lambda stored: _with_ticks(stored, new), batch_mark(batch_id))
-            seen.append(new)
+        # The ids become current last, so a repeated batch finds the same ticks to be new.
+        with seen.update() as update, cached(batch.distinct()) as arrivals:
+            with cached(unseen(seen, arrivals, ["tick_id"])) as new:
+                update.add(new)
+                if not has_batch(hours, batch_id):
+                    hours.overwrite(_with_ticks(hours.read(), new), batch_mark(batch_id))
 
     moment = F.col("ts")
     stream = checked_ticks(ticks).select(
         "tick_id",
         "plataforma",
-        moment.cast("date").alias("data"),
+        (24 * F.unix_date(moment.cast("date")) + F.hour(moment)).alias("hour"),
         hour_start(moment).alias("hour_start"),
         "amount",
     )
@@ -93,35 +104,71 @@ def feed_silences(
 
 def intraday_overruns(
     ticks: DataFrame,
-    costs: DataFrame,
+    read_costs: Callable[[], DataFrame],
     folder: str,
     high_percent: int | Decimal = STANDARD_LIMITS.high_percent,
 ) -> StreamJob:
     """Keep a warning for each campaign and local day whose running spend passed the high limit.
 
-    The limit refers to the campaign's total in `costs` on the day before. A late tick or refund
-    can move or cancel a crossing, so the days that a micro-batch touches are judged again.
+    The limit refers to the campaign's total on the day before, in the table that `read_costs` opens
+    anew for each micro-batch. These totals are stored, and computed again only after the table's
+    files have changed. A late tick or refund can move or cancel a crossing, so a batch judges anew
+    the campaign days that it has ticks for, and those of its days whose limit has moved.
     """
-    seen = StoredTable(ticks.sparkSession, f"{folder}/seen", _CAMPAIGN_TICKS, BY_DAY)
-    overruns = StoredTable(ticks.sparkSession, f"{folder}/overruns", _OVERRUNS, BY_MONTH)
+    spark = ticks.sparkSession
+    seen = StoredTable(spark, f"{folder}/seen", _CAMPAIGN_TICKS, "slot")
+    limits = StoredTable(spark, f"{folder}/limits", _CAMPAIGN_TOTALS, BY_DAY)
+    overruns = StoredTable(spark, f"{folder}/overruns", _OVERRUNS, BY_DAY)
+
+    def judge(touched: DataFrame, days: set[date], totals: DataFrame) -> None:
+        nearby = seen.read(seen.partitions_of(touched.withColumn("slot", _slot())))
+        found = first_crossings(nearby.join(touched, _CAMPAIGN_DAY, "semi"), totals, high_percent)
+        overruns.rewrite(
+            days, lambda stored: stored.join(touched, _CAMPAIGN_DAY, "anti").unionByName(found)
+        )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrivals:
-            days = days_of(arrivals)
-            seen.append(seen.unseen(arrivals, ["tick_id"]))
-        days_before = costs.where(F.col("data").isin([F.date_sub(F.lit(day), 1) for day in days]))
-        totals = campaign_totals(days_before)
-        overruns.replace_days(days, first_crossings(seen.read_days(days), totals, high_percent))
+            seen.append(unseen(seen, arrivals, ["tick_id"]))
+            days, costs = days_of(arrivals), read_costs()
+            files, totalled_from = _files_digest(costs), limits.progress
+            eves = {day - ONE_DAY for day in days}
+            stale = {eve for eve in eves if totalled_from.get(str(eve)) != files}
+            # The totals become current last, so a repeated batch finds the same limits moved.
+            with limits.update({str(eve): files for eve in stale}) as update:
+                moved = _total_again(update, costs, stale)
+                with cached(arrivals.select(_CAMPAIGN_DAY).union(moved).distinct()) as touched:
+                    judge(touched, days, update.added().union(update.stored(eves - stale)))
 
     stream = (
         checked_ticks(ticks)
         .where(F.col("campaign_id").isNotNull() & F.col("amount").isNotNull())
         .withColumn("data", local_date(F.col("ts")))
+        .withColumn("slot", _slot())
         .select(*seen.schema.names)
     )
     return StreamJob(stream, apply_batch, folder, overruns)
 
 
+def _slot() -> Column:
+    part_of_day = F.pmod(F.hash("campaign_id"), F.lit(_SLOTS_PER_DAY))
+    return F.unix_date("data") * _SLOTS_PER_DAY + part_of_day
+
+
+def _files_digest(table: DataFrame) -> str:
+    """A value that changes with a table's files, and every time if Spark cannot name them."""
+    files = sorted(table.inputFiles()) or [uuid.uuid4().hex]
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
+
+def _total_again(limits: Update, costs: DataFrame, days: set[date]) -> DataFrame:
+    """Replace the campaign totals of some days, and return the campaign days whose limit moved."""
+    if days:
+        limits.replace(days, campaign_totals(costs.where(F.col("data").isin(days))))
+    old, new = limits.stored(days), limits.added()
+    return old.subtract(new).union(new.subtract(old)).select("campaign_id", F.date_add("data", 1))
+
+
 def _with_ticks(hours: DataFrame, ticks: DataFrame) -> DataFrame:
     """The hourly results after adding ticks that they do not hold yet."""
     hour = ["plataforma", "hour_start"]

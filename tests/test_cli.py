@@ -62,6 +62,7 @@ def test_daily_runs_log_and_then_alert(factwatch, stored, capsys, caplog):
     assert capsys.readouterr().err == "ERRO ENCONTRADO\n"
     assert stored("log", "data", "status") == [("2025-01-02", OK), ("2025-01-03", HIGH)]
     assert stored("log-unreadable", "custo") == ["12,30"]
+    assert stored("log-evidence", "is_alert") == [False, True]
     assert "midia.ad_costs has 1 unreadable costs in 2025-01-03..2025-01-03" in caplog.messages
     assert factwatch("gate --log ~/log") == EXIT_ALERT
     assert factwatch("gate --log ~/log --date 2025-01-02") == 0
@@ -116,18 +117,19 @@ def test_backfill_resumes_with_the_same_command(factwatch, capsys):
     assert chunks == ["stored 2025-01-01..2025-01-01", "stored 2025-01-02..2025-01-03"]
 
 
-def test_log_upkeep(factwatch, stored, capsys):
-    assert factwatch("import-log --history ~/qa_log --log ~/log --log-partitions day") == 0
+def test_log_upkeep(spark, factwatch, stored, capsys):
+    assert factwatch("import-log --history ~/qa_log --log ~/log") == 0
     assert factwatch("merge --staged ~/qa_log_staged --log ~/log --dry-run --output ~/plan") == 0
     assert (stored("plan", "action"), stored("log", "status")) == (["update"], [OK] * 3)
     assert factwatch("merge --staged ~/qa_log_staged --log ~/log") == 0
     assert factwatch("compact --log ~/log --archive ~/archive") == 0
-    assert factwatch("defragment --path ~/log") == 0
+    assert factwatch("publish-log --log ~/log --name kept_log") == 0
     assert factwatch("report --log ~/log --output ~/report") == 0
     assert stored("report", "data", "status") == [("2024-12-30", OK), ("2024-12-31", HIGH)]
     assert stored("archive", "reason") == ["repeated_key"]
-    assert factwatch("list-superseded --path ~/log") == 0
-    assert "2024-12-30" in capsys.readouterr().out
+    assert values(spark.sql("SELECT * FROM kept_log"), "status") == [HIGH, OK]
+    assert factwatch("report --log ~/log --rows 1") == 0
+    assert "2 rows in all" in capsys.readouterr().out
 
 
 def test_register_run_gates_after_logging(factwatch, stored):

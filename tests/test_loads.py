@@ -72,12 +72,41 @@ def test_loading_again_after_a_stop_doubles_nothing(spark, tmp_path, stop_before
     assert values(checked, "total_custo") == [37.5]
 
 
-def test_export_files_are_numbered_by_line(spark, tmp_path):
+def test_export_files_are_numbered_by_line_across_blocks(spark, tmp_path):
     (tmp_path / "a.jsonl").write_bytes(b"one\r\n\r\nthree\r\n")
     (tmp_path / "b.jsonl").write_bytes(b"only")
     expected = [("a.jsonl", 1, "one"), ("a.jsonl", 2, ""), ("a.jsonl", 3, "three")]
     expected += [("b.jsonl", 1, "only")]
-    assert_same_rows(read_export_files(spark, str(tmp_path)), expected)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "6")
+    lines = read_export_files(session, str(tmp_path))
+    assert_same_rows(lines, [(f"file:{tmp_path}/{name}", *line) for name, *line in expected])
+
+
+def test_equally_named_files_in_two_folders_both_load(spark, tmp_path):
+    for folder, custo in [("a", "1"), ("b", "2"), ("a", "1")]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "costs.jsonl").write_text(GOOD.replace("12.5", custo))
+        lines = read_export_files(spark, str(tmp_path / folder))
+        facts, _ = loads.load_exports(lines, tmp_path / "facts", tmp_path / "quarantine")
+    assert values(facts.read(), "custo") == [1, 2]
+
+
+def test_corrected_facts_release_and_withdraw_groups(spark, tmp_path, stop_before_publishing):
+    def release(second_day: int):
+        totals = {1: 100, 2: second_day, 3: 900}
+        lines = [cost(f"2025-01-0{day}", custo) for day, custo in totals.items()]
+        lines.append(cost("2025-01-01", 7, "radio"))
+        return loads.release_costs(frame(spark, "ad_costs", lines), tmp_path / "gated")
+
+    release(second_day=1000)
+    stop_before_publishing("gated")
+    with pytest.raises(InterruptedError):
+        release(second_day=110)
+    released = read_location(spark, f"{tmp_path}/gated#released")
+    assert values(released, "custo") == ["100", "900"]
+    outcomes = dict(values(release(second_day=110).read(), "custo", "outcome"))
+    assert outcomes == {"100": "released", "110": "released", "7": "unchecked", "900": "held"}
 
 
 def test_clean_table_and_quarantine_hold_every_row(spark, awkward_dir, tmp_path):

@@ -1,16 +1,14 @@
 """Setting up, merging into, compacting and gating on the stored log."""
 
-from datetime import date
-
 import pytest
 
 from factwatch import AlertError, CatalogLog, merge_staged, open_log, require_no_alerts
 from factwatch.errors import ParameterError, SchemaError
 from factwatch.operators import skew
 from factwatch.operators.log_merge import current_log
+from factwatch.plans.gates import read_evidence
 from factwatch.plans.log_table import compact_log, import_history
 from factwatch.queries import log_upkeep
-from factwatch.sources.stored import BY_DAY, BY_MONTH
 from factwatch.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, values
 from tests.tables import frame, log_row
@@ -23,11 +21,36 @@ def test_history_is_imported_once(spark, tmp_path):
     assert_same_rows(open_log(spark, tmp_path).read(), history)
 
 
-@pytest.mark.parametrize("partition_by", [BY_MONTH, BY_DAY])
-def test_stopped_merge_loses_nothing_and_completes(
-    spark, tmp_path, stop_before_publishing, partition_by
-):
-    log = open_log(spark, tmp_path / "log", partition_by)
+def test_another_history_is_refused(spark, tmp_path):
+    log = open_log(spark, tmp_path)
+    import_history(log, frame(spark, "qa_log", [log_row("2025-01-01")]))
+    with pytest.raises(ParameterError, match="another history"):
+        import_history(log, frame(spark, "qa_log", [log_row("2025-01-02")]))
+
+
+def test_named_log_follows_finished_merges_only(spark, tmp_path, stop_before_publishing):
+    def by_name(condition: str = "true") -> list:
+        return values(spark.newSession().sql(f"SELECT * FROM named WHERE {condition}"), "qtd")
+
+    log = open_log(spark, tmp_path / "log")
+    log.publish("named")
+    assert by_name() == []
+    import_history(log, frame(spark, "qa_log", [log_row("2025-01-01", qtd=1), log_row("", qtd=2)]))
+    staged = frame(spark, "qa_log", [log_row("2025-01-01", qtd=10), log_row("2025-01-02", qtd=30)])
+    stop_before_publishing("log")
+    with pytest.raises(InterruptedError):
+        merge_staged(log, staged)
+    assert by_name() == [1, 2]
+    merge_staged(open_log(spark, log.path), staged)
+    assert (by_name(), by_name("data = '2025-01-02'")) == ([2, 10, 30], [30])
+
+    spark.sql("DROP VIEW named")
+    assert open_log(spark.newSession(), log.path).publish() == "named"
+    assert_same_rows(spark.table("named"), log.read())
+
+
+def test_stopped_merge_loses_nothing_and_completes(spark, tmp_path, stop_before_publishing):
+    log = open_log(spark, tmp_path / "log")
     history = [log_row("2025-01-01", qtd=1), log_row("2025-01-02", qtd=2)]
     import_history(log, frame(spark, "qa_log", history))
     handed_over = [log_row("2025-01-02", qtd=20), log_row("2025-01-02", "dv", qtd=30)]
@@ -52,7 +75,7 @@ def test_catalog_log_is_read_by_name_and_needs_a_format_with_merge(spark):
     history = frame(spark, "qa_log", [log_row("2025-01-01"), log_row("2025-01-02")])
     history.withColumnRenamed("tabela", "table").write.saveAsTable("parquet_log")
     log = CatalogLog(spark, "default.parquet_log")
-    assert values(log.read_days([date(2025, 1, 2)]), "tabela") == ["ad_costs"]
+    assert values(log.read().where("data = '2025-01-02'"), "tabela") == ["ad_costs"]
     with pytest.raises(ParameterError, match="does not support MERGE"):
         merge_staged(log, frame(spark, "qa_log_staged", [log_row("2025-01-03")]))
     assert_same_rows(log.read(), history)
@@ -110,3 +133,22 @@ def test_gate_fails_on_the_given_or_the_latest_day(mixed_log, day, capsys):
     with pytest.raises(AlertError, match="ERRO ENCONTRADO"):
         require_no_alerts(mixed_log, day)
     assert capsys.readouterr().out.count("|2025-01-02|") == 2
+
+
+def test_gate_stores_every_row_uncut_and_replaces_only_its_day(spark, tmp_path, capsys):
+    missing = [f"2024-12-{day:02d}" for day in range(1, 32)]
+    faults = [
+        log_row("2025-01-02", tabela=str(table), status="ok", datas_faltantes=missing)
+        for table in range(150)
+    ]
+    sound = [log_row("2025-01-01"), log_row("2025-01-02")]
+    log = frame(spark, "qa_log", faults + sound)
+    require_no_alerts(log, "2025-01-01", tmp_path)
+    with pytest.raises(AlertError):
+        require_no_alerts(log, "2025-01-02", tmp_path)
+    assert f"150 alerts in 151 rows, all of them stored in {tmp_path}" in capsys.readouterr().out
+    alerts = read_evidence(spark, tmp_path, "2025-01-02").where("is_alert")
+    assert values(alerts, "datas_faltantes", "n_rows", "n_alerts") == [(missing, 151, 150)] * 150
+
+    require_no_alerts(frame(spark, "qa_log", []), "2025-01-02", tmp_path)
+    assert [read_evidence(spark, tmp_path, row["data"]).count() for row in sound] == [1, 0]

@@ -109,9 +109,9 @@ def test_stopped_backfill_resumes_from_stored_state(
     finished = backfill_rows(summary, Period(period.start, without_rows.end), MORNING)
     assert_same_rows(log.read(), finished.union(backfill_rows(summary, last, NOON)))
 
-    version = log.version()
+    pointer = log.pointer()
     assert resumable_backfill(*restart) == []
-    assert log.version() == version
+    assert log.pointer() == pointer
 
 
 def test_register_run_for_one_day_can_be_repeated(spark, log, register):
@@ -156,9 +156,39 @@ def test_late_row_changes_only_the_log_rows_it_affects(
     from_scratch = backfill_rows(run_summary(FactTable(costs, "midia", "ad_costs")), None, NOON)
     assert_same_rows(log.read().drop("created_at"), from_scratch.drop("created_at"))
 
-    version = log.version()
+    pointer = log.pointer()
     refresh_log(costs, live, summary)
-    assert log.version() == version
+    assert log.pointer() == pointer
+
+
+def test_rows_that_land_after_a_refresh_with_no_later_load_time_count(spark, log, tmp_path):
+    first = cost("2025-01-02", 100)
+    earlier = cost("2025-01-02", 5, loaded_at=first["loaded_at"].replace(hour=4))
+    lines, live = [cost("2024-12-20", 1)], LiveLog(log, "midia", "ad_costs")
+    for line, total in [(first, 100), (cost("2025-01-02", 50), 150), (earlier, 155)]:
+        lines.append(line)
+        refresh_log(frame(spark, "ad_costs", lines), live, tmp_path / "summary", MORNING)
+        assert values(log.read(), "total_custo") == [1, total]
+
+
+def test_request_that_is_served_late_leaves_a_later_result(spark, log, register, tmp_path):
+    for hour in (12, 9):
+        request = {"request_id": hour, "source_id": 1, "requested_at": datetime(2025, 1, 3, hour)}
+        tables = frame(spark, "run_requests", [request]), register, two_days(spark, 110).rows
+        serve_requests(RequestQueue.of(*tables), log, tmp_path / "refusals")
+    assert values(log.read(), "created_at") == [NOON]
+
+
+def test_running_a_day_again_leaves_the_files_of_other_days_alone(spark, log, quarantine):
+    lines = [cost(f"2025-01-0{day}", custo) for day in range(1, 6) for custo in (100, "N/D")]
+    facts = FactTable(frame(spark, "ad_costs", lines), "midia", "ad_costs")
+    run_monitor(facts, Run.of("2025-01-01", "2025-01-05", reprocess=True), log, quarantine)
+    tables = log, StoredTable(spark, quarantine)
+    before = [set(table.read().inputFiles()) for table in tables]
+    run_monitor(facts, Run.of(run_time="2025-01-04 09:00:00"), log, quarantine)
+    changed = (files ^ set(table.read().inputFiles()) for files, table in zip(before, tables))
+    days = [{file.partition("by_data=")[2][:10] for file in files} for files in changed]
+    assert days == [{"2025-01-03"}, {"2025-01-02", "2025-01-03"}]
 
 
 def test_table_gate_also_fails_on_missing_days(spark, register, capsys):

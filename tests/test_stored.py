@@ -1,15 +1,16 @@
 """Stored tables and the shared folder."""
 
+import re
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from factwatch.errors import ConcurrentWriteError, ParameterError, SchemaError
-from factwatch.sources.stored import BY_DAY, BY_MONTH, StoredTable
+from factwatch.plans.repeatable import replace_days, unseen
+from factwatch.sources.stored import BY_DAY, StoredTable
 from factwatch.sources.workspace import shared_folder, work_folder
-from tests.compare import values
+from tests.compare import plan_of, values
 from tests.tables import frame
 
 SCHEMA = "data date, n int"
@@ -22,32 +23,32 @@ def rows(spark, *pairs):
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    table = StoredTable(spark, tmp_path / "table", SCHEMA, BY_MONTH)
+    table = StoredTable(spark, tmp_path / "table", SCHEMA, BY_DAY)
     table.append(rows(spark, (JAN_1, 1), (JAN_2, 2), (FEB_1, 3), (None, 4)), {"step": 1})
     return table
 
 
-@pytest.mark.parametrize("partition_by", [BY_MONTH, BY_DAY, None])
+@pytest.mark.parametrize("partition_by", [BY_DAY, None])
 def test_replacing_days_keeps_the_others(spark, tmp_path, partition_by):
     table = StoredTable(spark, tmp_path / "table", SCHEMA, partition_by)
     assert table.read().collect() == []
     table.append(rows(spark, (JAN_1, 1), (JAN_2, 2), (FEB_1, 3), (None, 4)))
-    table.replace_days([JAN_2, FEB_1], rows(spark, (JAN_2, 20)))
+    replace_days(table, [JAN_2, FEB_1], rows(spark, (JAN_2, 20)))
     assert values(table.read(), "n") == [1, 4, 20]
-    assert values(table.read_days([JAN_2]), "n") == [20]
+    assert values(table.read().where(f"data = '{JAN_2}'"), "n") == [20]
 
 
 def test_untouched_partitions_are_neither_read_nor_rewritten(spark, table):
-    february = table.read_days([FEB_1]).inputFiles()
-    table.replace_days([JAN_1], rows(spark, (JAN_1, 10)))
-    assert table.read_days([FEB_1]).inputFiles() == february
-    assert not set(february) & set(table.read_days([JAN_1]).inputFiles())
+    february = table.read([FEB_1]).inputFiles()
+    replace_days(table, [JAN_1], rows(spark, (JAN_1, 10)))
+    assert table.read([FEB_1]).inputFiles() == february
+    assert not set(february) & set(table.read([JAN_1]).inputFiles())
 
 
 def test_another_session_needs_only_the_path(spark, table):
     reopened = StoredTable(spark.newSession(), table.path)
-    assert values(reopened.read_days([JAN_1]), "n") == [1]
-    assert (reopened.partition_by, reopened.progress) == (BY_MONTH, {"step": 1})
+    assert values(reopened.read([JAN_1]), "n") == [1]
+    assert (reopened.partition_by, reopened.progress) == (BY_DAY, {"step": 1})
 
 
 def test_stopped_write_shows_neither_rows_nor_progress(spark, table, stop_before_publishing):
@@ -77,24 +78,23 @@ def test_reader_keeps_its_version(spark, table):
 
 def test_unseen_treats_null_as_a_value(spark, table):
     offered = rows(spark, (JAN_1, 1), (JAN_1, 9), (None, 4))
-    assert values(table.unseen(offered, ["data", "n"]), "n") == [9]
+    assert values(unseen(table, offered, ["data", "n"]), "n") == [9]
 
 
-def test_superseded_paths_are_listed_but_kept(spark, table):
-    table.replace_days([JAN_1], rows(spark, (JAN_1, 10)))
-    folder, old_version = table.superseded_paths()
-    assert old_version.endswith("versions/0000000001.json")
-    assert folder.endswith("2025-01-01") and Path(folder).exists()
-    assert not any(folder in file for file in table.read().inputFiles())
+@pytest.mark.parametrize("kind", ["date", "string"])
+def test_plain_date_filter_prunes_partitions(spark, tmp_path, kind):
+    table = StoredTable(spark, tmp_path, f"data {kind}, n int", BY_DAY)
+    table.append(rows(spark, (JAN_1, 1), (JAN_2, 2)).selectExpr(f"CAST(data AS {kind})", "n"))
+    day = table.read().where("data = '2025-01-02'")
+    assert re.search("PartitionFilters: .* = 2025-01-02", plan_of(day))
+    assert values(day, "n") == [2]
 
 
-def test_defragmenting_gathers_only_scattered_partitions(spark, table):
-    table.append(rows(spark, (JAN_2, 5)))
-    february = table.read_days([FEB_1]).inputFiles()
-    table.defragment()
-    assert values(table.read(), "n") == [1, 2, 3, 4, 5]
-    assert len(table.read_days([JAN_1]).inputFiles()) == 1
-    assert (table.read_days([FEB_1]).inputFiles(), table.progress) == (february, {"step": 1})
+def test_texts_that_cannot_name_a_folder_are_kept_unchanged(spark, tmp_path):
+    texts = ["", " ", "2025-01-01", "2025-02-30", "a/b=c", "ontem", "x" * 999, None]
+    table = StoredTable(spark, tmp_path, "data string", BY_DAY)
+    table.append(frame(spark, "data string", [{"data": text} for text in texts]))
+    assert values(table.read(), "data") == texts
 
 
 def test_wrong_columns_are_refused(spark, table, tmp_path):

@@ -1,6 +1,7 @@
 """Each stream gives the result of its SQL however it is cut, and after a stop at any write."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from factwatch.queries import monitor_runs, streams
 from factwatch.queries.season import SEASON
 from factwatch.sources.exports import parse_export_lines, refused_lines
 from factwatch.sources.stored import StoredTable
-from factwatch.sources.tables import read_stream, read_table
+from factwatch.sources.tables import read_afresh, read_stream, read_table
 from factwatch.streaming.costs import live_monitor, live_totals
 from factwatch.streaming.exports import live_export_check
 from factwatch.streaming.results import alert_outbox, live_log_merge
@@ -107,7 +108,7 @@ def test_feed_silences(awkward_dir, state, in_three_batches):
 def test_intraday_overruns(spark, awkward_dir, state, in_three_batches):
     costs = read_table(spark, awkward_dir, "ad_costs")
     overruns = in_three_batches(
-        "spend_ticks", lambda ticks: intraday_overruns(ticks, costs, state), "overruns"
+        "spend_ticks", lambda ticks: intraday_overruns(ticks, lambda: costs, state), "overruns"
     )
     assert_matches_sql(overruns, streams.STREAM_INTRADAY_OVERRUN_SQL, awkward_dir)
 
@@ -158,7 +159,7 @@ def test_late_refund_moves_and_then_cancels_an_overrun(spark, state, deliver):
 
     def warnings(spend: dict[str, float]) -> list:
         ticks = deliver("spend_ticks", [tick(f"2025-03-02 {at}", x) for at, x in spend.items()])
-        overruns = intraday_overruns(ticks, costs, state).catch_up()
+        overruns = intraday_overruns(ticks, lambda: costs, state).catch_up()
         return values(overruns, "crossed_at", "running_total")
 
     within_a_minute = {"10:00:01": 150.0, "10:00:02": 1.0, "10:00:03": -51.0, "15:00:00": 60.0}
@@ -167,3 +168,67 @@ def test_late_refund_moves_and_then_cancels_an_overrun(spark, state, deliver):
     assert warnings({"03:00:00": -9.0}) == []
     within_a_second = {"12:00:00.2": 100.0, "12:00:00.7": -100.0}
     assert warnings(within_a_second) == [(datetime(2025, 3, 2, 12, 0, 0, 200_000), 190)]
+
+
+def test_costs_that_load_while_the_stream_runs_set_limits(spark, tmp_path, state, deliver):
+    write_table(tmp_path / "costs" / "0.parquet", "ad_costs", [])
+    ticks = deliver("spend_ticks", [tick("2025-03-02 04:00:00", 200.0)])
+    job = intraday_overruns(ticks, partial(read_afresh, spark, f"{tmp_path}/costs"), state)
+    assert job.catch_up().collect() == []
+    write_table(tmp_path / "costs" / "1.parquet", "ad_costs", [cost("2025-03-01", 100)])
+    deliver("spend_ticks", [tick("2025-03-02 09:00:00", 1.0, campaign_id=2)])
+    assert values(job.catch_up(), "campaign_id", "running_total") == [(1, 200)]
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Starts to watch a stored table, and then tells the most rows that one read of it covered."""
+
+    def watch(table_name: str):
+        read_folders, counts = StoredTable.read_folders, [0]
+
+        def counting(table: StoredTable, folders: list[str]):
+            rows = read_folders(table, folders)
+            if Path(table.path).name == table_name:
+                counts.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(StoredTable, "read_folders", counting)
+        return lambda: max(counts)
+
+    return watch
+
+
+def test_restated_line_reads_only_its_block_of_versions(state, deliver, rows_read):
+    lines = [cost("2025-01-01", 1, line_id=n << 14) for n in range(320)]
+    live_totals(deliver("ad_costs", lines), state).catch_up()
+    most_rows = rows_read("versions")
+    restated = {**lines[0], "custo": "11", "loaded_at": datetime(2025, 2, 1)}
+    batch = deliver("ad_costs", [restated, cost("2025-01-01", 1, line_id=1 << 26)])
+    assert values(live_totals(batch, state).catch_up(), "total_custo") == [331]
+    assert most_rows() == 16
+
+
+def test_late_tick_reads_only_the_ids_of_its_hour(state, deliver, rows_read):
+    ticks = [tick(f"2025-03-02 {n // 10:02d}:00:00", 1.0) for n in range(240)]
+    hourly_spend(deliver("spend_ticks", ticks), state).catch_up()
+    most_rows = rows_read("seen")
+    batch = deliver("spend_ticks", [ticks[0], tick("2025-03-02 00:30:00", 1.0)])
+    assert values(hourly_spend(batch, state).catch_up(), "n_ticks") == [10] * 23 + [11]
+    assert most_rows() == 10
+
+
+def test_late_tick_judges_only_its_campaign_day(spark, tmp_path, state, deliver, rows_read):
+    lines = [cost("2025-03-01", 1, campaign_id=n) for n in range(200)]
+    write_table(tmp_path / "costs" / "0.parquet", "ad_costs", lines)
+    read_costs = partial(read_afresh, spark, f"{tmp_path}/costs")
+    ticks = [tick("2025-03-02 10:00:00", 1.0, campaign_id=n) for n in range(200)]
+    intraday_overruns(deliver("spend_ticks", ticks), read_costs, state).catch_up()
+    limits = StoredTable(spark, f"{state}/limits")
+    pointer, most_rows = limits.pointer(), rows_read("seen")
+
+    # Under this lower limit, every campaign that is judged again gets a warning.
+    late = deliver("spend_ticks", [tick("2025-03-02 09:00:00", 0.1, campaign_id=7)])
+    overruns = intraday_overruns(late, read_costs, state, high_percent=50).catch_up()
+    assert values(overruns, "campaign_id") == [7]
+    assert limits.pointer() == pointer and most_rows() < 50
