@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.errors import ParameterError
-from factwatch.llm.arrays import offsets_of
 from factwatch.llm.batches import map_partitions
 from factwatch.llm.components import connected_components
-from factwatch.llm.shingles import RANKED_TOKEN, shingle_sets
+from factwatch.llm.shingles import shingle_sets
 from factwatch.llm.tables import keyed_texts, settle
 
 MAX_MATCHES = 8
@@ -76,9 +75,7 @@ def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The row key, the `size` of the set and the `root` set of the class, for every row."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ParameterError("a shingle needs a word, and the percent must be from 1 to 100")
-    members, sets = shingle_sets(keyed_texts(docs), shingle_words)
-    # A set with too many tokens of its own cannot reach the threshold with any other.
-    sets = sets.where(100 * F.col("n_shared") >= percent * F.col("size"))
+    members, sets = shingle_sets(keyed_texts(docs), shingle_words, percent)
     return _with_roots(members, _classes(settle(_prefixed(sets, percent), "prefixes"), percent))
 
 
@@ -102,21 +99,16 @@ def choose_matches(counts: np.ndarray, size: int, percent: int) -> tuple[int, in
 
 
 def _prefixed(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets with their shared `tokens` in the global order, `matches` and `prefix` length."""
-
-    def order(batch: pa.RecordBatch):
-        tokens, choices = [], []
-        for blocks, size in zip(batch["shared"], batch["size"].to_pylist()):
-            ranked = np.frombuffer(b"".join(blocks.as_py()), RANKED_TOKEN)
-            ranked = ranked[np.lexsort((ranked["token"], ranked["count"]))]
-            tokens.append(ranked["token"].copy())
-            choices.append(choose_matches(ranked["count"], size, percent))
-        offsets = offsets_of(batch["n_shared"].to_numpy())
-        tokens = pa.LargeListArray.from_arrays(offsets, np.concatenate(tokens))
-        return batch["set_id"], batch["size"], batch["n_shared"], tokens, *zip(*choices)
+    """The sets with the `matches` that they ask for and the length of their `prefix`."""
+
+    def choose(batch: pa.RecordBatch):
+        pairs = zip(batch["counts"], batch["size"].to_pylist())
+        choices = [choose_matches(counts.values.to_numpy(), n, percent) for counts, n in pairs]
+        tokens = batch["tokens"]
+        return batch["set_id"], batch["size"], tokens.value_lengths(), tokens, *zip(*choices)
 
     schema = "set_id binary, size long, n_shared long, tokens array<long>, matches int, prefix int"
-    return map_partitions(sets, lambda batches: map(order, batches), schema)
+    return map_partitions(sets, lambda batches: map(choose, batches), schema)
 
 
 def _classes(sets: DataFrame, percent: int) -> DataFrame:

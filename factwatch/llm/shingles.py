@@ -10,21 +10,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.llm.arrays import HashSet, mix, offsets_of, ranges, run_offsets, sums
+from factwatch.llm.arrays import HashSet, mix, offsets_of, owners, ranges, run_offsets, sums
 from factwatch.llm.batches import map_batches
 from factwatch.llm.tables import ROW_KEY, crowded_keys, settle
 from factwatch.llm.texts import Texts, window_hashes
 
-# How tokens travel with their frequencies. Sorting such records gives the global token order.
-RANKED_TOKEN = np.dtype([("count", "<i8"), ("token", "<i8")])
+_COUNTED_TOKEN = np.dtype([("token", "<i8"), ("count", "<i8")])
 
-# Tokens are counted in buckets of about this many occurrences.
+# Tokens are shuffled to buckets of about this many, first by token and then by set.
 _BUCKET_TOKENS = 2 << 20
 
+# A row is a block of packed arrays for one bucket: some sets, how many values each has, and these.
+_BLOCKS = "bucket long, set_ids binary, lengths binary, values binary"
+_SETS = "set_id binary, size long, tokens array<long>, counts array<long>"
+
 
 class ShingleSets(NamedTuple):
     """Set i has the ascending tokens `tokens[offsets[i]:offsets[i + 1]]`."""
@@ -57,12 +61,12 @@ class ShingleSets(NamedTuple):
         return np.stack(lanes, axis=1).view("V16").ravel()
 
 
-def shingle_sets(texts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with `set_id` and `size`, and the distinct non-empty sets with their shared tokens.
+def shingle_sets(texts: DataFrame, size: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `set_id` and `size`, and the distinct sets that may be like another.
 
-    The `shared` column holds blocks of `RANKED_TOKEN`, with every token that another set has too.
-    A token's count is that of the sets holding it. The few crowded tokens, whose occurrences would
-    swamp a bucket, stay with their sets and are ranked by their estimated counts.
+    These are the sets of whose tokens other sets hold at least `min_percent`. They come with those
+    shared `tokens`, from rare to frequent, and the `counts` of sets that hold each. The few crowded
+    tokens, whose occurrences would swamp a bucket, stay with their sets and have estimated counts.
     """
     crowded = crowded_keys(texts, lambda batch: ShingleSets.of(batch, size).tokens)
     members = settle(_profiles(texts, size, crowded), "shingle-sets")
@@ -71,21 +75,19 @@ def shingle_sets(texts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
         math.ceil((members.agg(F.sum("size")).first()[0] or 0) / _BUCKET_TOKENS),
     )
     counted = (
-        _buckets(texts, size, crowded, n_buckets)
+        _by_token(texts, size, crowded, n_buckets)
         .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "set_id binary, shared binary")
+        .applyInArrow(lambda blocks: _count_tokens(blocks, n_buckets), _BLOCKS)
     )
-    own = members.where(F.col("size") > 0).select("set_id", "size", "shared").distinct()
+    leading_bytes = F.conv(F.hex(F.substring("set_id", 1, 4)), 16, 10).cast("long")
+    distinct = members.where(F.col("size") > 0).drop(*ROW_KEY).distinct()
     sets = (
-        own.unionByName(counted, allowMissingColumns=True)
-        .groupBy("set_id")
-        .agg(
-            F.max("size").alias("size"),
-            F.expr(f"sum(octet_length(shared)) div {RANKED_TOKEN.itemsize}").alias("n_shared"),
-            F.collect_list("shared").alias("shared"),
-        )
+        distinct.withColumn("bucket", leading_bytes % n_buckets)
+        .groupBy("bucket")
+        .cogroup(counted.groupBy("bucket"))
+        .applyInArrow(lambda own, blocks: _gather_sets(own, blocks, min_percent), _SETS)
     )
-    return members.drop("shared"), sets
+    return members.drop("crowded"), sets
 
 
 def _profiles(texts: DataFrame, size: int, crowded: Broadcast) -> DataFrame:
@@ -97,15 +99,15 @@ def _profiles(texts: DataFrame, size: int, crowded: Broadcast) -> DataFrame:
         lookup = lookup or HashSet(keys)
         sets = ShingleSets.of(Texts.of(batch["text"]), size)
         found, entry = lookup.matches(sets.tokens)
-        shared = _ranked(keys[entry], expected[entry], found.searchsorted(sets.offsets))
-        return *batch.select(ROW_KEY).columns, sets.ids().tolist(), np.diff(sets.offsets), shared
+        counted = np.rec.fromarrays([keys[entry], expected[entry]], _COUNTED_TOKEN)
+        packed = _packed(counted, found.searchsorted(sets.offsets))
+        return *batch.select(ROW_KEY).columns, sets.ids().tolist(), np.diff(sets.offsets), packed
 
-    schema = "doc_id long, variant long, set_id binary, size long, shared binary"
+    schema = "doc_id long, variant long, set_id binary, size long, crowded binary"
     return map_batches(texts, profile, schema)
 
 
-def _buckets(texts: DataFrame, size: int, crowded: Broadcast, n_buckets: int) -> DataFrame:
-    """For each batch and bucket one row of packed arrays: sets, how many tokens of each, tokens."""
+def _by_token(texts: DataFrame, size: int, crowded: Broadcast, n_buckets: int) -> DataFrame:
     lookup = None
 
     def deal(batch: pa.RecordBatch):
@@ -117,38 +119,66 @@ def _buckets(texts: DataFrame, size: int, crowded: Broadcast, n_buckets: int) ->
         tokens, rows = np.delete(sets.tokens, skipped), np.delete(rows, skipped)
         buckets = ((tokens >> 32) + (1 << 31)) * n_buckets >> 32
         runs = run_offsets(buckets, rows)
-        order = np.argsort(buckets[runs[:-1]])
-        firsts, lengths = runs[order], np.diff(runs)[order]
-        blocks = run_offsets(buckets[firsts])
-        return (
-            buckets[firsts[blocks[:-1]]],
-            _packed(sets.ids()[rows[firsts]], blocks),
-            _packed(lengths.astype(np.int32), blocks),
-            _packed(tokens[ranges(firsts, lengths)], offsets_of(lengths)[blocks]),
-        )
-
-    schema = "bucket long, set_ids binary, lengths binary, tokens binary"
-    return map_batches(texts.select("text"), deal, schema, batch_bytes=4 << 20)
-
-
-def _shared_in_bucket(blocks: pa.Table) -> pa.Table:
-    set_ids, lengths, tokens = (
-        np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
-        for name, dtype in (("set_ids", "V16"), ("lengths", np.int32), ("tokens", np.int64))
-    )
+        return _blocks(buckets[runs[:-1]], sets.ids()[rows[runs[:-1]]], tokens, runs).columns
+
+    return map_batches(texts.select("text"), deal, _BLOCKS, batch_bytes=4 << 20)
+
+
+def _count_tokens(blocks: pa.Table, n_buckets: int) -> pa.Table:
+    """Send every set those of its tokens in this bucket that another set holds too."""
+    set_ids, lengths, tokens = _unpacked(blocks, np.int64)
     set_ids, once = np.unique(set_ids, return_index=True)
     tokens = tokens[ranges(offsets_of(lengths)[once], lengths[once])]
     distinct, counts = np.unique(tokens, return_counts=True)
     found, entry = HashSet(distinct[counts > 1]).matches(tokens)
-    offsets = found.searchsorted(offsets_of(lengths[once]))
-    shared = _ranked(tokens[found], counts[counts > 1][entry], offsets)
-    set_ids = _packed(set_ids, np.arange(len(set_ids) + 1))
-    return pa.table({"set_id": set_ids, "shared": shared}).filter(np.diff(offsets) > 0)
-
-
-def _ranked(tokens: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return _packed(np.rec.fromarrays([counts, tokens], RANKED_TOKEN), offsets)
+    counted = np.rec.fromarrays([tokens[found], counts[counts > 1][entry]], _COUNTED_TOKEN)
+    holders = owners(offsets_of(lengths[once]), found)
+    runs = run_offsets(holders)
+    set_ids = set_ids[holders[runs[:-1]]]
+    return pa.table(_blocks(set_ids.view(">u4")[::4] % n_buckets, set_ids, counted, runs))
+
+
+def _gather_sets(sets: pa.Table, blocks: pa.Table, min_percent: int) -> pa.Table:
+    """Put together the shared tokens of a bucket's sets, and keep the sets that have enough."""
+    set_ids, lengths, counted = _unpacked(blocks, _COUNTED_TOKEN)
+    rows = pc.index_in(_packed(set_ids, np.arange(len(set_ids) + 1)), sets["set_id"]).to_numpy()
+    crowded = Texts.of(sets["crowded"].combine_chunks())
+    n_crowded = np.diff(crowded.offsets) // _COUNTED_TOKEN.itemsize
+    rows = np.concatenate([np.repeat(rows, lengths), np.repeat(np.arange(len(sets)), n_crowded)])
+    counted = np.concatenate([counted, np.frombuffer(crowded.data, _COUNTED_TOKEN)])
+
+    n_shared = np.bincount(rows, minlength=len(sets))
+    is_kept = 100 * n_shared >= min_percent * sets["size"].to_numpy()
+    rows, counted = rows[is_kept[rows]], counted[is_kept[rows]]
+    counted = counted[np.lexsort((counted["token"], counted["count"], rows))]
+    offsets = pa.array(offsets_of(n_shared[is_kept]), pa.int32())
+    kept = sets.select(["set_id", "size"]).filter(is_kept)
+    for field in _COUNTED_TOKEN.names:
+        kept = kept.append_column(f"{field}s", pa.ListArray.from_arrays(offsets, counted[field]))
+    return kept
+
+
+def _blocks(
+    buckets: np.ndarray, set_ids: np.ndarray, values: np.ndarray, offsets: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each bucket, from stretches of values that each have a bucket and a set."""
+    order = np.argsort(buckets)
+    lengths, blocks = np.diff(offsets)[order], run_offsets(buckets[order])
+    values = values[ranges(offsets[order], lengths)]
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[blocks[:-1]]].astype(np.int64),
+            "set_ids": _packed(set_ids[order], blocks),
+            "lengths": _packed(lengths.astype(np.int32), blocks),
+            "values": _packed(values, offsets_of(lengths)[blocks]),
+        }
+    )
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(values.tobytes(), offsets * values.itemsize).to_arrow().cast(pa.binary())
+
+
+def _unpacked(blocks: pa.Table, value_type) -> list[np.ndarray]:
+    types = {"set_ids": "V16", "lengths": np.int32, "values": value_type}
+    return [np.frombuffer(b"".join(blocks[x].to_pylist()), kind) for x, kind in types.items()]
