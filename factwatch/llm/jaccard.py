@@ -31,7 +31,11 @@ _TOKENS_PER_POSTING = 16
 # More leaders are tried while the join would meet more pairs than this for each posting.
 _PAIRS_PER_POSTING = 256
 
-_POSTING = ("set_id", "size", "n_shared", "matches", "position")
+# Every shared token of a set flips one of these 256 bits. Two sets differ in at least as many
+# tokens as bits, which turns near misses away before the join emits them.
+_PARITIES = tuple(f"parity_{word}" for word in range(4))
+
+_POSTING = ("set_id", "size", "n_shared", "matches", "position", *_PARITIES)
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -105,12 +109,21 @@ def _prefixed(sets: DataFrame, percent: int) -> DataFrame:
         pairs = zip(batch["counts"], batch["size"].to_pylist())
         choices = [choose_matches(counts.values.to_numpy(), n, percent) for counts, n in pairs]
         tokens = batch["tokens"]
-        return batch["set_id"], batch["size"], tokens.value_lengths(), tokens, *zip(*choices)
+        described = batch["set_id"], batch["size"], tokens.value_lengths(), tokens
+        return *described, *zip(*choices), *_parities(tokens)
 
     schema = "set_id binary, size long, n_shared long, tokens array<long>, matches int, prefix int"
+    schema += "".join(f", {name} long" for name in _PARITIES)
     return map_partitions(sets, lambda batches: map(choose, batches), schema)
 
 
+def _parities(tokens: pa.Array) -> np.ndarray:
+    words, bits = np.divmod(tokens.flatten().to_numpy() % (64 * len(_PARITIES)), 64)
+    parities = np.zeros((len(_PARITIES), len(tokens)), np.int64)
+    np.bitwise_xor.at(parities, (words, tokens.value_parent_indices().to_numpy()), 1 << bits)
+    return parities
+
+
 def _classes(sets: DataFrame, percent: int) -> DataFrame:
     """The `root` of every set, as `node`, that is linked with a lesser one."""
     postings = sets.select("*", F.posexplode(F.slice("tokens", 1, "prefix")).alias("at", "token"))
@@ -171,11 +184,12 @@ def _candidates(probes: DataFrame, targets: DataFrame, wanted: Column, percent:
         in_prefix = F.col(f"{side}.position") < F.col(f"{side}.size") - overlap + matches
         return in_prefix & (F.col(f"{side}.n_shared") >= overlap)
 
-    same_token = F.col("a.token") == F.col("b.token")
-    apart = F.col("a.root") != F.col("b.root")
+    unequal = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _PARITIES)
+    can_overlap = F.col("a.n_shared") + F.col("b.n_shared") - unequal >= 2 * overlap
+    meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root")) & wanted
     return (
         probes.alias("a")
-        .join(targets.alias("b"), same_token & can_match("a") & can_match("b") & apart & wanted)
+        .join(targets.alias("b"), meet & can_match("a") & can_match("b") & can_overlap)
         .groupBy(
             F.col("a.set_id").alias("one"),
             F.col("b.set_id").alias("other"),
