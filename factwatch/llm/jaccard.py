@@ -21,7 +21,7 @@ from factwatch.errors import ParameterError
 from factwatch.llm.batches import map_partitions
 from factwatch.llm.components import connected_components
 from factwatch.llm.shingles import shingle_sets
-from factwatch.llm.tables import keyed_texts, settle
+from factwatch.llm.tables import detached, keyed_texts, settle
 
 MAX_MATCHES = 8
 
@@ -56,7 +56,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     alone = wordless.withColumns({"component_id": F.col("doc_id"), "component_size": F.lit(1)})
     return (
-        worded.join(classes, "root")
+        worded.join(detached(classes), "root")
         .unionByName(alone)
         .select("doc_id", F.col("size").alias("n_shingles"), "component_id", "component_size")
     )
@@ -155,7 +155,8 @@ def _leaders(postings: DataFrame, attempt: int) -> DataFrame:
     """One posting of each token: first that with the fewest rarer tokens, later any other."""
     merit = F.xxhash64("set_id", F.lit(attempt)) if attempt else F.col("position")
     leader = F.min(F.struct(merit.alias("merit"), *_POSTING, "root"))
-    return postings.groupBy("token").agg(leader.alias("leader")).select("token", "leader.*")
+    leaders = postings.groupBy("token").agg(leader.alias("leader"))
+    return detached(leaders.select("token", "leader.*"))
 
 
 def _unsettled(postings: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def _unsettled(postings: DataFrame) -> DataFrame:
         .where(F.col("outsiders") > 0)
     )
     is_outsider = F.col("root") != F.col("largest")
-    marked = postings.join(tokens, "token").withColumn("is_outsider", is_outsider)
+    marked = postings.join(detached(tokens), "token").withColumn("is_outsider", is_outsider)
     return settle(marked.drop("largest"), "postings")
 
 
