@@ -16,10 +16,14 @@ EXIT_ALERT = 3
 
 # Unattended jobs serve no web page, and do not record a Python call site for every expression.
 # A job compiles more than the 100 classes that Spark keeps, and a stream needs them in every batch.
+# Tables by day have many small folders: these are listed with few tasks and written on all cores.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 

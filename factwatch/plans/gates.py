@@ -12,7 +12,7 @@ from factwatch.operators.coverage import PASS, table_verdicts
 from factwatch.plans.repeatable import replace_days
 from factwatch.sources.facts import FactTable
 from factwatch.sources.schemas import LOG, LOG_KEY, conform, with_log_names
-from factwatch.sources.stored import BY_DAY, StoredTable
+from factwatch.sources.stored import BY_DAY, UNNAMED, StoredTable
 from factwatch.sources.workspace import work_folder
 
 # How many rows of its evidence a gate also prints, alerts first.
@@ -74,7 +74,7 @@ def _gate(rows: DataFrame, day: str | None, order: tuple[str, ...], path: str |
     spark = rows.sparkSession
     evidence = StoredTable(spark, path or work_folder(spark, "evidence"), rows.schema, BY_DAY)
     replace_days(evidence, [day], rows)
-    stored = evidence.read().where(F.col("data") == day)
+    stored = evidence.read([day, UNNAMED]).where(F.col("data") == day)
     n_rows, n_alerts = stored.agg(*_counts()).first()
     stored.orderBy(F.desc("is_alert"), *order).show(PREVIEW_ROWS, truncate=False)
     print(f"{day}: {n_alerts} alerts in {n_rows} rows, all of them stored in {evidence.path}")

@@ -113,7 +113,7 @@ def record_run(
 
 def gate_run(run: Run, log: Log, evidence_path: str | None = None) -> None:
     """Store the log rows of the run's day, of all tables, and fail if one is an alert."""
-    require_no_alerts(log.read(), run.run_date, evidence_path)
+    require_no_alerts(log.read([run.run_date]), run.run_date, evidence_path)
 
 
 def set_aside_unreadable(

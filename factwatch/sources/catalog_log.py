@@ -1,5 +1,7 @@
 """A log that lives in the catalog, where dashboards and SQL users can query it by name."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -25,9 +27,10 @@ class CatalogLog:
         self._table_column = "tabela" if "tabela" in columns else "table"
         self.schema = self.read().schema
 
-    def read(self) -> DataFrame:
-        """All rows, in the log's layout."""
-        return conform(with_log_names(self.spark.table(self.name)), LOG)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all days or of some, in the log's layout."""
+        rows = conform(with_log_names(self.spark.table(self.name)), LOG)
+        return rows if days is None else rows.where(F.col("data").isin([str(day) for day in days]))
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert log rows that have distinct keys, in one transaction. They are read twice."""

@@ -1,5 +1,7 @@
 """Setting up, merging into, compacting and gating on the stored log."""
 
+from datetime import date
+
 import pytest
 
 from factwatch import AlertError, CatalogLog, merge_staged, open_log, require_no_alerts
@@ -75,7 +77,7 @@ def test_catalog_log_is_read_by_name_and_needs_a_format_with_merge(spark):
     history = frame(spark, "qa_log", [log_row("2025-01-01"), log_row("2025-01-02")])
     history.withColumnRenamed("tabela", "table").write.saveAsTable("parquet_log")
     log = CatalogLog(spark, "default.parquet_log")
-    assert values(log.read().where("data = '2025-01-02'"), "tabela") == ["ad_costs"]
+    assert values(log.read([date(2025, 1, 2)]), "tabela") == ["ad_costs"]
     with pytest.raises(ParameterError, match="does not support MERGE"):
         merge_staged(log, frame(spark, "qa_log_staged", [log_row("2025-01-03")]))
     assert_same_rows(log.read(), history)
