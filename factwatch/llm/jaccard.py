@@ -5,7 +5,7 @@ least `m` matches among the first `size - a + m` of each. A longer prefix meets
 by asking for more matches, leaves fewer pairs to verify. Each set takes the `m` for which it
 estimates the least cost.
 
-Only classes are wanted, so no group is expanded into its pairs. Sets are first tried against one
+Where classes are wanted, no group is expanded into its pairs. Sets are first tried against one
 leader per token, which gathers groups of near copies in linear work. The join proper then looks
 only at pairs in different classes, and misses none of their links.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factwatch.errors import ParameterError
+from factwatch.functions.fences import select_once
 from factwatch.llm.batches import map_partitions
 from factwatch.llm.components import connected_components
 from factwatch.llm.shingles import shingle_sets
@@ -75,12 +76,41 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
-def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The row key, the `size` of the set and the `root` set of the class, for every row."""
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The links themselves: `doc_id`, `other_id`, `n_common` and `n_union` shingles.
+
+    Of rows with equal sets, the least `doc_id` stands for all, and the others are paired only with
+    it. Every link between different sets is listed, so the result can be far larger than the
+    classes. Rows without words or without `doc_id` are in no pair.
+    """
+    members, sets = _sets(docs.where(F.col("doc_id").isNotNull()), shingle_words, percent)
+    members = members.where(F.col("size") > 0)
+    firsts = detached(members.groupBy("set_id").agg(F.min("doc_id").alias("first")))
+    postings = _postings(sets).withColumn("root", F.col("set_id"))
+    once = F.col("a.set_id") < F.col("b.set_id")
+    links = _verified(_candidates(postings, postings, once, percent), sets, percent)
+    for side in ("one", "other"):
+        links = links.join(firsts.toDF(side, f"{side}_first"), side)
+    copies = members.join(firsts, "set_id").where(F.col("first") < F.col("doc_id"))
+    return links.select(
+        F.least("one_first", "other_first").alias("doc_id"),
+        F.greatest("one_first", "other_first").alias("other_id"),
+        "n_common",
+        "n_union",
+    ).union(copies.select("first", "doc_id", "size", F.col("size").alias("n_union")).distinct())
+
+
+def _sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ParameterError("a shingle needs a word, and the percent must be from 1 to 100")
     members, sets = shingle_sets(keyed_texts(docs), shingle_words, percent)
-    return _with_roots(members, _classes(settle(_prefixed(sets, percent), "prefixes"), percent))
+    return members, settle(_prefixed(sets, percent), "prefixes")
+
+
+def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The row key, the `size` of the set and the `root` set of the class, for every row."""
+    members, sets = _sets(docs, shingle_words, percent)
+    return _with_roots(members, _classes(sets, percent))
 
 
 def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -124,19 +154,22 @@ def _parities(tokens: pa.Array) -> np.ndarray:
     return parities
 
 
-def _classes(sets: DataFrame, percent: int) -> DataFrame:
-    """The `root` of every set, as `node`, that is linked with a lesser one."""
+def _postings(sets: DataFrame) -> DataFrame:
+    """The prefix tokens, with their `position` behind the tokens that the set shares with none."""
     postings = sets.select("*", F.posexplode(F.slice("tokens", 1, "prefix")).alias("at", "token"))
-    postings = postings.withColumn("position", F.col("size") - F.col("n_shared") + F.col("at"))
-    postings = postings.select("token", *_POSTING)
+    position = F.col("size") - F.col("n_shared") + F.col("at")
+    return postings.withColumn("position", position).select("token", *_POSTING)
+
 
+def _classes(sets: DataFrame, percent: int) -> DataFrame:
+    """The `root` of every set, as `node`, that is linked with a lesser one."""
     classes = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
 
     def link(probes: DataFrame, targets: DataFrame, wanted: Column) -> DataFrame:
         links = _verified(_candidates(probes, targets, wanted, percent), sets, percent)
-        return connected_components(classes.union(links))
+        return connected_components(classes.union(links.select("one", "other")))
 
-    unsettled = postings.withColumns({"root": F.col("set_id"), "is_outsider": F.lit(True)})
+    unsettled = _postings(sets).withColumns({"root": F.col("set_id"), "is_outsider": F.lit(True)})
     pairs = float("inf")
     for attempt in count():
         leaders = _leaders(unsettled.where("is_outsider"), attempt)
@@ -209,4 +242,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(named, side)
     common = F.size(F.array_intersect("one_tokens", "other_tokens")).cast("long")
     sizes = F.col("one_size") + F.col("other_size")
-    return pairs.where((100 + percent) * common >= percent * sizes).select("one", "other")
+    measured = select_once(pairs, "one", "other", sizes.alias("sizes"), common.alias("n_common"))
+    union = F.col("sizes") - F.col("n_common")
+    return measured.withColumn("n_union", union).where(100 * F.col("n_common") >= percent * union)

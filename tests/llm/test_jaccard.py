@@ -1,6 +1,7 @@
 """The Jaccard join and its classes against all pairs."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -60,6 +61,19 @@ def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept, "doc_id", "text") == Counter([rows[1], rows[4], (4, ""), (5, None)])
 
 
+def test_pairs_hold_every_link_between_different_texts_and_each_copy_once(spark):
+    texts = [edited(prose(1, 100), seed, 1 + seed % 3) for seed in range(30)]
+    sets = [set(plain.windows(tuple(text.lower().split()), 5)) for text in texts]
+    links = [
+        (one, other, len(a & b), len(a | b))
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    rows = [*enumerate(texts), (40, texts[3]), (41, texts[3]), (None, texts[3]), (42, None)]
+    expected = Counter([*links, (3, 40, 96, 96), (3, 41, 96, 96)])
+    assert bag(jaccard.similar_pairs(documents(spark, rows)), "*") == expected
+
+
 def test_prefix_grows_only_while_that_is_cheaper():
     assert choose_matches(np.full(100, 2), 100, 85)[0] > 1
     assert choose_matches(np.array([2] * 16 + [10**6] * 84), 100, 85) == (1, 16)
