@@ -2,14 +2,16 @@
 
 A method gives each window an *anchor* that depends on the window's content alone, so equal windows
 have equal anchors. Consecutive windows with one anchor form a *piece*. Only hashes of pieces are
-shuffled at first, and a piece then has one of four fates:
+shuffled at first, and a piece then has one of three fates:
 
 - No other piece has its anchor, so none of its windows occurs again.
 - It is a later *copy* of a whole piece, and so repeats throughout. Folding copies into the first
   one keeps a passage that is copied a million times from being compared a million times.
 - It is *contested*: a different piece has its anchor. Its text goes to the anchor's shard, where
   the method finds the repeated windows.
-- Its anchor is *crowded*, too frequent for one task. Its windows are grouped one by one.
+
+The copies under a *crowded* anchor are folded in salted groups. If its remaining pieces alone
+would still fill many shards, their windows are grouped one by one instead.
 """
 
 import hashlib
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from factwatch.llm.arrays import HashSet, merge_spans, mix, ranges
 from factwatch.llm.batches import Columns, map_batches, map_partitions
-from factwatch.llm.tables import ROW_KEY, crowded_keys, join_by_row, keyed_texts, settle
+from factwatch.llm.tables import ROW_KEY, crowded_keys, detached, join_by_row, keyed_texts, settle
 from factwatch.llm.texts import Texts
 
 _SPANS = "doc_id long, variant long, start int, end int"
@@ -34,6 +36,9 @@ _PIECES = f"{_SPANS}, anchor long, content binary"
 # A crowded anchor is salted into groups of about this many pieces.
 SALTED_GROUP = 512
 
+# One anchor may bring its task this many times the work of a usual shard.
+MAX_ANCHOR_SHARDS = 8
+
 
 class Pieces(NamedTuple):
     """For each piece: the index of its text, its span, its anchor and a hash of its content."""
@@ -70,21 +75,25 @@ def with_repeats(docs: DataFrame, method: Method, shard_units: int) -> DataFrame
     texts = keyed_texts(docs)
     ordered = texts.where(F.col("doc_id").isNotNull())
     crowded = crowded_keys(ordered, lambda batch: method.cut(batch).anchors.view(np.int64))
-    pieces = settle(_with_fates(_cut(ordered, method, crowded), method), "shared-pieces")
-    units = dict(pieces.groupBy("fate").agg(F.sum(F.col("end") - F.col("start"))).collect())
-
-    def with_content(fate: str) -> DataFrame:
-        return _fetch(texts, pieces.where(F.col("fate") == fate), method)
-
-    spans = pieces.where(F.col("fate") == "copy").select(*ROW_KEY, "start", "end")
-    if "contested" in units:
+    pieces = settle(_shared(_cut(ordered, method, crowded), method), "shared-pieces")
+    spans = pieces.where("is_copy").select(*ROW_KEY, "start", "end")
+    contested = pieces.where(~F.col("is_copy"))
+    loads = contested.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("units"))
+    total, heaviest = loads.agg(F.sum("units"), F.max("units")).first()
+    if total and heaviest > MAX_ANCHOR_SHARDS * shard_units:
+        oversized = loads.where(F.col("units") > MAX_ANCHOR_SHARDS * shard_units)
+        oversized = settle(oversized, "oversized-anchors")
+        overflow = _fetch(texts, contested.join(oversized, "anchor", "left_semi"), method)
+        spans = spans.unionByName(_repeats_by_window(overflow, method))
+        contested = contested.join(oversized, "anchor", "left_anti")
+    if total:
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        shards = max(cores, math.ceil(units["contested"] / shard_units))
-        sharded = with_content("contested").repartition(shards, "anchor")
-        sharded = sharded.sortWithinPartitions("anchor", *method.precedence)
+        sharded = (
+            _fetch(texts, contested, method)
+            .repartition(max(cores, math.ceil(total / shard_units)), "anchor")
+            .sortWithinPartitions("anchor", *method.precedence)
+        )
         spans = spans.unionByName(map_partitions(sharded, method.search, _SPANS))
-    if "crowded" in units:
-        spans = spans.unionByName(_repeats_by_window(with_content("crowded"), method))
     repeats = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     return join_by_row(texts, repeats, "left")
 
@@ -106,7 +115,7 @@ def gaps(spans: list[tuple[int, int]]) -> list[slice]:
 
 
 def _cut(texts: DataFrame, method: Method, crowded: Broadcast) -> DataFrame:
-    """The pieces without their content. A crowded anchor is replaced by one of several salts."""
+    """The pieces without their content. Only those of a crowded anchor have a `salt` above 0."""
     lookup = None
 
     def cut(batch: pa.RecordBatch):
@@ -115,29 +124,31 @@ def _cut(texts: DataFrame, method: Method, crowded: Broadcast) -> DataFrame:
         lookup = lookup or HashSet(keys)
         rows, starts, ends, anchors, digests = method.cut(Texts.of(batch["text"]))
         doc_ids, variants = (batch[name].to_numpy()[rows] for name in ROW_KEY)
-        anchors, is_crowded = anchors.view(np.int64), np.zeros(len(rows), bool)
+        anchors, salts = anchors.view(np.int64), np.zeros(len(rows), np.int32)
         hit, entry = lookup.matches(anchors)
         place = mix((doc_ids[hit] + starts[hit] + TaskContext.get().partitionId()).view(np.uint64))
-        anchors[hit] ^= place.view(np.int64) % (expected[entry] // SALTED_GROUP + 1)
-        is_crowded[hit] = True
-        return doc_ids, variants, starts, ends, anchors, digests.view(np.int64), is_crowded
+        salts[hit] = 1 + place.view(np.int64) % (expected[entry] // SALTED_GROUP + 1)
+        return doc_ids, variants, starts, ends, anchors, digests.view(np.int64), salts
 
-    schema = f"{_SPANS}, anchor long, digest long, is_crowded boolean"
+    schema = f"{_SPANS}, anchor long, digest long, salt int"
     return map_batches(texts, cut, schema, batch_bytes=1 << 18)
 
 
-def _with_fates(pieces: DataFrame, method: Method) -> DataFrame:
-    """The pieces that may hold a repeat or its first occurrence, each with its `fate`."""
-    anchor, twins = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
-    shared = pieces.withColumn("sharing", F.count("*").over(anchor))
-    shared = shared.where((F.col("sharing") > 1) | F.col("is_crowded"))
-    # Windows of one piece never repeat each other at their anchor, so a piece needs a rival.
-    fate = (
-        F.when(F.rank().over(twins.orderBy(*method.precedence)) > 1, "copy")
-        .when(F.col("is_crowded"), "crowded")
-        .when(F.count("*").over(twins) < F.col("sharing"), "contested")
+def _shared(pieces: DataFrame, method: Method) -> DataFrame:
+    """The copies and the contested pieces, told apart by `is_copy`."""
+    group = Window.partitionBy("anchor", "salt")
+    twins = Window.partitionBy("anchor", "salt", "digest")
+    is_salted, sharing = F.col("salt") > 0, F.col("sharing")
+    # Equal windows have their anchor at the same offset, so no piece holds two of them.
+    has_rival = is_salted | (F.count("*").over(twins) < sharing)
+    is_copy = F.rank().over(twins.orderBy(*method.precedence)) > 1
+    return (
+        pieces.withColumn("sharing", F.count("*").over(group))
+        .where(is_salted | (sharing > 1))
+        .withColumns({"is_copy": is_copy, "has_rival": has_rival})
+        .where("is_copy OR has_rival")
+        .select(*ROW_KEY, "start", "end", "anchor", "is_copy")
     )
-    return shared.select(*ROW_KEY, "start", "end", "anchor", fate.alias("fate")).dropna()
 
 
 def _fetch(texts: DataFrame, pieces: DataFrame, method: Method) -> DataFrame:
@@ -178,5 +189,5 @@ def _repeats_by_window(pieces: DataFrame, method: Method) -> DataFrame:
     if "start" in method.precedence:
         place = place * (1 << 31) + F.col("start")
     firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = occurrences.join(firsts.where(F.col("n") > 1), "digest").where(place > F.col("first"))
-    return later.select(*ROW_KEY, "start", "end")
+    repeated = occurrences.join(detached(firsts.where(F.col("n") > 1)), "digest")
+    return repeated.where(place > F.col("first")).select(*ROW_KEY, "start", "end")

@@ -32,7 +32,7 @@ _RESULT = (
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 100, shard_bytes: int = 8 << 20, memory: Memory = Memory()
+    docs: DataFrame, min_length: int = 100, shard_bytes: int = 2 << 20, memory: Memory = Memory()
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_length` bytes that also starts earlier.
 

@@ -13,8 +13,9 @@ from tests.llm import plain
 from tests.llm.corpus import bag, prose
 
 
-def removed(docs, window: int = 50) -> Counter:
-    return bag(remove_repeated_passages(docs, window), "doc_id", "n_words", "n_removed", "kept")
+def removed(docs, window: int = 50, **options) -> Counter:
+    result = remove_repeated_passages(docs, window, **options)
+    return bag(result, "doc_id", "n_words", "n_removed", "kept")
 
 
 @pytest.mark.parametrize("window", [1, 7, 50])
@@ -48,7 +49,8 @@ def test_odd_rows(docs, rows, window):
 
 def test_crowded_anchors_give_the_same_result(docs, rows, crowded, monkeypatch):
     monkeypatch.setattr(repeats, "SALTED_GROUP", 2)
-    assert removed(docs) == Counter(plain.repeated_passages(rows, 50))
+    monkeypatch.setattr(repeats, "MAX_ANCHOR_SHARDS", 0.02)
+    assert removed(docs, shard_words=10_000) == Counter(plain.repeated_passages(rows, 50))
 
 
 def test_empty_table(no_docs):

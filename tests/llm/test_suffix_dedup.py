@@ -69,11 +69,12 @@ def test_odd_rows(docs, rows, size):
 
 def test_crowded_anchors_give_the_same_result(docs, rows, crowded, monkeypatch):
     monkeypatch.setattr(repeats, "SALTED_GROUP", 2)
-    assert removed(docs) == Counter(plain.repeated_bytes(rows, 100))
+    monkeypatch.setattr(repeats, "MAX_ANCHOR_SHARDS", 0.02)
+    assert removed(docs, shard_bytes=20_000) == Counter(plain.repeated_bytes(rows, 100))
 
 
 def test_strings_do_not_cross_documents_and_need_the_full_length(spark):
-    rows = [(1, "abcde"), (2, "fghij"), (3, "abcdefghij"), (4, "-abcdefghi"), (5, "-abcdefghij-")]
+    rows = [(1, "abcde"), (2, "fghij"), (3, "abcdefghij"), (4, "+abcdefghi"), (5, "-abcdefghij-")]
     result = remove_repeated_bytes(documents(spark, rows).coalesce(1), min_length=10)
     assert bag(result.where("n_removed > 0"), "doc_id", "kept") == {(5, b"--"): 1}
 
