@@ -4,7 +4,7 @@ The scheme is that of Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arr
 Memory" (2013). A suffix is *large* if it sorts after the suffix one position on, and *small* if
 not. A *star* is a small suffix behind a large one. The order of the stars induces that of the large
 suffixes, which induces that of the small ones. The stars are sorted by recursion on a shorter text
-with one name for each stretch between two stars.
+with one name for each stretch between two stars, until that text can be sorted in memory.
 
 Suffixes travel as streams of blocks. Only texts and lookup tables are read at random, through
 memory maps once they are large.
@@ -23,6 +23,9 @@ Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
 # The columns of a queued suffix. A key is twice the symbol's rank, plus one for a seed.
 _KEY, _POSITION, _LCP, _KEY_BEFORE = range(4)
 
+# About what each symbol takes when a text is sorted in memory.
+_DOUBLING_BYTES = 64
+
 
 def sort_suffixes(text: np.ndarray, n_symbols: int, memory: Memory) -> Suffixes:
     """All suffixes of a text of symbols below `n_symbols`, from the greatest to the least."""
@@ -30,10 +33,10 @@ def sort_suffixes(text: np.ndarray, n_symbols: int, memory: Memory) -> Suffixes:
         return
     stars = _stars(text, memory)
     names, n_names = _name_stretches(text, n_symbols, stars, memory)
-    if n_names < len(stars):
+    if len(names) * _DOUBLING_BYTES > memory.bytes:
         order = _turned(sort_suffixes(names, n_names, memory), memory)
     else:
-        order = _by_unique_name(names, memory)
+        order = _sort_by_doubling(names, memory)
     for rows in _induce(text, n_symbols, _lifted(order, text, stars, memory), memory, True):
         yield rows[:, _POSITION], rows[:, _LCP]
 
@@ -76,12 +79,19 @@ def _name_stretches(
     return np.subtract(n_names, names, out=names), n_names
 
 
-def _by_unique_name(names: np.ndarray, memory: Memory) -> Suffixes:
-    order = memory.array(len(names), names.dtype)
-    for block in memory.blocks(len(names)):
-        order[names[block]] = np.arange(block.start, block.stop)
-    for block in memory.blocks(len(names)):
-        yield order[block], np.zeros_like(order[block])
+def _sort_by_doubling(names: np.ndarray, memory: Memory) -> Suffixes:
+    """The ascending suffixes, from ranks of their first 1, 2, 4 and so on symbols."""
+    ranks, order = [np.append(names + 1, 0).astype(np.int32)], np.argsort(names)
+    while ranks[-1].max() < len(names):
+        reach, pairs = 1 << len(ranks) - 1, ranks[-1][:-1].astype(np.int64) << 32
+        pairs[:-reach] |= ranks[-1][reach:-1]
+        order = np.argsort(pairs)
+        ranks.append(np.zeros_like(ranks[-1]))
+        ranks[-1][order] = np.cumsum(np.diff(pairs[order], prepend=0) != 0)
+    lcps = np.zeros(len(names), np.int64)
+    for power, rank in reversed(list(enumerate(ranks))):
+        lcps[1:] += (rank[order[1:] + lcps[1:]] == rank[order[:-1] + lcps[1:]]) * 2**power
+    return ((order[block], lcps[block]) for block in memory.blocks(len(names)))
 
 
 def _lifted(order: Suffixes, text: np.ndarray, stars: np.ndarray, memory: Memory) -> Suffixes:

@@ -21,8 +21,8 @@ from factwatch.llm.arrays import run_offsets
 class Memory:
     """Each structure keeps at most `bytes` in memory, and is read `block` rows at a time."""
 
-    bytes: int = 16 << 20
-    block: int = 1 << 14
+    bytes: int = 64 << 20
+    block: int = 1 << 15
 
     def array(self, length: int, dtype) -> np.ndarray:
         """Zeros, mapped from a file if they exceed the limit."""
@@ -107,7 +107,7 @@ class SpillQueue:
     """A priority queue of integer rows, by their first column and then by arrival.
 
     It is a radix heap: rows wait unsorted in buckets of key ranges, on disk if need be, and the
-    lowest bucket is split until it can be sorted as one block. Keys lie below `n_keys`, and none
+    lowest bucket is split until it is short enough to be sorted. Keys lie below `n_keys`, and none
     may be pushed that is lower than one already taken.
     """
 
@@ -119,6 +119,8 @@ class SpillQueue:
         self._held_bytes = 0
         self._inbox, self._inbox_rows = [], 0
         self._front, self._front_limit = (), 0
+        # A sorted front is sorted again whenever a row lands in it, so it is kept short.
+        self._sorted_rows = max(memory.block // 4, 1)
 
     def push(self, rows: np.ndarray) -> None:
         """Add rows behind all waiting rows of the same key."""
@@ -133,7 +135,7 @@ class SpillQueue:
             self._empty_inbox()
 
     def peek(self) -> np.ndarray:
-        """About a block of the lowest rows, in order; none only if the queue is empty."""
+        """Some of the lowest rows, in order; none only if the queue is empty."""
         if not len(self._front):
             self._empty_inbox()
             self._refill()
@@ -144,18 +146,18 @@ class SpillQueue:
         self._front = self._front[count:]
 
     def _refill(self) -> None:
-        buckets, block = self._buckets, self._memory.block
+        buckets, short = self._buckets, self._sorted_rows
         while buckets and not len(self._front):
             first = buckets[0]
             high = buckets[1].low if len(buckets) > 1 else self._n_keys
             if not first.rows:
                 buckets.popleft()
-            elif first.rows <= block:
+            elif first.rows <= short:
                 self._front, self._front_limit = _by_key(self._take(first)), high
             elif high - first.low == 1:
                 self._front, self._front_limit = self._take(first), first.low
             else:
-                parts = min(self._FAN_OUT, 2 * first.rows // block, high - first.low)
+                parts = min(self._FAN_OUT, 2 * first.rows // short, high - first.low)
                 finer = [_Bucket(first.low + (high - first.low) * k // parts) for k in range(parts)]
                 buckets.popleft()
                 buckets.extendleft(reversed(finer))
