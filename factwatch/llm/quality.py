@@ -7,6 +7,7 @@ keeps the measurements and one bit per rule. A policy is then just a mask over t
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -174,27 +175,35 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
 
 
 def _measurements(text: Column, insults: Sequence[str]) -> Column:
-    def characters(pattern: str) -> Column:
-        return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(pattern), 0)))
+    def measurements(parts: Column) -> Column:
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
 
-    def measurements(words: Column, lines: Column) -> Column:
+        def characters(pattern: str) -> Column:
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, pattern, ""))
+
+        word_chars = F.length(F.concat_ws("", words))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": word_chars,
             "n_symbols": characters(r"[#*$%&|<>]+"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(word_windows(words, REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_finished_lines": F.size(F.filter(lines, _is_finished)),
-            "n_letters": characters(r"\p{L}+"),
+            "n_letters": word_chars - characters(r"[^\p{L}\x09-\x0D]+"),
             "n_capitals": characters(r"\p{Lu}+"),
-            "n_insults": _listed_words(F.lower(text), insults),
+            "n_insults": _listed_words(text, insults),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return let(words, lambda words: let(lines, lambda lines: measurements(words, lines)))
+    # A split at one plain character needs no pattern, and most characters need no classifying.
+    spaced = reduce(lambda x, space: F.replace(x, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text)
+    parts = F.struct(
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
+    )
+    return let(parts, measurements)
 
 
 def _is_finished(line: Column) -> Column:
@@ -202,21 +211,28 @@ def _is_finished(line: Column) -> Column:
     return last.isin(*".!?\"'…”»。！？")
 
 
-def _listed_words(lowered: Column, listed: Sequence[str]) -> Column:
-    """How often the listed words occur. The pattern runs only where a plain search finds one."""
+def _listed_words(text: Column, listed: Sequence[str]) -> Column:
+    """How often the listed words occur, in any case and with no letter next to them."""
     if not listed:
         return F.lit(0)
-    listed = [word.lower() for word in listed]
-    pattern = r"(?<!\p{{L}})(?:{})(?!\p{{L}})".format("|".join(rf"\Q{word}\E" for word in listed))
+    choices = "|".join(rf"\Q{word}\E" for word in listed)
+    initials = "".join(sorted({rf"\x{{{ord(word[0]):x}}}" for word in listed}))
+    pattern = rf"[^a-z](?=(?iu:[{initials}]))(?<!\p{{L}})(?iu:{choices})(?!\p{{L}})"
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
+
+
+def _repeat_words(words: Column) -> Column:
+    """The words in repeated windows. Windows are spelled out only if two have the same hash."""
 
-    def count(text: Column) -> Column:
-        has_any = F.exists(F.lit(listed), lambda word: text.contains(word))
-        return F.when(has_any, F.regexp_count(text, F.lit(pattern))).otherwise(0)
+    def window_hash(last: Column, first: Column) -> Column:
+        return F.xxhash64(*(F.get(words, first + step) for step in range(REPEAT_WINDOW - 1)), last)
 
-    return let(lowered, count)
+    hashes = F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), window_hash)
+    may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
+    return F.when(may_repeat, let(word_windows(words, REPEAT_WINDOW), _covered_words)).otherwise(0)
 
 
-def _words_in_repeats(windows: Column) -> Column:
+def _covered_words(windows: Column) -> Column:
     """Sort the windows, so that equal ones are neighbours, and add up what those cover."""
 
     def repeated_starts(ordered: Column) -> Column:
@@ -234,6 +250,4 @@ def _words_in_repeats(windows: Column) -> Column:
 
     window = F.lit(REPEAT_WINDOW)
     placed = F.transform(windows, lambda x, at: F.struct(x.alias("window"), at.alias("start")))
-    starts = let(F.sort_array(placed), repeated_starts)
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(starts, covered)).otherwise(0)
+    return let(let(F.sort_array(placed), repeated_starts), covered)
