@@ -86,7 +86,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     members, sets = _sets(docs.where(F.col("doc_id").isNotNull()), shingle_words, percent)
     members = members.where(F.col("size") > 0)
     firsts = detached(members.groupBy("set_id").agg(F.min("doc_id").alias("first")))
-    postings = _postings(sets).withColumn("root", F.col("set_id"))
+    postings = _postings(sets, percent).withColumn("root", F.col("set_id"))
     once = F.col("a.set_id") < F.col("b.set_id")
     links = _verified(_candidates(postings, postings, once, percent), sets, percent)
     for side in ("one", "other"):
@@ -103,8 +103,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
 def _sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ParameterError("a shingle needs a word, and the percent must be from 1 to 100")
-    members, sets = shingle_sets(keyed_texts(docs), shingle_words, percent)
-    return members, settle(_prefixed(sets, percent), "prefixes")
+    return shingle_sets(keyed_texts(docs), shingle_words, percent)
 
 
 def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -132,19 +131,22 @@ def choose_matches(counts: np.ndarray, size: int, percent: int) -> tuple[int, in
     return extra + 1, shortest + extra
 
 
-def _prefixed(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets with the `matches` that they ask for and the length of their `prefix`."""
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix tokens, with their `position` behind the tokens that the set shares with none."""
 
     def choose(batch: pa.RecordBatch):
-        pairs = zip(batch["counts"], batch["size"].to_pylist())
-        choices = [choose_matches(counts.values.to_numpy(), n, percent) for counts, n in pairs]
-        tokens = batch["tokens"]
-        described = batch["set_id"], batch["size"], tokens.value_lengths(), tokens
-        return *described, *zip(*choices), *_parities(tokens)
+        tokens, pairs = batch["tokens"], zip(batch["counts"], batch["size"].to_pylist())
+        matches, lengths = zip(*(choose_matches(x.values.to_numpy(), n, percent) for x, n in pairs))
+        prefixes = [own.values.to_numpy()[:length] for own, length in zip(tokens, lengths)]
+        described = batch["set_id"], batch["size"], tokens.value_lengths(), matches, prefixes
+        return *described, *_parities(tokens)
 
-    schema = "set_id binary, size long, n_shared long, tokens array<long>, matches int, prefix int"
+    schema = "set_id binary, size long, n_shared long, matches int, prefix array<long>"
     schema += "".join(f", {name} long" for name in _PARITIES)
-    return map_partitions(sets, lambda batches: map(choose, batches), schema)
+    chosen = settle(map_partitions(sets, lambda batches: map(choose, batches), schema), "prefixes")
+    postings = chosen.select("*", F.posexplode("prefix").alias("at", "token"))
+    position = F.col("size") - F.col("n_shared") + F.col("at")
+    return postings.withColumn("position", position).select("token", *_POSTING)
 
 
 def _parities(tokens: pa.Array) -> np.ndarray:
@@ -154,13 +156,6 @@ def _parities(tokens: pa.Array) -> np.ndarray:
     return parities
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """The prefix tokens, with their `position` behind the tokens that the set shares with none."""
-    postings = sets.select("*", F.posexplode(F.slice("tokens", 1, "prefix")).alias("at", "token"))
-    position = F.col("size") - F.col("n_shared") + F.col("at")
-    return postings.withColumn("position", position).select("token", *_POSTING)
-
-
 def _classes(sets: DataFrame, percent: int) -> DataFrame:
     """The `root` of every set, as `node`, that is linked with a lesser one."""
     classes = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
@@ -169,7 +164,8 @@ def _classes(sets: DataFrame, percent: int) -> DataFrame:
         links = _verified(_candidates(probes, targets, wanted, percent), sets, percent)
         return connected_components(classes.union(links.select("one", "other")))
 
-    unsettled = _postings(sets).withColumns({"root": F.col("set_id"), "is_outsider": F.lit(True)})
+    alone = {"root": F.col("set_id"), "is_outsider": F.lit(True)}
+    unsettled = _postings(sets, percent).withColumns(alone)
     pairs = float("inf")
     for attempt in count():
         leaders = _leaders(unsettled.where("is_outsider"), attempt)

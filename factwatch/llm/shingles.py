@@ -87,7 +87,7 @@ def shingle_sets(texts: DataFrame, size: int, min_percent: int) -> tuple[DataFra
         .cogroup(counted.groupBy("bucket"))
         .applyInArrow(lambda own, blocks: _gather_sets(own, blocks, min_percent), _SETS)
     )
-    return members.drop("crowded"), sets
+    return members.drop("crowded"), settle(sets, "shared-tokens")
 
 
 def _profiles(texts: DataFrame, size: int, crowded: Broadcast) -> DataFrame:
