@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.llm.arrays import offsets_of, ranges
+from factwatch.llm.arrays import offsets_of
 from factwatch.llm.texts import Texts
 
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted as its end.
@@ -30,15 +30,15 @@ SUBTREE_DEPTH = 2
 MAX_DEPTH = 4
 
 
-def grams(texts: Texts, depth: int) -> tuple[pa.Array, np.ndarray]:
+def grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram of every byte and of every text's end, and the offset of each text's first."""
-    padding = BOUNDARY * depth
-    padded = padding.join([b"", *texts.to_arrow().to_pylist(), b""])
+    padded = (BOUNDARY * depth).join([b"", *texts.to_arrow().to_pylist(), b""])
+    octets = Texts(padded, np.array([0, len(padded)])).octets()
     counts = np.diff(texts.offsets) + 1
     starts = texts.offsets[:-1] + depth * np.arange(len(counts))
-    packed = Texts(padded, texts.offsets).octets()[ranges(starts, counts)].view(np.int64)
+    packed = np.concatenate([octets[at : at + n] for at, n in zip(starts, counts)] or [octets[:0]])
     packed &= (1 << 8 * depth + 8) - 1
-    return pa.array(packed), offsets_of(counts)
+    return packed.view(np.int64), offsets_of(counts)
 
 
 def weigh_grams(counted: DataFrame, depth: int) -> DataFrame:

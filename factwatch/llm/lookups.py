@@ -13,47 +13,73 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factwatch.llm.arrays import sums
+from factwatch.llm.arrays import GOLDEN, offsets_of, sums
 from factwatch.llm.batches import bounded, map_batches, map_partitions
 from factwatch.llm.tables import ROW_KEY, most_frequent, settle
 from factwatch.llm.texts import Texts
 
-# The keys of all texts, and the offset at which those of each text start.
-KeysOf = Callable[[Texts], tuple[pa.Array, np.ndarray]]
+# The 64-bit keys of all texts, and the offset at which those of each text start.
+KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
 HEAD_ROWS = 1 << 20
-_HEAD_KEY_BYTES = 24
 
-_BATCH_BYTES = 3 << 20
+_COUNT_BATCH_BYTES = 4 << 20
 
-# A task passes its counts on when it has this many bytes of distinct keys.
-_TALLY_BYTES = 16 << 20
+# A task passes its counts on when it has this many distinct keys.
+_TALLY_KEYS = 1 << 20
 
 
-def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str, counted: str) -> DataFrame:
+def count_keys(texts: DataFrame, keys_of: KeysOf, counted: str) -> DataFrame:
     """Every `key` of the texts, and its `count` in the rows whose column `counted` is true."""
 
     def tally(batches: Iterator[pa.RecordBatch]):
         tallies = []
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in bounded(batches, "text", _COUNT_BATCH_BYTES):
             for weight, rows in enumerate([pc.invert(batch[counted]), batch[counted]]):
                 keys, _ = keys_of(Texts.of(batch["text"].filter(rows)))
-                keys, counts = keys.value_counts().flatten()
-                tallies.append(pa.table({"key": keys, "count": pc.multiply(counts, weight)}))
-            if sum(part.nbytes for part in tallies) > 2 * _TALLY_BYTES:
+                keys, counts = np.unique(keys, return_counts=True)
+                tallies.append((keys, counts * weight))
+            if sum(len(keys) for keys, _ in tallies) > 2 * _TALLY_KEYS:
                 tallies = [_added_up(tallies)]
-                if tallies[0].nbytes > _TALLY_BYTES:
-                    yield from (part.columns for part in tallies.pop().to_batches())
+                if len(tallies[0][0]) > _TALLY_KEYS:
+                    yield tallies.pop()
         if tallies:
-            yield from (part.columns for part in _added_up(tallies).to_batches())
+            yield _added_up(tallies)
 
-    partial = map_partitions(texts.select("text", counted), tally, f"key {key_type}, count long")
+    partial = map_partitions(texts.select("text", counted), tally, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _added_up(tallies: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tallies).group_by("key", use_threads=False)
-    return grouped.aggregate([("count", "sum")]).rename_columns(["key", "count"])
+def _added_up(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*tallies))
+    keys, index = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(index, counts).astype(np.int64)
+
+
+class _KeyIndex:
+    """A hash table of distinct keys, for lookups that mostly succeed."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._bits = len(keys).bit_length() + 2
+        slots = self._slots(keys)
+        order = np.argsort(slots, kind="stable")
+        self._keys, self._places = np.append(keys[order], 0), np.append(order, -1).astype(np.int32)
+        self._offsets = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among those of the table, or -1."""
+        slots = self._slots(keys)
+        entries = self._offsets.take(slots)
+        searching = np.flatnonzero(self._keys.take(entries) != keys)
+        while len(searching):
+            onward = entries[searching] + 1
+            onward[onward >= self._offsets[slots[searching] + 1]] = -1
+            entries[searching] = onward
+            searching = searching[(onward >= 0) & (self._keys[onward] != keys[searching])]
+        return self._places.take(entries)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
 
 
 def sum_over_keys(
@@ -63,24 +89,25 @@ def sum_over_keys(
 
     The table has `key`, `count` and the value columns. A key that it lacks adds nothing.
     """
-    key_type = table.schema["key"].dataType.simpleString()
-    short = table.where(F.octet_length(F.col("key").cast("string")) <= _HEAD_KEY_BYTES)
-    head = most_frequent(short.select("key", "count", *values), head_rows)
+    head = most_frequent(table, head_rows).sort_by([("count", "descending")])
     head_values = [np.append(head[name].to_numpy(), 0.0) for name in values]
-    shared = texts.sparkSession.sparkContext.broadcast((head["key"].combine_chunks(), head_values))
+    shared = texts.sparkSession.sparkContext.broadcast((head["key"].to_numpy(), head_values))
+    index = None
 
     def look_up(batch: pa.RecordBatch):
+        nonlocal index
         head_keys, columns = shared.value
+        index = index or _KeyIndex(head_keys)
         keys, offsets = keys_of(Texts.of(batch["text"]))
-        found = pc.index_in(keys, head_keys.cast(keys.type)).fill_null(-1).to_numpy()
+        found = index.find(keys)
         missed = np.flatnonzero(found < 0)
-        rare = pa.LargeListArray.from_arrays(missed.searchsorted(offsets), keys.take(missed))
-        totals = (sums(column[found], offsets) for column in columns)
+        rare = pa.LargeListArray.from_arrays(missed.searchsorted(offsets), keys[missed])
+        totals = (sums(column.take(found), offsets) for column in columns)
         return *batch.select(ROW_KEY).columns, rare, np.diff(offsets), *totals
 
     sum_types = ", ".join(f"{name} double" for name in values)
-    schema = f"doc_id long, variant long, rare array<{key_type}>, n_keys long, {sum_types}"
-    started = settle(map_batches(texts, look_up, schema, batch_bytes=_BATCH_BYTES), "head-sums")
+    schema = f"doc_id long, variant long, rare array<long>, n_keys long, {sum_types}"
+    started = settle(map_batches(texts, look_up, schema), "head-sums")
     rest = started.select(*ROW_KEY, F.explode("rare").alias("key")).join(table, "key")
     rest = rest.select(*ROW_KEY, *values)
     parts = started.drop("rare").unionByName(rest, allowMissingColumns=True)

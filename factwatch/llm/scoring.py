@@ -4,7 +4,6 @@ import math
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from factwatch.errors import ParameterError
 from factwatch.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, grams, weigh_grams
 from factwatch.llm.lookups import HEAD_ROWS, count_keys, sum_over_keys
 from factwatch.llm.tables import ROW_KEY, join_by_row, keyed_texts, settle
-from factwatch.llm.texts import Texts, Words
+from factwatch.llm.texts import Texts
 
 
 def score_documents(
@@ -42,7 +41,7 @@ def score_documents(
 
 
 def _word_scores(texts: DataFrame, head_rows: int) -> DataFrame:
-    counted = count_keys(texts, _tokens, "binary", "is_training").where(F.col("count") > 0)
+    counted = count_keys(texts, _tokens, "is_training").where(F.col("count") > 0)
     counted = settle(counted, "word-counts")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     table = counted.withColumns({"known": F.lit(1.0), "log_count": F.log10(F.col("count") + 1)})
@@ -61,7 +60,7 @@ def _word_scores(texts: DataFrame, head_rows: int) -> DataFrame:
 
 def _byte_scores(texts: DataFrame, depth: int, head_rows: int) -> DataFrame:
     grams_of = partial(_lower_grams, depth=depth)
-    counted = settle(count_keys(texts, grams_of, "long", "is_training"), "gram-counts")
+    counted = settle(count_keys(texts, grams_of, "is_training"), "gram-counts")
     table = settle(weigh_grams(counted, depth), "code-lengths")
     return sum_over_keys(texts, grams_of, table, ["bits"], head_rows).select(
         *ROW_KEY,
@@ -70,13 +69,12 @@ def _byte_scores(texts: DataFrame, depth: int, head_rows: int) -> DataFrame:
     )
 
 
-def _lower_grams(texts: Texts, depth: int) -> tuple[pa.Array, np.ndarray]:
+def _lower_grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams(texts.lower(), depth)
 
 
-def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """The words of each text, and then an empty word for its end."""
-    lowered, starts, ends, offsets = texts.lower().words()
-    starts, ends = (np.insert(edges, offsets[1:], texts.offsets[1:]) for edges in (starts, ends))
-    offsets = offsets + np.arange(len(offsets))
-    return Words(lowered, starts, ends, offsets).to_arrow(), offsets
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of each text, and then a zero for its end."""
+    words = texts.lower().words()
+    hashes = np.insert(words.hashes().view(np.int64), words.offsets[1:], 0)
+    return hashes, words.offsets + np.arange(len(words.offsets))
