@@ -1,19 +1,27 @@
 """The corpus pipeline from end to end. Its documents and its password are made up for the test."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, prose
+from tests.llm import plain
+from tests.llm.corpus import bag, documents, edited, prose
 
 QUESTION = prose(9, 15)
 
 
+@pytest.fixture(autouse=True)
+def benchmark_table(spark, tmp_path):
+    items = documents(spark, [(1, QUESTION)]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+
 def run_on(spark, folder, rows: list[tuple]) -> list:
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    items = documents(spark, [(1, QUESTION)]).withColumnRenamed("doc_id", "item_id")
-    items.write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder))
     assert set(docs.columns) - set(result.columns) == {"text", "N_TOKENS"}
     return result.collect()
@@ -40,5 +48,21 @@ def test_every_stage_takes_effect(spark, tmp_path, library_encoding):
     assert all(row.n_chars == len(decoded[row.doc_id]) for row in result)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, docs, rows, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    kept, given = bag(result, "doc_id"), bag(docs, "doc_id")
+    assert name == "bpe_encoding" or result.dtypes == docs.dtypes
+    if name == "quality_rules":
+        short = {(doc_id,) for doc_id, text in rows if doc_id and len(plain.words_of(text)) < 10}
+        assert kept and kept <= given and not short & set(kept)
+    elif name == "jaccard_join":
+        # Two unlike texts share one id here, and their classes differ in size.
+        classes = {row[2:] for row in plain.classes(rows, 5, 80)}
+        assert kept == Counter((least_id,) for least_id, _ in classes)
+    else:
+        assert kept == given
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []
