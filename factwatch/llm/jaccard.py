@@ -181,8 +181,13 @@ def _classes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leaders(postings: DataFrame, attempt: int) -> DataFrame:
-    """One posting of each token: first that with the fewest rarer tokens, later any other."""
-    merit = F.xxhash64("set_id", F.lit(attempt)) if attempt else F.col("position")
+    """One posting of each token: first of the set with the fewest tokens of its own, later of any.
+
+    The merit belongs to the set, so a group has one leader for all its tokens, with which its
+    members then have as many matches as they ask for.
+    """
+    unshared = F.col("size") - F.col("n_shared")
+    merit = F.xxhash64("set_id", F.lit(attempt)) if attempt else unshared
     leader = F.min(F.struct(merit.alias("merit"), *_POSTING, "root"))
     leaders = postings.groupBy("token").agg(leader.alias("leader"))
     return detached(leaders.select("token", "leader.*"))
