@@ -110,9 +110,12 @@ def bootstrap_labels(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
+    # Thinning first keeps the task that takes the sample from getting a full one per partition.
+    one_in = max(docs.count() // (2 * max_excerpts), 1)
     excerpts = (
         docs.select(F.substr(text, start.cast("int"), F.lit(EXCERPT_CHARS)).alias("text"))
         .withColumn("hash", F.xxhash64("text"))
+        .where(F.col("hash") % one_in == 0)
         .orderBy("hash")
         .limit(max_excerpts)
     )
