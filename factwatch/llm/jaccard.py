@@ -226,8 +226,9 @@ def _candidates(probes: DataFrame, targets: DataFrame, wanted: Column, percent:
         probes.alias("a")
         .join(targets.alias("b"), meet & can_match("a") & can_match("b") & can_overlap)
         .groupBy(
-            F.col("a.set_id").alias("one"),
-            F.col("b.set_id").alias("other"),
+            # Which of the two sets probes can differ from token to token.
+            F.least("a.set_id", "b.set_id").alias("one"),
+            F.greatest("a.set_id", "b.set_id").alias("other"),
             matches.alias("matches"),
         )
         .count()

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from factwatch.llm import jaccard
 from factwatch.llm.components import connected_components
@@ -74,6 +75,14 @@ def test_pairs_hold_every_link_between_different_texts_and_each_copy_once(spark)
     assert bag(jaccard.similar_pairs(documents(spark, rows)), "*") == expected
 
 
+def test_matches_add_up_whichever_of_two_sets_probes(spark):
+    text = prose(1, 104)
+    _, sets = jaccard._sets(documents(spark, [(1, text), (2, text.rsplit(" ", 20)[0])]), 5, 80)
+    postings = jaccard._postings(sets, 80).withColumn("root", F.col("set_id"))
+    in_turn = (F.col("position") % 2 == 0) == (F.col("size") == 100)
+    assert jaccard._candidates(postings.where(in_turn), postings, F.lit(True), 80).count() == 1
+
+
 def test_prefix_grows_only_while_that_is_cheaper():
     assert choose_matches(np.full(100, 2), 100, 85)[0] > 1
     assert choose_matches(np.array([2] * 16 + [10**6] * 84), 100, 85) == (1, 16)
