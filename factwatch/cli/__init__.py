@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from factwatch.cli import analysis, loads, logs, monitoring, reports, streams
 from factwatch.errors import AlertError, MonitorError
+from factwatch.sources.workspace import temporary_tables
 
 # Python itself exits with 1 after a crash, and argparse with 2 after a wrong option.
 EXIT_REFUSED = 2
@@ -52,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = SESSION_SETTINGS | dict(args.conf or [])
     spark = SparkSession.builder.appName("factwatch").config(map=settings).getOrCreate()
     try:
-        args.action(spark, args)
+        with temporary_tables():
+            args.action(spark, args)
     except MonitorError as error:
         print(error, file=sys.stderr)
         return EXIT_ALERT if isinstance(error, AlertError) else EXIT_REFUSED

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or the local disk. It never removes anything."""
+    """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -53,3 +53,15 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryTable(Folder):
+    """Rows in a new Parquet folder. An existing path is refused, so no other data can be lost."""
+
+    def __init__(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, mode="errorifexists")
+        super().__init__(rows.sparkSession, path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._files.delete(self._hadoop_path(self.path), True)

@@ -6,11 +6,15 @@ Whatever is put here outlives the loss of any executor.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factwatch.errors import ParameterError
+from factwatch.sources.files import TemporaryTable
+
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +34,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/factwatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, write them to the shared folder and continue from the written table."""
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+def materialize(rows: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
+    """Compute rows once, write them to the shared folder and continue from the written table.
+
+    Inside `temporary_tables`, the table lasts only as long as that block, unless `keep` is set.
+    """
+    path, removals = work_folder(rows.sparkSession, purpose), _removals.get()
+    if keep or removals is None:
+        rows.write.parquet(path)
+    else:
+        removals.callback(TemporaryTable(rows, path).remove)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """When the block ends or fails, remove the tables that this thread materialized in it.
+
+    Results must be written inside the block. Nothing else in the shared folder is touched.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of one block. Lost partitions are recomputed from lineage."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from factwatch.sources.stored import Progress, StoredTable
+from factwatch.sources.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -39,6 +40,10 @@ class StreamJob:
         self.start().awaitTermination()
         return self.result.read()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            self.apply_batch(batch, batch_id)
+
 
 def batch_mark(batch_id: int) -> Progress:
     """The progress that a write records if it must not be repeated for the same micro-batch."""

@@ -2,14 +2,18 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from factwatch.errors import ConcurrentWriteError, ParameterError, SchemaError
 from factwatch.plans.repeatable import replace_days, unseen
+from factwatch.sources.files import TemporaryTable
 from factwatch.sources.stored import BY_DAY, StoredTable
-from factwatch.sources.workspace import shared_folder, work_folder
+from factwatch.sources.workspace import materialize, shared_folder, temporary_tables, work_folder
 from tests.compare import plan_of, values
 from tests.tables import frame
 
@@ -121,3 +125,34 @@ def test_work_goes_to_the_folder_that_the_cluster_names():
 def test_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(ParameterError, match="spark.checkpoint.dir"):
         shared_folder(session_like(master, {}))
+
+
+def folder_of(table) -> Path:
+    return Path(urlparse(table.inputFiles()[0]).path).parent
+
+
+def test_block_removes_only_its_own_working_tables(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with temporary_tables():
+        outer = materialize(spark.range(2), "outer")
+        with temporary_tables():
+            inner = materialize(outer, "inner")
+            kept = materialize(inner, "kept", keep=True)
+        assert not folder_of(inner).exists() and outer.count() == 2
+    later = materialize(kept, "later")
+    assert not folder_of(outer).exists()
+    assert [table.count() for table in (earlier, kept, later)] == [1, 2, 2]
+
+
+def test_failed_block_leaves_no_working_table(spark):
+    with pytest.raises(InterruptedError), temporary_tables():
+        working = materialize(spark.range(1), "working")
+        raise InterruptedError
+    assert not folder_of(working).exists()
+
+
+def test_existing_folder_never_becomes_a_temporary_table(spark, table):
+    before = table.read().count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        TemporaryTable(spark.range(1), str(Path(table.path).parent))
+    assert table.read().count() == before
