@@ -7,17 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BINS_PER_UNIT = 1_000
-_EXTREME = 50.0
+_EVEN_BINS_UP_TO = 50.0
 
 
 def binned_quantiles(rows: DataFrame, value: Column, levels: Sequence[float]) -> list[float] | None:
     """Quantiles of a relative error or a log ratio, to three places; None without any value.
 
-    Values are counted in a fixed number of bins, those beyond ±50 in the outermost ones. Unlike
-    a sketch, that gives the same answer on every run.
+    Values are counted in bins, which unlike a sketch gives the same answer on every run. Beyond
+    ±50 a bin is a thousandth of its value wide, so that a bounded number covers all doubles.
     """
-    clamped = F.least(F.greatest(value, F.lit(-_EXTREME)), F.lit(_EXTREME))
-    nearest_bin = F.rint(clamped * _BINS_PER_UNIT) / _BINS_PER_UNIT
+
+    def rounded(number: Column) -> Column:
+        return F.rint(number * _BINS_PER_UNIT) / _BINS_PER_UNIT
+
+    wide_bin = F.signum(value) * F.exp(rounded(F.log(F.abs(value))))
+    nearest_bin = F.when(F.abs(value) <= _EVEN_BINS_UP_TO, rounded(value)).otherwise(wide_bin)
     bins = rows.where(value.isNotNull()).groupBy(nearest_bin.alias("bin")).count()
     return bins.agg(F.percentile("bin", list(levels), F.col("count"))).first()[0]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factwatch.models import faults, rhythms
 from factwatch.models.level_shifts import level_shifts
+from factwatch.models.metrics import binned_quantiles
 from factwatch.queries import learning, sql
 from factwatch.queries.season import SEASON
 from factwatch.sources.tables import read_table, read_tables
@@ -235,3 +236,10 @@ def test_lasting_zero_is_a_level_but_a_few_zero_days_are_not(spark):
         level_shifts(frame(spark, "ad_costs", lines)),
         [(1, days[60], 100.0, 0.0, 0.0, "down"), (1, days[120], 0.0, 300.0, None, "up")],
     )
+
+
+def test_quantiles_report_errors_of_any_size(spark):
+    errors = [-7e9, 0.0, 0.123, 400.0, 3e200]
+    rows = frame(spark, "error double", [{"error": error} for error in [*errors, None]])
+    found = binned_quantiles(rows, F.col("error"), [0.0, 0.25, 0.5, 0.75, 1.0])
+    assert found == pytest.approx(errors, rel=1e-3)
