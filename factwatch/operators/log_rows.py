@@ -16,6 +16,7 @@ from factwatch.functions.periods import LOOKBACK_DAYS, ONE_DAY, Period, local_ye
 from factwatch.functions.platforms import LISTED_PLATFORMS
 from factwatch.functions.status import STANDARD_LIMITS, Limits, rounded_percent_change
 from factwatch.operators.calendars import calendars, with_gap_columns
+from factwatch.operators.skew import may_broadcast
 from factwatch.operators.totals import (
     daily_totals,
     with_previous_day,
@@ -26,6 +27,7 @@ from factwatch.sources.facts import FactTable, dated_rows, with_amount
 from factwatch.sources.schemas import LOG_COLUMNS, TABLE_NAME
 
 _SERIES = (*TABLE_NAME, "plataforma")
+_SOURCE_SERIES = ["source_id", "plataforma"]
 
 
 def cost_qa(facts: FactTable, period: Period, limits: Limits = STANDARD_LIMITS) -> DataFrame:
@@ -99,17 +101,12 @@ def register_rows(
     costs: DataFrame, register: DataFrame, period: Period, created_at: str
 ) -> DataFrame:
     """The rows of `backfill_rows` for every enabled table, each under its own settings."""
-    settings, series = _enabled_settings(register), ["source_id", "plataforma"]
-    checked = settings.select("source_id", F.explode("plataformas").alias("plataforma"))
-    totals = daily_totals(with_amount(dated_rows(costs, period.looking_back(1))), series)
+    settings = _enabled_settings(register)
+    totals, dates = _wanted_totals_and_dates(costs, settings, period)
     # One partitioning by table serves the comparison and the join with its calendar.
-    by_table = totals.join(checked, series, "left_semi").repartition("source_id")
-    compared = dated_rows(with_previous_day(by_table, series), period)
-
-    # As a literal, the longest look-back lets the scan skip all older history.
-    longest = settings.agg(F.max("lookback_days")).first()[0] or 0
-    searched = period.looking_back(min(max(longest, 0), period.start.toordinal() - 1))
-    tables = settings.join(calendars(dated_rows(costs, searched), ["source_id"]), "source_id")
+    by_table = totals.repartition("source_id")
+    compared = dated_rows(with_previous_day(by_table, _SOURCE_SERIES), period)
+    tables = settings.join(calendars(dates, ["source_id"]), "source_id")
     limits = Limits(F.col("low_percent"), F.col("high_percent"))
     judged = with_cost_columns(compared.join(tables.hint("merge"), "source_id"), limits)
     first = F.date_sub("data", F.greatest("lookback_days", F.lit(-1)))
@@ -153,6 +150,33 @@ def _with_missing_dates(
     return rows.join(with_gap_columns(days, first, last), [*TABLE_NAME, "data"])
 
 
+def _wanted_totals_and_dates(
+    costs: DataFrame, settings: DataFrame, period: Period
+) -> tuple[DataFrame, DataFrame]:
+    """The daily totals of each table's own platforms, and the dates to search for its gaps.
+
+    A register that is small enough goes to the scan, where it turns unwanted lines away before
+    they are parsed or shuffled. A larger one is joined to the totals.
+    """
+    entry_bytes = F.octet_length(F.concat_ws("", "plataformas")) + 16 * F.size("plataformas") + 64
+    longest, n_bytes = settings.agg(F.max("lookback_days"), F.sum(entry_bytes)).first()
+    # As a literal, the longest look-back lets the scan skip all older history.
+    searched = period.looking_back(min(max(longest or 0, 0), period.start.toordinal() - 1))
+    costs = costs.select(*_SOURCE_SERIES, "data", "custo")
+    lines, dates = dated_rows(costs, period.looking_back(1)), dated_rows(costs, searched)
+
+    entries = settings.select(F.col("source_id").alias("entry_id"), "plataformas", "lookback_days")
+    is_own = F.col("source_id") == F.col("entry_id")
+    is_checked = is_own & F.array_contains("plataformas", F.col("plataforma"))
+    if not may_broadcast(n_bytes or 0):
+        totals = daily_totals(with_amount(lines), _SOURCE_SERIES)
+        return totals.join(entries, is_checked, "left_semi"), dates
+    is_searched = F.datediff(F.lit(period.start), "data") <= F.greatest("lookback_days", F.lit(0))
+    lines = lines.join(F.broadcast(entries), is_checked, "left_semi")
+    dates = dates.join(F.broadcast(entries), is_own & is_searched, "left_semi")
+    return daily_totals(with_amount(lines), _SOURCE_SERIES), dates
+
+
 def _enabled_settings(register: DataFrame) -> DataFrame:
     defaults = {
         "plataformas": list(LISTED_PLATFORMS),

@@ -73,11 +73,16 @@ def balanced_join(
     If the caller has measured the lookup to be small, the rows are neither counted nor shuffled.
     Otherwise crowded keys are spread, and Spark may still broadcast by its own measure.
     """
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
+    if may_broadcast(lookup_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return KeySpread.measure(rows, on, MIN_HOT_ROWS).join(rows, lookup, on, how)
 
 
+def may_broadcast(n_bytes: float) -> bool:
+    """Whether rows that were measured to be this large may be sent to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def text_bytes(names: Sequence[str]) -> Column:
     """Aggregate: an upper bound for the size of rows that hold these text columns."""
     padding_and_offsets = 16 * (len(names) + 2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factwatch import FactTable, Period
 from factwatch.operators import chains, requests, skew
-from factwatch.operators.log_rows import backfill_rows, run_summary
+from factwatch.operators.log_rows import backfill_rows, register_rows, run_summary
 from factwatch.operators.skew import KeySpread
 from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis
 from factwatch.queries.season import SEASON, cost_facts
@@ -61,6 +61,7 @@ def copied_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
+        "all_tables_backfill",
         "latest_line_versions",
         "line_validation",
         "log_compaction",
@@ -157,3 +158,9 @@ def test_chain_and_circle_of_2000_tables_move_n_log_n_rows(spark, monkeypatch):
 
 def test_cost_bridge_scans_the_facts_once(spark, small_dir):
     assert plan_of(diagnosis.alert_cost_bridge(spark, small_dir)).count("ReadSchema") == 1
+
+
+def test_small_register_turns_lines_away_before_they_are_totalled(spark, small_dir):
+    lines, register = (read_table(spark, small_dir, x) for x in ("ad_costs", "monitored_tables"))
+    plan = plan_of(register_rows(lines, register, SEASON, ""))
+    assert plan.index("array_contains(plataformas") < plan.index("partial_sum")
