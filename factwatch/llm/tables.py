@@ -47,13 +47,13 @@ def detached(aggregate: DataFrame) -> DataFrame:
     return select_once(aggregate, *aggregate.columns)
 
 
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
+def settle(rows: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Continue from a table in the shared folder, and let Spark free the shuffles behind it."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, keep)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
