@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes what the one before it kept. Its result is written as Parquet to the shared
-folder of the session, so a lost executor repeats at most a part of one stage.
+folder of the session, so a lost executor repeats at most a part of one stage. The working tables
+of a stage are removed once its result is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from factwatch.llm.secret_labels import bootstrap_labels
 from factwatch.llm.secret_scan import find_secrets, train_tagger
 from factwatch.llm.tables import settle
 from factwatch.sources.tables import read_table
+from factwatch.sources.workspace import temporary_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        with temporary_tables():
+            docs = settle(stage(spark, docs, sf_dir), name, keep=True)
     return docs
