@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from factwatch.sources.files import Folder
+from factwatch.sources.workspace import shared_folder
 from tests.llm import plain
 from tests.llm.corpus import bag, documents, edited, prose
 
@@ -64,5 +66,14 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, docs, rows, name)
         assert kept == given
 
 
+def test_only_the_results_of_the_stages_stay_in_the_shared_folder(spark, tmp_path):
+    documents(spark, [(1, prose(1, 60))]).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names("factwatch"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    left = [name.rpartition("-")[0] for name in set(shared.names("factwatch")) - before]
+    assert sorted(left) == sorted(dict(corpus_pipeline.STAGES))
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []
