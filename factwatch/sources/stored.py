@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 from typing import NamedTuple
 
@@ -34,6 +34,10 @@ BY_DAY = "data"
 UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _NAMEABLE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[a-z]{1,32})\z"
 
+# With more values than open files, a task sorts the rest of its rows.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+
 Progress = Mapping[str, str | int | bool]
 
 
@@ -49,7 +53,8 @@ class StoredTable:
     """A table at `path`, created by its first write. An existing one needs nothing but its path.
 
     `partition_by` names a column of dates, integers or plain words. Its rows are gathered by it
-    before they are written, unless it has so `few_values` that each task can write all of them.
+    before they are written, unless it has so `few_values` that each task can keep a file open for
+    every one of them. Then the rows are neither shuffled nor sorted.
     """
 
     def __init__(
@@ -185,7 +190,8 @@ class Update:
             return
         rows = rows.withColumn(label, table.partition())
         rows = rows if table.few_values else rows.hint("rebalance", label)
-        rows.write.partitionBy(label).parquet(f"{table.path}/rows/{write}")
+        with _unsorted_writes(rows.sparkSession) if table.few_values else nullcontext():
+            rows.write.partitionBy(label).parquet(f"{table.path}/rows/{write}")
         names = sorted(table.folder.names(f"rows/{write}"))
         self._added += [f"{write}/{name}" for name in names if name.startswith(label)]
 
@@ -216,6 +222,20 @@ def _read_pointer(folder: Folder) -> Pointer:
     return Pointer(**json.loads(folder.read_text(f"pointer/{name}")))
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks pass each row straight to the file of its partition.
+
+    By default a task has one file open at a time, and first holds all of its rows to sort them.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _MAX_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _fresh_folder() -> str:
     return f"write=w{uuid.uuid4().hex}"
 

@@ -10,12 +10,15 @@ from factwatch import FactTable, Period
 from factwatch.operators import chains, requests, skew
 from factwatch.operators.log_rows import backfill_rows, register_rows, run_summary
 from factwatch.operators.skew import KeySpread
+from factwatch.plans.loads import release_costs, validate_lines
 from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis
 from factwatch.queries.season import SEASON, cost_facts
+from factwatch.sources.stored import StoredTable
 from factwatch.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, plan_of
-from tests.tables import cost, write_table
+from tests.events import logged_events, peak_task_memory, plans_run
+from tests.tables import cost, frame, write_table
 
 
 @pytest.fixture
@@ -164,3 +167,23 @@ def test_small_register_turns_lines_away_before_they_are_totalled(spark, small_d
     lines, register = (read_table(spark, small_dir, x) for x in ("ad_costs", "monitored_tables"))
     plan = plan_of(register_rows(lines, register, SEASON, ""))
     assert plan.index("array_contains(plataformas") < plan.index("partial_sum")
+
+
+def test_task_holds_no_rows_to_write_a_few_partitions(spark, tmp_path):
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr("id", "id % 3 AS kind")
+    table = StoredTable(spark, tmp_path / "table", rows.schema, "kind", few_values=True)
+    with logged_events(spark, tmp_path) as events:
+        table.overwrite(rows)
+    assert peak_task_memory(events) == 0
+    assert [table.read([kind]).count() for kind in range(3)] == [10_000] * 3
+
+
+def test_validated_and_released_lines_are_written_unsorted(spark, tmp_path):
+    lines = frame(spark, "ad_costs", [cost("2025-01-01", 5), cost("2025-01-02", -5)])
+    campaigns = frame(spark, "campaigns", [{"campaign_id": 1, "source_id": 1}])
+    with logged_events(spark, tmp_path) as events:
+        validate_lines(lines, campaigns, tmp_path / "validated")
+        release_costs(lines, tmp_path / "gated")
+    writes = [plan for plan in plans_run(events) if "WriteFiles" in plan]
+    assert len(writes) == 2
+    assert not re.findall(r"by_\w+#\d+ ASC", "".join(writes))

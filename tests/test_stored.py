@@ -7,7 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ArithmeticException
 
 from factwatch.errors import ConcurrentWriteError, ParameterError, SchemaError
 from factwatch.plans.repeatable import replace_days, unseen
@@ -101,6 +101,21 @@ def test_texts_that_cannot_name_a_folder_are_kept_unchanged(spark, tmp_path):
     assert values(table.read(), "data") == texts
 
 
+def test_more_values_than_open_files_are_all_written(spark, tmp_path):
+    numbers = spark.range(0, 60, numPartitions=1).selectExpr("id", "id % 20 AS kind")
+    table = StoredTable(spark, tmp_path / "table", numbers.schema, "kind", few_values=True)
+    table.overwrite(numbers)
+    assert values(table.read(), "id", "kind") == [(n, n % 20) for n in range(60)]
+
+
+def test_failed_write_leaves_the_settings_of_the_session(spark, tmp_path):
+    numbers = spark.range(4).selectExpr("1 DIV (id - 3) AS n", "id % 2 AS kind")
+    table = StoredTable(spark, tmp_path / "table", numbers.schema, "kind", few_values=True)
+    with pytest.raises(ArithmeticException):
+        table.overwrite(numbers)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_wrong_columns_are_refused(spark, table, tmp_path):
     with pytest.raises(SchemaError, match="n should be int but is string"):
         table.append(frame(spark, "data date, n string", []))
