@@ -63,22 +63,28 @@ def roll_up(
     """
     keys = [name for name in rows.columns if name not in ("source_id", *sums, *minima)]
     types = dict(rows.dtypes)
+    target, steps = F.col("target"), F.col("steps")
 
-    def merged(groups: DataFrame, node: Column, is_summed: Column, steps: Column) -> DataFrame:
-        totals = (F.sum(F.when(is_summed, F.col(x))).cast(types[x]).alias(x) for x in sums)
-        further = {x: F.col(x).withField("distance", F.col(x)["distance"] + steps) for x in minima}
-        least = (F.min(value).alias(name) for name, value in further.items())
-        return groups.groupBy(node, *keys).agg(*totals, *least)
+    def merged(copies: DataFrame, group: Sequence[str], is_summed: Column) -> DataFrame:
+        receiver = target["id"].alias("source_id"), target.alias("node")
+        shares = (F.when(is_summed, F.col(x)).alias(x) for x in sums)
+        further = (
+            F.col(x).withField("distance", F.col(x)["distance"] + steps).alias(x) for x in minima
+        )
+        # Merging before the shuffle would make a task hold up to GROWTH times the rows it read.
+        # After it, Spark has measured the copies and sizes the tasks by them.
+        arrived = copies.select(*receiver, *keys, *shares, *further).repartition(*group)
+        totals = (F.sum(x).cast(types[x]).alias(x) for x in sums)
+        return arrived.groupBy(*group).agg(*totals, *(F.min(x).alias(x) for x in minima))
 
     forest = _unrolled(register, circled)
     starts = forest.where("holds_rows").select(F.col("node.id").alias("source_id"), "node")
     rows = rows.join(starts, "source_id")
     *passes, last_pass = _hops(forest)
-    target, steps = F.col("target"), F.col("steps")
     for hops in passes:
-        rows = merged(rows.join(hops, "node"), target.alias("node"), F.lit(True), steps)
-    arrived = rows.join(last_pass, "node")
-    return merged(arrived, target["id"].alias("source_id"), ~target["is_first_lap"], steps)
+        # The node implies the id, but groups sort much faster by a number than by a struct.
+        rows = merged(rows.join(hops, "node"), ["source_id", "node", *keys], F.lit(True))
+    return merged(rows.join(last_pass, "node"), ["source_id", *keys], ~target["is_first_lap"])
 
 
 def _unrolled(register: DataFrame, circled: DataFrame) -> DataFrame:

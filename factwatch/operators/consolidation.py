@@ -1,20 +1,14 @@
 """Checks along the register's consolidation chains, in which each table feeds its parent."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factwatch.functions.amounts import or_zero, total
+from factwatch.functions.amounts import or_zero
 from factwatch.functions.periods import Period
 from factwatch.functions.status import HIGH, is_alert
 from factwatch.operators.calendars import calendars, missing_between
 from factwatch.operators.chains import circles, parent_links, roll_up
-from factwatch.operators.totals import (
-    daily_totals,
-    from_day,
-    on_both_days,
-    with_previous_day,
-    with_status,
-)
+from factwatch.operators.totals import daily_totals, with_previous_day, with_status
 from factwatch.sources.facts import checked_lines, dated_rows
 
 _SERIES = ["source_id", "plataforma"]
@@ -35,28 +29,18 @@ def alert_origins(costs: DataFrame, register: DataFrame) -> DataFrame:
     That is the one whose own cost rose most for abnormal growth, and fell most for any other alert.
     A member that sent nothing moved to zero. Ties go to the nearest one, then the smallest id.
     """
-    current, earlier = (total(from_day(days, F.col("total_custo"))) for days in (0, 1))
-    change = or_zero(current) - or_zero(earlier)
+    change = or_zero("total_custo") - or_zero("previous_total")
 
     def suspect(rank: Column) -> Column:
         member = F.col("source_id").alias("member")
-        return F.struct(rank, F.lit(0).alias("distance"), member, change.alias("change"))
-
-    moves = (
-        on_both_days(daily_totals(checked_lines(costs), _SERIES))
-        .groupBy("source_id", "data", "plataforma")
-        .agg(
-            current.alias("total_custo"),
-            earlier.alias("previous_total"),
-            F.count_if(F.col("days_later") == 0).alias("n_tables"),
-            suspect(-change).alias("riser"),
-            suspect(change).alias("faller"),
-        )
-    )
+        return F.struct(rank.alias("rank"), F.lit(0).alias("distance"), member)
+
+    moves = _own_moves(costs).withColumns({"riser": suspect(-change), "faller": suspect(change)})
     sums = ["total_custo", "previous_total", "n_tables"]
     totals = roll_up(moves, register, circles(register), sums, ["riser", "faller"])
     fed = register.where(F.col("parent_id") != F.col("source_id")).select("parent_id").distinct()
-    origin = F.when(F.col("status") == HIGH, F.col("riser")).otherwise(F.col("faller"))
+    has_grown = F.col("status") == HIGH
+    origin = F.when(has_grown, F.col("riser")).otherwise(F.col("faller"))
     return (
         with_status(totals.where(F.col("n_tables") > 0))
         .where(is_alert(F.col("status")))
@@ -69,7 +53,7 @@ def alert_origins(costs: DataFrame, register: DataFrame) -> DataFrame:
             "previous_total",
             origin["member"].alias("origin_id"),
             origin["distance"].alias("distance"),
-            origin["change"].alias("origin_change"),
+            F.when(has_grown, -origin["rank"]).otherwise(origin["rank"]).alias("origin_change"),
             "status",
         )
     )
@@ -114,3 +98,24 @@ def downstream_gaps(costs: DataFrame, register: DataFrame, period: Period) -> Da
         )
         .where(F.col("n_feeders") > 0)
     )
+
+
+def _own_moves(costs: DataFrame) -> DataFrame:
+    """Each table's own daily total per platform, next to that of the day before.
+
+    The first day on which it sends nothing has a row as well, with `n_tables` 0 instead of 1.
+    """
+
+    def move(day: Column, current: Column, earlier: Column, n_tables: int) -> Column:
+        totals = current.alias("total_custo"), earlier.alias("previous_total")
+        return F.struct(day.alias("data"), *totals, F.lit(n_tables).cast("long").alias("n_tables"))
+
+    day, next_day, cost = F.col("data"), F.date_add("data", 1), F.col("total_custo")
+    sent, silent = move(day, cost, F.col("previous_total"), 1), move(next_day, F.lit(None), cost, 0)
+    moves = F.when(F.col("goes_on"), F.array(sent)).otherwise(F.array(sent, silent))
+    history = Window.partitionBy(*_SERIES).orderBy("data")
+    return (
+        with_previous_day(daily_totals(checked_lines(costs), _SERIES), _SERIES)
+        .withColumn("goes_on", F.lead("data").over(history) == next_day)
+        .select(*_SERIES, F.inline(moves))
+    )

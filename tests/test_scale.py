@@ -187,3 +187,19 @@ def test_validated_and_released_lines_are_written_unsorted(spark, tmp_path):
     writes = [plan for plan in plans_run(events) if "WriteFiles" in plan]
     assert len(writes) == 2
     assert not re.findall(r"by_\w+#\d+ ASC", "".join(writes))
+
+
+@pytest.mark.parametrize(
+    "name", ["consolidated_alert_origins", "consolidated_cost_qa", "gap_downstream_impact"]
+)
+def test_rows_sent_up_a_chain_are_shuffled_before_a_task_holds_them(spark, tmp_path, name):
+    register = [{"source_id": table, "parent_id": table + 1} for table in range(9)]
+    days = SEASON.days()[-4:]
+    lines = [cost(days[n % 3], (n - 5) ** 3, source_id=n // 2) for n in range(18)]
+    write_table(tmp_path / "monitored_tables.parquet", "monitored_tables", register)
+    write_table(tmp_path / "ad_costs.parquet", "ad_costs", lines)
+    result = QUERIES[name](spark, str(tmp_path))
+    # A plan lists each operator after those that feed it.
+    after_copying = r"Left keys \[1\]: \[node#.*?\n\(\d+\) (?!Project)(\w+)"
+    assert re.findall(after_copying, plan_of(result), re.DOTALL) == ["Exchange", "Exchange"]
+    assert_matches_sql(result, STATEMENTS[name], tmp_path)
