Shuffle whole rows once to store the latest lines

Symptom: latest_line_versions wrote and read 530 MB of shuffle for 0.06 GB of input.
Evidence: Whole rows moved twice, by line id (226 MB) and then by day for the write (246 MB); the counts took two more shuffles (58 MB).
Fix: Find repeated lines on three narrow columns, then deal whole rows out once in ranges of day and line id, and pick and write the latest there. Crowded lines are reduced first and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 961 s, shuffle 5.61 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.18 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 3382 -> 3698 s, shuffle 34.23 -> 13.95 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 12.90 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1074 -> 503 MB; with hot keys, at 1 GB of input CPU 833 -> 871 s, shuffle 5.58 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.21 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -3,34 +3,65 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero, total
 from factwatch.functions.periods import Period
 from factwatch.functions.status import OK, percent_change, status
+from factwatch.operators import skew
 from factwatch.operators.ranks import first_rows
+from factwatch.operators.skew import KeySpread
 from factwatch.operators.totals import with_previous_day
 from factwatch.sources.facts import checked_lines
+from factwatch.sources.schemas import quoted
+from factwatch.sources.workspace import materialize
 
 _SERIES = ["source_id", "plataforma"]
+_COUNTS = ["n_rows", "n_versions"]
 
 
-def latest_deliveries(costs: DataFrame) -> DataFrame:
-    """The row of each `line_id` that was loaded last, with all of the given columns."""
-    return first_rows(costs, ["line_id"], F.desc("loaded_at"))
+def latest_deliveries(costs: DataFrame, *within: str) -> DataFrame:
+    """The row of each `line_id` that was loaded last, with all of the given columns.
+
+    Rows that differ in a column named `within` do not compete with each other.
+    """
+    return first_rows(costs, [*within, "line_id"], F.desc("loaded_at"))
+
+
+def line_spread(costs: DataFrame) -> KeySpread:
+    """Which lines have too many rows to send them all to one task. This runs a job."""
+    return KeySpread.measure(costs, ["line_id"], skew.MIN_HOT_ROWS)
+
+
+def latest_in_ranges(
+    costs: DataFrame, column: str, spread: KeySpread, lookup: DataFrame
+) -> DataFrame:
+    """The latest delivery per `column` and line, left-joined to a lookup on those two.
+
+    The result comes sorted in even ranges of them, so a table that is partitioned by `column`
+    can store it without another shuffle. Crowded lines are reduced before they are dealt out.
+    """
+    crowded, others = spread.split(costs)
+    rows, keys = others.union(latest_deliveries(crowded, column)), [column, "line_id"]
+    return latest_deliveries(_joined_in_ranges(rows, lookup, keys), column)
 
 
 def line_versions(costs: DataFrame) -> DataFrame:
-    """The latest delivery of each line, with its numbers of rows and of distinct load times."""
-    # Counted on two narrow columns, so that the wide rows are shuffled only once.
-    repeats = (
-        costs.groupBy("line_id")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("loaded_at").alias("n_versions"))
-        .where(F.col("n_rows") > 1)
+    """The latest delivery of each line, with its numbers of rows and of distinct load times.
+
+    The result comes sorted in ranges of `data`. Whole rows are shuffled only for that; what
+    depends on a line's other days is worked out on three narrow columns.
+    """
+    spread = line_spread(costs)
+    # Rows without an id compete for one place, but do not count as repeats of each other.
+    is_repeated = F.col("n_rows").isNotNull() & F.col("line_id").isNotNull()
+    counts = (F.when(is_repeated, F.col(name)).otherwise(1).alias(name) for name in _COUNTS)
+    return (
+        latest_in_ranges(costs, "data", spread, _repeated_lines(costs, spread))
+        .where(F.col("n_rows").isNull() | F.col("data").eqNullSafe(F.col("_latest_day")))
+        .select("line_id", *map(quoted, costs.drop("line_id").columns), *counts)
     )
-    counted = latest_deliveries(costs).join(repeats, "line_id", "left")
-    return counted.fillna(1, ["n_rows", "n_versions"])
 
 
 def repeat_effects(costs: DataFrame) -> DataFrame:
@@ -148,3 +179,42 @@ def delay_profile(
             total(F.when(~has_arrived, F.col("amount"))).alias("cost_outstanding"),
         )
     )
+
+
+def _joined_in_ranges(costs: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to at most one row per key, null included, that leaves ranges of the keys.
+
+    Spark's own joins deal rows out by hash, so here the lookup travels among the cost rows.
+    """
+    entries = lookup.select(*keys, F.struct(*lookup.drop(*keys).columns).alias("_entry"))
+    # Spark reads the rows once to choose the ranges, which would compute the lookup twice.
+    both = costs.unionByName(materialize(entries, "line-lookup"), allowMissingColumns=True)
+    # In the order of `latest_deliveries`, so that one sort serves both.
+    line = Window.partitionBy(*keys).orderBy(F.desc("loaded_at"))
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        both.repartitionByRange(*keys)
+        .withColumn("_match", F.first("_entry", ignorenulls=True).over(whole_line))
+        .where(F.col("_entry").isNull())
+        .select(*map(quoted, costs.columns), "_match.*")
+    )
+
+
+def _repeated_lines(costs: DataFrame, spread: KeySpread) -> DataFrame:
+    """For each `data` of a line with several rows: its counts and the day of its latest row."""
+    crowded, others = spread.split(costs.select("line_id", "data", "loaded_at"))
+
+    def summed_up(rows: DataFrame) -> DataFrame:
+        # Inside a struct, a null date or time is not skipped.
+        return rows.groupBy("line_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("loaded_at").alias("n_versions"),
+            F.max(F.struct("loaded_at", "data"))["data"].alias("_latest_day"),
+            F.collect_set(F.struct("data")).alias("days"),
+        )
+
+    # A distinct count takes two shuffles. Lines that fit into a task need only that of the window.
+    is_repeated = F.col("n_rows") > 1
+    counted = others.withColumn("n_rows", F.count("*").over(Window.partitionBy("line_id")))
+    lines = summed_up(counted.where(is_repeated)).union(summed_up(crowded).where(is_repeated))
+    return lines.select("*", F.inline("days")).drop("days")

@@ -41,6 +41,11 @@ class KeySpread:
         crowded = {bucket: n for bucket, n in counts.items() if n > piece}
         return cls(keys, {bucket: math.ceil(n / piece) for bucket, n in crowded.items()})
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the crowded buckets, and all others. Without any, only one side is read."""
+        is_crowded = _bucket(self.keys).isin(*self.pieces) if self.pieces else F.lit(False)
+        return rows.where(is_crowded), rows.where(~is_crowded)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:

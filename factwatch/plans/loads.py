@@ -14,7 +14,7 @@ from factwatch.plans.repeatable import replace_days, unseen
 from factwatch.sources.exports import LINE_KEY, loaded_lines, parse_export_lines, refused_lines
 from factwatch.sources.facts import checked_lines
 from factwatch.sources.stored import BY_DAY, StoredTable
-from factwatch.sources.workspace import cached
+from factwatch.sources.workspace import cached, temporary_tables
 
 EXPORT_FACTS = "file_name string, line_no bigint, data date, plataforma string, custo decimal(18,6)"
 REFUSED_LINES = "file_name string, line_no bigint, raw_line string, reason string"
@@ -86,9 +86,10 @@ def release_costs(costs: DataFrame, path: str) -> StoredTable:
 
 def store_latest_lines(costs: DataFrame, path: str) -> StoredTable:
     """Rebuild the fact table that holds only the latest delivery of each line."""
-    rows = line_versions(costs)
-    latest = StoredTable(costs.sparkSession, path, rows.schema, BY_DAY)
-    latest.overwrite(rows)
+    with temporary_tables():
+        rows = line_versions(costs)
+        latest = StoredTable(costs.sparkSession, path, rows.schema, BY_DAY)
+        latest.overwrite(rows, gathered=True)
     return latest
 
 

@@ -109,14 +109,14 @@ class StoredTable:
         no_row = F.lit(None).cast(self.schema).alias("row")
         return self.spark.range(0).select(no_row).select("row.*").where(F.lit(False))
 
-    def partition(self) -> Column:
-        """The value that names the partition of a row."""
+    def partition(self, as_text: bool = True) -> Column:
+        """The value that names the partition of a row, as text or in its column's own type."""
         if self.partition_by is None:
             return F.lit(UNNAMED)
         value = F.col(self.partition_by)
         if isinstance(self.schema[self.partition_by].dataType, StringType):
             value = F.when(value.rlike(_NAMEABLE), value)
-        return F.coalesce(value.cast("string"), F.lit(UNNAMED))
+        return F.coalesce(value.cast("string"), F.lit(UNNAMED)) if as_text else value
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions in which these rows belong."""
@@ -142,10 +142,12 @@ class StoredTable:
         with self.update(progress) as update:
             update.add(rows)
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace all rows."""
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, gathered: bool = False
+    ) -> None:
+        """Replace all rows. See `Update.add` for rows that come `gathered`."""
         with self.update(progress) as update:
-            update.replace(None, rows)
+            update.replace(None, rows, gathered)
 
     def rewrite(
         self,
@@ -180,25 +182,31 @@ class Update:
         """The rows written so far, as read from their files."""
         return self._table.read_folders(self._added)
 
-    def add(self, rows: DataFrame) -> None:
-        """Write rows next to the stored ones."""
+    def add(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Write rows next to the stored ones.
+
+        Rows that come `gathered` in ranges of the partition column are not shuffled again.
+        """
         table, rows = self._table, conform(rows, self._table.schema)
         write, label = _fresh_folder(), f"by_{table.partition_by}"
         if table.partition_by is None:
             rows.write.parquet(f"{table.path}/rows/{write}")
             self._added.append(write)
             return
-        rows = rows.withColumn(label, table.partition())
-        rows = rows if table.few_values else rows.hint("rebalance", label)
+        # For a label that is text, Spark sorts the rows even if they are in order already.
+        rows = rows.withColumn(label, table.partition(as_text=not gathered))
+        rows = rows if table.few_values or gathered else rows.hint("rebalance", label)
         with _unsorted_writes(rows.sparkSession) if table.few_values else nullcontext():
             rows.write.partitionBy(label).parquet(f"{table.path}/rows/{write}")
         names = sorted(table.folder.names(f"rows/{write}"))
         self._added += [f"{write}/{name}" for name in names if name.startswith(label)]
 
-    def replace(self, partitions: Collection | None, rows: DataFrame) -> None:
+    def replace(
+        self, partitions: Collection | None, rows: DataFrame, gathered: bool = False
+    ) -> None:
         """Give up the stored rows of some partitions, or of all, and add these rows."""
         self._kept = sorted(set(self._kept) - set(_among(self._kept, partitions)))
-        self.add(rows)
+        self.add(rows, gathered)
 
     def folders(self) -> list[str]:
         """The table's next folders. Without any rows, an empty file still tells its columns."""

@@ -35,6 +35,18 @@ def peak_task_memory(events: list[dict]) -> int:
     return max(x["Task Metrics"]["Peak Execution Memory"] for x in events if "Task Metrics" in x)
 
 
+def shuffled_bytes(events: list[dict]) -> int:
+    """The bytes that all tasks wrote to shuffles."""
+    tasks = (x["Task Metrics"] for x in events if "Task Metrics" in x)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def rows_received(events: list[dict]) -> list[int]:
+    """How many rows each task read from shuffles."""
+    tasks = (x["Task Metrics"] for x in events if "Task Metrics" in x)
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 def plans_run(events: list[dict]) -> list[str]:
     """The plan with which each action began. Unlike `explain`, this includes the writes."""
     return [x["physicalPlanDescription"] for x in events if x["Event"].endswith("ExecutionStart")]

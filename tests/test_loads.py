@@ -1,13 +1,14 @@
 """Loading exports, and the validated, deduplicated and totalled tables."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 
 import pytest
 
 from factwatch import FactTable, Period, cost_qa
+from factwatch.operators import skew
 from factwatch.plans import loads
 from factwatch.sources.exports import parse_export_lines, read_export_files
 from factwatch.sources.tables import read_location, read_tables
@@ -128,6 +129,35 @@ def test_latest_lines_can_be_rebuilt_and_monitored(spark, tmp_path):
     assert values(cost_qa(latest, Period.of("2025-01-01")), "total_custo") == [70.0]
 
 
+@pytest.mark.parametrize("min_hot_rows", [2, skew.MIN_HOT_ROWS])
+def test_latest_lines_across_days_and_with_nulls(spark, tmp_path, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
+    first, second = date(2025, 1, 1), date(2025, 1, 2)
+    days_and_hours = {
+        1: [(second, 5), (second, 5), (first, 6), (first, 6)],
+        2: [(first, 5), (None, 6)],
+        3: [(None, 5), (second, 6), (first, None)],
+        4: [(first, None)],
+        5: [(None, None), (None, None)],
+        None: [(first, 7), (second, 6), (first, 5)],
+    }
+    lines = [
+        {"line_id": line, "data": day, "loaded_at": hour and datetime(2025, 1, 3, hour)}
+        | {"impressions": hour}
+        for line, deliveries in days_and_hours.items()
+        for day, hour in deliveries
+    ]
+    latest = loads.store_latest_lines(frame(spark, "ad_costs", lines), tmp_path).read()
+    assert values(latest, "line_id", "data", "impressions", "n_rows", "n_versions") == [
+        (1, first, 6, 4, 2),
+        (2, None, 6, 2, 2),
+        (3, second, 6, 3, 2),
+        (4, first, None, 1, 1),
+        (5, None, None, 2, 0),
+        (None, first, 7, 1, 1),
+    ]
+
+
 def test_recomputing_days_replaces_only_those(spark, tmp_path):
     first_load = frame(spark, "ad_costs", [cost(f"2025-01-0{n}", n) for n in (1, 2, 3)])
     loads.store_totals(first_load, tmp_path)

@@ -2,6 +2,7 @@
 
 import math
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from factwatch import FactTable, Period
 from factwatch.operators import chains, requests, skew
 from factwatch.operators.log_rows import backfill_rows, register_rows, run_summary
 from factwatch.operators.skew import KeySpread
-from factwatch.plans.loads import release_costs, validate_lines
+from factwatch.plans.loads import release_costs, store_latest_lines, validate_lines
 from factwatch.queries import consolidation, costs, diagnosis, gaps, log_analysis
 from factwatch.queries.season import SEASON, cost_facts
 from factwatch.sources.stored import StoredTable
 from factwatch.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, plan_of
-from tests.events import logged_events, peak_task_memory, plans_run
+from tests.events import logged_events, peak_task_memory, plans_run, rows_received, shuffled_bytes
 from tests.tables import cost, frame, write_table
 
 
@@ -203,3 +204,34 @@ def test_rows_sent_up_a_chain_are_shuffled_before_a_task_holds_them(spark, tmp_p
     after_copying = r"Left keys \[1\]: \[node#.*?\n\(\d+\) (?!Project)(\w+)"
     assert re.findall(after_copying, plan_of(result), re.DOTALL) == ["Exchange", "Exchange"]
     assert_matches_sql(result, STATEMENTS[name], tmp_path)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Keeps Spark from uniting small shuffle partitions, so that their sizes can be seen."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_latest_lines_shuffle_whole_rows_once(spark, tmp_path):
+    # Made-up names of 2,000 random characters, which do not compress.
+    names = [Random(n).randbytes(1000).hex() for n in range(1000)]
+    lines = [cost(SEASON.days()[n % 5], n, ad_name=name) for n, name in enumerate(names)]
+    with logged_events(spark, tmp_path) as events:
+        latest = store_latest_lines(frame(spark, "ad_costs", lines), tmp_path / "latest")
+    assert latest.read().count() == len(lines)
+    assert shuffled_bytes(events) < 1.5 * sum(map(len, names))
+
+
+def test_crowded_line_and_day_fill_no_task_of_the_latest_lines(
+    spark, tmp_path, monkeypatch, small_tasks
+):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    days = SEASON.days()[:10]
+    lines = [cost(day, 1) for day in days * 100 + days[:1] * 3000] + [cost(days[3], 1)] * 3000
+    with logged_events(spark, tmp_path) as events:
+        latest = store_latest_lines(frame(spark, "ad_costs", lines), tmp_path / "latest").read()
+    assert latest.agg(F.count("*"), F.sum("n_rows")).first() == (4001, 7000)
+    assert max(rows_received(events)) < 1000
+    assert len(latest.inputFiles()) < 2 * len(days)
