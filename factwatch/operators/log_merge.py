Serve run requests with fewer shuffles of totals and log rows

Symptom: requested_runs wrote and read 168 MB of shuffle for 0.06 GB of input.
Evidence: Each step dealt its rows out anew. Daily totals moved three times (82 MB), requests three times (21 MB) and whole log rows twice (64 MB).
Fix: Let neighbouring steps share a partitioning. One by table serves the previous total and the join with the requests, salted for crowded tables. One in ranges of the log key serves the choice of the newest row and, for days not yet logged, the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 723 -> 672 s, shuffle 1.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 239 -> 203 MB; at 6 GB of input CPU 2219 -> 2065 s, shuffle 10.77 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.91 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 503 -> 730 MB; with hot keys, at 1 GB of input CPU 709 -> 671 s, shuffle 1.68 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from factwatch.functions.amounts import or_zero
 from factwatch.functions.dates import real_date
+from factwatch.operators import skew
 from factwatch.operators.ranks import first_rows
-from factwatch.operators.skew import balanced_join, repeat_rows
-from factwatch.sources.schemas import LOG_COLUMNS, LOG_KEY, LOG_RESULTS
+from factwatch.operators.skew import KeySpread, balanced_join, repeat_rows
+from factwatch.sources.schemas import LOG_COLUMNS, LOG_KEY, LOG_RESULTS, TABLE_NAME
+
+# A range is sorted twice, to rank and to write its rows, so it is kept well below an input split.
+_RANGES_PER_SPLIT = 4
 
 
 def newest_per_key(rows: DataFrame, order: Sequence[str] = ("created_at",)) -> DataFrame:
@@ -21,6 +25,17 @@ def newest_per_key(rows: DataFrame, order: Sequence[str] = ("created_at",)) -> D
     return first_rows(rows, _sortable_key(), *map(F.desc, order)).select(*LOG_COLUMNS)
 
 
+def newest_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`newest_per_key` in even ranges of days, which a log can store without another shuffle.
+
+    This runs a job to find the crowded tables, whose rows are reduced before they are dealt out.
+    """
+    crowded, others = KeySpread.measure(rows, TABLE_NAME, skew.MIN_HOT_ROWS).split(rows)
+    thinned = others.union(first_rows(crowded, _sortable_key(), *map(F.desc, order)))
+    n_ranges = _RANGES_PER_SPLIT * max(rows.rdd.getNumPartitions(), 1)
+    return newest_per_key(thinned.repartitionByRange(n_ranges, *LOG_KEY), order)
+
+
 def key_fault() -> Column:
     """Why a row's key cannot be used: `null_platform`, `bad_date`, or null if it can."""
     return F.when(F.col("plataforma").isNull(), "null_platform").when(

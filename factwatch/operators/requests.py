@@ -112,29 +112,31 @@ class RequestQueue:
         run over the whole range that logs only its `run_date`.
         """
         start, end, reprocess = F.col("start_date"), F.col("end_date"), F.col("reprocessamento")
-        # A range may reach far beyond the table's history, where there is nothing to log.
-        first = F.greatest(start, F.when(~reprocess, F.col("run_date")), F.get("present", 0))
-        last = F.least(end, F.when(~reprocess, F.col("run_date")), F.element_at("present", -1))
-        logged_days = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
-        run_start = F.when(reprocess, F.col("data")).otherwise(start)
-        run_end = F.when(reprocess, F.col("data")).otherwise(end)
-        runs = (
+        first = F.greatest(start, F.when(~reprocess, F.col("run_date")))
+        last = F.least(end, F.when(~reprocess, F.col("run_date")))
+        requests = (
             self._servable()
             .where(F.col("present").isNotNull())
             .withColumns({"first": first, "last": last})
-            # The fan-out is the costly step, so it must not follow the partitioning by table.
-            .repartition("request_id")
-            .withColumn("data", F.explode(logged_days))
-            .withColumn("run_start", run_start)
         )
-        runs = with_gap_columns(runs, F.date_sub("run_start", "days"), run_end)
 
         series = ["source_id", "plataforma"]
-        totals = with_previous_row(daily_totals(checked_lines(self.costs), series), series)
-        is_seen = F.col("previous_date") >= F.date_sub("run_start", 1)
-        compared = self.spread.join(runs, totals, ["source_id", "data"]).withColumn(
-            "previous_total", F.when(is_seen, F.col("previous_total"))
+        totals = daily_totals(checked_lines(self.costs), series)
+        # The fan-out is the costly step, so a crowded table's requests are dealt out one by one.
+        requests, totals = self.spread.salted(requests, totals, F.hash("request_id"))
+        # One partitioning by table serves the look at the previous total and the join. A request
+        # meets one total per day and platform, however many lines its table has.
+        table = ["source_id", "_salt"]
+        totals = with_previous_row(totals.repartition(*table), [*table, "plataforma"])
+        logged = requests.join(totals.hint("merge"), table).where(
+            F.col("data").between(F.col("first"), F.col("last"))
         )
+
+        run_start = F.when(reprocess, F.col("data")).otherwise(start)
+        run_end = F.when(reprocess, F.col("data")).otherwise(end)
+        runs = with_gap_columns(logged, F.date_sub(run_start, "days"), run_end)
+        is_seen = F.col("previous_date") >= F.date_sub(run_start, 1)
+        compared = runs.withColumn("previous_total", F.when(is_seen, F.col("previous_total")))
         created_at = moment_text(F.col("requested_at"))
         return as_log_rows(with_cost_columns(compared), created_at, "request_id", "requested_at")
 

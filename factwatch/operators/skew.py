@@ -52,18 +52,26 @@ class KeySpread:
         """An inner, left, semi or anti join on columns that include the measured keys."""
         if not self.pieces:
             return rows.join(lookup, list(on), how)
-        by_bucket = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
+        # The input partition also separates exact copies, and is the same when a task is retried.
+        salted, replicated = self.salted(rows, lookup, F.spark_partition_id())
+        return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+
+    def salted(self, rows: DataFrame, lookup: DataFrame, by: Column) -> tuple[DataFrame, DataFrame]:
+        """Both sides of a spread join, each with the `_salt` that the join must match as well.
+
+        A crowded key's rows are dealt out `by` an integer, and each piece gets all its lookup rows.
+        """
+        buckets, counts = F.lit(list(self.pieces)), F.lit(list(self.pieces.values()))
+        by_bucket = F.map_from_arrays(buckets.cast("array<int>"), counts.cast("array<int>"))
 
         def pieces(keys: Sequence[Column | str]) -> Column:
             return F.coalesce(F.try_element_at(by_bucket, _bucket(keys)), F.lit(1))
 
-        # The input partition also separates exact copies, and is the same when a task is retried.
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces(self.keys)))
+        salted = rows.withColumn("_salt", F.pmod(by, pieces(self.keys)))
         # Equal values of different types hash differently.
         same_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys]
         salts = F.sequence(F.lit(0), pieces(same_keys) - 1)
-        replicated = lookup.withColumn("_salt", F.explode(salts))
-        return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+        return salted, lookup.withColumn("_salt", F.explode(salts))
 
 
 def balanced_join(

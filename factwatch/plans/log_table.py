@@ -45,29 +45,33 @@ def import_history(log: StoredTable, history: DataFrame) -> None:
         raise ParameterError(f"{log.path} has another history; merge these rows instead")
 
 
-def merge_results(log: Log, results: DataFrame, progress: Progress | None = None) -> DataFrame:
+def merge_results(
+    log: Log, results: DataFrame, progress: Progress | None = None, gathered: bool = False
+) -> DataFrame:
     """Upsert log rows that have distinct keys, and return them without computing them again.
 
     A row overwrites every log row with its key, and is added if there is none. A stored log takes
     the rows in one write, along with any `progress`. Only the days on which one of them meets
-    its key are rewritten, so the run of a new day adds a file and no more.
+    its key are rewritten, so the run of a new day adds a file and no more. Rows that come
+    `gathered` in ranges of days are not shuffled for the write.
     """
     if isinstance(log, CatalogLog):
         rows = materialize(results, "log-rows")
         log.merge(rows)
         return rows
     with log.update(progress) as update:
-        update.add(results)
+        update.add(results, gathered)
         rows = update.added()
         if update.extended_partitions:
             _overwrite_matches(log, update, rows)
     return rows
 
 
-def merge_unless_outdated(log: Log, results: DataFrame) -> None:
+def merge_unless_outdated(log: Log, results: DataFrame, gathered: bool = False) -> None:
     """Upsert log rows that have distinct keys, except where the log holds a later result."""
-    logged = log.read() if isinstance(log, CatalogLog) else log.read(log.partitions_of(results))
-    merge_results(log, timely_rows(logged, results))
+    days = None if isinstance(log, CatalogLog) else log.partitions_of(results)
+    # The comparison with days that are logged already is a join, which scatters the rows again.
+    merge_results(log, timely_rows(log.read(days), results), gathered=gathered and not days)
 
 
 def merge_staged(log: Log, staged: DataFrame) -> None:

@@ -17,7 +17,7 @@ from factwatch.functions.periods import (
     parse_moment,
 )
 from factwatch.functions.status import STANDARD_LIMITS, Limits
-from factwatch.operators.log_merge import newest_per_key
+from factwatch.operators.log_merge import newest_in_ranges
 from factwatch.operators.log_rows import (
     backfill_rows,
     ordinary_run_rows,
@@ -154,7 +154,8 @@ def serve_requests(queue: RequestQueue, log: Log, refusals_path: str) -> DataFra
     refusals.append(unseen(refusals, queue.refusals(), ["request_id"]))
     rows = materialize(queue.log_rows(), "request-rows")
     # The log's time has whole seconds only, so requests are ordered by their own.
-    merge_unless_outdated(log, newest_per_key(rows, ["requested_at", "request_id"]))
+    newest = newest_in_ranges(rows, ["requested_at", "request_id"])
+    merge_unless_outdated(log, newest, gathered=True)
     return rows.drop("requested_at")
 
 

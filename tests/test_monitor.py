@@ -137,6 +137,41 @@ def test_latest_request_wins_and_refusals_are_stored_once(spark, log, register,
     assert values(refusals, "request_id", "reason") == [(4, "bad_date"), (5, "unknown_source")]
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_repeated_and_incomplete_requests_for_tables_of_one_name(
+    spark, log, tmp_path, monkeypatch, crowded
+):
+    if crowded:
+        monkeypatch.setattr("factwatch.operators.requests.MIN_HOT_REQUESTS", 1)
+        monkeypatch.setattr("factwatch.operators.skew.MIN_HOT_ROWS", 1)
+    days = {"start_date": "2025-01-01", "end_date": "2025-01-03", "lookback_days": 1}
+    reprocess = {**days, "reprocessamento": True}
+    early, late = datetime(2025, 1, 4, 9), datetime(2025, 1, 4, 12)
+    queue = [{"request_id": 1, "source_id": 1, "requested_at": early, **reprocess}] * 2 + [
+        {"request_id": 2, "source_id": 2, "requested_at": late, **days},
+        {"request_id": 3, "source_id": None, "requested_at": late, **reprocess},
+        {"request_id": None, "source_id": 1, **reprocess, "end_date": "9999-12-31"},
+    ]
+    register = [{"source_id": table, "dataset": "midia", "tabela": "one"} for table in (1, 2, None)]
+    lines = [
+        cost(f"2025-01-0{day}", day * factor, platform, source_id=table)
+        for table, factor in [(1, 1), (2, 10), (None, 100)]
+        for day in (1, 3)
+        for platform in ("bing", None)
+    ]
+    inputs = {"run_requests": queue, "monitored_tables": register, "ad_costs": lines}
+    tables = (frame(spark, name, rows) for name, rows in inputs.items())
+    served = serve_requests(RequestQueue.of(*tables), log, tmp_path / "refusals")
+    assert values(served, "request_id", "total_custo", "total_custo_dia_anterior", "qtd") == [
+        *[(1, 1, None, 1)] * 2,
+        *[(1, 3, None, 1)] * 2,
+        (2, 30, 10, 2),
+        (None, 1, None, 1),
+        (None, 3, None, 1),
+    ]
+    assert values(log.read(), "data", "total_custo") == [("2025-01-01", 1), ("2025-01-03", 30)]
+
+
 def test_late_row_changes_only_the_log_rows_it_affects(
     spark, log, tmp_path, stop_before_publishing
 ):

@@ -235,3 +235,15 @@ def test_crowded_line_and_day_fill_no_task_of_the_latest_lines(
     assert latest.agg(F.count("*"), F.sum("n_rows")).first() == (4001, 7000)
     assert max(rows_received(events)) < 1000
     assert len(latest.inputFiles()) < 2 * len(days)
+
+
+def test_served_requests_shuffle_totals_twice_and_log_rows_once(spark, small_dir, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with logged_events(spark, tmp_path) as events:
+            QUERIES["requested_runs"](spark, small_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"\) Exchange\nInput.*", "".join(plans_run(events)))
+    of_platforms = [columns for columns in shuffles if "plataforma" in columns]
+    assert ["datas_faltantes" in columns for columns in of_platforms] == [False, False, True]
