Shuffle each delivery once for the live totals

Symptom: stream_daily_totals wrote and read 302 MB of shuffle for 0.06 GB of input.
Evidence: Every delivery moved twice, by line id to find the latest (101 MB) and by id block to store it (121 MB).
Fix: Deal a micro-batch out once in ranges of id block and line id, along with the stored versions that it may replace, and pick and write the latest there. Crowded lines are reduced first and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 670 s, shuffle 2.95 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.27 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2441 -> 2422 s, shuffle 18.58 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 7.62 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 673 -> 678 s, shuffle 2.90 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.30 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -35,15 +35,17 @@ def line_spread(costs: DataFrame) -> KeySpread:
 
 
 def latest_in_ranges(
-    costs: DataFrame, column: str, spread: KeySpread, lookup: DataFrame
+    costs: DataFrame, column: str, spread: KeySpread, lookup: DataFrame | None = None
 ) -> DataFrame:
-    """The latest delivery per `column` and line, left-joined to a lookup on those two.
+    """The latest delivery per `column` and line, left-joined to any lookup on those two.
 
     The result comes sorted in even ranges of them, so a table that is partitioned by `column`
     can store it without another shuffle. Crowded lines are reduced before they are dealt out.
     """
     crowded, others = spread.split(costs)
     rows, keys = others.union(latest_deliveries(crowded, column)), [column, "line_id"]
+    if lookup is None:
+        return latest_deliveries(rows.repartitionByRange(*keys), column)
     return latest_deliveries(_joined_in_ranges(rows, lookup, keys), column)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from factwatch.functions.amounts import total
 from factwatch.functions.periods import log_time
 from factwatch.functions.platforms import is_listed
-from factwatch.operators.deliveries import latest_deliveries
+from factwatch.operators.deliveries import latest_deliveries, latest_in_ranges, line_spread
 from factwatch.operators.totals import day_summary
 from factwatch.plans.loads import TABLE_TOTALS
 from factwatch.plans.refresh import DAY_SUMMARY, LiveLog
@@ -59,7 +59,7 @@ def live_totals(costs: DataFrame, folder: str) -> StreamJob:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The versions are published last, so a repeated batch finds the same replacements.
         with versions.update() as update:
-            update.add(_replacements(with_amount(batch), versions))
+            update.add(_replacements(with_amount(batch), versions), gathered=True)
             if not has_batch(totals, batch_id):
                 changes = _total_changes(update.added())
                 totals.rewrite(
@@ -74,17 +74,25 @@ def live_totals(costs: DataFrame, folder: str) -> StreamJob:
 
 
 def _replacements(batch: DataFrame, versions: StoredTable) -> DataFrame:
-    """The deliveries that are now their line's latest, each with the version that it `replaced`."""
-    arrivals = latest_deliveries(batch.drop("custo"))
-    nearby = versions.read(versions.partitions_of(batch))
+    """The deliveries that are now their line's latest, each with the version that it `replaced`.
+
+    They come in ranges of `id_block`, ready to be stored.
+    """
+    arrivals, spread = batch.drop("custo"), line_spread(batch)
+    blocks = versions.partitions_of(batch)
+    if not blocks:
+        nothing = F.lit(None).cast(f"struct<{_LINE}>")
+        return latest_in_ranges(arrivals, "id_block", spread).withColumn("replaced", nothing)
+    nearby = versions.read(blocks)
     earlier = nearby.join(batch.select("line_id").distinct(), "line_id", "left_semi")
     known = latest_deliveries(earlier).select(
+        "id_block",
         "line_id",
         F.col("loaded_at").alias("stored_at"),
         F.struct(*_GROUP, "amount").alias("replaced"),
     )
     is_newer = F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
-    return arrivals.join(known, "line_id", "left").where(is_newer).drop("stored_at")
+    return latest_in_ranges(arrivals, "id_block", spread, known).where(is_newer).drop("stored_at")
 
 
 def _total_changes(replacements: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each stream gives the result of its SQL however it is cut, and after a stop at any write."""
 
+import re
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -23,6 +24,7 @@ from factwatch.streaming.exports import live_export_check
 from factwatch.streaming.results import alert_outbox, live_log_merge
 from factwatch.streaming.ticks import feed_silences, hourly_spend, intraday_overruns
 from tests.compare import assert_matches_sql, assert_same_rows, values
+from tests.events import logged_events, plans_run
 from tests.tables import SCHEMAS, cost, frame, log_row, tick, write_table
 
 
@@ -131,6 +133,33 @@ def test_restated_line_leaves_its_old_group(state, deliver):
     assert values(totals, "plataforma", "n_lines", "total_custo") == [("dv", 1, None)]
 
 
+def test_each_batch_shuffles_its_deliveries_once(spark, state, deliver, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        for day in (1, 2):
+            lines = deliver("ad_costs", [cost(f"2025-01-0{day}", day, line_id=1)])
+            totals = live_totals(lines, state).catch_up()
+    writes = [plan for plan in plans_run(events) if re.search("Arguments: .*/versions/rows", plan)]
+    assert [plan.count(") Exchange\n") for plan in writes] == [1, 1]
+    assert values(totals, "n_lines", "total_custo") == [(1, 2)]
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_live_totals_of_copies_and_null_ids_and_times(state, deliver, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr("factwatch.operators.skew.MIN_HOT_ROWS", 1)
+
+    def line(line_id: int | None, custo: int, hour: int | None) -> dict:
+        loaded_at = hour and datetime(2025, 1, 2, hour)
+        return cost("2025-01-01", custo, line_id=line_id, source_id=line_id, loaded_at=loaded_at)
+
+    first = [line(1, 1, None), line(2, 2, 5), line(3, 3, 5), line(None, 4, 5), line(None, 5, 6)]
+    second = [line(1, 10, None), line(2, 20, None), *[line(3, 30, 6)] * 3, line(None, 40, 4)]
+    for rows in (first, second):
+        totals = live_totals(deliver("ad_costs", rows), state).catch_up()
+    expected = [(1, 1, 10), (2, 1, 2), (3, 1, 30), (None, 2, 45)]
+    assert values(totals, "source_id", "n_lines", "total_custo") == expected
+
+
 def test_arriving_results_leave_other_and_newer_log_rows_alone(spark, state, deliver):
     history = [log_row("2025-01-01", None)] * 2 + [log_row("2025-01-02")]
     log = open_log(spark, f"{state}/log")
